@@ -1,0 +1,119 @@
+"""Checks for the rules that the star declares and Parquet does not enforce.
+
+They take any star: a stored one after a load, or a draft of the feeds before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimstar.operators.frames import having, inline_table, union_all
+from claimstar.schemas import (
+    FEED_OF,
+    FOREIGN_KEYS,
+    LONG,
+    NATURAL_ID,
+    STAR_TABLES,
+    STRING,
+    Table,
+    columns,
+)
+from claimstar.sources.feeds import read_feeds
+from claimstar.warehouse.star import Star, draft_star
+
+
+class TableAudit(NamedTuple):
+    """A table's size, its rows with any required column null, and the nulls in each of those."""
+
+    total_rows: int
+    bad_rows: int
+    null_rows: dict[str, int]
+
+
+def _null_counts(star: Star) -> DataFrame:
+    """One row of ``tbl`` and the fields of :class:`TableAudit` per table, in one pass over each."""
+
+    def counted(table: Table) -> DataFrame:
+        any_null = " OR ".join(f"{name} IS NULL" for name in table.required)
+        each_null = ", ".join(f"'{name}', count_if({name} IS NULL)" for name in table.required)
+        return star.table(table).selectExpr(
+            f"'{table.name}' AS tbl",
+            "count(*) AS total_rows",
+            f"count_if({any_null}) AS bad_rows",
+            f"map({each_null}) AS null_rows",
+        )
+
+    return union_all(map(counted, STAR_TABLES))
+
+
+def required_column_check(star: Star) -> DataFrame:
+    """The number of nulls in each required column. Empty text is not null."""
+    return _null_counts(star).select("tbl", F.explode("null_rows").alias("column_name", "null_rows"))
+
+
+def audit_star(star: Star) -> dict[str, TableAudit]:
+    """Run the required-column check now and return its five summaries, by table name."""
+    return {name: TableAudit(*counts) for name, *counts in _null_counts(star).collect()}
+
+
+def failed_columns(audits: Mapping[str, TableAudit]) -> dict[str, int]:
+    """Nulls per ``table.column``, for the required columns that have any."""
+    return {
+        f"{table}.{column}": nulls
+        for table, audit in audits.items()
+        for column, nulls in sorted(audit.null_rows.items())
+        if nulls
+    }
+
+
+def _duplicates(star: Star, keys: Iterable[tuple[Table, str]]) -> DataFrame:
+    """One violation per value that occurs twice in one of the key columns, all of one type."""
+    values = union_all(
+        having(star.table(table), key).selectExpr(f"'{key}' AS key", f"{key} AS value")
+        for table, key in keys
+    )
+    repeated = values.groupBy("key", "value").count().where("count > 1")
+    return repeated.selectExpr("'duplicate_' || key AS check_name", "1L AS violations")
+
+
+def _orphans(star: Star) -> DataFrame:
+    """Fact rows per foreign key value that its dimension lacks; null is lacking too."""
+    used = star.fact.unpivot([], list(FOREIGN_KEYS), "key", "value").groupBy("key", "value").count()
+    known = union_all(
+        star.attributes(key).selectExpr(f"'{key}' AS key", f"{key} AS value") for key in FOREIGN_KEYS
+    )
+    lacking = used.join(known, ["key", "value"], "left_anti")
+    return lacking.selectExpr("'orphan_' || key AS check_name", "count AS violations")
+
+
+def key_integrity_check(star: Star) -> DataFrame:
+    """Duplicates of each table's key and natural id, and orphans on each foreign key."""
+    keys = [(table, table.key) for table in STAR_TABLES]
+    keys += [(table, NATURAL_ID[feed]) for table, feed in FEED_OF.items()]
+    names = [f"duplicate_{key}" for _, key in keys] + [f"orphan_{key}" for key in FOREIGN_KEYS]
+    findings = [
+        inline_table(
+            star.fact.sparkSession,
+            [(name, 0) for name in names],
+            columns(check_name=STRING, violations=LONG),
+        ),
+        _orphans(star),
+    ]
+    for kind in (LONG, STRING):
+        alike = [(table, key) for table, key in keys if table.schema[key].dataType == kind]
+        findings.append(_duplicates(star, alike))
+    return union_all(findings).groupBy("check_name").agg(F.sum("violations").alias("violations"))
+
+
+def run_required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the nulls that the feeds put in each of the star's required columns."""
+    return required_column_check(draft_star(read_feeds(spark, data_dir)))
+
+
+def run_key_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count duplicate keys in the star's tables and orphans on the fact's foreign keys."""
+    return key_integrity_check(draft_star(read_feeds(spark, data_dir)))

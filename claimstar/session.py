@@ -1,0 +1,23 @@
+"""Spark session settings that suit the warehouse's jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+# Results never depend on these settings; they only affect speed.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName("claimstar").config(map=SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

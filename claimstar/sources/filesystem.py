@@ -1,0 +1,34 @@
+"""Look at folders through Hadoop's file system, so that any URI that Spark can read works."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``uri``, and the path within it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    file_system, path = locate(spark, uri)
+    return file_system.exists(path)
+
+
+def _entries(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
+    file_system, path = locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
+def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Sorted names of the folder's entries that match a glob; none if there is no such folder."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def entry_count(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many of the folder's entries match a glob, without fetching their names."""
+    return len(_entries(spark, folder, pattern))

@@ -1,0 +1,68 @@
+"""Scratch space in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+Intermediate results are written there as Parquet, so they outlive any executor and give the
+optimizer true sizes to plan with.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from claimstar.sources.filesystem import locate
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimstar-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new, uniquely named folder in the shared folder."""
+    folder = f"{_shared_folder(spark)}/claimstar-{purpose}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that were made inside it, and only those."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table, cutting the lineage."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, measure: Column, purpose: str) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and the value of an aggregate over the rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")), purpose)
+    return stored, observation.get["measure"]

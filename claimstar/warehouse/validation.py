@@ -1,0 +1,104 @@
+"""After a load, prove that the stored star says what the feeds say."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimstar.functions.money import cents
+from claimstar.operators.frames import union_all
+from claimstar.plans.reports.standard import (
+    payer_summary,
+    readmission_summary,
+    state_payment_ranking,
+)
+from claimstar.schemas import (
+    DIM_DATE,
+    DIM_DIAGNOSES,
+    DIM_HOSPITALS,
+    DIM_PATIENTS,
+    FEED_OF,
+    STAR_TABLES,
+)
+from claimstar.sources.feeds import Feeds, read_feeds
+from claimstar.warehouse.refresh import refresh
+from claimstar.warehouse.star import Star, build_calendar
+from claimstar.warehouse.store import Warehouse
+
+_ROW_CHECKS = {
+    DIM_HOSPITALS: "hospital_rows",
+    DIM_PATIENTS: "patient_rows",
+    DIM_DIAGNOSES: "diagnosis_rows",
+    DIM_DATE: "date_rows",
+}
+_COVERAGE_CHECKS = {
+    "state_report_claims": state_payment_ranking,
+    "diagnosis_report_claims": readmission_summary,
+    "payer_report_claims": payer_summary,
+}
+
+
+def schema_differences(warehouse: Warehouse) -> dict[str, int]:
+    """Per star table that differs from its declaration, how many column places differ."""
+    differences = {}
+    for table in STAR_TABLES:
+        declared = [(column.name, column.dataType.simpleString()) for column in table.schema]
+        stored = warehouse.namespace.table(table).dtypes
+        agreeing = sum(one == other for one, other in zip(declared, stored))
+        if wrong := max(len(declared), len(stored)) - agreeing:
+            differences[table.name] = wrong
+    return differences
+
+
+def _measured(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """``check_name, value`` for several aggregates taken in one pass; 0 without values."""
+    totals = (F.coalesce(measure, F.lit(0)).alias(name) for name, measure in measures.items())
+    return rows.agg(*totals).unpivot([], list(measures), "check_name", "value")
+
+
+def _claim_measures() -> dict[str, Column]:
+    return {
+        "claim_rows": F.count("*"),
+        "payment_cents": F.sum(cents("avg_payment")),
+        "charge_cents": F.sum(cents("covered_charges")),
+    }
+
+
+def _feed_values(feeds: Feeds) -> DataFrame:
+    every_claim = dict.fromkeys(_COVERAGE_CHECKS, F.count("*"))
+    values = [_measured(feeds.claims, _claim_measures() | every_claim)]
+    for table, check in _ROW_CHECKS.items():
+        rows = build_calendar(feeds.claims) if table is DIM_DATE else feeds[FEED_OF[table]]
+        values.append(_measured(rows, {check: F.count("*")}))
+    return union_all(values).toDF("check_name", "feed_value")
+
+
+def _star_values(star: Star) -> DataFrame:
+    values = [_measured(star.fact, _claim_measures())]
+    for table, check in _ROW_CHECKS.items():
+        values.append(_measured(star.table(table), {check: F.count("*")}))
+    for check, report in _COVERAGE_CHECKS.items():
+        values.append(_measured(report(star), {check: F.sum("total_claims")}))
+    return union_all(values).toDF("check_name", "star_value")
+
+
+def validate_load(spark: SparkSession, namespace: str, feeds: Feeds) -> DataFrame:
+    """Compare row counts, money totals and the summary reports' coverage with the feeds.
+
+    A failed check is a row, not an error. A table whose column names, order or types differ from
+    the declared ones adds a failed ``<table>_schema`` row, which counts the places that differ.
+    """
+    warehouse = Warehouse(spark, namespace)
+    checks = [_feed_values(feeds).join(_star_values(warehouse.star()), "check_name")]
+    for table, wrong in schema_differences(warehouse).items():
+        checks.append(spark.createDataFrame([(f"{table}_schema", 0, wrong)], checks[0].schema))
+    return union_all(checks).withColumn("passed", F.expr("feed_value = star_value"))
+
+
+def run_post_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then verify its schemas, counts, totals and summaries against the feeds."""
+    warehouse, feeds = Warehouse.scratch(spark), read_feeds(spark, data_dir)
+    refresh(warehouse, feeds)
+    return validate_load(spark, warehouse.namespace.name, feeds)
