@@ -1,0 +1,163 @@
+"""Provision, load, check and report on a claims warehouse."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimstar.jobs import all_jobs
+from claimstar.maintenance.late_claims import append_claims
+from claimstar.plans.quality.star_checks import key_integrity_check, required_column_check
+from claimstar.plans.reports.suite import publish_reports
+from claimstar.session import build_session
+from claimstar.sources.exports import EXPORT_FORMATS, export
+from claimstar.sources.feeds import read_feeds
+from claimstar.sources.scratch import scratch_scope
+from claimstar.warehouse.ingest import ingested_feeds
+from claimstar.warehouse.provision import provision_star
+from claimstar.warehouse.quarantine import refresh_with_quarantine
+from claimstar.warehouse.refresh import DeliveryRefused, full_refresh, refresh, refresh_or_refuse
+from claimstar.warehouse.store import Warehouse
+from claimstar.warehouse.validation import validate_load
+
+# A command returns whether it succeeded.
+Command = Callable[[SparkSession, argparse.Namespace], bool]
+
+_REFRESHES = {"load": refresh, "refuse": refresh_or_refuse, "quarantine": refresh_with_quarantine}
+_SHOWN_ROWS = 50
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if args.location:
+        return Warehouse.create(spark, args.namespace, args.location)
+    return Warehouse(spark, args.namespace)
+
+
+def _print(figures: Mapping[str, object]) -> None:
+    for name, figure in figures.items():
+        print(f"{name}: {figure}")
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        export(result, args.output, args.format)
+    else:
+        result.show(_SHOWN_ROWS, truncate=40)
+
+
+def _provision(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Create the namespace and reset its five star tables to empty."""
+    provision_star(spark, args.namespace, args.location)
+    return True
+
+
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Replace the star with a folder of CSV feeds."""
+    report = full_refresh(spark, args.input, _warehouse(spark, args).namespace.name)
+    _print(report.loaded_rows)
+    _print({f"nulls in {column}": nulls for column, nulls in report.required_nulls.items()})
+    return True
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Replace the star with a folder of Parquet feeds."""
+    try:
+        _print(_REFRESHES[args.faults](_warehouse(spark, args), read_feeds(spark, args.data)))
+    except DeliveryRefused as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return False
+    return True
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Append a named batch of claims to the star, once."""
+    claims = read_feeds(spark, args.data).claims
+    _print({"appended": append_claims(_warehouse(spark, args), claims, args.batch)})
+    return True
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Check required columns, keys, and totals against the feeds; fail on any finding."""
+    warehouse = _warehouse(spark, args)
+    star = warehouse.star()
+    feeds = read_feeds(spark, args.data) if args.data else ingested_feeds(warehouse.snapshot())
+    findings = [
+        *required_column_check(star).where("null_rows > 0").collect(),
+        *key_integrity_check(star).where("violations > 0").collect(),
+        *validate_load(spark, args.namespace, feeds).where("NOT passed").collect(),
+    ]
+    for finding in findings:
+        print(finding.asDict())
+    return not findings
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish the ten standard reports."""
+    publish_reports(spark, _warehouse(spark, args).namespace.name, args.output).show(truncate=False)
+    return True
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a SQL query, in which the namespace's tables need no prefix."""
+    _deliver(_warehouse(spark, args).namespace.sql(args.query), args)
+    return True
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run one of the ready-made jobs on a data folder."""
+    _deliver(all_jobs()[args.job](spark, args.data), args)
+    return True
+
+
+def _parser() -> argparse.ArgumentParser:
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--namespace", required=True, help="catalog namespace of the warehouse")
+    stored.add_argument("--location", help="its folder; give it every time if there is no metastore")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="folder for the whole result; otherwise it is previewed")
+    result.add_argument("--format", choices=EXPORT_FORMATS, default="parquet")
+
+    parser = argparse.ArgumentParser(prog="claimstar", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command, *parents: argparse.ArgumentParser):
+        options = commands.add_parser(name, help=command.__doc__, parents=parents)
+        options.set_defaults(command=command)
+        return options
+
+    data_help = "folder of Parquet feeds"
+    add("provision", _provision, stored)
+    add("load-csv", _load_csv, stored).add_argument("input", help="folder of CSV feeds")
+    options = add("refresh", _refresh, stored)
+    options.add_argument("data", help=data_help)
+    options.add_argument(
+        "--faults", choices=_REFRESHES, default="refuse", help="what to do about faulty rows"
+    )
+    options = add("append", _append, stored)
+    options.add_argument("data", help="folder that holds the batch as claims.parquet")
+    options.add_argument("--batch", required=True, help="name by which a repeat is recognised")
+    add("check", _check, stored).add_argument("--data", help=f"{data_help}, unless loaded from CSV")
+    add("report", _report, stored).add_argument("output", help="folder for the reports")
+    add("sql", _sql, stored, result).add_argument("query")
+    options = add("run", _run, result)
+    options.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
+    options.add_argument("data", help=data_help)
+    commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    if args.command is None:
+        _print({name: inspect.getdoc(job) for name, job in all_jobs().items()})
+        return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("claimstar").setLevel(logging.INFO)
+    spark = build_session()
+    with scratch_scope(spark):
+        return 0 if args.command(spark, args) else 1

@@ -49,11 +49,10 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def rounded_mean(total: Column, count: Column, places: int) -> Column:
-    """``total / count`` rounded once from its exact value, halves away from zero.
+    """``total / count`` rounded from its exact value, halves away from zero; null without values.
 
-    The quotient is truncated one digit past ``places``, which cannot move it across a half.
-    Dividing decimals would round it twice.
+    The operands' types leave the quotient 16 decimal places. For counts up to 10**13 that is too
+    fine for a quotient that misses a half to be mistaken for one.
     """
-    shift = 10 ** (places + 1)
-    truncated = whole_quotient(total * shift, F.nullif(count, F.lit(0)))
-    return F.round(truncated, -1) / float(shift)
+    quotient = F.try_divide(total.cast("decimal(22,2)"), count.cast("decimal(14,0)"))
+    return F.round(quotient, places).cast("double")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,7 +100,8 @@ def _centres(candidates: DataFrame, total: int, cells: int) -> np.ndarray:
 
     training = candidates.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / total), seed=0)
     clustering = KMeans(k=cells, initMode="random", maxIter=6, seed=0, solver="block")
-    model = clustering.fit(training.mapInArrow(sketched, "features array<double>"))
+    points = training.mapInArrow(sketched, "features array<double>")
+    model = clustering.fit(points.select(array_to_vector(F.col("features")).alias("features")))
     return np.array(model.clusterCenters())
 
 

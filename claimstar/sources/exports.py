@@ -7,16 +7,18 @@ from pyspark.sql.types import StructType
 
 from claimstar.sources.filesystem import entry_count
 
-# RFC 4180 in UTF-8. Spark's own defaults escape with a backslash and trim values.
+# RFC 4180 quoting in UTF-8; Spark's own defaults escape with a backslash and trim values. Records
+# end in a bare line feed, because with any other ending Spark rewrites line breaks inside values.
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT | {"emptyValue": "", "lineSep": "\r\n"}, "parquet": {}}
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | {"emptyValue": ""}, "parquet": {}}
 EXPORT_FORMATS = tuple(_WRITE_OPTIONS)
 
 

@@ -109,6 +109,11 @@ def start_daily_intake(
     return start_loading(stream, warehouse, "daily_intake", stage, every)
 
 
+def daily_intake(warehouse: Warehouse) -> DataFrame:
+    """The stored figures of each day of submission."""
+    return _with_amounts(warehouse.read(DAILY_INTAKE))
+
+
 def _per_hospital(signed_claims: DataFrame) -> DataFrame:
     return signed_claims.groupBy("provider_id").agg(
         F.sum("sign").alias("live_claims"),
@@ -141,6 +146,11 @@ def start_hospital_totals(
     return start_loading(stream, warehouse, "hospital_totals", stage, every)
 
 
+def hospital_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored figures of each hospital that has a live claim."""
+    return _with_amounts(warehouse.read(HOSPITAL_TOTALS))
+
+
 def _with_amounts(totals: DataFrame) -> DataFrame:
     return totals.withColumn("total_payments", as_amount(F.col("total_payments")))
 
@@ -158,7 +168,7 @@ def run_stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, claims = Warehouse.scratch(spark), replay_source(spark, data_dir, "claims")
     hospitals = read_source(spark, data_dir, "hospitals")
     start_daily_intake(warehouse, claims, hospitals).awaitTermination()
-    return _with_amounts(warehouse.read(DAILY_INTAKE))
+    return daily_intake(warehouse)
 
 
 def run_stream_claim_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,4 +176,4 @@ def run_stream_claim_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, updates = Warehouse.scratch(spark), replay_source(spark, data_dir, "claim_updates")
     open_hospital_totals(warehouse, read_source(spark, data_dir, "claims"))
     start_hospital_totals(warehouse, updates).awaitTermination()
-    return _with_amounts(warehouse.read(HOSPITAL_TOTALS))
+    return hospital_totals(warehouse)

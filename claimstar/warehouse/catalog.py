@@ -50,6 +50,16 @@ class Namespace:
         """The table as any SQL query would see it."""
         return self.spark.table(f"{self.name}.{table.name}")
 
+    def sql(self, query: str, **parameters: object) -> DataFrame:
+        """An ad hoc query, with ``:name`` parameters, in which tables need no namespace prefix."""
+        catalog = self.spark.catalog
+        earlier = f"`{catalog.currentCatalog()}`.`{catalog.currentDatabase()}`"
+        self.spark.sql(f"USE {self.name}")
+        try:
+            return self.spark.sql(query, parameters)
+        finally:
+            self.spark.sql(f"USE {earlier}")
+
     def declare(self, table: Table, location: str) -> None:
         """Create the table, recording its required columns as column comments."""
         name = f"{self.name}.{table.name}"

@@ -3,6 +3,8 @@
 import re
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimstar.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
+from claimstar.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS, STAR_TABLES
 from claimstar.sources.feeds import Feeds
 
 # A sound row of each table, all made up. Tests name only the values that they care about.
@@ -58,6 +60,7 @@ SOUND_ROWS = {
     "patient_updates": _PATIENT | {"updated_at": datetime(2024, 4, 1)},
     "feed_lines": {},
 }
+CLAIM_LINE = "C1,1,P1,A01,2024-03-01,2024-03-05,4,100.00,38.00,Medicare,Below,0"
 
 # Results that are quotients of floating-point sums. Every other double must match exactly.
 _UNROUNDED = re.compile(
@@ -67,6 +70,14 @@ _UNROUNDED = re.compile(
 _SQL_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP", "array<string>": "VARCHAR[]"}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_):
+    raise Stopped
+
+
 def arrow_table(name, rows):
     """Sound rows of the named source with the given values changed, numbered in order."""
     schema = SOURCE_SCHEMAS[name]
@@ -90,6 +101,32 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def write_csv(path, feed, lines):
+    path.write_text("\n".join([",".join(FEED_SCHEMAS[feed].names), *lines]) + "\n")
+
+
+def write_delivery(folder):
+    """A sound, made-up CSV delivery with one claim."""
+    delivery = {
+        "hospitals": ['1,"St. A\'s, ""East"" wing",,Exampleton,AA,02134,,Rural,10'],
+        "patients": ["P1,50,F,Group A,AA,Medicare"],
+        "diagnoses": [f"{code},Example fever,Infection,4.0" for code in ("Z01", "A01", "M01")],
+        "claims": [CLAIM_LINE],
+    }
+    for feed, lines in delivery.items():
+        write_csv(folder / f"{feed}.csv", feed, lines)
+
+
+def star_rows(warehouse):
+    """The five tables' rows as a SQL reader sees them."""
+    return {table.name: rows_of(warehouse.namespace.table(table)) for table in STAR_TABLES}
+
+
+def stored_files(warehouse, table):
+    """Every data file ever written for the table, live or not."""
+    return set(Path(urlparse(warehouse.location).path, table.name).rglob("*.parquet"))
+
+
 def _sort_key(row):
     return [(value is None, "" if value is None else str(value)) for value in row]
 
