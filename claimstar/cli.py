@@ -117,7 +117,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--namespace", required=True, help="catalog namespace of the warehouse")
-    stored.add_argument("--location", help="its folder; give it every time if there is no metastore")
+    stored.add_argument("--location", help="its folder; always needed if there is no metastore")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="folder for the whole result; otherwise it is previewed")
     result.add_argument("--format", choices=EXPORT_FORMATS, default="parquet")

@@ -6,9 +6,6 @@ columns that a query selects. A feed must account for every line, so these expre
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -18,16 +15,53 @@ from claimstar.schemas import DATE, DOUBLE, LONG
 # An RFC 4180 field. Possessive quantifiers keep matching linear on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-# How a value of each type must be written. Text may be anything.
+_MONTH_AND_DAY = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = "(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = f"(?:[0-9]{{2}}(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+_TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the whole numbers from 0 to ``limit``, with or without leading zeros."""
+    digits = str(limit)
+    first_lower_digit = (
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return f"(?=[0-9])0*+(?:[0-9]{{0,{len(digits) - 1}}}+|{'|'.join(first_lower_digit)}|{digits})"
+
+
+# The real values of each type, as they must be written. Text may be anything.
 _NOTATION = {
-    LONG: r"-?[0-9]+",
-    DOUBLE: r"-?[0-9]+(?:\.[0-9]+)?|NaN",
-    DATE: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
+    LONG: f"{_digits_up_to(2**63 - 1)}|-{_digits_up_to(2**63)}",
+    DOUBLE: r"-?[0-9]{1,308}+(?:\.[0-9]++)?|NaN",
+    DATE: f"(?!0000)(?:[0-9]{{4}}-(?:{_MONTH_AND_DAY})|{_LEAP_YEAR}-02-29)(?: {_TIME_OF_DAY})?",
 }
 
 
+def has_shape(line: Column, schema: StructType) -> Column:
+    """Whether the line is properly quoted and has one field per column."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+
+
+def fits_schema(line: Column, schema: StructType) -> Column:
+    """Whether, beyond that, every field is empty or a real value of its column's type.
+
+    One pattern decides this, so a line is checked without being split or cast.
+    """
+
+    def field(kind: DataType) -> str:
+        value = _NOTATION.get(kind)
+        return f'(?:{value}||"(?:{value}|)")' if value else _FIELD
+
+    return line.rlike(rf"\A{','.join(field(column.dataType) for column in schema)}\z")
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quoting undone; null if the quoting is broken."""
+    """The fields of a properly quoted line, with their quoting undone."""
 
     def unquoted(field: Column) -> Column:
         inner = field.substr(F.lit(2), F.length(field) - 2)
@@ -35,9 +69,8 @@ def split_fields(line: Column) -> Column:
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(as_written, unquoted)
-    )
+    quoted = F.when(line.contains('"'), F.transform(as_written, unquoted))
+    return quoted.otherwise(F.split(line, ",", -1))
 
 
 def typed_value(text: Column, kind: DataType) -> Column:
@@ -57,21 +90,3 @@ def typed_values(fields: Column, schema: StructType) -> list[Column]:
         typed_value(F.get(fields, place), column.dataType).alias(column.name)
         for place, column in enumerate(schema)
     ]
-
-
-def fields_fit(fields: Column, schema: StructType) -> Column:
-    """Whether every field is empty or a real value of its declared type."""
-
-    def fits(text: Column, kind: DataType) -> Column:
-        if kind == DOUBLE:
-            representable = F.abs(text.try_cast("double")) != float("inf")
-        else:
-            representable = typed_value(text, kind).isNotNull()
-        return (text == "") | (text.rlike(rf"\A(?:{_NOTATION[kind]})\z") & representable)
-
-    checks = (
-        fits(F.get(fields, place), column.dataType)
-        for place, column in enumerate(schema)
-        if column.dataType in _NOTATION
-    )
-    return reduce(and_, checks, F.lit(True))

@@ -27,9 +27,9 @@ AGE_BANDS = {"18-29": 30, "30-44": 45, "45-59": 60, "60-74": 75}
 OLDEST_BAND = "75+"
 ADULT_AGES = (18, 95)
 
-# Formats of issued identifiers and labels.
-CLAIM_ID_FORMAT = "CLM%08d"
-PATIENT_ID_FORMAT = "PAT%06d"
+# Prefix and digits of issued identifiers, and templates of labels.
+CLAIM_ID_FORMAT = ("CLM", 8)
+PATIENT_ID_FORMAT = ("PAT", 6)
 HOSPITAL_NAME_FORMAT = "%s Hospital of %s"
 ADDRESS_FORMAT = "%d Medical Drive"
 PHONE_FORMAT = "(%03d) %03d-%04d"
@@ -83,7 +83,13 @@ def discharge_date(admitted: Column, stay_days: Column) -> Column:
     return F.when(in_calendar, F.date_from_unix_date(day.cast("int")))
 
 
+def identifier(number: Column, prefix: str, digits: int) -> Column:
+    """The prefix and a key padded with zeros to ``digits``. A longer key is never cut."""
+    text = number.cast("string")
+    return F.concat(F.lit(prefix), F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0"))
+
+
 def formatted(template: str, *values: Column) -> Column:
-    """``values`` put into a printf template; null if any is null. Long numbers are never cut."""
+    """``values`` put into a printf template; null if any is null."""
     complete = reduce(and_, (value.isNotNull() for value in values))
     return F.when(complete, F.format_string(template, *values))

@@ -69,9 +69,9 @@ class ClaimBook:
         before = self.live(load)
         self.merge(load, updates)
         merged = load.added(self.changes).withColumnRenamed("update_id", "last_update_id")
-        displaced = narrowed_to(before, merged, ["claim_id"]).join(merged, "claim_id", "left_semi")
+        gone = narrowed_to(before, merged, ["claim_id"]).join(merged, "claim_id", "left_semi")
         came = merged.where("NOT voided").select(*before.columns)
-        return came.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
+        return came.selectExpr("*", "1 AS sign").unionByName(gone.selectExpr("*", "-1 AS sign"))
 
     def compact(self, load: Load) -> int:
         """Write the changes into the claims table, and return its row count."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import having
-from claimstar.operators.joins import as_of_join
 from claimstar.operators.latest import latest
+from claimstar.operators.skew import per_key
+from claimstar.operators.temporal import as_of_join
 from claimstar.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, Table, columns
 from claimstar.sources.feeds import UPDATE_ORDER, read_source
 from claimstar.warehouse.loads import truncate_load
@@ -27,12 +28,14 @@ COVERAGE_HISTORY = Table(
     required=("patient_id", "version_no", "is_current"),
 )
 
+_COVERAGE = ["insurance_type", "state"]
+
 # The day number of a feed row, which holds from before any update and any admission.
 _ALWAYS = -(2**31)
 
 
 def _statements(patients: DataFrame, updates: DataFrame) -> DataFrame:
-    """Feed rows and updates as one log with a ``day``. A feed row has no time and so comes first."""
+    """Feed rows and updates as one log with a ``day``. A feed row has no time and comes first."""
     listed = patients.withColumnRenamed("feed_pos", "update_id")
     return (
         having(updates.unionByName(listed, allowMissingColumns=True), "patient_id")
@@ -42,37 +45,46 @@ def _statements(patients: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def coverage_history(patients: DataFrame, updates: DataFrame) -> DataFrame:
-    """One version per real change of a patient's insurance or home state, without gaps.
+    """One version per real change of a patient's insurance or home state, without gaps."""
+    versions = per_key(_statements(patients, updates), "patient_id", _versions, _versions_by_day)
+    return versions.withColumn("is_current", F.isnull("valid_to"))
 
-    A patient's updates are put in order day by day. Only one summary row per day is ordered across
-    days, so a patient with very many updates never lands in one task.
-    """
-    day = ["patient_id", "day"]
-    within_day = Window.partitionBy(*day).orderBy("updated_at")
-    candidates = (
-        latest(
-            _statements(patients, updates),
-            [*day, "updated_at"],
-            ["update_id"],
-            ["insurance_type", "state"],
-        )
-        .withColumn("coverage", F.struct("insurance_type", "state"))
-        .withColumn("changed", F.col("coverage") != F.lag("coverage").over(within_day))
-    )
-    versions = candidates.join(_day_summaries(candidates), day).where("coalesce(changed, opens)")
+
+def _candidates(statements: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The last statement of each instant, and whether it ``changed`` the one before, if any."""
+    instant = ["patient_id", "day", "updated_at"]
     return (
-        versions.withColumns(
-            {
-                "version_no": F.col("earlier_versions") + F.row_number().over(within_day),
-                "valid_from": F.col("updated_at"),
-                "valid_to": F.coalesce(F.lead("updated_at").over(within_day), "next_change"),
-            }
-        )
-        .withColumn("is_current", F.isnull("valid_to"))
-        .select(*COVERAGE_HISTORY.schema.names)
+        latest(statements, instant, ["update_id"], _COVERAGE)
+        .withColumn("coverage", F.struct(*_COVERAGE))
+        .withColumn("changed", F.col("coverage") != F.lag("coverage").over(in_order))
     )
 
 
+def _numbered(changes: DataFrame, in_order: WindowSpec, earlier: Column, end: Column) -> DataFrame:
+    return changes.select(
+        "patient_id",
+        (earlier + F.row_number().over(in_order)).cast("long").alias("version_no"),
+        *_COVERAGE,
+        F.col("updated_at").alias("valid_from"),
+        F.coalesce(F.lead("updated_at").over(in_order), end).alias("valid_to"),
+    )
+
+
+def _versions(statements: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("patient_id").orderBy("updated_at")
+    candidates = _candidates(statements.repartition("patient_id"), in_order)
+    return _numbered(candidates.where("changed IS NOT FALSE"), in_order, F.lit(0), F.lit(None))
+
+
+def _versions_by_day(statements: DataFrame) -> DataFrame:
+    """The same for patients with very many updates, of which one task sees only a day's worth."""
+    day = ["patient_id", "day"]
+    in_order = Window.partitionBy(*day).orderBy("updated_at")
+    candidates = _candidates(statements, in_order)
+    changes = candidates.join(_day_summaries(candidates), day).where("coalesce(changed, opens)")
+    return _numbered(changes, in_order, F.col("earlier_versions"), F.col("next_change"))
+
+
 def _day_summaries(candidates: DataFrame) -> DataFrame:
     """What a day's candidates need to know of the patient's other days.
 
@@ -110,18 +122,12 @@ def coverage_at_admission(claims: DataFrame, patients: DataFrame, updates: DataF
 
     ``basis`` tells whether that is known from an update, from the patient feed, or not at all.
     """
-    daily = latest(
-        _statements(patients, updates),
-        ["patient_id", "day"],
-        UPDATE_ORDER,
-        ["insurance_type"],
-    )
     matched = as_of_join(
         claims.select("feed_pos", "claim_id", "patient_id", "admit_date", "payer_type"),
-        daily,
+        _statements(patients, updates).drop("state"),
         "patient_id",
         at=F.expr(f"coalesce(unix_date(admit_date), {_ALWAYS})"),
-        event_time="day",
+        event_order=["day", *UPDATE_ORDER],
         spread_by="feed_pos",
     )
     basis = F.when(F.isnull("match"), "none").when(F.col("match.day") == _ALWAYS, "feed")

@@ -40,7 +40,9 @@ def billing_anomaly_scores(feeds: Feeds) -> DataFrame:
     """
     signals = materialize(_hospital_signals(_billing_rows(feeds)), "signals")
     standardised = signals.withColumns(_robust_deviations(signals))
-    main = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in SIGNALS))
+    main = F.greatest(
+        *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
+    )
     return (
         standardised.withColumn("anomaly_score", _mahalanobis(standardised))
         .join(feeds.current("hospitals", "hospital_name", "state"), "provider_id", "left")
@@ -116,7 +118,8 @@ def _mix_distance(rows: DataFrame, factor: str, name: str) -> DataFrame:
 def _robust_deviations(signals: DataFrame) -> dict[str, Column]:
     """Each signal less its median, over a spread taken from its quartiles."""
     summaries = (
-        F.struct(F.percentile_approx(name, [0.25, 0.5, 0.75]), F.stddev_pop(name)) for name in SIGNALS
+        F.struct(F.percentile_approx(name, [0.25, 0.5, 0.75]), F.stddev_pop(name))
+        for name in SIGNALS
     )
     deviations = {}
     for name, (quartiles, deviation) in zip(SIGNALS, signals.agg(*summaries).first()):

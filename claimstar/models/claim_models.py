@@ -97,7 +97,7 @@ def readmission_risk(feeds: Feeds, first_year: int = FIRST_SCORED_YEAR) -> DataF
 
 
 def predicted_payments(feeds: Feeds, first_year: int = FIRST_SCORED_YEAR) -> DataFrame:
-    """What each later stay should be paid, judged without looking at what was billed.
+    """What each later stay should be paid, estimated without looking at what was billed.
 
     The model fits logarithms, so its factors multiply and a few huge payments cannot bend it.
     """
@@ -113,7 +113,7 @@ def predicted_payments(feeds: Feeds, first_year: int = FIRST_SCORED_YEAR) -> Dat
 
 
 def predicted_stays(feeds: Feeds, first_year: int = FIRST_SCORED_YEAR) -> DataFrame:
-    """How many days each later stay will last, judged from what is known at admission."""
+    """How many days each later stay will last, estimated from what is known at admission."""
     actual = F.expr("IF(length_of_stay >= 0, length_of_stay, NULL)")
     claims = described_claims(feeds, "admit_date", "length_of_stay")
     scored = _predict_later_claims(

@@ -36,7 +36,8 @@ def described_claims(feeds: Feeds, *values: str) -> DataFrame:
         claims = skew_safe_join(
             claims, dimension, [NATURAL_ID[feed]], spread_by="claim_id", census=feeds.claims
         )
-    return claims.drop("patient_id").withColumn("age", F.expr("IF(age BETWEEN 0 AND 115, age, NULL)"))
+    possible_age = F.expr("IF(age BETWEEN 0 AND 115, age, NULL)")
+    return claims.drop("patient_id").withColumn("age", possible_age)
 
 
 def with_gap_marker(value: Column) -> list[Column]:
@@ -53,17 +54,18 @@ def with_effects(rows: DataFrame, factors: Sequence[str], residual: Column) -> D
     """
     encoded = rows.withColumn("_left", residual)
     for factor in factors:
-        levels = (
+        levels = materialize(
             having(encoded, "_left", factor)
             .groupBy(factor)
-            .agg(F.sum("_left").alias("_total"), F.count("*").alias("_rows"))
+            .agg(F.sum("_left").alias("_total"), F.count("*").alias("_rows")),
+            "levels",
         )
         effect = F.expr(
             "coalesce((_total - coalesce(_left, 0))"
             f" / (_rows - INT(_left IS NOT NULL) + {_PRIOR_ROWS}), 0)"
         )
         encoded = (
-            skew_safe_join(encoded, materialize(levels, "levels"), [factor], "left", "claim_id", rows)
+            skew_safe_join(encoded, levels, [factor], spread_by="claim_id", census=rows)
             .withColumns({f"{factor}_effect": effect, "_left": F.col("_left") - effect})
             .drop("_total", "_rows")
         )

@@ -27,7 +27,7 @@ def _national_forecast(year_before: np.ndarray, last_year: np.ndarray) -> np.nda
 
 
 def claim_volume_forecast(feeds: Feeds, year: int = FORECAST_YEAR) -> DataFrame:
-    """Each state's admissions in the months of ``year``, forecast from earlier ones and as they were.
+    """Each state's admissions per month of ``year``: forecast from earlier ones, and as they were.
 
     A single state's months are mostly noise, so trend and season are learned from the national
     series of the previous two years, and each state gets its share of those years.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.clustering import settled_kmeans
@@ -27,7 +27,7 @@ def hospital_peer_groups(feeds: Feeds, groups: int = 8, min_claims: int = 20) ->
         raise ValueError(f"the diagnosis feed has more than {MAX_CATEGORIES} categories")
     categories = F.lit(sorted(category for (category,) in found)).cast("array<string>")
 
-    def share(category):
+    def share(category: Column) -> Column:
         return F.coalesce(F.try_element_at("counts", category), F.lit(0)) / F.col("total_claims")
 
     profiles, hospitals = materialize_measured(
@@ -45,13 +45,13 @@ def hospital_peer_groups(feeds: Feeds, groups: int = 8, min_claims: int = 20) ->
         "profiles",
     )
     if not hospitals:
-        return profiles.selectExpr("provider_id", "total_claims", "1L AS peer_group", "0D AS distance")
+        return profiles.drop("profile").selectExpr("*", "1L AS peer_group", "0D AS distance")
 
     clustered = settled_kmeans(profiles, "profile", groups)
     founders = clustered.groupBy("cluster").agg(F.min("provider_id").alias("founder")).collect()
     in_order = [row.cluster for row in sorted(founders, key=lambda row: row.founder)]
-    peer_group = F.array_position(F.lit(in_order), F.col("cluster"))
-    return clustered.select("provider_id", "total_claims", peer_group.alias("peer_group"), "distance")
+    peer_group = F.array_position(F.lit(in_order), F.col("cluster")).alias("peer_group")
+    return clustered.select("provider_id", "total_claims", peer_group, "distance")
 
 
 def run_hospital_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

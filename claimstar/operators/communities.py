@@ -1,8 +1,9 @@
-"""Communities of a weighted graph by the Louvain method (Blondel and others, 2008).
+"""Communities of a weighted graph, by greedy merging for modularity (after Newman, 2004).
 
-Nodes move to the neighbouring community that raises modularity most; communities then become the
-nodes of a smaller graph, and so on. Modularity discounts links that size alone would explain, so
-a hub that touches everything does not pull everything together.
+In each pass every community picks the neighbour that it would gain most from joining. Those that
+pick the same one merge, as do two that pick each other, and the next pass sees a smaller graph.
+Modularity discounts links that size alone would explain, so a hub that touches everything does not
+pull everything together.
 """
 
 from __future__ import annotations
@@ -10,90 +11,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.operators.components import contracted, final_leaders
 from claimstar.operators.joins import skew_safe_join
 from claimstar.sources.scratch import materialize, materialize_measured
 
-_SWEEPS_PER_LEVEL = 4
-
 
 def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """The ``community`` of each ``node`` of the undirected links ``a, b, weight``.
 
-    Levels are added until one raises modularity by less than ``min_gain``.
+    Passes go on until one raises modularity by less than ``min_gain``. A loss is undone.
     """
-    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
-    arcs, total = materialize_measured(_merged(both_ways), F.sum("weight"), "arcs")
-    membership = _singletons(arcs).drop("volume")
+    links, total = materialize_measured(_summed(links), F.sum("weight"), "links")
     if not total:
-        return membership
-
-    quality = _modularity(arcs, total)
-    while True:
-        labels = _singletons(arcs)
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            labels = materialize(_moved(arcs, labels, total, upward=sweep % 2 == 0), "labels")
-        arcs = materialize(_contracted(arcs, labels), "arcs")
-        gain = _modularity(arcs, total) - quality
+        return links.selectExpr("a AS node", "a AS community")
+
+    volumes, quality = _volumes(links, total)
+    unmerged, merges = volumes.select("node", F.col("node").alias("leader")), []
+    gain = min_gain
+    while gain >= min_gain:
+        leaders = _leaders(links, volumes, total)
+        links = materialize(_summed(contracted(links, leaders)), "links")
+        volumes, reached = _volumes(links, total)
+        gain, quality = reached - quality, reached
         if gain > 0:
-            onward = labels.selectExpr("node AS community", "community AS merged")
-            followed = skew_safe_join(membership, onward, ["community"], spread_by="node")
-            membership = materialize(followed.selectExpr("node", "merged AS community"), "members")
-        if gain < min_gain:
-            return membership
-        quality += gain
-
-
-def _merged(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("node", "other").agg(F.sum("weight").cast("double").alias("weight"))
-
-
-def _singletons(arcs: DataFrame) -> DataFrame:
-    volumes = arcs.groupBy("node").agg(F.sum("weight").alias("volume"))
-    return volumes.withColumn("community", F.col("node"))
+            merges.append(leaders)
+    return (final_leaders(merges) if merges else unmerged).toDF("node", "community")
 
 
-def _modularity(arcs: DataFrame, total: float) -> float:
-    """Modularity when each node of ``arcs`` is one community."""
-    inside = F.expr("sum(IF(node = other, weight, 0))") / total
-    by_chance = (F.sum("weight") / total) ** 2
-    terms = arcs.groupBy("node").agg((inside - by_chance).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]
+def _summed(links: DataFrame) -> DataFrame:
+    pairs = links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.agg(F.sum("weight").cast("double").alias("weight"))
 
 
-def _toward_communities(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    far_ends = labels.selectExpr("node AS other", "community")
-    return skew_safe_join(arcs, far_ends, ["other"], "inner", spread_by="node")
-
-
-def _moved(arcs: DataFrame, labels: DataFrame, total: float, upward: bool) -> DataFrame:
-    """One sweep, in which all nodes choose at once.
-
-    A sweep allows moves in only one direction of an arbitrary order of the communities, or two
-    neighbours would trade places for ever.
-    """
-    volumes = labels.groupBy("community").agg(F.sum("volume").alias("community_volume"))
-    neighbouring = _toward_communities(arcs.where("node != other"), labels)
-    options = (
-        neighbouring.selectExpr("node", "community", "weight")
-        .union(labels.selectExpr("node", "community", "0D"))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
+def _volumes(links: DataFrame, total: float) -> tuple[DataFrame, float]:
+    """Each node's share of all link ends, and the modularity if each node is one community."""
+    ends = links.withColumn("node", F.explode(F.array("a", "b")))
+    volumes = ends.groupBy("node").agg(
+        (F.sum("weight") / (2 * total)).alias("volume"),
+        (F.expr("sum(IF(a = b, weight, 0))") / (2 * total)).alias("inside"),
     )
-    stays = F.col("community") == F.col("home")
-    others = F.col("community_volume") - F.when(stays, F.col("volume")).otherwise(0)
-    benefit = F.col("weight") - F.col("volume") * others / total
-    allowed = stays | ((F.xxhash64("community") > F.xxhash64("home")) == upward)
-    priced = skew_safe_join(options, volumes, ["community"], "inner", spread_by="node")
-    homes = labels.withColumnRenamed("community", "home")
-    return (
-        skew_safe_join(priced, homes, ["node"], "inner", spread_by="community", census=arcs)
-        .where(allowed)
-        .groupBy("node", "volume")
-        .agg(F.max(F.struct(benefit, stays, "community"))["community"].alias("community"))
+    return materialize_measured(volumes, F.expr("sum(inside - volume * volume)"), "volumes")
+
+
+def _leaders(links: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
+    sized = links
+    for end, other_end in (("a", "b"), ("b", "a")):
+        own = volumes.selectExpr(f"node AS {end}", f"volume AS {end}_volume")
+        sized = skew_safe_join(sized, own, [end], "inner", other_end, census=links)
+    gain = F.col("weight") / total - F.expr("2 * a_volume * b_volume")
+    picks = materialize(
+        sized.withColumn("gain", F.when(F.col("a") != F.col("b"), gain))
+        .selectExpr("stack(2, a, b, b, a) AS (node, other)", "gain")
+        .groupBy("node")
+        .agg(F.max(F.struct("gain", "other")).alias("best"))
+        .selectExpr("node", "IF(best.gain > 0, best.other, node) AS pick"),
+        "picks",
     )
-
-
-def _contracted(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    toward = _toward_communities(arcs, labels).selectExpr("node", "other", "community AS far", "weight")
-    both_ends = skew_safe_join(toward, labels, ["node"], "inner", spread_by="other", census=arcs)
-    return _merged(both_ends.selectExpr("community AS node", "far AS other", "weight"))
+    answered = skew_safe_join(picks, picks.toDF("pick", "answer"), ["pick"], "inner", "node")
+    leader = "IF(answer = node, least(node, pick), pick) AS leader"
+    return materialize(answered.selectExpr("node", leader), "leaders")

@@ -7,6 +7,8 @@ and all passes together cost a small multiple of the first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +26,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while count:
         leaders = materialize(_leaders(remaining, seed=len(merges)), "leaders")
         merges.append(leaders)
-        remaining, count = _distinct_links(_contracted(remaining, leaders))
+        remaining, count = _distinct_links(contracted(remaining, leaders))
     if not merges:
         return nodes.selectExpr("node", "node AS component", "1L AS size")
 
-    roots = merges.pop()
-    for leaders in reversed(merges):
-        onward = roots.selectExpr("node AS leader", "leader AS root")
-        followed = skew_safe_join(leaders, onward, ["leader"], spread_by="node")
-        roots = materialize(followed.selectExpr("node", "coalesce(root, leader) AS leader"), "roots")
-
-    named = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    roots = final_leaders(merges)
+    named = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     linked = skew_safe_join(roots, named, ["leader"], spread_by="node")
     return nodes.join(linked, "node", "left").selectExpr(
         "node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size"
@@ -58,9 +57,22 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links with both ends, ``a`` and ``b``, replaced as ``node, leader`` rows say."""
     moved = links
     for end, other_end in (("a", "b"), ("b", "a")):
         renamed = leaders.toDF(end, f"{end}_leader")
         moved = skew_safe_join(moved, renamed, [end], "inner", other_end, census=links)
-    return moved.selectExpr("a_leader AS a", "b_leader AS b")
+    return moved.drop("a", "b").withColumnsRenamed({"a_leader": "a", "b_leader": "b"})
+
+
+def final_leaders(merges: Sequence[DataFrame]) -> DataFrame:
+    """Where each original node ends up after successive ``node, leader`` merges.
+
+    They are chained from the last and smallest backward, so the largest is joined only once.
+    """
+    roots = merges[-1]
+    for leaders in reversed(merges[:-1]):
+        followed = skew_safe_join(leaders, roots.toDF("leader", "root"), ["leader"], "left", "node")
+        roots = materialize(followed.selectExpr("node", "nvl(root, leader) AS leader"), "roots")
+    return roots

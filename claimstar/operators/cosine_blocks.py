@@ -16,7 +16,8 @@ _SLAB = 1024
 def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and weight of every non-zero entry."""
     rows = np.repeat(np.arange(len(block)), pc.list_value_length(block["features"]).to_numpy())
-    features, weights = (pc.list_flatten(block[name]).to_numpy() for name in ("features", "weights"))
+    features = pc.list_flatten(block["features"]).to_numpy()
+    weights = pc.list_flatten(block["weights"]).to_numpy()
     return rows, features, weights
 
 

@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import having
 from claimstar.operators.skew import SALT, HotKeys
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's estimate of the table's size, which starts from its files' sizes."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -70,45 +65,3 @@ def key_lookup(
     """
     keys = having(dimension, natural_id).groupBy(natural_id).agg(F.max(key).alias(key))
     return skew_safe_join(rows, keys, [natural_id], "left", spread_by, census)
-
-
-def as_of_join(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    at: Column,
-    event_time: str,
-    spread_by: Column | str,
-    forward: bool = False,
-    census: DataFrame | None = None,
-) -> DataFrame:
-    """Add a struct ``match``: the key's last event at or before ``at``, or null if there is none.
-
-    With ``forward`` it is the first event at or after ``at``. ``events`` has at most one row per
-    key and time, and few times per key, such as days. Rows and events are sorted together and read
-    in one pass; a hot key's rows are split up, and each share gets a copy of the key's events.
-    """
-    probes = rows.withColumns({"_time": at, "_is_probe": F.lit(True)})
-    marks = having(events, key, event_time).select(
-        key,
-        F.col(event_time).alias("_time"),
-        F.lit(False).alias("_is_probe"),
-        F.struct(*(name for name in events.columns if name != key)).alias("match"),
-    )
-    group = [key]
-    if hot := HotKeys.find(rows if census is None else census, [key]):
-        probes, marks, group = hot.scatter(probes, spread_by), hot.replicate(marks), [key, SALT]
-
-    # Rows without a time sort before every event, and so match none.
-    time_order = F.desc_nulls_first("_time") if forward else F.asc_nulls_first("_time")
-    passed = (
-        Window.partitionBy(*group)
-        .orderBy(time_order, "_is_probe")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        probes.unionByName(marks, allowMissingColumns=True)
-        .withColumn("match", F.last("match", ignorenulls=True).over(passed))
-        .where("_is_probe")
-        .select(*rows.columns, "match")
-    )

@@ -85,7 +85,9 @@ def _unit_vectors(entries: DataFrame, min_weight: float) -> DataFrame:
         )
         .where(F.col("total_weight") >= min_weight)
         .selectExpr(
-            "id", "entries.feature AS features", "transform(entries, e -> e.weight / norm) AS weights"
+            "id",
+            "entries.feature AS features",
+            "transform(entries, entry -> entry.weight / norm) AS weights",
         )
     )
 

@@ -32,21 +32,27 @@ def pagerank(
     )
     hot = HotKeys.find(edges.withColumnRenamed("source", "node"), ["node"])
     shares = materialize(hot.scatter(shares, "target") if hot else shares, "shares")
-    base = materialize(nodes.selectExpr("node", "1D AS mass"), "nodes")
 
-    def stepped(mass: DataFrame) -> DataFrame:
-        senders = (hot.replicate(mass) if hot else mass).hint("shuffle_hash")
-        inflow = shares.join(senders, ["node", SALT] if hot else ["node"])
-        received = inflow.selectExpr("target AS node", "mass * share AS mass")
-        return received.union(base).groupBy("node").agg(F.sum("mass").alias("mass"))
-
-    mass, gain = base, float("inf")
-    while gain is not None and gain / _STEPS_PER_CHECK > tolerance / (1 + tolerance):
-        advanced = mass
+    def stepped(inflow: DataFrame) -> DataFrame:
+        received = (hot.replicate(inflow) if hot else inflow).hint("shuffle_hash")
+        return (
+            shares.join(received, ["node", SALT] if hot else ["node"], "left")
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                F.expr("sum(share * (1 + coalesce(inflow, 0))) AS inflow"),
+                F.expr("sum(share * gain) AS gain"),
+            )
+        )
+
+    inflow = shares.groupBy(F.col("target").alias("node")).agg(
+        F.sum("share").alias("inflow"), F.sum("share").alias("gain")
+    )
+    gain = float("inf")
+    while gain is not None and gain > tolerance / (1 + tolerance):
         for _ in range(_STEPS_PER_CHECK):
-            advanced = stepped(advanced)
-        compared = advanced.join(mass.selectExpr("node", "mass AS before"), "node")
-        mass, gain = materialize_measured(compared, F.expr("max(mass - before)"), "mass")
+            inflow = stepped(inflow)
+        inflow, gain = materialize_measured(inflow, F.max("gain"), "inflow")
 
-    total = mass.agg(F.sum("mass")).scalar()
-    return mass.select("node", (F.col("mass") / total).alias("score"))
+    reached = nodes.join(inflow, "node", "left").selectExpr("node", "1 + nvl(inflow, 0) AS mass")
+    masses, total = materialize_measured(reached, F.sum("mass"), "masses")
+    return masses.select("node", (F.col("mass") / total).alias("score"))

@@ -6,6 +6,7 @@ never depend on it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -33,17 +34,14 @@ class HotKeys:
     salts: dict[int, int]
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, on: Sequence[str], rows_per_salt: int | None = None
-    ) -> HotKeys:
-        """Estimate from a sample which keys hold more than twice ``rows_per_salt`` rows."""
-        rows_per_salt = rows_per_salt or ROWS_PER_SALT
-        fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    def find(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
+        """Estimate from a sample which keys hold at least twice ``ROWS_PER_SALT`` rows."""
+        fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)
         keys = rows.select(*on)
         heaviest = (
             keys.sample(fraction, seed=0)
             .groupBy(F.xxhash64(*on).alias("key_hash"))
-            .agg(F.floor(F.count("*") / (fraction * rows_per_salt)).alias("salts"))
+            .agg(F.floor(F.count("*") / (fraction * ROWS_PER_SALT)).alias("salts"))
             .where("salts > 1")
             .orderBy(F.desc("salts"))
             .limit(MAX_HOT_KEYS)
@@ -54,6 +52,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.salts)
 
+    def heaviest(self, count: int) -> HotKeys:
+        return HotKeys(self.on, dict(Counter(self.salts).most_common(count)))
+
     def scatter(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each row of a hot key one of the key's salts, and every other row salt 0.
 
@@ -82,17 +83,18 @@ class HotKeys:
 def per_key(
     rows: DataFrame,
     key: str,
-    analyse: Callable[[DataFrame], DataFrame],
+    ordinary: Callable[[DataFrame], DataFrame],
+    heavy: Callable[[DataFrame], DataFrame],
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Run a chain of aggregates and windows that all group by ``key``, and perhaps by more.
+    """Work on each key's rows in the way that suits the key's size.
 
-    Ordinary keys are shuffled once, by ``key``, which serves every step of the chain. Hot keys go
-    through the same chain without that, so that each step reduces them before they meet in a task.
-    ``census`` is a cheaper table with the same hot keys, if ``rows`` is dear to compute.
+    ``ordinary`` gets the keys that fit in a task, and may simply open a window over each.
+    ``heavy`` gets the hot keys, and must reach the same result in steps that keep them apart; it is
+    planned only if there are any. ``census`` is a cheaper table with the same hot keys as ``rows``.
     """
     hot = HotKeys.find(rows if census is None else census, [key])
     if not hot:
-        return analyse(rows.repartition(key))
-    ordinary, heavy = hot.split(rows)
-    return analyse(ordinary.repartition(key)).unionByName(analyse(heavy))
+        return ordinary(rows)
+    ordinary_rows, hot_rows = hot.split(rows)
+    return ordinary(ordinary_rows).unionByName(heavy(hot_rows))

@@ -76,7 +76,7 @@ def payment_quantiles(claims: DataFrame) -> DataFrame:
 
 
 def heavy_billers(claims: DataFrame, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
-    """Every hospital and diagnosis pair with ``min_share`` of claims, and none with under half that.
+    """Every hospital and diagnosis pair with ``min_share`` of claims, and none under half of it.
 
     Counts come from a frequent-items sketch, so the pairs are never shuffled. They are never too
     low, and too high by less than half of ``min_share`` of all claims.

@@ -34,10 +34,11 @@ def frequent_diagnosis_sets(
         "baskets",
     )
     needed = max(min_patients, math.ceil(patients * min_share))
-    # FP-growth rounds support times patients up; half a patient less is safe from float error.
+    # FP-growth takes the ceiling of support times patients; aiming half below avoids float error.
     support = (needed - 0.5) / max(patients, needed)
     frequent = materialize(
-        FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= needed), "sets"
+        FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= needed),
+        "sets",
     )
     singles = frequent.where("size(items) = 1").selectExpr("items[0] AS code", "freq AS alone")
     members = frequent.where("size(items) > 1").selectExpr(

@@ -27,7 +27,8 @@ def shared_patient_links(feeds: Feeds) -> DataFrame:
         .withColumn("lot", F.xxhash64("patient_id", "provider_id")),
         "visits",
     )
-    usual = latest(visits, ["patient_id"], ["count", "lot"], ["provider_id"]).toDF("patient_id", "b")
+    most_visited = latest(visits, ["patient_id"], ["count", "lot"], ["provider_id"])
+    usual = most_visited.withColumnRenamed("provider_id", "b")
     return (
         skew_safe_join(visits, usual, ["patient_id"], "inner", spread_by="provider_id")
         .where("provider_id != b")

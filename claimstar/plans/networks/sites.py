@@ -30,7 +30,9 @@ def hospital_duplicate_clusters(hospitals: DataFrame) -> DataFrame:
                 "address": ascii_upper(trimmed("address")),
                 "zip_code": ascii_upper(trimmed("zip_code")),
             }
-        ).selectExpr("provider_id", "stack(2, phone, '', address, zip_code) AS (contact, zip_code)"),
+        ).selectExpr(
+            "provider_id", "stack(2, phone, '', address, zip_code) AS (contact, zip_code)"
+        ),
         *contact,
     )
     shared = (

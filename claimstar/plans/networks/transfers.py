@@ -9,30 +9,74 @@ from claimstar.operators.components import connected_components
 from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.pagerank import pagerank
+from claimstar.operators.skew import HotKeys
+from claimstar.operators.temporal import without_isolated
 from claimstar.sources.feeds import read_source
 from claimstar.sources.scratch import materialize
 
 
-def patient_transfers(claims: DataFrame) -> DataFrame:
-    """``patient_id, source, target`` for admissions on the day of a discharge elsewhere, or the next.
+def _moves(claims: DataFrame) -> DataFrame:
+    """The claim rows close enough to another of their patient's to be part of a transfer."""
+    dates = ("admit_date", "discharge_date")
+    ids = ("patient_id", "provider_id")
+    identified = having(claims, *ids).select(*ids, *dates)
+    near = without_isolated(identified, "patient_id", F.least(*dates), F.greatest(*dates) + 1)
+    return materialize(near, "moves")
 
-    Discharges and admissions meet on patient and day, so every pair formed is a transfer. One that
-    happens on several days comes several times.
+
+def _departures(moves: DataFrame) -> DataFrame:
+    """Each discharge, once for each day on which an admission would make it a transfer."""
+    days = "explode(array(discharge_date, discharge_date + 1)) AS day"
+    return having(moves, "discharge_date").selectExpr("patient_id", "provider_id AS source", days)
+
+
+def _arrivals(moves: DataFrame) -> DataFrame:
+    admitted = having(moves, "admit_date")
+    return admitted.selectExpr("patient_id", "provider_id AS target", "admit_date AS day")
+
+
+def _transfers(moves: DataFrame) -> DataFrame:
+    """``patient_id, source, target`` per admission at most a day after a discharge elsewhere.
+
+    Discharges and admissions meet on patient and day, so no pair is formed in vain.
     """
-    day = ["patient_id", "day"]
-    identified = having(claims, "patient_id", "provider_id")
-    departures = having(identified, "discharge_date").selectExpr(
-        "patient_id",
-        "provider_id AS source",
-        "explode(array(discharge_date, discharge_date + 1)) AS day",
-    )
-    arrivals = having(identified, "admit_date").selectExpr(
-        "patient_id", "provider_id AS target", "admit_date AS day"
-    )
-    met = skew_safe_join(departures.distinct(), arrivals.distinct(), day, "inner", "source", departures)
+    left, arrived = _departures(moves), _arrivals(moves).distinct()
+    met = skew_safe_join(left.distinct(), arrived, ["patient_id", "day"], "inner", "source", left)
     return met.where("source != target").drop("day")
 
 
+def _transfers_along(routes: DataFrame, moves: DataFrame) -> DataFrame:
+    """The transfers of a few patients on given ``source, target`` routes, without forming pairs."""
+
+    def calendar(events: DataFrame, end: str) -> DataFrame:
+        days = F.collect_set("day").alias(f"{end}_days")
+        return events.groupBy(F.col("patient_id").alias(f"{end}_patient"), end).agg(days)
+
+    leaving, coming = calendar(_departures(moves), "source"), calendar(_arrivals(moves), "target")
+    left = skew_safe_join(routes, leaving, ["source"], "inner", "target")
+    return (
+        skew_safe_join(left, coming, ["target"], "inner", "source", census=routes)
+        .where("source_patient = target_patient AND arrays_overlap(source_days, target_days)")
+        .selectExpr("source_patient AS patient_id", "source", "target")
+    )
+
+
+def _linking_transfers(moves: DataFrame, min_patients: int) -> DataFrame:
+    """At least the transfers between hospitals that exchange ``min_patients`` patients.
+
+    A placeholder id seen everywhere on every day would pair all hospitals with each other. But the
+    ``min_patients - 1`` hottest patients cannot make a link alone, so they need only be tried on
+    the routes that somebody else took.
+    """
+    hot = HotKeys.find(moves, ["patient_id"]).heaviest(min_patients - 1)
+    if not hot:
+        return _transfers(moves)
+    ordinary, heavy = hot.split(moves)
+    taken = materialize(_transfers(ordinary).distinct(), "transfers")
+    routes = taken.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    return taken.unionByName(_transfers_along(routes.distinct(), heavy))
+
+
 def _hospitals(claims: DataFrame) -> DataFrame:
     return having(claims, "provider_id").selectExpr("provider_id AS node").distinct()
 
@@ -40,7 +84,7 @@ def _hospitals(claims: DataFrame) -> DataFrame:
 def transfer_networks(claims: DataFrame, min_patients: int = 2) -> DataFrame:
     """Group hospitals that a chain of links joins; a link takes ``min_patients`` transferred."""
     links = materialize(
-        patient_transfers(claims)
+        _linking_transfers(_moves(claims), min_patients)
         .groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
         .agg(F.count_distinct("patient_id").alias("patients"))
         .where(F.col("patients") >= min_patients),
@@ -58,7 +102,7 @@ def transfer_networks(claims: DataFrame, min_patients: int = 2) -> DataFrame:
 def transfer_hub_rank(claims: DataFrame) -> DataFrame:
     """Each hospital's incoming transfers, and its PageRank with patients transferred as weights."""
     edges = materialize(
-        patient_transfers(claims)
+        _transfers(_moves(claims))
         .groupBy("source", "target")
         .agg(F.count_distinct("patient_id").alias("weight")),
         "transfers",

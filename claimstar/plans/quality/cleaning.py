@@ -20,10 +20,12 @@ UNIDENTIFIED_CLAIMS = Table("unidentified_claims", columns(columns(feed_pos=LONG
 
 def standardise(claims: DataFrame) -> DataFrame:
     """Trim the text columns, put ids in upper case, and respell known payers and labels."""
-    ids = {name: ascii_upper(trimmed(name)) for name in ("claim_id", "patient_id", "diagnosis_code")}
+    ids = {
+        name: ascii_upper(trimmed(name)) for name in ("claim_id", "patient_id", "diagnosis_code")
+    }
     labels = {
-        "payer_type": standard_spelling(trimmed("payer_type"), PAYERS),
-        "compared_to_national": standard_spelling(trimmed("compared_to_national"), BENCHMARK_LABELS),
+        name: standard_spelling(trimmed(name), known)
+        for name, known in (("payer_type", PAYERS), ("compared_to_national", BENCHMARK_LABELS))
     }
     return claims.withColumns(ids | labels)
 

@@ -52,7 +52,7 @@ def _null_counts(star: Star) -> DataFrame:
 
 def required_column_check(star: Star) -> DataFrame:
     """The number of nulls in each required column. Empty text is not null."""
-    return _null_counts(star).select("tbl", F.explode("null_rows").alias("column_name", "null_rows"))
+    return _null_counts(star).selectExpr("tbl", "explode(null_rows) AS (column_name, null_rows)")
 
 
 def audit_star(star: Star) -> dict[str, TableAudit]:
@@ -84,7 +84,8 @@ def _orphans(star: Star) -> DataFrame:
     """Fact rows per foreign key value that its dimension lacks; null is lacking too."""
     used = star.fact.unpivot([], list(FOREIGN_KEYS), "key", "value").groupBy("key", "value").count()
     known = union_all(
-        star.attributes(key).selectExpr(f"'{key}' AS key", f"{key} AS value") for key in FOREIGN_KEYS
+        star.attributes(key).selectExpr(f"'{key}' AS key", f"{key} AS value")
+        for key in FOREIGN_KEYS
     )
     lacking = used.join(known, ["key", "value"], "left_anti")
     return lacking.selectExpr("'orphan_' || key AS check_name", "count AS violations")

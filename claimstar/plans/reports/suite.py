@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import union_all
 from claimstar.plans.reports import standard
 from claimstar.schemas import FACT_CLAIMS
+from claimstar.session import concurrently
 from claimstar.sources.exports import export
 from claimstar.sources.feeds import read_feeds
 from claimstar.sources.scratch import scratch_folder
 from claimstar.warehouse.refresh import refresh
+from claimstar.warehouse.star import Star
 from claimstar.warehouse.store import Warehouse
 
 STANDARD_REPORTS = (
@@ -42,7 +46,7 @@ def publish_reports(spark: SparkSession, namespace: str, output_dir: str) -> Dat
     """
     star = Warehouse(spark, namespace).star()
 
-    def publish(report) -> DataFrame:
+    def publish(report: Callable[[Star], DataFrame]) -> DataFrame:
         result, folder = report(star), f"{output_dir}/{report.__name__}"
         export(result, folder, "parquet")
         published = spark.read.schema(result.schema).parquet(folder)
@@ -52,7 +56,7 @@ def publish_reports(spark: SparkSession, namespace: str, output_dir: str) -> Dat
             F.coalesce(F.sum(_claims_in_row(published)), F.lit(0)).alias("claims_covered"),
         )
 
-    return union_all(map(publish, STANDARD_REPORTS))
+    return union_all(concurrently(spark, publish, STANDARD_REPORTS))
 
 
 def run_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,8 @@ def issue_identifiers(feeds: Feeds) -> DataFrame:
     )
     return skew_safe_join(claims, hospitals, ["provider_id"], census=feeds.claims).select(
         "feed_pos",
-        rules.formatted(rules.CLAIM_ID_FORMAT, F.col("claim_key")).alias("claim_label"),
-        rules.formatted(rules.PATIENT_ID_FORMAT, F.col("patient_key")).alias("patient_label"),
+        rules.identifier(F.col("claim_key"), *rules.CLAIM_ID_FORMAT).alias("claim_label"),
+        rules.identifier(F.col("patient_key"), *rules.PATIENT_ID_FORMAT).alias("patient_label"),
         "hospital_label",
     )
 

@@ -39,7 +39,8 @@ def run_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the age band that each row of the patient feed falls in."""
     patients = read_source(spark, data_dir, "patients")
-    return patients.select("feed_pos", "patient_id", "age", age_band(F.col("age")).alias("age_group"))
+    band = age_band(F.col("age")).alias("age_group")
+    return patients.select("feed_pos", "patient_id", "age", band)
 
 
 def run_date_key(spark: SparkSession, data_dir: str) -> DataFrame:

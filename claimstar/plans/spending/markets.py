@@ -37,7 +37,10 @@ def spending_cube(feeds: Feeds) -> DataFrame:
             as_amount(F.sum("paid")).alias("total_payments"),
         )
         .selectExpr(
-            "IF(subset = '', 'total', subset) AS grouped_by", *axes, "total_claims", "total_payments"
+            "IF(subset = '', 'total', subset) AS grouped_by",
+            *axes,
+            "total_claims",
+            "total_payments",
         )
     )
 
@@ -48,7 +51,7 @@ def top_hospitals_per_state(feeds: Feeds, count: int = 3) -> DataFrame:
     hospital_years = materialize(
         having(feeds.claims, "admit_date")
         .groupBy("provider_id", F.year("admit_date").cast("long").alias("year"))
-        .agg(F.count("*").alias("total_claims"), money_sum("coalesce(avg_payment, 0)").alias("paid"))
+        .agg(F.count("*").alias("total_claims"), money_sum("nvl(avg_payment, 0)").alias("paid"))
         .join(feeds.current("hospitals", "state", "hospital_name"), "provider_id"),
         "hospital-years",
     ).withColumn("market", F.struct(*market))

@@ -1,7 +1,8 @@
 -- Admissions per month against the month and the year before.
 WITH months AS (
     SELECT unnest(generate_series(
-        date_trunc('month', min(admit_date)), max(admit_date), INTERVAL 1 MONTH))::DATE AS admit_month
+        date_trunc('month', min(admit_date)), max(admit_date), INTERVAL 1 MONTH))::DATE
+        AS admit_month
     FROM claims
 ), counts AS (
     SELECT admit_month, count(feed_pos) AS total_claims

@@ -30,7 +30,8 @@ def monthly_bed_occupancy(feeds: Feeds) -> DataFrame:
         )
         .where("census > 0")
     )
-    nights = F.expr("datediff(least(last_night, last_day(stay_month)), greatest(day, stay_month)) + 1")
+    leaves_month = F.least("last_night", F.last_day("stay_month"))
+    nights = F.datediff(leaves_month, F.greatest("day", "stay_month")) + 1
     capacity = F.expr("IF(bed_count > 0, DOUBLE(bed_count), NULL) * day(last_day(stay_month))")
     return (
         spells.withColumn(

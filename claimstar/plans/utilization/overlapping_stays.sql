@@ -8,6 +8,7 @@ WITH last_claims AS (
 )
 SELECT a.claim_id AS first_claim_id, b.claim_id AS second_claim_id, patient_id,
     a.provider_id AS first_provider_id, b.provider_id AS second_provider_id,
-    least(a.discharge_date, b.discharge_date) - greatest(a.admit_date, b.admit_date) AS shared_nights
+    least(a.discharge_date, b.discharge_date) - greatest(a.admit_date, b.admit_date)
+        AS shared_nights
 FROM stays a JOIN stays b USING (patient_id)
 WHERE a.feed_pos < b.feed_pos AND a.provider_id <> b.provider_id AND shared_nights > 0

@@ -1,26 +1,30 @@
 """What each patient's stays show when laid out in time.
 
 One patient id may hold a large share of all claims, for instance a placeholder for unknown people.
-Claims are therefore reduced to days before a patient's rows are put in order, which bounds every
-window by the calendar instead of by the number of claims.
+Such a patient's claims are reduced to days before they are put in order, which bounds every window
+by the calendar. All other patients take a single shuffle and sort.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.money import cents, dollars
 from claimstar.operators.frames import having
-from claimstar.operators.joins import as_of_join, skew_safe_join
-from claimstar.operators.latest import earliest
+from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.skew import per_key
+from claimstar.operators.temporal import as_of_join, without_isolated
 from claimstar.sources.feeds import current_claims, read_source
 from claimstar.sources.scratch import materialize
 
 # Stays are compared only if they touch the same block of this many days.
 _BLOCK_DAYS = 16
 
+_PATIENT_DAY = ["patient_id", "admit_date"]
+
 
 def current_stays(claims: DataFrame, *values: str) -> DataFrame:
     """Each claim's last submission, if it has a patient and dates in the right order."""
@@ -29,19 +33,18 @@ def current_stays(claims: DataFrame, *values: str) -> DataFrame:
 
 
 def _paid() -> Column:
-    return F.sum(cents("coalesce(avg_payment, 0)")).alias("paid")
+    return F.sum(cents("coalesce(avg_payment, 0)"))
 
 
 def readmissions(claims: DataFrame, within_days: int = 30) -> DataFrame:
     """Each stay's next admission 1 to ``within_days`` days after discharge, against its flag."""
     stays = current_stays(claims, "feed_pos", "readmission_flag")
-    admissions = earliest(stays, ["patient_id", "admit_date"], ["feed_pos"], ["claim_id"])
     followed = as_of_join(
         stays,
-        admissions,
+        stays.select("patient_id", "admit_date", "feed_pos", "claim_id"),
         "patient_id",
         at=F.date_add("discharge_date", 1),
-        event_time="admit_date",
+        event_order=["admit_date", "feed_pos"],
         spread_by="feed_pos",
         forward=True,
         census=claims,
@@ -62,37 +65,31 @@ def readmissions(claims: DataFrame, within_days: int = 30) -> DataFrame:
 def episodes_of_care(claims: DataFrame, max_gap_days: int = 1) -> DataFrame:
     """Each patient's overlapping and back-to-back stays merged into spells of care."""
     in_order = Window.partitionBy("patient_id").orderBy("admit_date")
-    at_hospital = Window.partitionBy("patient_id", "provider_id").orderBy("admit_date")
     covered = F.max("discharge_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.datediff("admit_date", covered) > max_gap_days, F.lit(True))
 
-    def merge(stays: DataFrame) -> DataFrame:
-        # A hospital is new to an episode if the patient's visit before lies outside the episode.
-        days = (
-            stays.groupBy("patient_id", "provider_id", "admit_date")
-            .agg(F.max("discharge_date").alias("discharge_date"), F.count("*").alias("n"), _paid())
-            .withColumn("visit_before", F.lag("admit_date").over(at_hospital))
-            .groupBy("patient_id", "admit_date", "visit_before")
-            .agg(
-                F.max("discharge_date").alias("discharge_date"),
-                F.sum("n").alias("stays"),
-                F.count("provider_id").alias("hospitals"),
-                F.sum("paid").alias("paid"),
-            )
-        )
-        return (
-            days.withColumn("opened", F.when(opens, F.col("admit_date")))
-            .withColumn("episode_start", F.max("opened").over(in_order))
-            .groupBy("patient_id", "episode_start")
-            .agg(
-                F.max("discharge_date").alias("episode_end"),
-                F.sum("stays").alias("stay_count"),
-                F.expr("sum(IF(visit_before >= episode_start, 0, hospitals)) AS hospital_count"),
-                dollars(F.sum("paid")).alias("total_payments"),
-            )
+    def with_start(stays: DataFrame) -> DataFrame:
+        opened = stays.withColumn("episode_start", F.when(opens, F.col("admit_date")))
+        return opened.withColumn("episode_start", F.max("episode_start").over(in_order))
+
+    def episodes(started: DataFrame) -> DataFrame:
+        return started.groupBy("patient_id", "episode_start").agg(
+            F.max("discharge_date").alias("episode_end"),
+            F.count("*").alias("stay_count"),
+            F.count_distinct("provider_id").alias("hospital_count"),
+            dollars(_paid()).alias("total_payments"),
         )
 
-    return per_key(current_stays(claims, "provider_id", "avg_payment"), "patient_id", merge, claims)
+    def by_stay(stays: DataFrame) -> DataFrame:
+        return episodes(with_start(stays))
+
+    def by_day(stays: DataFrame) -> DataFrame:
+        days = stays.groupBy(*_PATIENT_DAY).agg(F.max("discharge_date").alias("discharge_date"))
+        starts = with_start(days).drop("discharge_date")
+        return episodes(skew_safe_join(stays, starts, _PATIENT_DAY, "inner", "claim_id", claims))
+
+    stays = current_stays(claims, "provider_id", "avg_payment")
+    return per_key(stays, "patient_id", by_stay, by_day, census=claims)
 
 
 def overlapping_stays(claims: DataFrame) -> DataFrame:
@@ -102,12 +99,11 @@ def overlapping_stays(claims: DataFrame) -> DataFrame:
     the only place where they meet. Claims with equal patient, hospital and dates are compared once.
     """
     span = ["patient_id", "provider_id", "admit_date", "discharge_date"]
-    stays = materialize(
-        current_stays(claims, "provider_id", "feed_pos").where(
-            "provider_id IS NOT NULL AND discharge_date > admit_date"
-        ),
-        "stays",
+    overnight = current_stays(claims, "provider_id", "feed_pos").where(
+        "provider_id IS NOT NULL AND discharge_date > admit_date"
     )
+    nights = F.col("admit_date"), F.date_sub("discharge_date", 1)
+    stays = materialize(without_isolated(overnight, "patient_id", *nights, claims), "stays")
 
     def side(rows: DataFrame, name: str, *more: Column) -> DataFrame:
         return rows.select("patient_id", F.struct(*span[1:]).alias(name), *more)
@@ -120,8 +116,9 @@ def overlapping_stays(claims: DataFrame) -> DataFrame:
     beginning = side(spans, "late", first_block.alias("block"))
     under_way = side(spans, "early", F.explode(F.sequence(first_block, last_block)).alias("block"))
     census = stays.select("patient_id", first_block.alias("block"))
+    met = skew_safe_join(beginning, under_way, ["patient_id", "block"], "inner", "late", census)
     overlaps = materialize(
-        skew_safe_join(beginning, under_way, ["patient_id", "block"], "inner", "late", census).where(
+        met.where(
             "early.provider_id != late.provider_id AND late.admit_date < early.discharge_date"
             " AND (early.admit_date, early.provider_id) < (late.admit_date, late.provider_id)"
         ),
@@ -146,54 +143,69 @@ def overlapping_stays(claims: DataFrame) -> DataFrame:
 
 def prior_utilization(claims: DataFrame, look_back_days: int = 365) -> DataFrame:
     """For each claim, the patient's claims, hospitals and payments in the days before it."""
+    current = current_claims(claims, *_PATIENT_DAY, "provider_id", "avg_payment")
+    looked_back = per_key(
+        having(current, *_PATIENT_DAY).withColumn("day", F.unix_date("admit_date")),
+        "patient_id",
+        partial(_look_back_by_claim, days=look_back_days),
+        partial(_look_back_by_day, days=look_back_days, census=claims),
+        census=claims,
+    )
+    return looked_back.select(
+        "claim_id",
+        *_PATIENT_DAY,
+        F.coalesce("prior_claims", F.lit(0)).alias("prior_claims"),
+        F.coalesce("prior_hospitals", F.lit(0)).cast("long").alias("prior_hospitals"),
+        dollars(F.coalesce("prior_paid", F.lit(0))).alias("prior_payments"),
+        F.expr("BIGINT(day - last_day) AS days_since_last"),
+    )
+
+
+def _look_back_by_claim(admissions: DataFrame, days: int) -> DataFrame:
     in_order = Window.partitionBy("patient_id").orderBy("day")
-    recent = in_order.rangeBetween(-look_back_days, -1)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    next_visit = F.lead("day").over(Window.partitionBy("patient_id", "provider_id").orderBy("day"))
+    recent = in_order.rangeBetween(-days, -1)
+    return admissions.withColumns(
+        {
+            "prior_claims": F.count("*").over(recent),
+            "prior_hospitals": F.size(F.collect_set("provider_id").over(recent)),
+            "prior_paid": _paid().over(recent),
+            "last_day": F.max("day").over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
+        }
+    )
 
-    def history(admissions: DataFrame) -> DataFrame:
-        # A visit counts its hospital from the next day until it is too old or is repeated there.
-        # A running sum of those starts and ends is the number of distinct hospitals.
-        days = (
-            admissions.groupBy("patient_id", "provider_id", F.unix_date("admit_date").alias("day"))
-            .agg(F.count("*").alias("claims"), _paid())
-            .withColumns(
-                {
-                    "until": F.least(next_visit, F.col("day") + look_back_days),
-                    "counted": F.col("provider_id").isNotNull().cast("int"),
-                }
-            )
-            .selectExpr(
-                "patient_id",
-                "stack(2, day, claims, paid, counted, until, 0L, 0L, -counted)"
-                " AS (day, claims, paid, hospitals)",
-            )
-            .groupBy("patient_id", "day")
-            .agg(*(F.sum(name).alias(name) for name in ("claims", "paid", "hospitals")))
-        )
-        return days.select(
+
+def _look_back_by_day(admissions: DataFrame, days: int, census: DataFrame) -> DataFrame:
+    """The same figures from one row per patient and day.
+
+    A visit counts its hospital from the next day until it is too old or is repeated there, so a
+    running sum of those starts and ends is the number of distinct hospitals.
+    """
+    next_visit = F.lead("day").over(Window.partitionBy("patient_id", "provider_id").orderBy("day"))
+    changes = (
+        admissions.groupBy("patient_id", "provider_id", "day")
+        .agg(F.count("*").alias("claims"), _paid().alias("paid"))
+        .withColumn("until", F.least(next_visit, F.col("day") + days))
+        .withColumn("counted", F.col("provider_id").isNotNull().cast("int"))
+        .selectExpr(
             "patient_id",
-            F.date_from_unix_date("day").alias("admit_date"),
-            "claims",
-            F.sum("claims").over(recent).alias("prior_claims"),
-            F.sum("hospitals").over(earlier).alias("prior_hospitals"),
-            dollars(F.sum("paid").over(recent)).alias("prior_payments"),
-            (F.col("day") - F.expr("max(IF(claims > 0, day, NULL))").over(earlier))
-            .cast("long")
-            .alias("days_since_last"),
-        ).where("claims > 0")
-
-    day = ["patient_id", "admit_date"]
-    totals = ["prior_claims", "prior_hospitals", "prior_payments"]
-    admissions = materialize(
-        having(current_claims(claims, *day, "provider_id", "avg_payment"), *day), "admissions"
+            "stack(2, day, claims, paid, counted, until, 0L, 0L, -counted)"
+            " AS (day, claims, paid, hospitals)",
+        )
+        .groupBy("patient_id", "day")
+        .agg(*(F.sum(name).alias(name) for name in ("claims", "paid", "hospitals")))
     )
-    histories = per_key(admissions, "patient_id", history)
-    return (
-        skew_safe_join(admissions, histories, day, "inner", spread_by="claim_id")
-        .select("claim_id", *day, *totals, "days_since_last")
-        .fillna(0, totals)
+    in_order = Window.partitionBy("patient_id").orderBy("day")
+    recent = in_order.rangeBetween(-days, -1)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    figures = changes.select(
+        "patient_id",
+        F.date_from_unix_date("day").alias("admit_date"),
+        F.sum("claims").over(recent).alias("prior_claims"),
+        F.sum("hospitals").over(earlier).alias("prior_hospitals"),
+        F.sum("paid").over(recent).alias("prior_paid"),
+        F.expr("max(IF(claims > 0, day, NULL))").over(earlier).alias("last_day"),
     )
+    return skew_safe_join(admissions, figures, _PATIENT_DAY, "inner", "claim_id", census)
 
 
 def run_readmissions_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:

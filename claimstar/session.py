@@ -1,16 +1,24 @@
-"""Spark session settings that suit the warehouse's jobs."""
+"""Starting a Spark session, and running independent jobs on it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Results never depend on these settings; they only affect speed.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -21,3 +29,19 @@ def build_session(
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("claimstar").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """``work(item)`` for each of a few items at once, so that small jobs do not idle the cluster.
+
+    Each keeps the caller's job group and scratch scope. If one fails, its error is raised when the
+    others have ended.
+    """
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
+        return [job.result() for job in started]

@@ -1,20 +1,18 @@
-"""A delivery of CSV files, read as a table of lines and judged line by line."""
+"""A delivery of CSV files, read as a table of lines and checked line by line."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from claimstar.functions.csv_fields import fields_fit, split_fields
+from claimstar.functions.csv_fields import fits_schema, has_shape, split_fields, typed_values
 from claimstar.operators.frames import union_all
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.numbering import total_before, with_position
 from claimstar.schemas import FEED_SCHEMAS
 from claimstar.sources.feeds import read_source, source_path
 from claimstar.sources.filesystem import entry_count, exists
+from claimstar.sources.scratch import materialize
 
 # What can become of a line. The first fault that applies is the one reported.
 BAD_HEADER = "bad_header"
@@ -57,63 +55,62 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     A task reads a split from start to end, so a line's place in its split is known during the
     scan. Only one summary row per split is sorted, and large files are still read in parallel.
+    The scan is stored, because a later one might cut the files into other splits.
     """
     split = ["file_path", "split_start"]
-    scanned = lines.withColumn("_scanned", F.monotonically_increasing_id())
+    scanned = materialize(lines.withColumn("_scanned", F.monotonically_increasing_id()), "lines")
     splits = scanned.groupBy(*split).agg(
         F.min("_scanned").alias("_first"), F.count("*").alias("_lines")
     )
     starts = total_before(
         with_position(splits, split, "_order"), F.col("_order"), F.col("_lines"), "_earlier"
     )
-    return skew_safe_join(scanned, starts, split, "left", "_scanned").selectExpr(
+    placed = skew_safe_join(scanned, materialize(starts, "splits"), split, "inner", "_scanned")
+    return placed.selectExpr(
         "_earlier + _scanned - _first + 1 AS line_id", "feed", "file_name", "line_text"
     )
 
 
-def _per_feed(schemas: Mapping[str, StructType], rule: Callable[[StructType], object]) -> Column:
-    """``rule(schema)`` for the schema of each line's own feed."""
-    feed = F.col("feed")
-    return F.coalesce(*(F.when(feed == name, rule(schema)) for name, schema in schemas.items()))
-
-
-def file_headers(lines: DataFrame, schemas: Mapping[str, StructType] = FEED_SCHEMAS) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """Per file of a known feed: its first ``header_line``, and whether that names the columns."""
-    is_header = F.col("line_text") == _per_feed(schemas, lambda schema: ",".join(schema.names))
-    return (
-        lines.where(F.col("feed").isin(*schemas))
-        .groupBy("feed", "file_name")
-        .agg(F.min("line_id").alias("header_line"), F.min_by(is_header, "line_id").alias("header_ok"))
+    feed = F.col("feed")
+    header = F.coalesce(
+        *(F.when(feed == name, ",".join(schema.names)) for name, schema in FEED_SCHEMAS.items())
     )
+    files = lines.where(feed.isin(*FEED_SCHEMAS)).groupBy("feed", "file_name")
+    headers = files.agg(
+        F.min("line_id").alias("header_line"),
+        F.min_by(F.col("line_text") == header, "line_id").alias("header_ok"),
+    )
+    return materialize(headers, "headers")
 
 
-def judge_lines(
-    lines: DataFrame, headers: DataFrame, schemas: Mapping[str, StructType] = FEED_SCHEMAS
-) -> DataFrame:
-    """Every line after a file's header, with its ``outcome``.
-
-    An accepted line has its ``fields``, unquoted, the empty ones null. Any other keeps its text.
-    """
-    fields = F.col("fields")
-    right_width = F.size(fields) == _per_feed(schemas, len)
+def check_lines(lines: DataFrame, headers: DataFrame, feed: str) -> DataFrame:
+    """Every line of the feed after its file's header, with its ``outcome``."""
+    text, schema = F.col("line_text"), FEED_SCHEMAS[feed]
     outcome = (
         F.when(~F.col("header_ok"), BAD_HEADER)
-        .when(fields.isNull() | ~right_width, BAD_SHAPE)
-        .when(_per_feed(schemas, lambda schema: fields_fit(fields, schema)), ACCEPTED)
-        .otherwise(BAD_VALUE)
+        .when(fits_schema(text, schema), ACCEPTED)
+        .when(has_shape(text, schema), BAD_VALUE)
+        .otherwise(BAD_SHAPE)
     )
-    accepted = F.col("outcome") == ACCEPTED
+    own = lines.where(F.col("feed") == feed)
     return (
-        skew_safe_join(lines, headers, ["feed", "file_name"], "inner", "line_id")
+        skew_safe_join(own, headers, ["feed", "file_name"], "inner", "line_id")
         .where("line_id > header_line")
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumn("outcome", outcome)
-        .select(
-            "line_id",
-            "feed",
-            "file_name",
-            "outcome",
-            F.when(accepted, F.expr("transform(fields, field -> nullif(field, ''))")).alias("fields"),
-            F.when(~accepted, F.col("line_text")).alias("line_text"),
-        )
+        .select(*lines.columns, outcome.alias("outcome"))
+    )
+
+
+def accepted_rows(checked: DataFrame, feed: str) -> DataFrame:
+    """The feed's accepted lines as typed rows, with each line's number for its ``feed_pos``."""
+    return (
+        checked.where(F.col("outcome") == ACCEPTED)
+        .withColumns({"feed_pos": F.col("line_id"), "fields": split_fields(F.col("line_text"))})
+        .select("feed_pos", "file_name", *typed_values(F.col("fields"), FEED_SCHEMAS[feed]))
     )
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The other lines, with their outcome as the ``reason``."""
+    return checked.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")

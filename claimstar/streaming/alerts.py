@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimstar.functions.money import cents, dollars
 from claimstar.operators.frames import having
 from claimstar.operators.joins import narrowed_to, skew_safe_join
+from claimstar.operators.skew import per_key
 from claimstar.schemas import DATE, DOUBLE, LONG, SOURCE_SCHEMAS, STRING, Table, columns, pick
 from claimstar.streaming.batches import replay_source, start_loading
 from claimstar.warehouse.store import Load, Warehouse
@@ -47,14 +48,9 @@ READMISSION_ALERTS = Table(
     "readmission_alerts",
     columns(patient_id=STRING, discharge_date=DATE, readmit_date=DATE, days_between=LONG),
 )
-
-# Per patient and day, the lowest and highest id of the claims admitted and of those discharged.
-# Two ids are enough to tell whether a day has some claim other than a given one.
-_PATIENT_DAYS = Table(
-    "readmission_patient_days",
-    columns(
-        patient_id=STRING, day=DATE, first_in=STRING, last_in=STRING, first_out=STRING, last_out=STRING
-    ),
+_SEEN_STAYS = Table(
+    "readmission_stays",
+    pick(SOURCE_SCHEMAS["claims"], "claim_id", "patient_id", "admit_date", "discharge_date"),
 )
 
 
@@ -126,48 +122,44 @@ def start_correction_match(
     )
 
 
-def _per_patient_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("patient_id", "day").agg(
-        *(F.min(name).alias(name) for name in ("first_in", "first_out")),
-        *(F.max(name).alias(name) for name in ("last_in", "last_out")),
-    )
-
+def _readmissions(stays: DataFrame) -> DataFrame:
+    """Alerts, by way of one row per patient and day; a discharge looks at 30 later rows at most.
 
-def _readmissions(days: DataFrame) -> DataFrame:
-    """Alerts from one row per patient and day. A discharge looks at 30 later rows at most."""
-    soon_after = (
-        Window.partitionBy("patient_id")
-        .orderBy(F.unix_date("day"))
-        .rangeBetween(1, READMISSION_DAYS)
-    )
-    admission = F.expr("IF(first_in IS NULL, NULL, struct(day, first_in, last_in))")
+    A day keeps the lowest and highest id of the claims admitted and of those discharged. Two ids
+    are enough to tell whether it has some claim other than a given one.
+    """
+    ends = "stack(2, admit_date, claim_id, NULL, discharge_date, NULL, claim_id) AS (date, in, out)"
+    extremes = (f"{end}(`{way}`) AS {end}_{way}" for end in ("min", "max") for way in ("in", "out"))
+    soon_after = Window.partitionBy("patient_id").orderBy("day").rangeBetween(1, READMISSION_DAYS)
+    admission = F.expr("IF(min_in IS NULL, NULL, struct(day, min_in, max_in))")
     return (
-        days.withColumn("returns", F.collect_list(admission).over(soon_after))
-        .where("first_out IS NOT NULL")
+        stays.selectExpr("patient_id", ends)
+        .groupBy("patient_id", F.unix_date("date").alias("day"))
+        .agg(*map(F.expr, extremes))
+        .withColumn("returns", F.collect_list(admission).over(soon_after))
+        .where("min_out IS NOT NULL")
         .withColumn("back", F.explode("returns"))
-        .where("first_out != back.last_in OR last_out != back.first_in")
+        .where("min_out != back.max_in OR max_out != back.min_in")
         .selectExpr(
             "patient_id",
-            "day AS discharge_date",
-            "back.day AS readmit_date",
-            "datediff(back.day, day) AS days_between",
+            "date_from_unix_date(day) AS discharge_date",
+            "date_from_unix_date(back.day) AS readmit_date",
+            "back.day - day AS days_between",
         )
     )
 
 
-def _stage_readmission_alerts(load: Load, stays: DataFrame) -> None:
-    ends = stays.selectExpr(
+def _stage_readmission_alerts(load: Load, arrived: DataFrame) -> None:
+    earlier = load.read(_SEEN_STAYS)
+    load.append(_SEEN_STAYS, arrived)
+    new = load.added(_SEEN_STAYS).drop("segment")
+    alerts = per_key(
+        new.unionByName(narrowed_to(earlier, new, ["patient_id"])),
         "patient_id",
-        "stack(2, admit_date, claim_id, claim_id, NULL, NULL,"
-        " discharge_date, NULL, NULL, claim_id, claim_id)"
-        " AS (day, first_in, last_in, first_out, last_out)",
+        lambda stays: _readmissions(stays.repartition("patient_id")),
+        _readmissions,
     )
-    load.append(_PATIENT_DAYS, _per_patient_day(ends))
-
-    patients = load.added(_PATIENT_DAYS).select("patient_id").distinct()
-    their_days = load.read(_PATIENT_DAYS).join(patients, "patient_id", "left_semi")
-    alerts = _readmissions(_per_patient_day(their_days))
-    raised = narrowed_to(load.read(READMISSION_ALERTS), patients, ["patient_id"])
+    raised = narrowed_to(load.read(READMISSION_ALERTS), new, ["patient_id"])
     alert = ["patient_id", "discharge_date", "readmit_date"]
     load.append(READMISSION_ALERTS, alerts.join(raised, alert, "left_anti"))
 
@@ -176,11 +168,8 @@ def start_readmission_alerts(
     warehouse: Warehouse, claims: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Store an alert as soon as two claims show that a patient came back within 30 days."""
-    stays = (
-        having(claims, "claim_id", "patient_id")
-        .where("discharge_date >= admit_date")
-        .select("claim_id", "patient_id", "admit_date", "discharge_date")
-    )
+    identified = having(claims, "claim_id", "patient_id")
+    stays = _SEEN_STAYS.conform(identified.where("discharge_date >= admit_date"))
     return start_loading(stays, warehouse, "readmission_alerts", _stage_readmission_alerts, every)
 
 

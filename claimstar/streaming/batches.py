@@ -13,14 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstar.operators.joins import estimated_bytes
 from claimstar.schemas import SOURCE_SCHEMAS
 from claimstar.sources.feeds import read_source, source_path
+from claimstar.sources.filesystem import entry_count
 from claimstar.sources.scratch import scratch_folder, scratch_scope
 from claimstar.warehouse.store import Load, Warehouse
 
-_REPLAY_FILE_BYTES = 8 << 20
-
 
 def watch_source(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -33,15 +31,14 @@ def watch_source(
 def replay_source(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """A whole table of a data folder as a stream of several batches, to backfill a job.
 
-    The table's own files are streamed where there are enough. Otherwise it is first cut into
-    files by its first column, which gives the order of arrival.
+    The table's own files are streamed where there are enough. Otherwise it is first cut into more.
     """
     table = read_source(spark, data_dir, name)
     folder, files = source_path(data_dir, name), len(table.inputFiles())
     if files < batches:
         folder = scratch_folder(spark, "replay")
-        files = batches * (estimated_bytes(table) // (batches * _REPLAY_FILE_BYTES) + 1)
-        table.repartitionByRange(files, table.columns[0]).write.parquet(folder)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+        files = entry_count(spark, folder, "*.parquet")
     return watch_source(spark, folder, name, math.ceil(files / batches))
 
 

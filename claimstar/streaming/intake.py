@@ -22,11 +22,16 @@ from claimstar.schemas import (
     Table,
     columns,
 )
-from claimstar.sources.delivery import file_headers, judge_lines, number_lines, text_lines
+from claimstar.sources.delivery import (
+    accepted_rows,
+    file_headers,
+    check_lines,
+    number_lines,
+    rejected_lines,
+    text_lines,
+)
 from claimstar.sources.feeds import read_feeds
-from claimstar.sources.scratch import materialize
 from claimstar.streaming.batches import replay_source, start_loading
-from claimstar.warehouse.ingest import accepted_rows, rejected_lines
 from claimstar.warehouse.loads import stage_dimensions
 from claimstar.warehouse.store import Load, Warehouse
 
@@ -54,12 +59,11 @@ def watch_csv_files(
 
 
 def _stage_csv_files(load: Load, arrived: DataFrame) -> None:
-    schemas = {"claims": CLAIM_SCHEMA}
     lines = number_lines(arrived)
-    headers = materialize(file_headers(lines, schemas), "headers")
-    judged = materialize(judge_lines(lines, headers, schemas), "lines")
-    load.append(LANDED_CLAIMS, accepted_rows(judged, "claims"))
-    load.append(LANDED_REJECTS, rejected_lines(judged))
+    headers = file_headers(lines)
+    checked = check_lines(lines, headers, "claims")
+    load.append(LANDED_CLAIMS, accepted_rows(checked, "claims"))
+    load.append(LANDED_REJECTS, rejected_lines(checked))
 
     # Text may hold fractions of a cent, and amounts too large for a decimal.
     paid = F.expr("try_cast(avg_payment AS DECIMAL(28, 2))")
@@ -92,12 +96,16 @@ def start_csv_landing(
 
 def _stage_new_submissions(load: Load, arrived: DataFrame) -> None:
     # A resend repeats its submission time, so files and rows from other times need not be read.
-    first, last = arrived.selectExpr("STRING(min(submitted_at))", "STRING(max(submitted_at))").first()
-    span = (F.lit(end).cast(TIMESTAMP) for end in (first, last))
-    recent = load.read(SUBMISSIONS).where(F.col("submitted_at").between(*span))
-    seen = narrowed_to(recent, arrived, ["submitted_at"]).alias("seen")
-    same = F.expr(" AND ".join(f"new.{name} <=> seen.{name}" for name in SUBMISSIONS.schema.names))
-    load.append(SUBMISSIONS, arrived.distinct().alias("new").join(seen, same, "left_anti"))
+    span = arrived.selectExpr("STRING(min(submitted_at))", "STRING(max(submitted_at))").first()
+    in_span = F.col("submitted_at").between(*(F.lit(end).cast(TIMESTAMP) for end in span))
+    stored = narrowed_to(load.read(SUBMISSIONS).where(in_span), arrived, ["submitted_at"])
+    submissions = (
+        arrived.withColumn("seen", F.lit(False))
+        .unionByName(stored.withColumn("seen", F.lit(True)))
+        .groupBy(*arrived.columns)
+        .agg(F.bool_or("seen").alias("seen"))
+    )
+    load.append(SUBMISSIONS, submissions.where("NOT seen"))
 
 
 def start_claim_dedup(

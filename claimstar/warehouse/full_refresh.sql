@@ -18,7 +18,7 @@ WITH layouts AS (
          FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
     FROM feed_lines JOIN layouts USING (feed)
     WINDOW own_file AS (PARTITION BY feed, file_name)
-), judged_lines AS (
+), checked_lines AS (
     SELECT *,
         CASE WHEN is_header THEN 'header'
              WHEN NOT header_ok THEN 'bad_header'
@@ -36,7 +36,7 @@ WITH layouts AS (
     FROM split_lines
 ), keyed AS (
     SELECT feed, fields, row_number() OVER (PARTITION BY feed ORDER BY line_id) AS place
-    FROM judged_lines
+    FROM checked_lines
     WHERE outcome = 'accepted'
 ), last_keys AS (
     SELECT feed, if(feed = 'hospitals', try_cast(fields[1] AS BIGINT)::VARCHAR, fields[1]) AS id,

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.functions.csv_fields import typed_values
+from claimstar.functions.csv_fields import split_fields
+from claimstar.operators.frames import union_all
 from claimstar.schemas import FEED_SCHEMAS, LONG, STRING, Table, columns
-from claimstar.sources.delivery import ACCEPTED, file_headers, judge_lines, read_delivery
+from claimstar.session import concurrently
+from claimstar.sources.delivery import (
+    ACCEPTED,
+    accepted_rows,
+    file_headers,
+    check_lines,
+    read_delivery,
+    rejected_lines,
+)
 from claimstar.sources.feeds import Feeds
-from claimstar.sources.scratch import materialize
 from claimstar.warehouse.store import Load, Snapshot, Warehouse
 
 FEED_TABLES = {
@@ -22,26 +30,22 @@ REJECTED_LINES = Table(
 )
 
 
-def accepted_rows(judged: DataFrame, feed: str) -> DataFrame:
-    """The feed's accepted lines as typed rows, with each line's number for its ``feed_pos``."""
-    return judged.where((F.col("feed") == feed) & (F.col("outcome") == ACCEPTED)).select(
-        F.col("line_id").alias("feed_pos"),
-        "file_name",
-        *typed_values(F.col("fields"), FEED_SCHEMAS[feed]),
-    )
-
-
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
-
-
 def stage_delivery(load: Load, lines: DataFrame) -> DataFrame:
-    """Replace the four typed feed tables and the rejected lines; return every line's outcome."""
-    judged = materialize(judge_lines(lines, file_headers(lines)), "lines")
-    for feed, table in FEED_TABLES.items():
-        load.replace(table, accepted_rows(judged, feed))
-    load.replace(REJECTED_LINES, rejected_lines(judged))
-    return judged.select("line_id", "feed", "outcome", "fields")
+    """Replace the four typed feed tables and the rejected lines, and return every line's outcome.
+
+    An accepted line comes with its ``fields`` as written, less their quoting; empty ones are null.
+    """
+    headers = file_headers(lines)
+    checked = {feed: check_lines(lines, headers, feed) for feed in FEED_TABLES}
+    every_line = union_all(checked.values())
+    contents = {table: accepted_rows(checked[feed], feed) for feed, table in FEED_TABLES.items()}
+    contents[REJECTED_LINES] = rejected_lines(every_line)
+    concurrently(lines.sparkSession, lambda table: load.replace(table, contents[table]), contents)
+
+    fields = F.transform(split_fields(F.col("line_text")), lambda text: F.when(text != "", text))
+    return every_line.select(
+        "line_id", "feed", "outcome", F.when(F.col("outcome") == ACCEPTED, fields).alias("fields")
+    )
 
 
 def ingested_feeds(snapshot: Snapshot) -> Feeds:

@@ -15,6 +15,7 @@ from claimstar.schemas import (
     FEED_OF,
     Table,
 )
+from claimstar.session import concurrently
 from claimstar.sources.feeds import Feeds, read_feeds
 from claimstar.warehouse.star import Star, build_calendar, build_dimension, build_fact
 from claimstar.warehouse.store import Load, Warehouse
@@ -28,12 +29,15 @@ def truncate_load(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
 
 def stage_dimensions(load: Load, feeds: Feeds, *tables: Table) -> None:
     """Replace the given dimensions, or else all four, within a load."""
-    for table in tables or (*FEED_DIMENSIONS, DIM_DATE):
+
+    def stage(table: Table) -> None:
         if table is DIM_DATE:
             load.replace(table, build_calendar(feeds.claims))
         else:
             load.replace(table, build_dimension(table, feeds[FEED_OF[table]]))
 
+    concurrently(load.warehouse.spark, stage, tables or (*FEED_DIMENSIONS, DIM_DATE))
+
 
 def stage_fact(load: Load, claims: DataFrame, unmatched_apart: bool = False) -> None:
     """Replace the fact within a load, taking its keys from that load's dimensions.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,11 @@ from claimstar.schemas import (
     Table,
     columns,
 )
+from claimstar.session import concurrently
 from claimstar.sources.feeds import Feeds, read_feeds
 from claimstar.sources.scratch import materialize, scratch_scope
 from claimstar.warehouse.star import Star, build_calendar, build_dimension, resolve_keys
-from claimstar.warehouse.store import Warehouse
+from claimstar.warehouse.store import Load, Warehouse
 
 QUARANTINE_TABLES = {
     feed: Table(f"quarantined_{feed}", columns(SOURCE_SCHEMAS[feed], reason=STRING))
@@ -49,8 +51,27 @@ def _first_reason(reasons: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(F.isnull(column), reason) for column, reason in reasons.items()))
 
 
-def _sound_and_faulty(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+def _sound_and_faulty(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+
+
+def _stage_dimension(load: Load, feeds: Feeds, table: Table) -> None:
+    feed = FEED_OF[table]
+    reason = _first_reason({name: f"no_{name}" for name in table.required if name != table.key})
+    sound, faulty = _sound_and_faulty(feeds[feed].withColumn("reason", reason))
+    load.replace(table, build_dimension(table, sound))
+    load.replace(QUARANTINE_TABLES[feed], faulty)
+
+
+def _stage_claims(load: Load, claims: DataFrame) -> None:
+    if "submitted_at" not in claims.columns:
+        claims = claims.withColumn("submitted_at", F.lit(None).cast("timestamp_ntz"))
+    resolved = resolve_keys(claims, Star(load.read))
+    checked = materialize(resolved.withColumn("reason", _first_reason(_CLAIM_REASONS)), "claims")
+    sound, faulty = _sound_and_faulty(checked)
+    load.replace(QUARANTINE_TABLES["claims"], faulty)
+    load.replace(DIM_DATE, build_calendar(sound))
+    load.replace(FACT_CLAIMS, surrogate_key(sound, FACT_CLAIMS.key))
 
 
 def refresh_with_quarantine(warehouse: Warehouse, feeds: Feeds) -> dict[str, FeedCounts]:
@@ -60,22 +81,8 @@ def refresh_with_quarantine(warehouse: Warehouse, feeds: Feeds) -> dict[str, Fee
     doubles nothing. A claim is set aside too when its only dimension rows were.
     """
     with scratch_scope(warehouse.spark), warehouse.load() as load:
-        for table in FEED_DIMENSIONS:
-            feed = FEED_OF[table]
-            reason = _first_reason({column: f"no_{column}" for column in table.required[1:]})
-            sound, faulty = _sound_and_faulty(feeds[feed].withColumn("reason", reason))
-            load.replace(table, build_dimension(table, sound))
-            load.replace(QUARANTINE_TABLES[feed], faulty)
-
-        claims = feeds.claims
-        if "submitted_at" not in claims.columns:
-            claims = claims.withColumn("submitted_at", F.lit(None).cast("timestamp_ntz"))
-        resolved = resolve_keys(claims, Star(load.read))
-        judged = materialize(resolved.withColumn("reason", _first_reason(_CLAIM_REASONS)), "claims")
-        sound, faulty = _sound_and_faulty(judged)
-        load.replace(QUARANTINE_TABLES["claims"], faulty)
-        load.replace(DIM_DATE, build_calendar(sound))
-        load.replace(FACT_CLAIMS, surrogate_key(sound, FACT_CLAIMS.key))
+        concurrently(warehouse.spark, partial(_stage_dimension, load, feeds), FEED_DIMENSIONS)
+        _stage_claims(load, feeds.claims)
 
     rows = load.loaded_rows
     return {

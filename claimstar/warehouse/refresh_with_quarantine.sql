@@ -15,7 +15,7 @@ WITH hospital_keys AS (
     FROM diagnoses
     WHERE diagnosis_code IS NOT NULL AND diagnosis_name IS NOT NULL AND category IS NOT NULL
     QUALIFY feed_pos = max(feed_pos) OVER (PARTITION BY diagnosis_code)
-), judged AS (
+), checked AS (
     SELECT *,
         CASE WHEN claim_id IS NULL THEN 'no_claim_id'
              WHEN admit_date IS NULL THEN 'no_admit_date'
@@ -30,6 +30,6 @@ WITH hospital_keys AS (
 )
 SELECT feed_pos, reason, row_number() OVER (ORDER BY feed_pos) AS claim_key,
     hospital_key, patient_key, diagnosis_key
-FROM judged WHERE reason IS NULL
+FROM checked WHERE reason IS NULL
 UNION ALL
-SELECT feed_pos, reason, NULL, NULL, NULL, NULL FROM judged WHERE reason IS NOT NULL
+SELECT feed_pos, reason, NULL, NULL, NULL, NULL FROM checked WHERE reason IS NOT NULL

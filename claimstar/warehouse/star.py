@@ -134,7 +134,7 @@ def resolve_keys(claims: DataFrame, dimensions: Star, census: DataFrame | None =
 
 
 def build_fact(claims: DataFrame, dimensions: Star, after: int = 0) -> DataFrame:
-    """The fact with its lineage columns: every claim row, keyed from ``after + 1`` in feed order."""
+    """The fact with its lineage: every claim row, keyed from ``after + 1`` in feed order."""
     keyed = surrogate_key(claims, FACT_CLAIMS.key, after=after)
     return FACT_CLAIMS.conform(resolve_keys(keyed, dimensions, census=claims))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -165,7 +166,10 @@ class Snapshot:
 
 
 class Load(Snapshot):
-    """Changes to one or more tables. It reads its own changes; others do once it is published."""
+    """Changes to one or more tables. It reads its own changes; others do once it is published.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(self, warehouse: Warehouse, history: History, label: str | None):
         super().__init__(warehouse, history)
@@ -173,6 +177,7 @@ class Load(Snapshot):
         self.load_no = history.loads + 1
         self.entries: list[Entry] = []
         self.tables: list[Table] = []
+        self._recording = threading.Lock()
 
     @property
     def loaded_rows(self) -> dict[str, int]:
@@ -212,10 +217,11 @@ class Load(Snapshot):
 
     def _record(self, table: Table, changes: list[tuple]) -> None:
         entries = [Entry(self.load_no, self.label, table.name, *change) for change in changes]
-        self.entries += entries
-        self.history = self.history.then(entries)
-        if table not in self.tables:
-            self.tables.append(table)
+        with self._recording:
+            self.entries = self.entries + entries
+            self.history = self.history.then(entries)
+            if table not in self.tables:
+                self.tables.append(table)
 
     def _add(self, table: Table, written: list[_Written]) -> int:
         self._record(table, [(ADD, *segment) for segment in written])
@@ -230,7 +236,8 @@ class Load(Snapshot):
         """Write one segment, unless a stopped run of this very load has already finished it."""
         spark, folder = self.warehouse.spark, self._folder(table)
         source = hashlib.sha256((self.label or uuid.uuid4().hex).encode()).hexdigest()
-        step = f"load{self.load_no}-{source[:16]}-{len(self.entries)}"
+        earlier_changes = sum(entry.tbl == table.name for entry in self.entries)
+        step = f"load{self.load_no}-{source[:16]}-{earlier_changes}"
         for earlier in entry_names(spark, folder, f"segment={step}-*") if self.label else ():
             if exists(spark, f"{folder}/{earlier}/_SUCCESS"):
                 kept = spark.read.schema(table.stored_schema).parquet(f"{folder}/{earlier}")

@@ -50,7 +50,7 @@ class _Dice(random.Random):
         admitted, days = self.day(), self.choice(_STAY_DAYS)
         number = self.randrange(450)
         return {
-            "claim_id": self.among([f"C{number}"] * 14 + ["C0", "C0", f" c{number} ", "", " ", "ß"]),
+            "claim_id": self.among([f"C{number}"] * 14 + ["C0", "C0", f" c{number}", "", " ", "ß"]),
             "provider_id": self.among([*_PROVIDERS, 99], hot=True),
             "patient_id": self.among([*_PATIENTS, "P98", "P99"], hot=True),
             "diagnosis_code": self.among([*_CODES, "Z99"], hot=True),
@@ -104,7 +104,9 @@ class _Dice(random.Random):
 
     def log(self, rows):
         """Give rows an order of arrival and a time, and deliver some of them twice."""
-        stamped = [r | {"update_id": 3 * n, "updated_at": self.moment()} for n, r in enumerate(rows)]
+        stamped = [
+            row | {"update_id": 3 * n, "updated_at": self.moment()} for n, row in enumerate(rows)
+        ]
         return stamped + self.sample(stamped, len(stamped) // 8)
 
     def line(self, row, header):

@@ -12,14 +12,22 @@ from claimstar.sources.delivery import read_delivery
 from claimstar.sources.exports import export, read_csv_export
 from claimstar.warehouse.ingest import FEED_TABLES, REJECTED_LINES, ingest_delivery
 from claimstar.warehouse.refresh import full_refresh
-from tests.support import CLAIM_LINE, rows_of, session_settings, star_rows, write_csv, write_delivery
+from tests.support import (
+    CLAIM_LINE,
+    rows_of,
+    session_settings,
+    star_rows,
+    write_csv,
+    write_delivery,
+)
 
 TEXTS = columns(id=LONG, text=STRING)
 
 
 def test_files_become_a_star_and_a_rerun_gives_the_same(spark, warehouse, tmp_path):
     write_delivery(tmp_path)
-    write_csv(tmp_path / "claims_2.csv", "claims", [CLAIM_LINE.replace("C1,1,", "C2,9,"), "cut,off"])
+    orphan = CLAIM_LINE.replace("C1,1,", "C2,9,")
+    write_csv(tmp_path / "claims_2.csv", "claims", [orphan, "cut,off"])
     report = full_refresh(spark, str(tmp_path), warehouse.namespace.name)
 
     assert (report.loaded_rows["fact_claims"], report.loaded_rows["rejected_lines"]) == (2, 1)
@@ -73,7 +81,8 @@ def test_a_delivery_that_lacks_a_feed_is_an_error(spark, tmp_path):
 
 
 def test_an_export_replaces_the_earlier_one_and_any_csv_reader_understands_it(spark, tmp_path):
-    texts = ['St. A\'s, "East"', "  padded ", "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "é😀", "007"]
+    texts = ['St. A\'s, "East"', "  padded ", "back\\", '\\"', "é😀", "007"]
+    texts += ["a\nb", "a\r\nb", "a\rb"]
     rows, folder = list(enumerate(texts)), tmp_path / "export"
     export(inline_table(spark, [(99, "earlier")], TEXTS), str(folder))
     export(inline_table(spark, rows, TEXTS).repartition(3), str(folder))
@@ -82,7 +91,8 @@ def test_an_export_replaces_the_earlier_one_and_any_csv_reader_understands_it(sp
     read_by_python = []
     for file in folder.glob("*.csv"):
         with file.open(encoding="utf-8", newline="") as opened:
-            read_by_python += [(int(r["id"]), r["text"]) for r in csv.DictReader(opened, strict=True)]
+            records = csv.DictReader(opened, strict=True)
+            read_by_python += [(int(record["id"]), record["text"]) for record in records]
     assert sorted(read_by_python) == rows
 
 

@@ -23,11 +23,13 @@ def test_distinct_patients_are_within_five_percent(spark, data_dir):
         ), exact AS (
             SELECT state, period, count(*) AS claims, count(DISTINCT patient_id) AS patients
             FROM claims JOIN states USING (provider_id),
-                unnest([strftime(admit_date, '%Y-%m'), strftime(admit_date, '%Y'), 'all']) p (period)
+                unnest([strftime(admit_date, '%Y-%m'), strftime(admit_date, '%Y'), 'all'])
+                    AS periods (period)
             WHERE patient_id IS NOT NULL AND admit_date IS NOT NULL
             GROUP BY ALL
         )
-        FROM exact e FULL JOIN found f ON e.state IS NOT DISTINCT FROM f.state AND e.period = f.period
+        FROM exact e
+        FULL JOIN found f ON e.state IS NOT DISTINCT FROM f.state AND e.period = f.period
         WHERE claims IS DISTINCT FROM total_claims
             OR abs(approx_patients - patients) > greatest(1, 0.05 * patients)"""
     )

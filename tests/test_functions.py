@@ -1,13 +1,15 @@
 """Boundary cases of the column expressions."""
 
+from calendar import monthrange
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimstar.functions import rules
-from claimstar.functions.csv_fields import fields_fit, split_fields, typed_value
+from claimstar.functions.csv_fields import fits_schema, has_shape, split_fields, typed_value
 from claimstar.functions.dates import calendar_attributes, date_key, first_day, month_number
 from claimstar.functions.money import money_sum, rounded_mean
 from claimstar.functions.text import ascii_upper, standard_spelling, trimmed
@@ -56,7 +58,7 @@ def test_discharge_date_stays_within_the_calendar(spark):
 
 
 def test_identifiers_are_padded_but_never_cut(spark):
-    label = rules.formatted(rules.PATIENT_ID_FORMAT, F.col("x"))
+    label = rules.identifier(F.col("x"), *rules.PATIENT_ID_FORMAT)
     check(spark, LONG, label, {7: "PAT000007", 1234567: "PAT1234567", None: None})
 
 
@@ -103,25 +105,43 @@ def test_standardising_text_touches_only_ascii(spark):
     check(spark, STRING, spelled, {"SELF-pay": "Self-Pay", "ſelf-pay": "ſelf-pay", None: None})
 
 
-def test_csv_quoting_is_strict(spark):
-    # Several of these made-up lines are corrupted on purpose.
+def test_csv_fields_lose_their_quoting_and_nothing_else(spark):
     cases = {
-        "a,,b,": ["a", "", "b", ""],
+        "a,": ["a", ""],
         '"St. A\'s, ""East"" wing", x ': ['St. A\'s, "East" wing', " x "],
         '"a\\",""': ["a\\", ""],
-        '"' + '""x' * 50_000 + '"': ['"x' * 50_000],
-        'a"b': None,
-        '"a"b': None,
-        '"open,b': None,
-        ' "a"': None,
+        ',"' + '""x' * 50_000 + '"': ["", '"x' * 50_000],
     }
     check(spark, STRING, split_fields(F.col("x")), cases)
+    # These made-up lines are corrupted on purpose.
+    broken = ['a"b,c', '"a"b,c', '"open,b', ' "a",b', "a", "", "a,b,"]
+    shapes = dict.fromkeys(cases, True) | dict.fromkeys(broken, False)
+    check(spark, STRING, has_shape(F.col("x"), columns(a=STRING, b=STRING)), shapes)
+
+
+def test_csv_dates_must_exist(spark):
+    def exists(year, month, day):
+        return year > 0 and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+
+    days = [*product([2023, 2024], range(14), range(33)), *product(range(10_000), [2], [29])]
+    cases = {"{:04}-{:02}-{:02}".format(*day): exists(*day) for day in days}
+    check(spark, STRING, fits_schema(F.col("x"), columns(x=DATE)), cases)
+
+
+def test_csv_integers_must_fit_in_64_bits(spark):
+    near = (2**63 + step * 10**power for step in (-1, 0, 1) for power in range(21))
+    cases = {str(n): -(2**63) <= n < 2**63 for size in near for n in (size, -size)}
+    check(spark, STRING, fits_schema(F.col("x"), columns(x=LONG)), cases | {"0" * 30 + "1": True})
 
 
 @pytest.mark.parametrize(
     ("kind", "valid", "invalid"),
     [
-        (LONG, {"007": 7, "-0": 0, "": None, str(-(2**63)): -(2**63)}, [str(2**63), "+1", " 1", "1.0"]),
+        (
+            LONG,
+            {"007": 7, "-0": 0, "": None, str(-(2**63)): -(2**63)},
+            [str(2**63), "+1", " 1", "1.0", "-"],
+        ),
         (DOUBLE, {"1": 1.0, "-2.50": -2.5, "NaN": None}, ["1.", ".5", "1e3", "nan", "9" * 400]),
         (
             DATE,
@@ -132,5 +152,5 @@ def test_csv_quoting_is_strict(spark):
 )
 def test_csv_values_must_be_written_plainly(spark, kind, valid, invalid):
     verdicts = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
-    check(spark, STRING, fields_fit(F.array("x"), columns(x=kind)), verdicts)
+    check(spark, STRING, fits_schema(F.col("x"), columns(x=kind)), verdicts)
     check(spark, STRING, typed_value(F.col("x"), kind), valid)

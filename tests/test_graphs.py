@@ -13,9 +13,14 @@ from claimstar.operators.components import connected_components
 from claimstar.operators.frames import inline_table
 from claimstar.operators.pagerank import pagerank
 from claimstar.plans.networks.diagnoses import run_similar_hospitals
-from claimstar.plans.networks.regions import referral_regions, run_referral_regions
+from claimstar.plans.networks.regions import (
+    referral_regions,
+    run_referral_regions,
+    shared_patient_links,
+)
 from claimstar.plans.networks.transfers import run_transfer_hub_rank
 from claimstar.schemas import LONG, columns
+from claimstar.sources.feeds import read_feeds
 from tests.support import feeds_of, rows_of, sql_over
 
 ENTRIES = columns(id=LONG, feature=LONG, weight=LONG)
@@ -99,14 +104,24 @@ def test_regions_follow_shared_patients(spark):
     ]
 
 
-def test_regions_keep_far_more_sharing_inside_than_chance_would(spark, medium_dir):
-    sql = sql_over(medium_dir, regions=run_referral_regions(spark, medium_dir))
-    (modularity,) = sql.sql(
-        """SELECT sum(inside) / sum(volume) - sum(volume ** 2) / sum(volume) ** 2
-        FROM (SELECT sum(shared_patients * local_share) AS inside, sum(shared_patients) AS volume
-              FROM regions GROUP BY region_id)"""
-    ).fetchall()[0]
-    assert modularity > 0.3
+def test_regions_are_nearly_as_modular_as_merging_one_best_pair_at_a_time(spark, medium_dir):
+    links = np.array(shared_patient_links(read_feeds(spark, medium_dir)).collect())
+    hospitals, ends = np.unique(links[:, :2], return_inverse=True)
+    shares = np.zeros((len(hospitals), len(hospitals)))
+    shares[ends[:, 0], ends[:, 1]] = links[:, 2] / links[:, 2].sum() / 2
+    shares = shares + shares.T
+    excess = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
+
+    region_of = dict(rows_of(run_referral_regions(spark, medium_dir), "provider_id", "region_id"))
+    regions = np.array([region_of[hospital] for hospital in hospitals])
+    modularity = excess[regions[:, None] == regions].sum()
+
+    while (gains := np.triu(excess, 1)).max() > 0:
+        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
+        for side in (excess, excess.T):
+            side[kept] += side[merged]
+            side[merged] = 0
+    assert modularity >= 0.9 * excess.trace()
 
 
 def check_neighbours(entries, found, count=5):

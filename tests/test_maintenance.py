@@ -44,7 +44,8 @@ def test_an_older_update_does_not_undo_a_void_that_was_compacted_away(spark, war
         ({"update_id": 2, "updated_at": datetime(2024, 4, 1)}, 0),
         ({"update_id": 3, "updated_at": datetime(2024, 5, 1)}, 1),
     ]:
-        assert merge_claim_updates(warehouse, claims, [frame(spark, "claim_updates", [update])]) == live
+        batch = frame(spark, "claim_updates", [update])
+        assert merge_claim_updates(warehouse, claims, [batch]) == live
 
 
 def test_appending_keeps_earlier_files_extends_the_calendar_and_happens_once(spark, warehouse):
@@ -83,7 +84,8 @@ def test_restating_rewrites_touched_months_and_removes_emptied_ones(spark, wareh
 def test_upserts_keep_keys_and_ignore_replayed_and_older_updates(spark, warehouse):
     load_dimension(warehouse, feeds_of(spark, patients=[{}, {}]), DIM_PATIENTS)
     updates = frame(spark, "patient_updates", [{"age": 80}, {"patient_id": "P2"}])
-    assert rows_of(upsert_patients(warehouse, updates), "patient_key", "age_group", "change_kind") == [
+    upserted = upsert_patients(warehouse, updates)
+    assert rows_of(upserted, "patient_key", "age_group", "change_kind") == [
         (1, "45-59", "unchanged"),
         (2, "75+", "updated"),
         (3, "45-59", "inserted"),
@@ -95,7 +97,8 @@ def test_upserts_keep_keys_and_ignore_replayed_and_older_updates(spark, warehous
 
 
 def test_repair_rewrites_only_unmatched_claims_and_a_rerun_adds_nothing(spark, warehouse):
-    feeds = feeds_of(spark, claims=[{"patient_id": p} for p in ("P1", "P9", None, "P5", "P9", "P7")])
+    patients = ("P1", "P9", None, "P5", "P9", "P7")
+    feeds = feeds_of(spark, claims=[{"patient_id": patient} for patient in patients])
     with warehouse.load() as load:
         stage_dimensions(load, feeds)
         stage_fact(load, feeds.claims, unmatched_apart=True)

@@ -102,7 +102,8 @@ def test_forecast_beats_a_flat_line_and_last_year(spark, large_dir):
             SELECT state, admit_month, actual_claims, forecast_claims,
                 count_if(date_trunc('month', admit_date) = admit_month) AS actual,
                 count_if(year(admit_date) IN (2022, 2023)) / 24 AS flat,
-                count_if(year(admit_date) = 2023 AND month(admit_date) = month(admit_month)) AS repeated
+                count_if(year(admit_date) = 2023 AND month(admit_date) = month(admit_month))
+                    AS repeated
             FROM forecast JOIN states USING (state) JOIN claims USING (provider_id)
             GROUP BY ALL
         )
@@ -140,7 +141,8 @@ def test_peer_groups_are_settled_around_their_means(spark, medium_dir):
     assert dict(zip(found["provider_id"], found["total_claims"])) == table.sum(axis=1).to_dict()
     assert found["peer_group"].unique().tolist() == list(range(1, 9))
 
-    profiles, own = table.div(table.sum(axis=1), axis=0).to_numpy(), found["peer_group"].to_numpy() - 1
+    profiles = table.div(table.sum(axis=1), axis=0).to_numpy()
+    own = found["peer_group"].to_numpy() - 1
     means = np.array([profiles[own == group].mean(axis=0) for group in range(8)])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
     assert np.allclose(distances[np.arange(len(own)), own], found["distance"])
@@ -184,6 +186,7 @@ def test_hospitals_with_altered_billing_are_flagged(spark, medium_dir):
 
 def test_every_billing_hospital_gets_a_finite_score(spark, awkward_dir):
     scores = rows_of(run_billing_anomaly_scores(spark, awkward_dir), "provider_id", "anomaly_score")
-    billing = sql_over(awkward_dir).sql(f"SELECT list_distinct(list(provider_id)) FROM {LAST_CLAIMS}")
+    sql = sql_over(awkward_dir)
+    billing = sql.sql(f"SELECT list_distinct(list(provider_id)) FROM {LAST_CLAIMS}")
     assert [provider for provider, _ in scores] == sorted(billing.fetchall()[0][0])
     assert all(0 <= score < float("inf") for _, score in scores)

@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
@@ -10,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table
-from claimstar.operators.joins import as_of_join, key_lookup, narrowed_to, skew_safe_join
+from claimstar.operators.joins import key_lookup, narrowed_to, skew_safe_join
 from claimstar.operators.latest import earliest, latest
 from claimstar.operators.numbering import surrogate_key, total_before, with_position
 from claimstar.operators.ranking import exact_quantiles, top_per_group
 from claimstar.operators.skew import SALT, HotKeys, per_key
+from claimstar.operators.temporal import as_of_join
 from claimstar.schemas import LONG, STRING, columns
 from tests.support import plan_of, rows_of
 
@@ -63,7 +63,8 @@ def test_a_null_in_the_chosen_row_is_kept(spark, kind, value):
 
 
 def test_hot_keys_are_spread_evenly_and_others_are_left_alone(spark):
-    rows = spark.range(300_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(300_000).selectExpr("id", key)
     hot = HotKeys.find(rows, ["key"])
     groups = hot.scatter(rows, "id").groupBy("key", SALT).count()
     assert len(hot.salts) == 2
@@ -102,30 +103,33 @@ def test_lookup_takes_the_last_duplicate_and_keeps_misses(spark):
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_equals_brute_force(spark, as_if_huge, forward):
     rows = [(n, key, None if n % 17 == 0 else n % 23) for n, key in skewed_rows(200)]
-    events = [(key, time) for key in (0, 2, None) for time in (3, 10, 19)]
+    events = [(key, time, tie) for key in (0, 2, None) for time in (3, 19) for tie in (1, 2)]
     joined = as_of_join(
         inline_table(spark, rows, columns(KEYED, at=LONG)),
-        inline_table(spark, events, columns(key=LONG, time=LONG)),
+        inline_table(spark, events, columns(key=LONG, time=LONG, tie=LONG)),
         "key",
         F.col("at"),
-        "time",
+        ["time", "tie"],
         "feed_pos",
         forward,
     )
 
     def nearest(key, at):
-        times = [time for other, time in events if None not in (key, at) and other == key]
-        reachable = [time for time in times if (time >= at if forward else time <= at)]
-        return min(reachable, key=lambda time: abs(time - at), default=None)
+        own = [event[1:] for event in events if None not in (key, at) and event[0] == key]
+        if forward:
+            return min((event for event in own if event[0] >= at), default=None)
+        return max((event for event in own if event[0] <= at), default=None)
 
-    expected = [(n, nearest(key, at)) for n, key, at in rows]
-    assert rows_of(joined, "feed_pos", "match.time") == expected
+    assert rows_of(joined, "feed_pos", "match") == [(n, nearest(key, at)) for n, key, at in rows]
 
 
-def test_per_key_covers_hot_and_ordinary_keys_once(spark, as_if_huge):
+def test_per_key_sends_each_row_down_exactly_one_path(spark, as_if_huge):
+    def marking(path):
+        return lambda own: own.withColumn("path", F.lit(path))
+
     rows = skewed_rows()
-    counts = per_key(inline_table(spark, rows, KEYED), "key", lambda own: own.groupBy("key").count())
-    assert Counter(map(tuple, counts.collect())) == Counter(Counter(key for _, key in rows).items())
+    marked = per_key(inline_table(spark, rows, KEYED), "key", marking("usual"), marking("hot"))
+    assert rows_of(marked) == [(n, key, "usual" if key else "hot") for n, key in rows]
 
 
 def test_top_per_group_equals_a_full_sort(spark):
@@ -148,6 +152,6 @@ def test_exact_quantiles_equal_a_full_sort(spark):
     shares = {"low": Fraction(1, 4), "median": Fraction(1, 2), "top": Fraction(1)}
     rows = inline_table(spark, [(v, key) for key, values in groups.items() for v in values], KEYED)
     assert rows_of(exact_quantiles(rows, ["key"], "feed_pos", shares, "feed_pos")) == [
-        (key, len(values), *(sorted(values)[math.ceil(q * len(values)) - 1] for q in shares.values()))
-        for key, values in groups.items()
+        (key, len(own), *(sorted(own)[math.ceil(q * len(own)) - 1] for q in shares.values()))
+        for key, own in groups.items()
     ]

@@ -68,9 +68,10 @@ def test_quarantine_keeps_faulty_rows_whole_and_a_rerun_doubles_nothing(spark, w
     )
     for _ in range(2):
         counts = refresh_with_quarantine(warehouse, feeds)
-    assert counts == {"hospitals": (1, 1), "patients": (1, 0), "diagnoses": (1, 0), "claims": (1, 1)}
+    assert counts == dict(hospitals=(1, 1), patients=(1, 0), diagnoses=(1, 0), claims=(1, 1))
     for feed, reason in {"hospitals": "no_city", "claims": "no_hospital"}.items():
-        assert rows_of(warehouse.read(QUARANTINE_TABLES[feed])) == [(*rows_of(feeds[feed])[0], reason)]
+        faulty = rows_of(feeds[feed])[0]
+        assert rows_of(warehouse.read(QUARANTINE_TABLES[feed])) == [(*faulty, reason)]
     assert required_column_check(warehouse.star()).where("null_rows > 0").isEmpty()
 
 
@@ -82,7 +83,8 @@ def test_checks_find_damage_in_a_stored_star(spark, warehouse):
     truncate_load(warehouse, DIM_PATIENTS, warehouse.read(DIM_PATIENTS).limit(0))
 
     star = warehouse.star()
-    assert rows_of(required_column_check(star).where("null_rows > 0")) == [("dim_hospitals", "city", 1)]
+    nulls = required_column_check(star).where("null_rows > 0")
+    assert rows_of(nulls) == [("dim_hospitals", "city", 1)]
     assert dict(key_integrity_check(star).where("violations > 0").collect()) == {
         "duplicate_provider_id": 1,
         "duplicate_claim_id": 1,

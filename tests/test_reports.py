@@ -16,7 +16,7 @@ def star_of(spark, **rows):
 
 
 def test_a_claim_without_a_hospital_leaves_only_the_hospital_reports(spark):
-    claims = [{"avg_payment": 1.0}, {"avg_payment": 1.01}, {"avg_payment": None}, {"provider_id": 9}]
+    claims = [*({"avg_payment": paid} for paid in (1.0, 1.01, None)), {"provider_id": 9}]
     star = star_of(spark, claims=claims)
     assert rows_of(standard.payments_by_state(star)) == [("AA", 3, 1.01, 2.01)]
     assert values_of(standard.payer_summary(star), "total_claims") == [4]

@@ -28,7 +28,7 @@ def seen(warehouse, table):
 def test_a_load_matches_columns_by_name_and_keeps_nothing(spark, warehouse):
     earlier = inline_table(spark, [(n, "x", "y") for n in range(3)], NAMES.schema)
     assert truncate_load(warehouse, NAMES, earlier) == 3
-    shuffled = spark.range(1).selectExpr("'b' AS last", "'a' AS first", "INT(7) AS id", "'s' AS source")
+    shuffled = spark.sql("SELECT 'b' AS last, 'a' AS first, INT(7) AS id, 's' AS source")
     assert truncate_load(warehouse, NAMES, shuffled) == 1
     assert seen(warehouse, NAMES) == [(7, "a", "b")]
     assert warehouse.namespace.table(NAMES).dtypes == earlier.dtypes

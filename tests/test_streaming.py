@@ -1,4 +1,4 @@
-"""Streams lose and double nothing when rows come in any order and the job stops at the worst time."""
+"""Streams lose and double nothing, whatever the order of arrival and wherever they stop."""
 
 import random
 from contextlib import contextmanager
@@ -73,12 +73,12 @@ def test_dedup(warehouse, deliver, check):
 
 def test_state_month_payments(warehouse, feeds, deliver, check):
     hospitals = feeds["hospitals"]
-    deliver(lambda claims: totals.start_state_month_payments(warehouse, claims, hospitals), "claims")
+    deliver(lambda rows: totals.start_state_month_payments(warehouse, rows, hospitals), "claims")
     check(totals.state_month_payments(warehouse), "stream_state_month_payments")
 
 
 def test_daily_intake(warehouse, feeds, deliver, check):
-    deliver(lambda claims: totals.start_daily_intake(warehouse, claims, feeds["hospitals"]), "claims")
+    deliver(lambda rows: totals.start_daily_intake(warehouse, rows, feeds["hospitals"]), "claims")
     check(totals.daily_intake(warehouse), "stream_daily_intake")
 
 
@@ -89,7 +89,8 @@ def test_hospital_totals(warehouse, feeds, deliver, check):
 
 
 def test_correction_match(warehouse, deliver, check):
-    deliver(lambda *both: alerts.start_correction_match(warehouse, *both), "claims", "claim_updates")
+    both = ("claims", "claim_updates")
+    deliver(lambda *streams: alerts.start_correction_match(warehouse, *streams), *both)
     check(warehouse.read(alerts.CORRECTION_MATCHES), "stream_correction_match")
 
 
@@ -121,7 +122,7 @@ def test_a_backfill_streams_every_claim_into_the_fact(spark, small_dir):
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_brings_the_whole_table_in_several_batches(spark, warehouse, feeds, tmp_path, files):
+def test_a_replay_brings_the_whole_table_in_batches(spark, warehouse, feeds, tmp_path, files):
     feeds.claims.repartition(files).write.parquet(str(tmp_path / "claims.parquet"))
     stream, sizes = replay_source(spark, str(tmp_path), "claims"), []
     counting = start_loading(stream, warehouse, "count", lambda _, rows: sizes.append(rows.count()))
@@ -135,7 +136,8 @@ def test_csv_landing_takes_each_file_once(spark, warehouse, tmp_path):
         intake.start_csv_landing(warehouse, lines).awaitTermination()
 
     # The files are made up for the test, and some of their lines are corrupted on purpose.
-    write_csv(tmp_path / "a.csv", "claims", [CLAIM_LINE, CLAIM_LINE.replace("38.00", "1.005"), "cut"])
+    fractional = CLAIM_LINE.replace("38.00", "1.005")
+    write_csv(tmp_path / "a.csv", "claims", [CLAIM_LINE, fractional, "cut"])
     with stopping(published=True):
         run()
     write_csv(tmp_path / "b.csv", "claims", [])
