@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.jobs import all_jobs
 from claimstar.maintenance.late_claims import append_claims
-from claimstar.plans.quality.star_checks import key_integrity_check, required_column_check
+from claimstar.plans.quality.validation import validate_load
 from claimstar.plans.reports.suite import publish_reports
-from claimstar.session import build_session
+from claimstar.runtime.scratch import scratch_scope
+from claimstar.runtime.session import build_session
 from claimstar.sources.exports import EXPORT_FORMATS, export
 from claimstar.sources.feeds import read_feeds
-from claimstar.sources.scratch import scratch_scope
+from claimstar.warehouse.checks import key_integrity_check, required_column_check
 from claimstar.warehouse.ingest import ingested_feeds
 from claimstar.warehouse.provision import provision_star
 from claimstar.warehouse.quarantine import refresh_with_quarantine
 from claimstar.warehouse.refresh import DeliveryRefused, full_refresh, refresh, refresh_or_refuse
 from claimstar.warehouse.store import Warehouse
-from claimstar.warehouse.validation import validate_load
 
 # A command returns whether it succeeded.
 Command = Callable[[SparkSession, argparse.Namespace], bool]

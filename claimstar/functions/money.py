@@ -2,6 +2,7 @@
 
 A floating-point sum depends on the order of its terms, and so on partitioning. These expressions
 add integers and decimals instead, so a total or a rounded mean is the same on any cluster.
+An ``amount`` is a column name or a SQL expression.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from claimstar.schemas import MONEY
 
 
 def cents(amount: str) -> Column:
-    """The named amount as a whole number of cents."""
-    return F.expr(f"CAST(rint({amount} * 100) AS BIGINT)")
+    """The amount as a whole number of cents."""
+    return F.expr(f"CAST(rint(({amount}) * 100) AS BIGINT)")
 
 
 def dollars(in_cents: Column) -> Column:
@@ -23,7 +24,7 @@ def dollars(in_cents: Column) -> Column:
 
 
 def money_sum(amount: str) -> Column:
-    """Aggregate: the exact decimal sum of the named amount, null without values.
+    """Aggregate: the exact decimal sum of the amount, null without values.
 
     Whole units and odd cents are added as two longs. That is twice as fast as adding decimals
     and has a hundred times the range of adding cents.
@@ -39,19 +40,14 @@ def as_amount(total: Column) -> Column:
 
 
 def money_total(amount: str) -> Column:
-    """Aggregate: the named amount's sum to the cent, as a double, with nulls counted as 0."""
+    """Aggregate: the amount's sum to the cent, as a double, with nulls counted as 0."""
     return as_amount(money_sum(amount))
 
 
-def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division, truncated toward zero."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def rounded_mean(total: Column, count: Column, places: int) -> Column:
     """``total / count`` rounded from its exact value, halves away from zero; null without values.
 
-    The operands' types leave the quotient 16 decimal places. For counts up to 10**13 that is too
+    The operands' types leave the quotient 17 decimal places. For counts below 10**14 that is too
     fine for a quotient that misses a half to be mistaken for one.
     """
     quotient = F.try_divide(total.cast("decimal(22,2)"), count.cast("decimal(14,0)"))

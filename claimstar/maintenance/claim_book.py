@@ -40,11 +40,7 @@ class ClaimBook:
 
     def live(self, snapshot: Snapshot) -> DataFrame:
         """Every claim that is not void, in its newest version."""
-        claims = snapshot.read(self.claims)
-        winners = self._winners(snapshot.read(self.changes))
-        changed = winners.where("NOT voided").withColumnRenamed("update_id", "last_update_id")
-        untouched = claims.join(winners, "claim_id", "left_anti")
-        return untouched.unionByName(changed.select(*claims.columns))
+        return self._overlaid(snapshot.read(self.claims), snapshot.read(self.changes))
 
     def merge(self, load: Load, updates: DataFrame) -> int:
         """Record the updates that are newer than any merged before, and return their number.
@@ -55,7 +51,8 @@ class ClaimBook:
         voided = F.expr("update_kind <=> 'void'")
         offered = self._winners(having(updates, "claim_id").withColumn("voided", voided))
         stamp = F.struct(*UPDATE_ORDER)
-        merged = load.read(self.changes).groupBy("claim_id").agg(F.max(stamp).alias("newest"))
+        changes = narrowed_to(load.read(self.changes), updates, ["claim_id"])
+        merged = changes.groupBy("claim_id").agg(F.max(stamp).alias("newest"))
         newer = offered.join(merged, "claim_id", "left").where(
             F.isnull("newest") | (stamp > F.col("newest"))
         )
@@ -66,17 +63,24 @@ class ClaimBook:
 
         A summary of the book stays current by adding these up. Call it once per load.
         """
-        before = self.live(load)
+        earlier = load.read(self.claims), load.read(self.changes)
         self.merge(load, updates)
         merged = load.added(self.changes).withColumnRenamed("update_id", "last_update_id")
-        gone = narrowed_to(before, merged, ["claim_id"]).join(merged, "claim_id", "left_semi")
-        came = merged.where("NOT voided").select(*before.columns)
+        before = self._overlaid(*(narrowed_to(rows, merged, ["claim_id"]) for rows in earlier))
+        gone = before.join(merged, "claim_id", "left_semi")
+        came = merged.where("NOT voided").select(*gone.columns)
         return came.selectExpr("*", "1 AS sign").unionByName(gone.selectExpr("*", "-1 AS sign"))
 
     def compact(self, load: Load) -> int:
         """Write the changes into the claims table, and return its row count."""
         return load.replace(self.claims, self.live(load))
 
+    def _overlaid(self, claims: DataFrame, changes: DataFrame) -> DataFrame:
+        winners = self._winners(changes)
+        changed = winners.where("NOT voided").withColumnRenamed("update_id", "last_update_id")
+        untouched = claims.join(changes.select("claim_id").distinct(), "claim_id", "left_anti")
+        return untouched.unionByName(changed.select(*claims.columns))
+
     def _winners(self, updates: DataFrame) -> DataFrame:
         return latest(updates, ["claim_id"], UPDATE_ORDER, [*self.values, *UPDATE_ORDER, "voided"])
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from claimstar.functions.money import money_sum
 from claimstar.maintenance.claim_book import ClaimBook
 from claimstar.operators.frames import add_totals
+from claimstar.runtime.scratch import materialize, scratch_scope
 from claimstar.schemas import DATE, LONG, MONEY, Table, columns
 from claimstar.sources.feeds import read_source
-from claimstar.sources.scratch import materialize, scratch_scope
 from claimstar.warehouse.store import Warehouse
 
 MONTHLY_TOTALS = Table("monthly_totals", columns(admit_month=DATE, claims=LONG, payments=MONEY))

@@ -10,9 +10,9 @@ from claimstar.operators.frames import having
 from claimstar.operators.joins import key_lookup, narrowed_to
 from claimstar.operators.latest import latest
 from claimstar.operators.numbering import surrogate_key
+from claimstar.runtime.scratch import materialize, scratch_scope
 from claimstar.schemas import DIM_DATE, DIM_PATIENTS, FACT_CLAIMS, FEED_SCHEMAS
 from claimstar.sources.feeds import UPDATE_ORDER, read_feeds, read_source
-from claimstar.sources.scratch import materialize, scratch_scope
 from claimstar.warehouse.loads import load_dimension, stage_dimensions, stage_fact
 from claimstar.warehouse.store import Load, Warehouse
 

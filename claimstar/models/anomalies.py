@@ -10,8 +10,8 @@ from claimstar.functions.rules import PAYERS, age_band
 from claimstar.models.features import described_claims
 from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import materialize
 
 LEVELS = ("charge_level", "stay_level", "paid_share")
 MIXES = {"payer_mix": "payer", "diagnosis_mix": "category"}

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import SATURDAY
 from claimstar.models.features import described_claims, with_effects, with_gap_marker
 from claimstar.operators.frames import having
+from claimstar.runtime.scratch import materialize_measured
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import materialize_measured
 
 FIRST_SCORED_YEAR = 2024
 _FACTORS = ("diagnosis_code", "payer_type", "hospital_type", "provider_id")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
+from claimstar.runtime.scratch import materialize
 from claimstar.schemas import NATURAL_ID
 from claimstar.sources.feeds import Feeds, current_claims
-from claimstar.sources.scratch import materialize
 
 # What the models take from each dimension feed.
 _DESCRIPTIONS = {

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.dates import first_day, month_number
 from claimstar.operators.frames import having
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import materialize
 
 FORECAST_YEAR = 2024
 

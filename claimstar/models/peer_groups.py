@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimstar.operators.clustering import settled_kmeans
 from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
+from claimstar.runtime.scratch import materialize_measured
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import materialize_measured
 
 # Categories are the axes of the model, so they are collected. More than this is a broken feed.
 MAX_CATEGORIES = 10_000

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.components import contracted, final_leaders
 from claimstar.operators.joins import skew_safe_join
-from claimstar.sources.scratch import materialize, materialize_measured
+from claimstar.runtime.scratch import materialize, materialize_measured
 
 
 def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.joins import skew_safe_join
-from claimstar.sources.scratch import materialize, materialize_measured
+from claimstar.runtime.scratch import materialize, materialize_measured
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

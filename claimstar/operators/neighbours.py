@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from claimstar.operators import cosine_blocks
 from claimstar.operators.frames import inline_table
 from claimstar.operators.ranking import top_per_group
+from claimstar.runtime.scratch import materialize, materialize_measured
 from claimstar.schemas import LONG, columns
-from claimstar.sources.scratch import materialize, materialize_measured
 
 # Executors then need NumPy and Arrow, but not this package.
 cloudpickle.register_pickle_by_value(cosine_blocks)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.sources.scratch import materialize
+from claimstar.runtime.scratch import materialize
 
 # How the 64 bits of a position are split into nested blocks, innermost first. Positions are
 # unique, so a window holds at most 2**16 rows or 2**24 block totals, however they are spread.

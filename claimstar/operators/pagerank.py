@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.skew import SALT, HotKeys
-from claimstar.sources.scratch import materialize, materialize_measured
+from claimstar.runtime.scratch import materialize, materialize_measured
 
 _STEPS_PER_CHECK = 8
 

@@ -8,9 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.functions.money import whole_quotient
 from claimstar.operators.joins import skew_safe_join
-from claimstar.sources.scratch import materialize
+from claimstar.runtime.scratch import materialize
 
 _LANES = 64
 
@@ -57,16 +56,9 @@ def exact_quantiles(
     binned = rows.withColumn("_bin", F.when(F.col(value) < 0, -log_size).otherwise(log_size))
 
     whole = Window.partitionBy(*group)
-    places = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("_quantile"),
-                whole_quotient(
-                    F.col("group_rows") * share.numerator + share.denominator - 1, share.denominator
-                ).alias("_place"),
-            )
-            for name, share in quantiles.items()
-        )
+    places = ", ".join(
+        f"'{name}', (group_rows * {q.numerator} + {q.denominator - 1}) DIV {q.denominator}"
+        for name, q in quantiles.items()
     )
     wanted_bins = materialize(
         binned.groupBy(*group, "_bin")
@@ -77,7 +69,7 @@ def exact_quantiles(
                 "group_rows": F.sum("_rows").over(whole),
             }
         )
-        .select("*", F.inline(places))
+        .selectExpr("*", f"stack({len(quantiles)}, {places}) AS (_quantile, _place)")
         .where("_place > _before AND _place <= _before + _rows")
         .selectExpr(*group, "_bin", "group_rows", "_quantile", "_place - _before AS _place"),
         "quantile-bins",

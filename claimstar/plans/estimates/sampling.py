@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.frames import having
 from claimstar.operators.ranking import top_per_group
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import current_claims, read_source
-from claimstar.sources.scratch import materialize
 
 
 def audit_sample(claims: DataFrame, per_hospital: int = 30, seed: int = 0) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.neighbours import nearest_neighbours
+from claimstar.runtime.scratch import materialize, materialize_measured
 from claimstar.sources.feeds import Feeds, read_feeds, read_source
-from claimstar.sources.scratch import materialize, materialize_measured
 
 
 def frequent_diagnosis_sets(

@@ -9,8 +9,8 @@ from claimstar.operators.communities import communities
 from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.latest import latest
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import materialize
 
 
 def shared_patient_links(feeds: Feeds) -> DataFrame:

@@ -11,8 +11,8 @@ from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.pagerank import pagerank
 from claimstar.operators.skew import HotKeys
 from claimstar.operators.temporal import without_isolated
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import read_source
-from claimstar.sources.scratch import materialize
 
 
 def _moves(claims: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from claimstar.functions.money import cents
-from claimstar.operators.frames import union_all
+from claimstar.operators.frames import inline_table, union_all
 from claimstar.plans.reports.standard import (
     payer_summary,
     readmission_summary,
@@ -21,6 +22,7 @@ from claimstar.schemas import (
     DIM_PATIENTS,
     FEED_OF,
     STAR_TABLES,
+    Table,
 )
 from claimstar.sources.feeds import Feeds, read_feeds
 from claimstar.warehouse.refresh import refresh
@@ -52,6 +54,16 @@ def schema_differences(warehouse: Warehouse) -> dict[str, int]:
     return differences
 
 
+def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
+    """Declared columns, null where missing or unreadable, so that the other checks still run."""
+
+    def declared(column: StructField) -> Column:
+        stored = F.col(column.name) if column.name in rows.columns else F.lit(None)
+        return stored.try_cast(column.dataType).alias(column.name)
+
+    return rows.select(*map(declared, table.schema))
+
+
 def _measured(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """``check_name, value`` for several aggregates taken in one pass; 0 without values."""
     totals = (F.coalesce(measure, F.lit(0)).alias(name) for name, measure in measures.items())
@@ -91,10 +103,12 @@ def validate_load(spark: SparkSession, namespace: str, feeds: Feeds) -> DataFram
     the declared ones adds a failed ``<table>_schema`` row, which counts the places that differ.
     """
     warehouse = Warehouse(spark, namespace)
-    checks = [_feed_values(feeds).join(_star_values(warehouse.star()), "check_name")]
-    for table, wrong in schema_differences(warehouse).items():
-        checks.append(spark.createDataFrame([(f"{table}_schema", 0, wrong)], checks[0].schema))
-    return union_all(checks).withColumn("passed", F.expr("feed_value = star_value"))
+    stored = warehouse.star()
+    star = Star(lambda table: _as_declared(stored.table(table), table))
+    compared = _feed_values(feeds).join(_star_values(star), "check_name")
+    drift = [(f"{name}_schema", 0, wrong) for name, wrong in schema_differences(warehouse).items()]
+    checks = compared.union(inline_table(spark, drift, compared.schema))
+    return checks.withColumn("passed", F.expr("feed_value = star_value"))
 
 
 def run_post_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.frames import union_all
 from claimstar.plans.reports import standard
+from claimstar.runtime.scratch import scratch_folder
+from claimstar.runtime.session import concurrently
 from claimstar.schemas import FACT_CLAIMS
-from claimstar.session import concurrently
 from claimstar.sources.exports import export
 from claimstar.sources.feeds import read_feeds
-from claimstar.sources.scratch import scratch_folder
 from claimstar.warehouse.refresh import refresh
 from claimstar.warehouse.star import Star
 from claimstar.warehouse.store import Warehouse

@@ -15,8 +15,8 @@ from claimstar.functions import rules
 from claimstar.functions.money import cents, dollars
 from claimstar.operators.joins import key_lookup, skew_safe_join
 from claimstar.operators.numbering import surrogate_key
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds, read_source
-from claimstar.sources.scratch import materialize
 
 
 def price_claims(claims: DataFrame, rates: Mapping[str, float] = rules.PAYER_RATES) -> DataFrame:

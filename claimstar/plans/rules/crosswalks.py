@@ -9,8 +9,8 @@ from claimstar.functions.dates import calendar_attributes, date_key
 from claimstar.functions.rules import age_band
 from claimstar.operators.joins import key_lookup
 from claimstar.operators.numbering import surrogate_key
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import read_feeds, read_source
-from claimstar.sources.scratch import materialize
 from claimstar.warehouse.star import FeedStar
 
 

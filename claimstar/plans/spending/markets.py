@@ -9,8 +9,8 @@ from claimstar.functions.money import as_amount, money_sum
 from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.ranking import top_per_group
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import materialize
 
 
 def spending_cube(feeds: Feeds) -> DataFrame:

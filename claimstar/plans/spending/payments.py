@@ -13,8 +13,8 @@ from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.numbering import total_before
 from claimstar.operators.ranking import exact_quantiles
+from claimstar.runtime.scratch import materialize, materialize_measured
 from claimstar.sources.feeds import Feeds, current_claims, read_feeds, read_source
-from claimstar.sources.scratch import materialize
 
 _PAYER_MEANS = dict(
     zip(PAYERS, ("medicare_mean", "medicaid_mean", "private_mean", "self_pay_mean"), strict=True)
@@ -97,62 +97,56 @@ def patient_spend_concentration(claims: DataFrame) -> DataFrame:
     Patients with equal spend are interchangeable, so only distinct spends are ranked. Each takes
     a run of places, which is then shared out among the percentiles that it covers.
     """
-    spends = materialize(
+    lowest = F.min("spend").alias("lowest")
+    paid = F.expr("sum(CAST(spend AS DECIMAL(20)) * patients)").alias("paid")
+    spends, (everyone, all_paid) = materialize_measured(
         having(claims, "patient_id")
         .groupBy("patient_id")
         .agg(F.sum(cents("coalesce(avg_payment, 0)")).alias("spend"))
         .groupBy("spend")
         .agg(F.count("*").alias("patients")),
+        F.struct(F.sum("patients"), paid),
         "spends",
     )
-    everyone, all_spend = spends.selectExpr(
-        "coalesce(sum(patients), 1)", "DOUBLE(sum(CAST(spend AS DECIMAL(20)) * patients))"
-    ).first()
-
-    def percentile_of(place: str) -> str:
-        return f"(100 * ({place}) + {everyone - 1}L) DIV {everyone}L"
-
-    def last_place_in(percentile: str) -> str:
-        return f"({percentile}) * {everyone}L DIV 100"
-
+    ranked = total_before(spends, -F.col("spend"), F.col("patients"), "costlier")
     percentiles = (
-        total_before(spends, -F.col("spend"), F.col("patients"), "costlier")
-        .selectExpr(
-            "*",
-            f"explode(sequence({percentile_of('costlier + 1')},"
-            f" {percentile_of('costlier + patients')})) AS own",
-        )
-        .selectExpr(
-            "own",
-            "spend",
-            f"least(costlier + patients, {last_place_in('own')})"
-            f" - greatest(costlier, {last_place_in('own - 1')}) AS patients",
-        )
-        .groupBy("own")
-        .agg(
-            F.sum("patients").alias("patients"),
-            F.min("spend").alias("lowest"),
-            F.expr("sum(CAST(spend AS DECIMAL(20)) * patients)").alias("paid"),
-        )
+        _shared_among_percentiles(ranked, everyone or 1)
+        .groupBy("percentile")
+        .agg(F.struct(F.sum("patients").alias("patients"), lowest, paid).alias("figures"))
     )
-
-    def own(name: str) -> Column:
-        return F.expr(f"max(IF(own = spend_percentile, {name}, NULL))")
-
+    # Handing each percentile to all from it onward gives the running total without a global window.
     return (
-        percentiles.selectExpr("*", "explode(sequence(own, 100)) AS spend_percentile")
+        percentiles.selectExpr("*", "explode(sequence(percentile, 100)) AS spend_percentile")
         .groupBy("spend_percentile")
         .agg(
-            own("patients").alias("patient_count"),
-            dollars(own("lowest")).alias("lowest_spend"),
-            dollars(own("paid")).alias("total_payments"),
-            F.try_divide(F.sum("paid").cast("double"), F.lit(all_spend)).alias("cumulative_share"),
+            F.expr("max(IF(percentile = spend_percentile, figures, NULL)) AS own"),
+            F.sum("figures.paid").cast("double").alias("paid_so_far"),
+        )
+        .where("own IS NOT NULL")
+        .select(
+            "spend_percentile",
+            F.col("own.patients").alias("patient_count"),
+            dollars(F.col("own.lowest")).alias("lowest_spend"),
+            dollars(F.col("own.paid")).alias("total_payments"),
+            F.try_divide("paid_so_far", F.lit(float(all_paid or 0))).alias("cumulative_share"),
         )
-        .where("patient_count IS NOT NULL")
         .orderBy("spend_percentile")
     )
 
 
+def _shared_among_percentiles(ranked: DataFrame, everyone: int) -> DataFrame:
+    """Split each spend's ``patients``, who follow ``costlier`` others, by their ``percentile``."""
+    first, last = (
+        f"(100 * (costlier + {place}) + {everyone - 1}) DIV {everyone}" for place in (1, "patients")
+    )
+    return ranked.selectExpr("*", f"explode(sequence({first}, {last})) AS percentile").selectExpr(
+        "percentile",
+        "spend",
+        f"least(costlier + patients, percentile * {everyone} DIV 100)"
+        f" - greatest(costlier, (percentile - 1) * {everyone} DIV 100) AS patients",
+    )
+
+
 def run_payer_gap_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the four payers' mean payments side by side for each diagnosis."""
     return payer_gap_by_diagnosis(read_feeds(spark, data_dir))

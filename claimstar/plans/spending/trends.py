@@ -9,8 +9,8 @@ from claimstar.functions.dates import first_day, month_number, month_start
 from claimstar.functions.money import as_amount, money_sum
 from claimstar.operators.frames import having
 from claimstar.operators.latest import earliest
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import read_source
-from claimstar.sources.scratch import materialize
 
 
 def month_over_month(claims: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from claimstar.functions.money import cents, rounded_mean
 from claimstar.functions.rules import age_band
 from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import materialize
 
 
 def case_mix_scorecard(feeds: Feeds) -> DataFrame:

@@ -17,8 +17,8 @@ from claimstar.operators.frames import having
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.skew import per_key
 from claimstar.operators.temporal import as_of_join, without_isolated
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import current_claims, read_source
-from claimstar.sources.scratch import materialize
 
 # Stays are compared only if they touch the same block of this many days.
 _BLOCK_DAYS = 16

@@ -1 +1 @@
-"""Reading and writing files: Parquet feeds, CSV deliveries, exports and scratch space."""
+"""Files in and out: Parquet feeds, CSV deliveries and exports."""

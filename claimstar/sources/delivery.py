@@ -9,10 +9,10 @@ from claimstar.functions.csv_fields import fits_schema, has_shape, split_fields,
 from claimstar.operators.frames import union_all
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.numbering import total_before, with_position
+from claimstar.runtime.filesystem import entry_count, exists
+from claimstar.runtime.scratch import materialize
 from claimstar.schemas import FEED_SCHEMAS
 from claimstar.sources.feeds import read_source, source_path
-from claimstar.sources.filesystem import entry_count, exists
-from claimstar.sources.scratch import materialize
 
 # What can become of a line. The first fault that applies is the one reported.
 BAD_HEADER = "bad_header"

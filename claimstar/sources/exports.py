@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimstar.sources.filesystem import entry_count
+from claimstar.runtime.filesystem import entry_count
 
 # RFC 4180 quoting in UTF-8; Spark's own defaults escape with a backslash and trim values. Records
 # end in a bare line feed, because with any other ending Spark rewrites line breaks inside values.

@@ -11,7 +11,7 @@ from claimstar.operators.frames import having
 from claimstar.operators.joins import narrowed_to, skew_safe_join
 from claimstar.operators.skew import per_key
 from claimstar.schemas import DATE, DOUBLE, LONG, SOURCE_SCHEMAS, STRING, Table, columns, pick
-from claimstar.streaming.batches import replay_source, start_loading
+from claimstar.streaming.batches import replayed, start_loading
 from claimstar.warehouse.store import Load, Warehouse
 
 CORRECTION_DAYS = 30
@@ -152,7 +152,7 @@ def _readmissions(stays: DataFrame) -> DataFrame:
 def _stage_readmission_alerts(load: Load, arrived: DataFrame) -> None:
     earlier = load.read(_SEEN_STAYS)
     load.append(_SEEN_STAYS, arrived)
-    new = load.added(_SEEN_STAYS).drop("segment")
+    new = load.added(_SEEN_STAYS)
     alerts = per_key(
         new.unionByName(narrowed_to(earlier, new, ["patient_id"])),
         "patient_id",
@@ -176,13 +176,17 @@ def start_readmission_alerts(
 def run_stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream claims and updates, reporting submissions corrected or voided within 30 days."""
     warehouse = Warehouse.scratch(spark)
-    streams = (replay_source(spark, data_dir, name) for name in ("claims", "claim_updates"))
-    start_correction_match(warehouse, *streams).awaitTermination()
+    with (
+        replayed(spark, data_dir, "claims", _SEEN_CLAIMS.schema.names) as claims,
+        replayed(spark, data_dir, "claim_updates", _SEEN_UPDATES.schema.names) as updates,
+    ):
+        start_correction_match(warehouse, claims, updates).awaitTermination()
     return warehouse.read(CORRECTION_MATCHES)
 
 
 def run_stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claim feed, raising an alert for each return within 30 days."""
     warehouse = Warehouse.scratch(spark)
-    start_readmission_alerts(warehouse, replay_source(spark, data_dir, "claims")).awaitTermination()
+    with replayed(spark, data_dir, "claims", _SEEN_STAYS.schema.names) as claims:
+        start_readmission_alerts(warehouse, claims).awaitTermination()
     return warehouse.read(READMISSION_ALERTS)

@@ -8,15 +8,16 @@ one load, which changes a job's memory and its results together.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimstar.runtime.filesystem import entry_count
+from claimstar.runtime.scratch import scratch_folder, scratch_scope
 from claimstar.schemas import SOURCE_SCHEMAS
 from claimstar.sources.feeds import read_source, source_path
-from claimstar.sources.filesystem import entry_count
-from claimstar.sources.scratch import scratch_folder, scratch_scope
 from claimstar.warehouse.store import Load, Warehouse
 
 
@@ -28,18 +29,23 @@ def watch_source(
     return spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**limit).parquet(folder)
 
 
-def replay_source(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """A whole table of a data folder as a stream of several batches, to backfill a job.
+@contextmanager
+def replayed(
+    spark: SparkSession, data_dir: str, name: str, names: Sequence[str] = ("*",), batches: int = 3
+) -> Iterator[DataFrame]:
+    """The columns ``names`` of a whole table as a stream of several batches, to backfill a job.
 
-    The table's own files are streamed where there are enough. Otherwise it is first cut into more.
+    The table's own files are streamed where there are enough. Otherwise it is cut into more, in
+    a scratch folder that lasts as long as the block.
     """
-    table = read_source(spark, data_dir, name)
-    folder, files = source_path(data_dir, name), len(table.inputFiles())
-    if files < batches:
-        folder = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-        files = entry_count(spark, folder, "*.parquet")
-    return watch_source(spark, folder, name, math.ceil(files / batches))
+    with scratch_scope(spark):
+        table = read_source(spark, data_dir, name).select(*names)
+        folder, files = source_path(data_dir, name), len(table.inputFiles())
+        if files < batches:
+            folder, rows = scratch_folder(spark, "replay"), math.ceil(table.count() / batches)
+            table.write.option("maxRecordsPerFile", rows).parquet(folder)
+            files = entry_count(spark, folder, "*.parquet")
+        yield watch_source(spark, folder, name, math.ceil(files / batches)).select(*names)
 
 
 def start_loading(

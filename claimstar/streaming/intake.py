@@ -24,14 +24,14 @@ from claimstar.schemas import (
 )
 from claimstar.sources.delivery import (
     accepted_rows,
-    file_headers,
     check_lines,
+    file_headers,
     number_lines,
     rejected_lines,
     text_lines,
 )
 from claimstar.sources.feeds import read_feeds
-from claimstar.streaming.batches import replay_source, start_loading
+from claimstar.streaming.batches import replayed, start_loading
 from claimstar.warehouse.loads import stage_dimensions
 from claimstar.warehouse.store import Load, Warehouse
 
@@ -129,7 +129,8 @@ def start_fact_load(
 def run_stream_claim_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claim feed, dropping resends and letting corrections through."""
     warehouse = Warehouse.scratch(spark)
-    start_claim_dedup(warehouse, replay_source(spark, data_dir, "claims")).awaitTermination()
+    with replayed(spark, data_dir, "claims") as claims:
+        start_claim_dedup(warehouse, claims).awaitTermination()
     return warehouse.read(SUBMISSIONS)
 
 
@@ -138,6 +139,7 @@ def run_stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     with warehouse.load() as load:
         stage_dimensions(load, read_feeds(spark, data_dir), *FEED_DIMENSIONS)
-    start_fact_load(warehouse, replay_source(spark, data_dir, "claims")).awaitTermination()
+    with replayed(spark, data_dir, "claims") as claims:
+        start_fact_load(warehouse, claims).awaitTermination()
     fact = warehouse.snapshot().stored(FACT_CLAIMS)
     return fact.select("feed_pos", "claim_key", "claim_id", *FOREIGN_KEYS, "avg_payment")

@@ -16,7 +16,7 @@ from claimstar.maintenance.claim_book import ClaimBook
 from claimstar.operators.frames import add_totals
 from claimstar.schemas import DATE, LONG, MONEY, STRING, Table, columns
 from claimstar.sources.feeds import current_rows, read_source
-from claimstar.streaming.batches import replay_source, start_loading
+from claimstar.streaming.batches import replayed, start_loading
 from claimstar.warehouse.store import Load, Warehouse
 
 STATE_MONTH_TOTALS = Table(
@@ -44,15 +44,21 @@ _COUNTED_CLAIMS = ClaimBook("hospital_totals_claims", ["provider_id", "avg_payme
 
 FILING_DEADLINE_DAYS = 90
 
+# The columns that each job reads from its stream.
+_STATE_MONTH_INPUT = ["provider_id", "admit_date", "avg_payment"]
+_INTAKE_INPUT = ["submitted_at", "provider_id", "admit_date", "discharge_date", "avg_payment"]
+_UPDATE_INPUT = ["update_id", "updated_at", "update_kind", "claim_id", *_COUNTED_CLAIMS.values]
+
 
 def start_state_month_payments(
     warehouse: Warehouse, claims: DataFrame, hospitals: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep claims and payments per hospital state and admission month current."""
     states = current_rows(hospitals, "provider_id", "state")
+    month = month_start("admit_date").alias("admit_month")
 
     def stage(load: Load, arrived: DataFrame) -> None:
-        changes = arrived.groupBy("provider_id", "admit_month").agg(
+        changes = arrived.groupBy("provider_id", month).agg(
             F.count("*").alias("total_claims"),
             F.count("avg_payment").alias("paid_claims"),
             money_sum("avg_payment").alias("total_payments"),
@@ -61,9 +67,7 @@ def start_state_month_payments(
         totals = add_totals(stored, changes.join(states, "provider_id"), ["state", "admit_month"])
         load.replace(STATE_MONTH_TOTALS, totals)
 
-    stream = claims.select(
-        "provider_id", month_start("admit_date").alias("admit_month"), "avg_payment"
-    )
+    stream = claims.select(*_STATE_MONTH_INPUT)
     return start_loading(stream, warehouse, "state_month_payments", stage, every)
 
 
@@ -83,11 +87,12 @@ def start_daily_intake(
 ) -> StreamingQuery:
     """Keep volume, unknown hospitals, missing dates and late filing current per submission day."""
     listed = hospitals.select("provider_id", F.lit(True).alias("listed")).distinct()
-    late = F.datediff("submitted_day", "discharge_date") > FILING_DEADLINE_DAYS
+    day = F.col("submitted_at").cast("date")
+    late = F.datediff(day, "discharge_date") > FILING_DEADLINE_DAYS
 
     def stage(load: Load, arrived: DataFrame) -> None:
         changes = (
-            arrived.groupBy("provider_id", "submitted_day")
+            arrived.groupBy("provider_id", day.alias("submitted_day"))
             .agg(
                 F.count("*").alias("total_claims"),
                 F.expr("count_if(admit_date IS NULL OR discharge_date IS NULL) AS missing_dates"),
@@ -99,13 +104,7 @@ def start_daily_intake(
         )
         load.replace(DAILY_INTAKE, add_totals(load.read(DAILY_INTAKE), changes, ["submitted_day"]))
 
-    stream = claims.selectExpr(
-        "CAST(submitted_at AS DATE) AS submitted_day",
-        "provider_id",
-        "admit_date",
-        "discharge_date",
-        "avg_payment",
-    )
+    stream = claims.select(*_INTAKE_INPUT)
     return start_loading(stream, warehouse, "daily_intake", stage, every)
 
 
@@ -140,9 +139,7 @@ def start_hospital_totals(
         totals = add_totals(load.read(HOSPITAL_TOTALS), changes, ["provider_id"])
         load.replace(HOSPITAL_TOTALS, totals.where("live_claims > 0"))
 
-    stream = updates.select(
-        "update_id", "updated_at", "update_kind", "claim_id", *_COUNTED_CLAIMS.values
-    )
+    stream = updates.select(*_UPDATE_INPUT)
     return start_loading(stream, warehouse, "hospital_totals", stage, every)
 
 
@@ -157,23 +154,24 @@ def _with_amounts(totals: DataFrame) -> DataFrame:
 
 def run_stream_state_month_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claim feed into payment figures per hospital state and admission month."""
-    warehouse, claims = Warehouse.scratch(spark), replay_source(spark, data_dir, "claims")
-    hospitals = read_source(spark, data_dir, "hospitals")
-    start_state_month_payments(warehouse, claims, hospitals).awaitTermination()
+    warehouse, hospitals = Warehouse.scratch(spark), read_source(spark, data_dir, "hospitals")
+    with replayed(spark, data_dir, "claims", _STATE_MONTH_INPUT) as claims:
+        start_state_month_payments(warehouse, claims, hospitals).awaitTermination()
     return state_month_payments(warehouse)
 
 
 def run_stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claim feed into a monitor of volume and faults per day of submission."""
-    warehouse, claims = Warehouse.scratch(spark), replay_source(spark, data_dir, "claims")
-    hospitals = read_source(spark, data_dir, "hospitals")
-    start_daily_intake(warehouse, claims, hospitals).awaitTermination()
+    warehouse, hospitals = Warehouse.scratch(spark), read_source(spark, data_dir, "hospitals")
+    with replayed(spark, data_dir, "claims", _INTAKE_INPUT) as claims:
+        start_daily_intake(warehouse, claims, hospitals).awaitTermination()
     return daily_intake(warehouse)
 
 
 def run_stream_claim_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream additions, corrections and voids into each hospital's live claims and payments."""
-    warehouse, updates = Warehouse.scratch(spark), replay_source(spark, data_dir, "claim_updates")
+    warehouse = Warehouse.scratch(spark)
     open_hospital_totals(warehouse, read_source(spark, data_dir, "claims"))
-    start_hospital_totals(warehouse, updates).awaitTermination()
+    with replayed(spark, data_dir, "claim_updates", _UPDATE_INPUT) as updates:
+        start_hospital_totals(warehouse, updates).awaitTermination()
     return hospital_totals(warehouse)

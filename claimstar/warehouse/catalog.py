@@ -43,8 +43,8 @@ class Namespace:
     def location(self) -> str:
         return self.spark.catalog.getDatabase(self.name).locationUri.rstrip("/")
 
-    def has(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(f"{self.name}.{table.name}")
+    def has(self, table_name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.name}.{table_name}")
 
     def table(self, table: Table) -> DataFrame:
         """The table as any SQL query would see it."""
@@ -64,7 +64,7 @@ class Namespace:
         """Create the table, recording its required columns as column comments."""
         name = f"{self.name}.{table.name}"
         log = f"{self.name}.{LOAD_LOG.name}"
-        if not self.has(LOAD_LOG):
+        if not self.has(LOAD_LOG.name):
             self.spark.sql(
                 f"CREATE TABLE {log} ({_column_list(LOAD_LOG.schema)}) USING parquet"
                 f" LOCATION {_literal(f'{location}/{LOAD_LOG.name}')}"
@@ -86,8 +86,7 @@ class Namespace:
 
     def is_declared(self, table: Table) -> bool:
         """Whether :meth:`declare` made the table, as opposed to some other tool or nobody."""
-        segments = f"{self.name}.{table.name}_segments"
-        return self.has(table) and self.spark.catalog.tableExists(segments)
+        return self.has(table.name) and self.has(f"{table.name}_segments")
 
     def add_segments(self, table: Table, names: Iterable[str]) -> None:
         if partitions := " ".join(f"PARTITION (segment = {_literal(name)})" for name in names):
@@ -98,12 +97,12 @@ class Namespace:
     def drop(self, table: Table) -> None:
         """Drop the table if it is present, whoever made it."""
         name = f"{self.name}.{table.name}"
-        if self.has(table):
+        if self.has(table.name):
             is_view = self.spark.catalog.getTable(name).tableType == "VIEW"
             self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}_segments")
 
     def refresh(self) -> None:
         """Make this session's SQL queries see the newest load."""
-        if self.has(LOAD_LOG):
+        if self.has(LOAD_LOG.name):
             self.spark.catalog.refreshTable(f"{self.name}.{LOAD_LOG.name}")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.numbering import surrogate_key
+from claimstar.runtime.scratch import scratch_folder
 from claimstar.schemas import DATE, DOUBLE, LONG, STRING, Table, columns
 from claimstar.sources.exports import export, read_csv_export
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import scratch_folder
 from claimstar.warehouse.loads import truncate_load
 from claimstar.warehouse.star import FeedStar, Star
 from claimstar.warehouse.store import Warehouse

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.csv_fields import split_fields
 from claimstar.operators.frames import union_all
+from claimstar.runtime.session import concurrently
 from claimstar.schemas import FEED_SCHEMAS, LONG, STRING, Table, columns
-from claimstar.session import concurrently
 from claimstar.sources.delivery import (
     ACCEPTED,
     accepted_rows,
-    file_headers,
     check_lines,
+    file_headers,
     read_delivery,
     rejected_lines,
 )

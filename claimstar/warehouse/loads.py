@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstar.runtime.session import concurrently
 from claimstar.schemas import (
     DIM_DATE,
     DIM_DIAGNOSES,
@@ -15,7 +16,6 @@ from claimstar.schemas import (
     FEED_OF,
     Table,
 )
-from claimstar.session import concurrently
 from claimstar.sources.feeds import Feeds, read_feeds
 from claimstar.warehouse.star import Star, build_calendar, build_dimension, build_fact
 from claimstar.warehouse.store import Load, Warehouse

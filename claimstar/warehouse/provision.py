@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimstar.operators.frames import inline_table
-from claimstar.plans.reports.standard import table_row_counts
+from claimstar.operators.frames import inline_table, union_all
 from claimstar.schemas import BOOLEAN, LONG, STAR_TABLES, STRING, columns
 from claimstar.warehouse.catalog import REQUIRED_COMMENT
 from claimstar.warehouse.store import Warehouse
@@ -44,5 +42,9 @@ def describe_star(warehouse: Warehouse) -> DataFrame:
         for table in STAR_TABLES
         for ordinal, column in enumerate(warehouse.namespace.table(table).schema, start=1)
     ]
-    sizes = table_row_counts(warehouse.star()).select("tbl", F.col("rows").alias("table_rows"))
+    star = warehouse.star()
+    sizes = union_all(
+        star.table(table).selectExpr(f"'{table.name}' AS tbl", "count(*) AS table_rows")
+        for table in STAR_TABLES
+    )
     return inline_table(warehouse.spark, described, _DESCRIPTION).join(sizes, "tbl")

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.numbering import surrogate_key
+from claimstar.runtime.scratch import materialize, scratch_scope
+from claimstar.runtime.session import concurrently
 from claimstar.schemas import (
     DIM_DATE,
     FACT_CLAIMS,
@@ -20,9 +22,7 @@ from claimstar.schemas import (
     Table,
     columns,
 )
-from claimstar.session import concurrently
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.sources.scratch import materialize, scratch_scope
 from claimstar.warehouse.star import Star, build_calendar, build_dimension, resolve_keys
 from claimstar.warehouse.store import Load, Warehouse
 

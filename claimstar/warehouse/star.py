@@ -16,6 +16,7 @@ from claimstar.functions.dates import calendar_attributes, date_key
 from claimstar.functions.rules import age_band
 from claimstar.operators.joins import key_lookup, skew_safe_join
 from claimstar.operators.numbering import surrogate_key
+from claimstar.runtime.scratch import materialize
 from claimstar.schemas import (
     DIM_DATE,
     DIM_PATIENTS,
@@ -27,7 +28,6 @@ from claimstar.schemas import (
     Table,
 )
 from claimstar.sources.feeds import Feeds, current_rows
-from claimstar.sources.scratch import materialize
 
 
 class Star:
@@ -58,9 +58,10 @@ class Star:
 class FeedStar(Star):
     """Raw feeds seen as a star whose keys are the natural ids.
 
-    A report gives the same answer on it as on the stored star, because both tie a claim to the
-    last row listed for an id. No rows are numbered and no keys looked up, so it is the cheap way
-    to report on feeds that were never loaded. Claims without a ``claim_key`` use their position.
+    Its dimensions hold only the last row listed for each id, the one that claims point at, so a
+    report on claims gives the same answer as on the stored star. No rows are numbered and no keys
+    looked up, which makes it the cheap way to report on feeds that were never loaded. Claims that
+    bring no ``claim_key`` use their position.
     """
 
     def __init__(self, feeds: Feeds):

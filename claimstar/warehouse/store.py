@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table
+from claimstar.runtime.filesystem import entry_count, entry_names, exists
+from claimstar.runtime.scratch import scratch_folder
 from claimstar.schemas import STAR_TABLES, STRING, Table, columns
-from claimstar.sources.filesystem import entry_count, entry_names, exists
-from claimstar.sources.scratch import scratch_folder
 from claimstar.warehouse.catalog import Namespace
 from claimstar.warehouse.load_log import ADD, LOAD_LOG, RESET, RETIRE, Entry, History
 from claimstar.warehouse.star import Star
@@ -56,13 +56,24 @@ class Warehouse:
 
     @classmethod
     def create(cls, spark: SparkSession, namespace: str, location: str | None = None) -> Warehouse:
-        """Create the namespace if it is absent, and register a star already stored there."""
+        """Create the namespace if it is absent.
+
+        Tables that are stored in its folder but unknown to the catalog are declared again, which
+        lets a warehouse outlive a session that has no metastore.
+        """
         Namespace(spark, namespace).create(location)
         warehouse = cls(spark, namespace)
         history = warehouse.history()
-        for table in STAR_TABLES:
-            if any(entry.tbl == table.name for entry in history.entries):
-                warehouse._register(table, history)
+        star = {table.name: table for table in STAR_TABLES}
+        newest = {entry.tbl: entry for entry in history.entries if entry.segment}
+        for name in dict.fromkeys(entry.tbl for entry in history.entries):
+            if warehouse.namespace.has(name):
+                continue
+            if name in star:
+                warehouse._register(star[name], history)
+            elif name in newest:
+                schema = spark.read.parquet(warehouse.folder_of(newest[name])).schema
+                warehouse._register(Table(name, schema), history)
         return warehouse
 
     @classmethod
@@ -119,13 +130,13 @@ class Warehouse:
         yield load
         self.publish(load)
 
+    def folder_of(self, entry: Entry) -> str:
+        """Where the segment that a log entry names is stored."""
+        return f"{self.location}/{entry.tbl}/segment={entry.segment}"
+
     def retired_folders(self) -> list[str]:
         """Folders that no table uses any more, for a retention job to remove."""
-        return [
-            f"{self.location}/{entry.tbl}/segment={entry.segment}"
-            for entry in self.history().entries
-            if entry.action == RETIRE
-        ]
+        return [self.folder_of(entry) for entry in self.history().entries if entry.action == RETIRE]
 
     def _register(self, table: Table, history: History) -> None:
         segments = history.live(table)
@@ -152,7 +163,7 @@ class Snapshot:
         spark = self.warehouse.spark
         schema = columns(table.stored_schema, segment=STRING)
         chosen = self.history.live(table) if segments is None else segments
-        paths = [f"{self._folder(table)}/segment={entry.segment}" for entry in chosen]
+        paths = [self.warehouse.folder_of(entry) for entry in chosen]
         if not paths:
             return inline_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", self._folder(table)).parquet(*paths)
@@ -202,9 +213,9 @@ class Load(Snapshot):
         return self._add(table, [segment for segment in written if segment.row_count])
 
     def added(self, table: Table) -> DataFrame:
-        """The stored rows that this load has added to the table."""
-        live = self.history.live(table)
-        return self.stored(table, [entry for entry in live if entry.load_no == self.load_no])
+        """The rows that this load has added to the table, with their lineage columns."""
+        own = [entry for entry in self.history.live(table) if entry.load_no == self.load_no]
+        return self.stored(table, own).drop("segment")
 
     def retire(self, table: Table, segments: Iterable[Entry]) -> None:
         """Take whole segments out of the table."""

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from claimstar.operators import skew
-from claimstar.session import build_session
-from claimstar.sources.scratch import scratch_scope
+from claimstar.runtime.scratch import scratch_scope
+from claimstar.runtime.session import build_session
 from claimstar.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables

@@ -183,5 +183,8 @@ def assert_matches_sql(result, sql, data_dir):
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for got, want in zip(found, expected):
         if got != want:
-            near = tuple(pytest.approx(v, rel=1e-9) if skip else v for v, skip in zip(want, loose))
+            near = tuple(
+                pytest.approx(value, rel=1e-9) if inexact and value is not None else value
+                for value, inexact in zip(want, loose)
+            )
             assert got == near, f"{got} instead of {want}"

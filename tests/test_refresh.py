@@ -4,15 +4,15 @@ import uuid
 
 import pytest
 
-from claimstar.plans.quality.star_checks import key_integrity_check, required_column_check
+from claimstar.plans.quality.validation import validate_load
 from claimstar.schemas import DIM_HOSPITALS, DIM_PATIENTS, FACT_CLAIMS, STAR_TABLES
 from claimstar.warehouse import refresh as refreshing
+from claimstar.warehouse.checks import key_integrity_check, required_column_check
 from claimstar.warehouse.loads import truncate_load
 from claimstar.warehouse.provision import describe_star, provision_star
 from claimstar.warehouse.quarantine import QUARANTINE_TABLES, refresh_with_quarantine
 from claimstar.warehouse.refresh import DeliveryRefused, refresh, refresh_or_refuse
 from claimstar.warehouse.store import Warehouse
-from claimstar.warehouse.validation import validate_load
 from tests.support import Stopped, feeds_of, rows_of, star_rows, stop, stored_files
 
 
@@ -95,17 +95,23 @@ def test_checks_find_damage_in_a_stored_star(spark, warehouse):
     assert {("payment_cents", 3800, 7600), ("patient_rows", 1, 0)} <= {row[:3] for row in failed}
 
 
-def test_validation_reads_plain_tables_and_reports_a_wrong_column_order(spark, warehouse):
+def test_validation_reads_plain_tables_and_reports_moved_and_missing_columns(spark, warehouse):
     feeds, other = feeds_of(spark), Warehouse.scratch(spark).namespace.name
     refresh(warehouse, feeds)
     for table in STAR_TABLES:
         names = table.schema.names[:: -1 if table is DIM_PATIENTS else 1]
-        warehouse.read(table).select(*names).write.saveAsTable(f"{other}.{table.name}")
+        drifted = warehouse.read(table).select(*names).drop("readmission_flag")
+        drifted.write.saveAsTable(f"{other}.{table.name}")
     failed = validate_load(spark, other, feeds).where("NOT passed")
-    assert rows_of(failed) == [("dim_patients_schema", 0, 8, False)]
+    assert rows_of(failed) == [
+        ("dim_patients_schema", 0, 8, False),
+        ("fact_claims_schema", 0, 1, False),
+    ]
 
 
 def test_a_stored_star_is_found_again_by_its_folder(spark, warehouse):
-    refresh(warehouse, feeds_of(spark))
+    refresh_with_quarantine(warehouse, feeds_of(spark, claims=[{}, {"claim_id": None}]))
     attached = Warehouse.create(spark, f"attached_{uuid.uuid4().hex}", warehouse.location)
     assert star_rows(attached) == star_rows(warehouse)
+    reasons = attached.namespace.sql("SELECT reason FROM quarantined_claims")
+    assert rows_of(reasons) == [("no_claim_id",)]

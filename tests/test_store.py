@@ -8,8 +8,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table
+from claimstar.runtime.scratch import materialize, scratch_scope
 from claimstar.schemas import LONG, STRING, Table, columns
-from claimstar.sources.scratch import materialize, scratch_scope
 from claimstar.warehouse.loads import truncate_load
 from claimstar.warehouse.store import ConcurrentLoad, Warehouse
 from tests.support import rows_of

@@ -11,7 +11,7 @@ from claimstar.jobs import all_jobs, plain_sql
 from claimstar.schemas import DIM_DATE, FACT_CLAIMS, FEED_DIMENSIONS
 from claimstar.sources.feeds import read_feeds
 from claimstar.streaming import alerts, intake, totals
-from claimstar.streaming.batches import replay_source, start_loading, watch_source
+from claimstar.streaming.batches import replayed, start_loading, watch_source
 from claimstar.warehouse.loads import run_fact_claims, stage_dimensions
 from claimstar.warehouse.store import Warehouse
 from tests.support import CLAIM_LINE, Stopped, assert_matches_sql, rows_of, write_csv
@@ -124,9 +124,10 @@ def test_a_backfill_streams_every_claim_into_the_fact(spark, small_dir):
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_brings_the_whole_table_in_batches(spark, warehouse, feeds, tmp_path, files):
     feeds.claims.repartition(files).write.parquet(str(tmp_path / "claims.parquet"))
-    stream, sizes = replay_source(spark, str(tmp_path), "claims"), []
-    counting = start_loading(stream, warehouse, "count", lambda _, rows: sizes.append(rows.count()))
-    counting.awaitTermination()
+    sizes = []
+    with replayed(spark, str(tmp_path), "claims") as stream:
+        job = start_loading(stream, warehouse, "count", lambda _, rows: sizes.append(rows.count()))
+        job.awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, feeds.claims.count())
 
 
