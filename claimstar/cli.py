@@ -16,8 +16,9 @@ from claimstar.plans.quality.validation import validate_load
 from claimstar.plans.reports.suite import publish_reports
 from claimstar.runtime.scratch import scratch_scope
 from claimstar.runtime.session import build_session
+from claimstar.sources.delivery import read_csv_feeds
 from claimstar.sources.exports import EXPORT_FORMATS, export
-from claimstar.sources.feeds import read_feeds
+from claimstar.sources.feeds import Feeds, read_feeds
 from claimstar.warehouse.checks import key_integrity_check, required_column_check
 from claimstar.warehouse.ingest import ingested_feeds
 from claimstar.warehouse.provision import provision_star
@@ -38,6 +39,12 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace)
 
 
+def _feeds(spark: SparkSession, args: argparse.Namespace) -> Feeds:
+    if args.csv:
+        return read_csv_feeds(spark, args.data, args.multi_line, args.date_format)
+    return read_feeds(spark, args.data)
+
+
 def _print(figures: Mapping[str, object]) -> None:
     for name, figure in figures.items():
         print(f"{name}: {figure}")
@@ -57,7 +64,7 @@ def _provision(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Replace the star with a folder of CSV feeds."""
+    """Replace the star with a folder of CSV feeds, setting unreadable lines aside."""
     report = full_refresh(spark, args.input, _warehouse(spark, args).namespace.name)
     _print(report.loaded_rows)
     _print({f"nulls in {column}": nulls for column, nulls in report.required_nulls.items()})
@@ -65,9 +72,9 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Replace the star with a folder of Parquet feeds."""
+    """Replace the star with a folder of feeds, loading, refusing or quarantining faulty rows."""
     try:
-        _print(_REFRESHES[args.faults](_warehouse(spark, args), read_feeds(spark, args.data)))
+        _print(_REFRESHES[args.faults](_warehouse(spark, args), _feeds(spark, args)))
     except DeliveryRefused as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return False
@@ -76,7 +83,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Append a named batch of claims to the star, once."""
-    claims = read_feeds(spark, args.data).claims
+    claims = _feeds(spark, args).claims
     _print({"appended": append_claims(_warehouse(spark, args), claims, args.batch)})
     return True
 
@@ -85,7 +92,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check required columns, keys, and totals against the feeds; fail on any finding."""
     warehouse = _warehouse(spark, args)
     star = warehouse.star()
-    feeds = read_feeds(spark, args.data) if args.data else ingested_feeds(warehouse.snapshot())
+    feeds = _feeds(spark, args) if args.data else ingested_feeds(warehouse.snapshot())
     findings = [
         *required_column_check(star).where("null_rows > 0").collect(),
         *key_integrity_check(star).where("violations > 0").collect(),
@@ -118,6 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--namespace", required=True, help="catalog namespace of the warehouse")
     stored.add_argument("--location", help="its folder; always needed if there is no metastore")
+    feeds = argparse.ArgumentParser(add_help=False)
+    feeds.add_argument("--csv", action="store_true", help="the feeds are CSV files, not Parquet")
+    feeds.add_argument("--multi-line", action="store_true", help="CSV fields may hold line breaks")
+    feeds.add_argument("--date-format", default="yyyy-MM-dd", help="how the CSV files write dates")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="folder for the whole result; otherwise it is previewed")
     result.add_argument("--format", choices=EXPORT_FORMATS, default="parquet")
@@ -130,23 +141,23 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    data_help = "folder of Parquet feeds"
     add("provision", _provision, stored)
     add("load-csv", _load_csv, stored).add_argument("input", help="folder of CSV feeds")
-    options = add("refresh", _refresh, stored)
-    options.add_argument("data", help=data_help)
+    options = add("refresh", _refresh, stored, feeds)
+    options.add_argument("data", help="folder of feeds")
     options.add_argument(
         "--faults", choices=_REFRESHES, default="refuse", help="what to do about faulty rows"
     )
-    options = add("append", _append, stored)
-    options.add_argument("data", help="folder that holds the batch as claims.parquet")
+    options = add("append", _append, stored, feeds)
+    options.add_argument("data", help="folder whose claim feed is the batch")
     options.add_argument("--batch", required=True, help="name by which a repeat is recognised")
-    add("check", _check, stored).add_argument("--data", help=f"{data_help}, unless loaded from CSV")
+    options = add("check", _check, stored, feeds)
+    options.add_argument("--data", help="folder of the loaded feeds; not needed after load-csv")
     add("report", _report, stored).add_argument("output", help="folder for the reports")
     add("sql", _sql, stored, result).add_argument("query")
     options = add("run", _run, result)
     options.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
-    options.add_argument("data", help=data_help)
+    options.add_argument("data", help="folder of Parquet feeds")
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
     return parser
 

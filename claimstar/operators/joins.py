@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from claimstar.operators.frames import having
 from claimstar.operators.skew import SALT, HotKeys
 
+_FAN_OUT_ROWS_PER_SALT = 100
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -51,6 +53,26 @@ def skew_safe_join(
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*on, SALT], how).drop(SALT)
 
 
+def fan_out_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Its output, not its input, is what must be spread. Keys are therefore salted from a few hundred
+    rows on, over a fixed number of partitions that adaptive execution will not merge again.
+    """
+    crowded = HotKeys.find(rows if census is None else census, on, _FAN_OUT_ROWS_PER_SALT)
+    if not crowded:
+        return rows.join(table, list(on))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = crowded.scatter(rows, spread_by).repartition(partitions, *on, SALT)
+    return salted.join(crowded.replicate(table).hint("merge"), [*on, SALT]).drop(SALT)
+
+
 def key_lookup(
     rows: DataFrame,
     dimension: DataFrame,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimstar.operators.joins import fits_broadcast
 from claimstar.runtime.scratch import materialize
 
 # How the 64 bits of a position are split into nested blocks, innermost first. Positions are
@@ -41,7 +42,11 @@ def _sum_within_blocks(rows: DataFrame, block_bits: Sequence[int]) -> DataFrame:
         return summed
 
     blocks = blocked.groupBy(F.col("_block").alias("_place")).agg(F.sum("_weight").alias("_weight"))
-    offsets = _sum_within_blocks(blocks, block_bits[1:]).selectExpr(
+    outer_bits = block_bits[1:]
+    if len(outer_bits) > 1 and fits_broadcast(blocks):
+        # Totals that are small enough to broadcast need no level in between.
+        outer_bits = [sum(outer_bits)]
+    offsets = _sum_within_blocks(blocks, outer_bits).selectExpr(
         "_place AS _block", "_before AS _offset"
     )
     return summed.join(offsets, "_block", "left").withColumn("_before", F.expr("_before + _offset"))

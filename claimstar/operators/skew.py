@@ -6,6 +6,7 @@ never depend on it.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -17,13 +18,13 @@ from claimstar.operators.frames import inline_table
 from claimstar.schemas import LONG, columns
 
 SALT = "_salt"
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 4000
 
 # Bounds on what is collected and broadcast, and on the copies made of a hot key's partner rows.
 # A key beyond the heaviest 10,000 holds less than 0.01% of all rows.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 16_384
-_SAMPLED_PER_SALT = 50
+_SAMPLED_PER_SALT = 16
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,18 @@ class HotKeys:
     salts: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
-        """Estimate from a sample which keys hold at least twice ``ROWS_PER_SALT`` rows."""
-        fraction = min(1.0, _SAMPLED_PER_SALT / ROWS_PER_SALT)
+    def find(cls, rows: DataFrame, on: Sequence[str], rows_per_salt: float = math.inf) -> HotKeys:
+        """Estimate from a sample which keys hold rows enough for two salts or more.
+
+        A salt takes ``ROWS_PER_SALT`` rows, or ``rows_per_salt`` if that is fewer.
+        """
+        rows_per_salt = min(rows_per_salt, ROWS_PER_SALT)
+        fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
         keys = rows.select(*on)
         heaviest = (
             keys.sample(fraction, seed=0)
             .groupBy(F.xxhash64(*on).alias("key_hash"))
-            .agg(F.floor(F.count("*") / (fraction * ROWS_PER_SALT)).alias("salts"))
+            .agg(F.floor(F.count("*") / (fraction * rows_per_salt)).alias("salts"))
             .where("salts > 1")
             .orderBy(F.desc("salts"))
             .limit(MAX_HOT_KEYS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.components import connected_components
 from claimstar.operators.frames import having
-from claimstar.operators.joins import skew_safe_join
+from claimstar.operators.joins import fan_out_join, skew_safe_join
 from claimstar.operators.pagerank import pagerank
 from claimstar.operators.skew import HotKeys
 from claimstar.operators.temporal import without_isolated
@@ -41,7 +41,7 @@ def _transfers(moves: DataFrame) -> DataFrame:
     Discharges and admissions meet on patient and day, so no pair is formed in vain.
     """
     left, arrived = _departures(moves), _arrivals(moves).distinct()
-    met = skew_safe_join(left.distinct(), arrived, ["patient_id", "day"], "inner", "source", left)
+    met = fan_out_join(left.distinct(), arrived, ["patient_id", "day"], "source", census=left)
     return met.where("source != target").drop("day")
 
 

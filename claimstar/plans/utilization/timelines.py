@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.money import cents, dollars
 from claimstar.operators.frames import having
-from claimstar.operators.joins import skew_safe_join
+from claimstar.operators.joins import fan_out_join, skew_safe_join
 from claimstar.operators.skew import per_key
 from claimstar.operators.temporal import as_of_join, without_isolated
 from claimstar.runtime.scratch import materialize
@@ -32,6 +32,11 @@ def current_stays(claims: DataFrame, *values: str) -> DataFrame:
     return current.where("patient_id IS NOT NULL AND discharge_date >= admit_date")
 
 
+def _census(claims: DataFrame) -> DataFrame:
+    """Rows with the same hot patients as the current claims, at the price of a mere scan."""
+    return having(claims, *_PATIENT_DAY)
+
+
 def _paid() -> Column:
     return F.sum(cents("coalesce(avg_payment, 0)"))
 
@@ -47,7 +52,7 @@ def readmissions(claims: DataFrame, within_days: int = 30) -> DataFrame:
         event_order=["admit_date", "feed_pos"],
         spread_by="feed_pos",
         forward=True,
-        census=claims,
+        census=_census(claims),
     )
     gap = F.datediff("match.admit_date", "discharge_date").cast("long")
     readmitted = F.coalesce(gap <= within_days, F.lit(False))
@@ -86,58 +91,65 @@ def episodes_of_care(claims: DataFrame, max_gap_days: int = 1) -> DataFrame:
     def by_day(stays: DataFrame) -> DataFrame:
         days = stays.groupBy(*_PATIENT_DAY).agg(F.max("discharge_date").alias("discharge_date"))
         starts = with_start(days).drop("discharge_date")
-        return episodes(skew_safe_join(stays, starts, _PATIENT_DAY, "inner", "claim_id", claims))
+        started = skew_safe_join(stays, starts, _PATIENT_DAY, "inner", "claim_id", _census(claims))
+        return episodes(started)
 
     stays = current_stays(claims, "provider_id", "avg_payment")
-    return per_key(stays, "patient_id", by_stay, by_day, census=claims)
+    return per_key(stays, "patient_id", by_stay, by_day, census=_census(claims))
 
 
 def overlapping_stays(claims: DataFrame) -> DataFrame:
     """Pairs of one patient's stays at different hospitals that share at least one night.
 
-    Two stays overlap when the later one begins on a night of the other, so that night's block is
-    the only place where they meet. Claims with equal patient, hospital and dates are compared once.
+    Claims with equal patient, hospital and dates form one span. Spans are compared, and only those
+    that overlap are expanded into claims, so the work follows the size of the result.
     """
-    span = ["patient_id", "provider_id", "admit_date", "discharge_date"]
     overnight = current_stays(claims, "provider_id", "feed_pos").where(
         "provider_id IS NOT NULL AND discharge_date > admit_date"
     )
     nights = F.col("admit_date"), F.date_sub("discharge_date", 1)
-    stays = materialize(without_isolated(overnight, "patient_id", *nights, claims), "stays")
-
-    def side(rows: DataFrame, name: str, *more: Column) -> DataFrame:
-        return rows.select("patient_id", F.struct(*span[1:]).alias(name), *more)
-
-    def block(day: str) -> Column:
-        return F.expr(f"floor(({day}) / {_BLOCK_DAYS})")
-
-    spans = stays.select(*span).distinct()
-    first_block, last_block = block("unix_date(admit_date)"), block("unix_date(discharge_date) - 1")
-    beginning = side(spans, "late", first_block.alias("block"))
-    under_way = side(spans, "early", F.explode(F.sequence(first_block, last_block)).alias("block"))
-    census = stays.select("patient_id", first_block.alias("block"))
-    met = skew_safe_join(beginning, under_way, ["patient_id", "block"], "inner", "late", census)
-    overlaps = materialize(
-        met.where(
-            "early.provider_id != late.provider_id AND late.admit_date < early.discharge_date"
-            " AND (early.admit_date, early.provider_id) < (late.admit_date, late.provider_id)"
+    stays = materialize(
+        without_isolated(overnight, "patient_id", *nights, _census(claims)).select(
+            "patient_id",
+            F.struct("admit_date", "discharge_date", "provider_id").alias("span"),
+            F.struct("feed_pos", "claim_id", "provider_id").alias("bill"),
         ),
-        "overlaps",
+        "stays",
+    )
+    pairs = materialize(_overlapping_spans(stays.drop("bill")), "overlaps")
+    for side in ("early", "late"):
+        billed = stays.toDF("patient_id", side, f"{side}_bill")
+        pairs = skew_safe_join(billed, pairs, ["patient_id", side], "inner", f"{side}_bill")
+
+    first, second = F.least("early_bill", "late_bill"), F.greatest("early_bill", "late_bill")
+    parting = F.least("early.discharge_date", "late.discharge_date")
+    return pairs.select(
+        first["claim_id"].alias("first_claim_id"),
+        second["claim_id"].alias("second_claim_id"),
+        "patient_id",
+        first["provider_id"].alias("first_provider_id"),
+        second["provider_id"].alias("second_provider_id"),
+        F.datediff(parting, "late.admit_date").cast("long").alias("shared_nights"),
     )
 
-    pairs = overlaps
-    for name in ("early", "late"):
-        bill = F.struct("feed_pos", "claim_id", "provider_id").alias(f"{name}_bill")
-        billed = side(stays, name, bill)
-        pairs = skew_safe_join(billed, pairs, ["patient_id", name], "inner", f"{name}_bill")
-    return pairs.selectExpr(
-        "least(early_bill, late_bill).claim_id AS first_claim_id",
-        "greatest(early_bill, late_bill).claim_id AS second_claim_id",
+
+def _overlapping_spans(spans: DataFrame) -> DataFrame:
+    """``patient_id, early, late``, where ``late`` begins on a night of ``early`` somewhere else.
+
+    That night's block of days is the only place where the two spans meet.
+    """
+    first_block = F.floor(F.unix_date("span.admit_date") / _BLOCK_DAYS)
+    last_block = F.floor((F.unix_date("span.discharge_date") - 1) / _BLOCK_DAYS)
+    beginning = spans.select("patient_id", F.col("span").alias("late"), first_block.alias("block"))
+    under_way = spans.distinct().select(
         "patient_id",
-        "least(early_bill, late_bill).provider_id AS first_provider_id",
-        "greatest(early_bill, late_bill).provider_id AS second_provider_id",
-        "BIGINT(datediff(least(early.discharge_date, late.discharge_date), late.admit_date))"
-        " AS shared_nights",
+        F.col("span").alias("early"),
+        F.explode(F.sequence(first_block, last_block)).alias("block"),
+    )
+    met = fan_out_join(beginning.distinct(), under_way, ["patient_id", "block"], "late", beginning)
+    return met.drop("block").where(
+        "early < late AND late.admit_date < early.discharge_date"
+        " AND early.provider_id != late.provider_id"
     )
 
 
@@ -148,8 +160,8 @@ def prior_utilization(claims: DataFrame, look_back_days: int = 365) -> DataFrame
         having(current, *_PATIENT_DAY).withColumn("day", F.unix_date("admit_date")),
         "patient_id",
         partial(_look_back_by_claim, days=look_back_days),
-        partial(_look_back_by_day, days=look_back_days, census=claims),
-        census=claims,
+        partial(_look_back_by_day, days=look_back_days, census=_census(claims)),
+        census=_census(claims),
     )
     return looked_back.select(
         "claim_id",

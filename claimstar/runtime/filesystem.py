@@ -1,4 +1,4 @@
-"""Look at folders through Hadoop's file system, so that any URI that Spark can read works."""
+"""Folders seen through Hadoop's file system, so that any URI that Spark can read works."""
 
 from __future__ import annotations
 
@@ -17,6 +17,11 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, uri: str) -> None:
+    file_system, path = locate(spark, uri)
+    file_system.mkdirs(path)
+
+
 def _entries(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):

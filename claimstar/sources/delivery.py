@@ -1,4 +1,8 @@
-"""A delivery of CSV files, read as a table of lines and checked line by line."""
+"""A delivery of CSV files, read line by line so that each line is accounted for, or all at once.
+
+A delivery is a folder of files named after their feeds, such as ``claims.csv`` or
+``claims_00017.csv``. A feed's files count in the order of their names.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,8 @@ from claimstar.operators.numbering import total_before, with_position
 from claimstar.runtime.filesystem import entry_count, exists
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas import FEED_SCHEMAS
-from claimstar.sources.feeds import read_source, source_path
+from claimstar.sources.exports import read_csv
+from claimstar.sources.feeds import Feeds, read_source, source_path
 
 # What can become of a line. The first fault that applies is the one reported.
 BAD_HEADER = "bad_header"
@@ -20,55 +25,79 @@ BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 ACCEPTED = "accepted"
 
+_SPLIT = ["file_path", "split_start"]
+
+
+def read_csv_feeds(
+    spark: SparkSession, folder: str, multi_line: bool = False, date_format: str = "yyyy-MM-dd"
+) -> Feeds:
+    """The feeds of a delivery that should be faultless: a wrong header or value fails the read.
+
+    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    """
+
+    def read(feed: str) -> DataFrame:
+        rows = read_csv(
+            spark,
+            folder,
+            FEED_SCHEMAS[feed],
+            pathGlobFilter=_file_pattern(spark, folder, feed),
+            multiLine=multi_line,
+            dateFormat=date_format,
+        )
+        return in_file_order(_with_split(rows), "feed_pos").replace(float("nan"), None)
+
+    return Feeds(read)
+
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of a delivery, as ``line_id, feed, file_name, line_text``.
 
-    The folder holds CSV files named after their feeds, such as ``claims.csv`` or
-    ``claims_00017.csv``; a feed's files count in the order of their names. A delivery may also
-    come packed into one table of lines, ``feed_lines.parquet``.
+    Instead of files, the folder may hold those lines packed into a table, ``feed_lines.parquet``.
     """
     if exists(spark, source_path(folder, "feed_lines")):
         return read_source(spark, folder, "feed_lines")
-    if missing := [feed for feed in FEED_SCHEMAS if not entry_count(spark, folder, f"{feed}*.csv")]:
-        raise FileNotFoundError(f"{folder} has no CSV file for {', '.join(missing)}")
-    return number_lines(
-        union_all(
-            text_lines(spark.read.text(f"{folder}/{feed}*.csv"), feed) for feed in FEED_SCHEMAS
-        )
+    lines = union_all(
+        text_lines(spark.read.text(folder, pathGlobFilter=_file_pattern(spark, folder, feed)), feed)
+        for feed in FEED_SCHEMAS
     )
+    return in_file_order(lines, "line_id")
+
+
+def _file_pattern(spark: SparkSession, folder: str, feed: str) -> str:
+    pattern = f"{feed}*.csv"
+    if not entry_count(spark, folder, pattern):
+        raise FileNotFoundError(f"{folder} has no file named {pattern}")
+    return pattern
+
+
+def _with_split(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS split_start")
 
 
 def text_lines(text: DataFrame, feed: str) -> DataFrame:
     """Rows of Spark's text source, batch or streaming, with the file split that each came from."""
-    return text.select(
-        F.lit(feed).alias("feed"),
-        F.url_decode(F.expr("replace(_metadata.file_name, '+', '%2B')")).alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+    name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
+    return _with_split(text).selectExpr(f"'{feed}' AS feed", name, "value AS line_text", *_SPLIT)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number unshuffled :func:`text_lines` from 1 by file path and place in the file.
+def in_file_order(rows: DataFrame, position: str) -> DataFrame:
+    """Swap the file split of unshuffled rows for a ``position`` from 1, by path and place in file.
 
-    A task reads a split from start to end, so a line's place in its split is known during the
+    A task reads a split from start to end, so a row's place in its split is known during the
     scan. Only one summary row per split is sorted, and large files are still read in parallel.
     The scan is stored, because a later one might cut the files into other splits.
     """
-    split = ["file_path", "split_start"]
-    scanned = materialize(lines.withColumn("_scanned", F.monotonically_increasing_id()), "lines")
-    splits = scanned.groupBy(*split).agg(
-        F.min("_scanned").alias("_first"), F.count("*").alias("_lines")
+    scanned = materialize(rows.withColumn("_scanned", F.monotonically_increasing_id()), "scan")
+    splits = scanned.groupBy(*_SPLIT).agg(
+        F.min("_scanned").alias("_first"), F.count("*").alias("_rows")
     )
     starts = total_before(
-        with_position(splits, split, "_order"), F.col("_order"), F.col("_lines"), "_earlier"
-    )
-    placed = skew_safe_join(scanned, materialize(starts, "splits"), split, "inner", "_scanned")
-    return placed.selectExpr(
-        "_earlier + _scanned - _first + 1 AS line_id", "feed", "file_name", "line_text"
+        with_position(splits, _SPLIT, "_order"), F.col("_order"), F.col("_rows"), "_earlier"
     )
+    placed = skew_safe_join(scanned, materialize(starts, "splits"), _SPLIT, "inner", "_scanned")
+    number = f"_earlier + _scanned - _first + 1 AS {position}"
+    return placed.selectExpr(number, *rows.drop(*_SPLIT).columns)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -7,18 +7,20 @@ from pyspark.sql.types import StructType
 
 from claimstar.runtime.filesystem import entry_count
 
-# RFC 4180 quoting in UTF-8; Spark's own defaults escape with a backslash and trim values. Records
-# end in a bare line feed, because with any other ending Spark rewrites line breaks inside values.
+# RFC 4180 quoting in UTF-8. Spark's own defaults escape with a backslash and trim values.
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT | {"emptyValue": ""}, "parquet": {}}
+
+# With any other end of record, Spark would rewrite the line breaks inside values.
+_RECORD_END = "\n"
+
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | {"emptyValue": "", "lineSep": _RECORD_END}, "parquet": {}}
 EXPORT_FORMATS = tuple(_WRITE_OPTIONS)
 
 
@@ -35,11 +37,12 @@ def export(rows: DataFrame, folder: str, file_format: str = "csv") -> None:
     rows.write.save(folder, format=file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
 
 
-def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read CSV files whose quoted fields may hold line breaks. Empty fields come back null.
+def read_csv(spark: SparkSession, folder: str, schema: StructType, **options: object) -> DataFrame:
+    """CSV files with a declared schema. A wrong header or a value that does not fit is an error."""
+    strict = _CSV_DIALECT | {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**strict | options).csv(folder, schema=schema)
 
-    A wrong header or a value that does not fit fails the read.
-    """
-    return spark.read.options(**_CSV_DIALECT).csv(
-        folder, schema=schema, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+
+def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read an export back. Every value is unchanged, except that empty text has become null."""
+    return read_csv(spark, folder, schema, multiLine=True, lineSep=_RECORD_END)

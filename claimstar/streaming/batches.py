@@ -63,7 +63,9 @@ def start_loading(
     """
 
     def load_once(batch: DataFrame, batch_id: int) -> None:
-        label = f"stream {name} batch {batch_id}"
+        # The id lasts as long as the job's progress does, and batch numbers restart with a new one.
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"stream {name} {stream_id} batch {batch_id}"
         if not warehouse.has_loaded(label):
             with scratch_scope(warehouse.spark), warehouse.load(label) as load:
                 stage_batch(load, batch)

@@ -26,7 +26,7 @@ from claimstar.sources.delivery import (
     accepted_rows,
     check_lines,
     file_headers,
-    number_lines,
+    in_file_order,
     rejected_lines,
     text_lines,
 )
@@ -59,7 +59,7 @@ def watch_csv_files(
 
 
 def _stage_csv_files(load: Load, arrived: DataFrame) -> None:
-    lines = number_lines(arrived)
+    lines = in_file_order(arrived, "line_id")
     headers = file_headers(lines)
     checked = check_lines(lines, headers, "claims")
     load.append(LANDED_CLAIMS, accepted_rows(checked, "claims"))

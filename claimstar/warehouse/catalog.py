@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimstar.runtime.filesystem import make_folder
 from claimstar.schemas import Table
 from claimstar.warehouse.load_log import LOAD_LOG, live_segments_sql
 
@@ -64,16 +65,8 @@ class Namespace:
         """Create the table, recording its required columns as column comments."""
         name = f"{self.name}.{table.name}"
         log = f"{self.name}.{LOAD_LOG.name}"
-        if not self.has(LOAD_LOG.name):
-            self.spark.sql(
-                f"CREATE TABLE {log} ({_column_list(LOAD_LOG.schema)}) USING parquet"
-                f" LOCATION {_literal(f'{location}/{LOAD_LOG.name}')}"
-            )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name}_segments"
-            f" ({_column_list(table.stored_schema)}, segment STRING) USING parquet"
-            f" PARTITIONED BY (segment) LOCATION {_literal(f'{location}/{table.name}')}"
-        )
+        self._create_external(LOAD_LOG.name, LOAD_LOG, location)
+        self._create_external(f"{table.name}_segments", table, location, "segment STRING")
         commented = ", ".join(
             f"{column} COMMENT '{REQUIRED_COMMENT}'" if column in table.required else column
             for column in table.schema.names
@@ -84,6 +77,16 @@ class Namespace:
             f" WHERE array_contains(({live_segments_sql(log, table)}), segment)"
         )
 
+    def _create_external(self, name: str, table: Table, location: str, partition: str = "") -> None:
+        if self.has(name):
+            return
+        folder = f"{location}/{table.name}"
+        make_folder(self.spark, folder)
+        self.spark.sql(
+            f"CREATE TABLE {self.name}.{name} ({_column_list(table.stored_schema)}) USING parquet"
+            f" {f'PARTITIONED BY ({partition})' if partition else ''} LOCATION {_literal(folder)}"
+        )
+
     def is_declared(self, table: Table) -> bool:
         """Whether :meth:`declare` made the table, as opposed to some other tool or nobody."""
         return self.has(table.name) and self.has(f"{table.name}_segments")

@@ -8,10 +8,10 @@ from py4j.protocol import Py4JJavaError
 
 from claimstar.operators.frames import inline_table
 from claimstar.schemas import DIM_DIAGNOSES, DIM_HOSPITALS, FACT_CLAIMS, LONG, STRING, columns
-from claimstar.sources.delivery import read_delivery
+from claimstar.sources.delivery import read_csv_feeds, read_delivery
 from claimstar.sources.exports import export, read_csv_export
 from claimstar.warehouse.ingest import FEED_TABLES, REJECTED_LINES, ingest_delivery
-from claimstar.warehouse.refresh import full_refresh
+from claimstar.warehouse.refresh import full_refresh, refresh_or_refuse
 from tests.support import (
     CLAIM_LINE,
     rows_of,
@@ -76,10 +76,39 @@ def test_line_order_survives_files_that_are_read_in_many_splits(spark, tmp_path)
 
 def test_a_delivery_that_lacks_a_feed_is_an_error(spark, tmp_path):
     write_csv(tmp_path / "claims.csv", "claims", [CLAIM_LINE])
-    with pytest.raises(FileNotFoundError, match="hospitals, patients, diagnoses"):
+    with pytest.raises(FileNotFoundError, match="hospitals"):
         read_delivery(spark, str(tmp_path))
 
 
+def test_trusted_files_may_have_line_breaks_and_their_own_date_format(spark, warehouse, tmp_path):
+    write_delivery(tmp_path)
+    write_csv(tmp_path / "hospitals.csv", "hospitals", ['1,"Two\nlines",,Exampleton,AA,02134,,,10'])
+    write_csv(tmp_path / "claims.csv", "claims", ["C1,1,P1,A01,03/01/2024,03/05/2024,4,1,NaN,,,0"])
+    feeds = read_csv_feeds(spark, str(tmp_path), multi_line=True, date_format="MM/dd/yyyy")
+    refresh_or_refuse(warehouse, feeds)
+    assert rows_of(warehouse.read(DIM_HOSPITALS), "hospital_name") == [("Two\nlines",)]
+    assert rows_of(warehouse.read(FACT_CLAIMS)) == [
+        (1, "C1", 1, 1, 2, 20240301, 20240305, 4, 1.0, None, None, None, 0)
+    ]
+
+
+def test_a_fault_in_trusted_files_fails_the_read(spark, tmp_path):
+    write_csv(tmp_path / "claims.csv", "claims", [CLAIM_LINE.replace(",4,", ",x,")])
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_csv_feeds(spark, str(tmp_path)).claims.count()
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_windows_line_ends_and_a_byte_order_mark_are_understood(spark, tmp_path, multi_line):
+    write_delivery(tmp_path)
+    plain = rows_of(read_delivery(spark, str(tmp_path)))
+    patients = tmp_path / "patients.csv"
+    patients.write_text(patients.read_text(), encoding="utf-8-sig", newline="\r\n")
+    assert rows_of(read_delivery(spark, str(tmp_path))) == plain
+    feeds = read_csv_feeds(spark, str(tmp_path), multi_line)
+    assert rows_of(feeds["patients"]) == [(1, "P1", 50, "F", "Group A", "AA", "Medicare")]
+
+
 def test_an_export_replaces_the_earlier_one_and_any_csv_reader_understands_it(spark, tmp_path):
     texts = ['St. A\'s, "East"', "  padded ", "back\\", '\\"', "é😀", "007"]
     texts += ["a\nb", "a\r\nb", "a\rb"]

@@ -34,7 +34,7 @@ def scattered_positions():
 
 
 @pytest.mark.parametrize("partitions", [1, 11])
-def test_keys_are_gap_free_however_positions_are_spread(spark, partitions):
+def test_keys_are_gap_free_however_positions_are_spread(spark, as_if_huge, partitions):
     positions = scattered_positions()
     rows = inline_table(spark, [(p, 0) for p in positions], KEYED).repartition(partitions)
     keyed = surrogate_key(rows, "id", after=10)
@@ -68,7 +68,7 @@ def test_hot_keys_are_spread_evenly_and_others_are_left_alone(spark):
     hot = HotKeys.find(rows, ["key"])
     groups = hot.scatter(rows, "id").groupBy("key", SALT).count()
     assert len(hot.salts) == 2
-    assert groups.agg(F.max("count")).first()[0] < 40_000
+    assert groups.agg(F.max("count")).first()[0] < 8000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
