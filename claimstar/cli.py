@@ -170,5 +170,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimstar").setLevel(logging.INFO)
     spark = build_session()
-    with scratch_scope(spark):
+    with scratch_scope():
         return 0 if args.command(spark, args) else 1

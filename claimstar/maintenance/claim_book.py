@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import narrowed_to
 from claimstar.operators.latest import latest
 from claimstar.schemas import BOOLEAN, CLAIM_SCHEMA, LONG, UPDATE_STAMP, Table, columns, pick
@@ -49,7 +49,7 @@ class ClaimBook:
         effect, and the order of batches does not matter.
         """
         voided = F.expr("update_kind <=> 'void'")
-        offered = self._winners(having(updates, "claim_id").withColumn("voided", voided))
+        offered = self._winners(non_null(updates, "claim_id").withColumn("voided", voided))
         stamp = F.struct(*UPDATE_ORDER)
         changes = narrowed_to(load.read(self.changes), updates, ["claim_id"])
         merged = changes.groupBy("claim_id").agg(F.max(stamp).alias("newest"))

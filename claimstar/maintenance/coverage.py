@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.latest import latest
 from claimstar.operators.skew import per_key
 from claimstar.operators.temporal import as_of_join
@@ -38,7 +38,7 @@ def _statements(patients: DataFrame, updates: DataFrame) -> DataFrame:
     """Feed rows and updates as one log with a ``day``. A feed row has no time and comes first."""
     listed = patients.withColumnRenamed("feed_pos", "update_id")
     return (
-        having(updates.unionByName(listed, allowMissingColumns=True), "patient_id")
+        non_null(updates.unionByName(listed, allowMissingColumns=True), "patient_id")
         .select("patient_id", *UPDATE_ORDER, "insurance_type", "state")
         .withColumn("day", F.expr(f"coalesce(unix_date(CAST(updated_at AS DATE)), {_ALWAYS})"))
     )

@@ -43,7 +43,7 @@ def restate_monthly_totals(warehouse: Warehouse, updates: DataFrame) -> DataFram
     Updates that were applied before change nothing.
     """
     before = warehouse.read(MONTHLY_TOTALS)
-    with scratch_scope(warehouse.spark), warehouse.load() as load:
+    with scratch_scope(), warehouse.load() as load:
         movements = _COUNTED_CLAIMS.merge_movements(load, updates)
         changes = materialize(_per_month(movements).where("claims != 0 OR payments != 0"), "months")
         touched = {part for (part,) in changes.select(_month_part()).collect()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.rules import age_band
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import key_lookup, narrowed_to
 from claimstar.operators.latest import latest
 from claimstar.operators.numbering import surrogate_key
@@ -21,7 +21,7 @@ _DETAILS = FEED_SCHEMAS["patients"].names[1:]
 
 def _winning_updates(updates: DataFrame) -> DataFrame:
     first_arrival = F.min("update_id").alias("first_arrival")
-    identified = having(updates, "patient_id")
+    identified = non_null(updates, "patient_id")
     return latest(
         identified, ["patient_id"], UPDATE_ORDER, [*_DETAILS, *UPDATE_ORDER], first_arrival
     )
@@ -80,9 +80,9 @@ def repair_late_patients(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     New keys follow the order of each patient's first claim, and details come from ``updates``
     where it has any. The result has one row per patient added, so none on a rerun.
     """
-    with scratch_scope(warehouse.spark), warehouse.load() as load:
+    with scratch_scope(), warehouse.load() as load:
         waiting = materialize(
-            having(load.stored(FACT_CLAIMS), "unmatched_patient_id")
+            non_null(load.stored(FACT_CLAIMS), "unmatched_patient_id")
             .groupBy(F.col("unmatched_patient_id").alias("patient_id"), "segment")
             .agg(F.min("claim_key").alias("first_claim")),
             "waiting",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.rules import PAYERS, age_band
 from claimstar.models.features import described_claims
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
@@ -62,7 +62,7 @@ def billing_anomaly_scores(feeds: Feeds) -> DataFrame:
 def _billing_rows(feeds: Feeds) -> DataFrame:
     claims = described_claims(feeds, "length_of_stay", "covered_charges", "avg_payment")
     payer = F.when(F.col("payer_type").isin(*PAYERS), F.col("payer_type")).otherwise("")
-    rows = having(claims, "provider_id").select(
+    rows = non_null(claims, "provider_id").select(
         "claim_id",
         "provider_id",
         F.coalesce("diagnosis_code", F.lit("")).alias("diagnosis"),

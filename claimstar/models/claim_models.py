@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.dates import SATURDAY
 from claimstar.models.features import described_claims, with_effects, with_gap_marker
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.runtime.scratch import materialize_measured
 from claimstar.sources.feeds import Feeds, read_feeds
 
@@ -50,8 +50,9 @@ def _predict_later_claims(
     the training targets, and are 0 if there are none.
     """
     scored = F.year("admit_date") >= first_year
+    training_target = F.when(~scored, target.cast("double"))
     rows, seen = materialize_measured(
-        having(claims, "admit_date").withColumn("_target", F.when(~scored, target.cast("double"))),
+        non_null(claims, "admit_date").withColumn("_target", training_target),
         F.array(F.min("_target"), F.avg("_target"), F.max("_target")),
         "model-rows",
     )
@@ -61,7 +62,7 @@ def _predict_later_claims(
 
     encoded = with_effects(rows, _FACTORS, F.col("_target") - mean)
     inputs = [*inputs, *(F.col(f"{factor}_effect") for factor in _FACTORS)]
-    training = having(encoded, "_target").select(
+    training = non_null(encoded, "_target").select(
         array_to_vector(F.array(*inputs)).alias("features"), F.col("_target").alias("label")
     )
     prediction = F.greatest(F.lit(lowest), F.least(F.lit(highest), learn(training, inputs)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas import NATURAL_ID
@@ -55,7 +55,7 @@ def with_effects(rows: DataFrame, factors: Sequence[str], residual: Column) -> D
     encoded = rows.withColumn("_left", residual)
     for factor in factors:
         levels = materialize(
-            having(encoded, "_left", factor)
+            non_null(encoded, "_left", factor)
             .groupBy(factor)
             .agg(F.sum("_left").alias("_total"), F.count("*").alias("_rows")),
             "levels",

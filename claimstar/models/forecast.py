@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import first_day, month_number
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
 
@@ -33,9 +33,9 @@ def claim_volume_forecast(feeds: Feeds, year: int = FORECAST_YEAR) -> DataFrame:
     series of the previous two years, and each state gets its share of those years.
     """
     january = year * 12
-    states = having(feeds.current("hospitals", "state"), "state")
+    states = non_null(feeds.current("hospitals", "state"), "state")
     counts = materialize(
-        having(feeds.claims, "admit_date")
+        non_null(feeds.claims, "admit_date")
         .groupBy("provider_id", (month_number("admit_date") - january).alias("month"))
         .count()
         .join(states, "provider_id")

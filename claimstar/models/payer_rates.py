@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.sources.feeds import current_claims, read_source
 
 
@@ -16,7 +16,7 @@ def payer_rate_fit(claims: DataFrame) -> DataFrame:
     """
     current = current_claims(claims, "payer_type", "admit_date", "covered_charges", "avg_payment")
     return (
-        having(current, "payer_type", "admit_date")
+        non_null(current, "payer_type", "admit_date")
         .where("covered_charges > 0 AND avg_payment > 0")
         .groupBy("payer_type", F.year("admit_date").cast("long").alias("year"))
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.clustering import settled_kmeans
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.runtime.scratch import materialize_measured
 from claimstar.sources.feeds import Feeds, read_feeds
@@ -21,7 +21,7 @@ def hospital_peer_groups(feeds: Feeds, groups: int = 8, min_claims: int = 20) ->
     Groups are numbered from 1 by their smallest provider id. ``distance`` is how far a hospital's
     mix lies from its group's mean mix.
     """
-    diagnoses = having(feeds.current("diagnoses", "category"), "category")
+    diagnoses = non_null(feeds.current("diagnoses", "category"), "category")
     found = diagnoses.select("category").distinct().take(MAX_CATEGORIES + 1)
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"the diagnosis feed has more than {MAX_CATEGORIES} categories")
@@ -30,8 +30,9 @@ def hospital_peer_groups(feeds: Feeds, groups: int = 8, min_claims: int = 20) ->
     def share(category: Column) -> Column:
         return F.coalesce(F.try_element_at("counts", category), F.lit(0)) / F.col("total_claims")
 
+    claims = non_null(feeds.claims, "provider_id")
     profiles, hospitals = materialize_measured(
-        skew_safe_join(having(feeds.claims, "provider_id"), diagnoses, ["diagnosis_code"], "inner")
+        skew_safe_join(claims, diagnoses, ["diagnosis_code"], "inner")
         .groupBy("provider_id", "category")
         .count()
         .groupBy("provider_id")

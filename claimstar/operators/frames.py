@@ -17,7 +17,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def having(rows: DataFrame, *names: str) -> DataFrame:
+def non_null(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of the named columns is null, as a filter that reaches the scan."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
@@ -28,7 +28,11 @@ def add_totals(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
     return changes.select(*stored.columns).unionByName(stored).groupBy(*keys).agg(*sums)
 
 
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python rows as a table that lives in the plan and needs no Python worker."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

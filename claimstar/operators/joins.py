@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.skew import SALT, HotKeys
 
 _FAN_OUT_ROWS_PER_SALT = 100
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark broadcasts such a table of its own accord, so no hint ever has to force it.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
@@ -26,7 +29,7 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataF
     that follows shuffles no more than the batch needs.
     """
     keys = batch.select(*on).distinct()
-    return stored.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else stored
+    return stored.join(keys, list(on), "left_semi") if fits_broadcast(keys) else stored
 
 
 def skew_safe_join(
@@ -45,10 +48,7 @@ def skew_safe_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copies made of unmatched rows")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    hot = HotKeys.find(rows if census is None else census, on)
-    if not hot:
+    if fits_broadcast(table) or not (hot := HotKeys.find(rows if census is None else census, on)):
         return rows.join(table, list(on), how)
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*on, SALT], how).drop(SALT)
 
@@ -85,5 +85,5 @@ def key_lookup(
 
     Of several dimension rows with one id the highest key wins. A null or unknown id gives null.
     """
-    keys = having(dimension, natural_id).groupBy(natural_id).agg(F.max(key).alias(key))
+    keys = non_null(dimension, natural_id).groupBy(natural_id).agg(F.max(key).alias(key))
     return skew_safe_join(rows, keys, [natural_id], "left", spread_by, census)

@@ -44,10 +44,7 @@ def _one_per_key(
         picks = [choose(name, order[0]).alias(name) for name in values]
         return rows.groupBy(*keys).agg(*picks, *also)
 
-    # Variable-width values make Spark aggregate by sorting. Ids share long prefixes, so leading
-    # with their hash lets the sort compare numbers instead of text.
-    chosen = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(
-        choose(F.struct(*values), F.struct(*order)).alias("_chosen"), *also
-    )
-    further = chosen.columns[chosen.columns.index("_chosen") + 1 :]
-    return chosen.select(*keys, "_chosen.*", *further)
+    # Variable-width values make Spark aggregate by sorting, which is cheapest with one buffer.
+    pick = choose(F.struct(*values), F.struct(*order)).alias("_chosen")
+    chosen = rows.groupBy(*keys).agg(pick, *also)
+    return chosen.select(*("_chosen.*" if name == "_chosen" else name for name in chosen.columns))

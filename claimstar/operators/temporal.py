@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.latest import earliest, latest
 from claimstar.operators.skew import SALT, HotKeys, per_key
 
@@ -33,7 +33,7 @@ def as_of_join(
     time, *ties = event_order
     payload = F.struct(*(name for name in events.columns if name != key))
     probes = rows.withColumns({"_time": at, "_is_probe": F.lit(True)})
-    marks = having(events, key, time).select(
+    marks = non_null(events, key, time).select(
         key, F.col(time).alias("_time"), F.struct(*ties).alias("_tie"), payload.alias("match")
     )
     if census is None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.ranking import top_per_group
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import current_claims, read_source
@@ -18,7 +18,7 @@ def audit_sample(claims: DataFrame, per_hospital: int = 30, seed: int = 0) -> Da
     same input and seed give the same sample however the input is partitioned.
     """
     current = current_claims(claims, "provider_id", "avg_payment")
-    population = materialize(having(current, "provider_id"), "population")
+    population = materialize(non_null(current, "provider_id"), "population")
     lots = [F.xxhash64(F.lit(seed), "claim_id"), "claim_id"]
     drawn = top_per_group(population, ["provider_id"], lots, per_hospital, "draw_no", "claim_id")
     sizes = population.groupBy("provider_id").agg(F.count("*").alias("hospital_claims"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from claimstar.functions.dates import month_start
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.schemas import DATE, LONG, STRING, Table, columns
 from claimstar.sources.feeds import Feeds, read_feeds, read_source
@@ -34,7 +34,7 @@ _MERGE_GROUPS = 256
 
 def monthly_patient_sketches(feeds: Feeds) -> DataFrame:
     """Per hospital state and admission month, the claims and a mergeable sketch of patients."""
-    claims = having(feeds.claims, "patient_id", "admit_date")
+    claims = non_null(feeds.claims, "patient_id", "admit_date")
     return (
         skew_safe_join(claims, feeds.current("hospitals", "state"), ["provider_id"], "inner")
         .groupBy("state", month_start("admit_date").alias("admit_month"))
@@ -67,7 +67,7 @@ def payment_quantiles(claims: DataFrame) -> DataFrame:
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("avg_payment", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
-        having(claims, "avg_payment")
+        non_null(claims, "avg_payment")
         .groupBy("diagnosis_code", "payer_type")
         .agg(F.count("*").alias("paid_claims"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(quantiles)})
@@ -83,7 +83,7 @@ def heavy_billers(claims: DataFrame, min_share: Fraction = Fraction(1, 1000)) ->
     """
     tracked, most_reported = math.ceil(8 / min_share), math.ceil(2 / min_share)
     sketch = (
-        having(claims, "provider_id", "diagnosis_code")
+        non_null(claims, "provider_id", "diagnosis_code")
         .selectExpr(
             f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
             "concat(provider_id, ' ', diagnosis_code) AS pair",

@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.neighbours import nearest_neighbours
 from claimstar.runtime.scratch import materialize, materialize_measured
@@ -25,8 +25,9 @@ def frequent_diagnosis_sets(
     basket holds each listed code at most once, however many claims the patient has.
     """
     listed = feeds["diagnoses"].select("diagnosis_code").distinct()
+    claims = non_null(feeds.claims, "patient_id")
     baskets, patients = materialize_measured(
-        skew_safe_join(having(feeds.claims, "patient_id"), listed, ["diagnosis_code"], "left_semi")
+        skew_safe_join(claims, listed, ["diagnosis_code"], "left_semi")
         .groupBy("patient_id")
         .agg(F.collect_set("diagnosis_code").alias("items"))
         .select("items"),
@@ -61,7 +62,7 @@ def frequent_diagnosis_sets(
 def similar_hospitals(claims: DataFrame, peers: int = 5, min_claims: int = 20) -> DataFrame:
     """Each busy hospital's closest peers, by the cosine of their claims per diagnosis code."""
     counts = (
-        having(claims, "provider_id", "diagnosis_code")
+        non_null(claims, "provider_id", "diagnosis_code")
         .groupBy(F.col("provider_id").alias("id"), F.col("diagnosis_code").alias("feature"))
         .agg(F.count("*").alias("weight"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.communities import communities
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.latest import latest
 from claimstar.runtime.scratch import materialize
@@ -21,7 +21,7 @@ def shared_patient_links(feeds: Feeds) -> DataFrame:
     """
     listed = feeds["hospitals"].select("provider_id").distinct()
     visits = materialize(
-        skew_safe_join(having(feeds.claims, "patient_id"), listed, ["provider_id"], "left_semi")
+        skew_safe_join(non_null(feeds.claims, "patient_id"), listed, ["provider_id"], "left_semi")
         .groupBy("patient_id", "provider_id")
         .count()
         .withColumn("lot", F.xxhash64("patient_id", "provider_id")),

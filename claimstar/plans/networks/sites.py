@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.text import ascii_upper, trimmed
 from claimstar.operators.components import connected_components
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.sources.feeds import current_rows, read_source
 
@@ -23,7 +23,7 @@ def hospital_duplicate_clusters(hospitals: DataFrame) -> DataFrame:
     current = current_rows(hospitals, "provider_id", "phone", "address", "zip_code")
     digits = F.regexp_replace("phone", "[^0-9]", "")
     contact = ["contact", "zip_code"]
-    contacts = having(
+    contacts = non_null(
         current.withColumns(
             {
                 "phone": F.when(F.length(digits) == PHONE_DIGITS, digits),
@@ -42,7 +42,7 @@ def hospital_duplicate_clusters(hospitals: DataFrame) -> DataFrame:
     )
     links = skew_safe_join(contacts, shared, contact, "inner", spread_by="provider_id")
     sites = connected_components(
-        having(hospitals, "provider_id").selectExpr("provider_id AS node").distinct(),
+        non_null(hospitals, "provider_id").selectExpr("provider_id AS node").distinct(),
         links.selectExpr("provider_id AS a", "first_holder AS b"),
     )
     return sites.toDF("provider_id", "site_id", "cluster_size")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.components import connected_components
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import fan_out_join, skew_safe_join
 from claimstar.operators.pagerank import pagerank
 from claimstar.operators.skew import HotKeys
@@ -19,7 +19,7 @@ def _moves(claims: DataFrame) -> DataFrame:
     """The claim rows close enough to another of their patient's to be part of a transfer."""
     dates = ("admit_date", "discharge_date")
     ids = ("patient_id", "provider_id")
-    identified = having(claims, *ids).select(*ids, *dates)
+    identified = non_null(claims, *ids).select(*ids, *dates)
     near = without_isolated(identified, "patient_id", F.least(*dates), F.greatest(*dates) + 1)
     return materialize(near, "moves")
 
@@ -27,11 +27,11 @@ def _moves(claims: DataFrame) -> DataFrame:
 def _departures(moves: DataFrame) -> DataFrame:
     """Each discharge, once for each day on which an admission would make it a transfer."""
     days = "explode(array(discharge_date, discharge_date + 1)) AS day"
-    return having(moves, "discharge_date").selectExpr("patient_id", "provider_id AS source", days)
+    return non_null(moves, "discharge_date").selectExpr("patient_id", "provider_id AS source", days)
 
 
 def _arrivals(moves: DataFrame) -> DataFrame:
-    admitted = having(moves, "admit_date")
+    admitted = non_null(moves, "admit_date")
     return admitted.selectExpr("patient_id", "provider_id AS target", "admit_date AS day")
 
 
@@ -78,7 +78,7 @@ def _linking_transfers(moves: DataFrame, min_patients: int) -> DataFrame:
 
 
 def _hospitals(claims: DataFrame) -> DataFrame:
-    return having(claims, "provider_id").selectExpr("provider_id AS node").distinct()
+    return non_null(claims, "provider_id").selectExpr("provider_id AS node").distinct()
 
 
 def transfer_networks(claims: DataFrame, min_patients: int = 2) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from claimstar.functions.money import cents, dollars
 from claimstar.functions.rules import BENCHMARK_LABELS, PAYERS
 from claimstar.functions.text import ascii_upper, standard_spelling, trimmed
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.latest import earliest, latest
 from claimstar.schemas import CLAIM_SCHEMA, LONG, Table, columns
-from claimstar.sources.feeds import current_claims, read_source
+from claimstar.sources.feeds import current_claims, per_claim, read_source
 from claimstar.warehouse.store import Warehouse
 
 CLEAN_CLAIMS = Table("clean_claims", columns(CLAIM_SCHEMA, versions=LONG), required=("claim_id",))
@@ -32,9 +32,8 @@ def standardise(claims: DataFrame) -> DataFrame:
 
 def clean_claims(claims: DataFrame) -> DataFrame:
     """The last standardised row of each claim id, with the number of ``versions`` sent."""
-    identified = standardise(claims.where("trim(claim_id) != ''"))
     versions = F.count("*").alias("versions")
-    return latest(identified, ["claim_id"], ["feed_pos"], CLAIM_SCHEMA.names[1:], versions)
+    return per_claim(latest, standardise(claims), ["feed_pos"], CLAIM_SCHEMA.names[1:], versions)
 
 
 def store_clean_claims(warehouse: Warehouse, claims: DataFrame) -> dict[str, int]:
@@ -51,7 +50,7 @@ def duplicate_billing(claims: DataFrame) -> DataFrame:
     A claim that was merely sent again or corrected counts once.
     """
     stay = ["patient_id", "provider_id", "admit_date", "diagnosis_code"]
-    bills = having(current_claims(claims, *stay, "feed_pos", "avg_payment"), *stay)
+    bills = non_null(current_claims(claims, *stay, "feed_pos", "avg_payment"), *stay)
     stays = earliest(
         bills.withColumn("paid", F.coalesce(cents("avg_payment"), F.lit(0))),
         stay,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.dates import month_name
 from claimstar.functions.money import money_sum, rounded_mean
-from claimstar.operators.frames import having, union_all
+from claimstar.operators.frames import non_null, union_all
 from claimstar.plans.reports.measures import (
     ascending,
     by_dimension,
@@ -24,7 +24,7 @@ from claimstar.plans.reports.measures import (
     readmissions,
     total_payment,
 )
-from claimstar.schemas import STAR_TABLES
+from claimstar.schemas import FACT_CLAIMS, STAR_TABLES
 from claimstar.sources.feeds import read_feeds
 from claimstar.warehouse.star import FeedStar, Star, draft_star
 
@@ -164,7 +164,7 @@ def monthly_trend(star: Star) -> DataFrame:
     The date key spells out year and month, so the calendar need not be joined.
     """
     return (
-        having(star.fact, "admit_date_key")
+        non_null(star.fact, "admit_date_key")
         .groupBy(
             F.expr("floor(admit_date_key / 10000)").alias("year"),
             F.expr("pmod(admit_date_key, 10000) DIV 100").alias("month"),
@@ -182,7 +182,10 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
 
 def run_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each of the five star tables."""
-    return table_row_counts(draft_star(read_feeds(spark, data_dir)))
+    feeds = read_feeds(spark, data_dir)
+    # Looking up keys neither adds nor removes a claim, so the fact is counted without them.
+    draft, fact = draft_star(feeds), FeedStar(feeds).fact
+    return table_row_counts(Star(lambda each: fact if each is FACT_CLAIMS else draft.table(each)))
 
 
 def run_payments_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

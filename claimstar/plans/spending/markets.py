@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.money import as_amount, money_sum
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.ranking import top_per_group
 from claimstar.runtime.scratch import materialize
@@ -49,7 +49,7 @@ def top_hospitals_per_state(feeds: Feeds, count: int = 3) -> DataFrame:
     """The best-paid hospitals of each state and admission year, with their share of that market."""
     market = ["state", "year"]
     hospital_years = materialize(
-        having(feeds.claims, "admit_date")
+        non_null(feeds.claims, "admit_date")
         .groupBy("provider_id", F.year("admit_date").cast("long").alias("year"))
         .agg(F.count("*").alias("total_claims"), money_sum("nvl(avg_payment, 0)").alias("paid"))
         .join(feeds.current("hospitals", "state", "hospital_name"), "provider_id"),

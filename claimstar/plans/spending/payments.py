@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.money import cents, dollars, money_sum
 from claimstar.functions.rules import PAYERS, expected_cents
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.numbering import total_before
 from claimstar.operators.ranking import exact_quantiles
@@ -54,7 +54,7 @@ def payment_variance_by_hospital(claims: DataFrame, tolerance_pct: int = 15) ->
     )
     current = current_claims(priced, "provider_id", "payer_type", "expected", "paid")
     return (
-        having(current, "provider_id", "expected", "paid")
+        non_null(current, "provider_id", "expected", "paid")
         .groupBy("provider_id", "payer_type")
         .agg(
             F.count("*").alias("total_claims"),
@@ -72,7 +72,7 @@ def payment_outliers(claims: DataFrame, min_peers: int = 10, spreads: int = 3) -
     Peers share diagnosis and payer. The quartiles are exact and are payments that occur.
     """
     peers = ["diagnosis_code", "payer_type"]
-    paid = having(claims, "avg_payment", *peers).withColumn("paid", cents("avg_payment"))
+    paid = non_null(claims, "avg_payment", *peers).withColumn("paid", cents("avg_payment"))
     shares = {"lower": Fraction(1, 4), "upper": Fraction(3, 4)}
     quartiles = exact_quantiles(paid, peers, "paid", shares, spread_by="feed_pos")
     fences = materialize(quartiles.where(F.col("group_rows") >= min_peers), "quartiles")
@@ -100,7 +100,7 @@ def patient_spend_concentration(claims: DataFrame) -> DataFrame:
     lowest = F.min("spend").alias("lowest")
     paid = F.expr("sum(CAST(spend AS DECIMAL(20)) * patients)").alias("paid")
     spends, (everyone, all_paid) = materialize_measured(
-        having(claims, "patient_id")
+        non_null(claims, "patient_id")
         .groupBy("patient_id")
         .agg(F.sum(cents("coalesce(avg_payment, 0)")).alias("spend"))
         .groupBy("spend")

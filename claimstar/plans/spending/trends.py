@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.dates import first_day, month_number, month_start
 from claimstar.functions.money import as_amount, money_sum
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.latest import earliest
 from claimstar.runtime.scratch import materialize
-from claimstar.sources.feeds import read_source
+from claimstar.sources.feeds import per_claim, read_source
 
 
 def month_over_month(claims: DataFrame) -> DataFrame:
     """Admissions per calendar month, empty months too, against a month and a year earlier."""
     month = month_number("admit_date").alias("month")
-    counts = materialize(having(claims, "admit_date").groupBy(month).count(), "months")
+    counts = materialize(non_null(claims, "admit_date").groupBy(month).count(), "months")
     calendar = counts.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
         "first", F.explode(F.sequence("first", "last")).alias("month")
     )
@@ -49,9 +49,9 @@ def claim_lag_triangle(claims: DataFrame) -> DataFrame:
 
     ``completion`` of old months shows how much of a recent month is probably still to come.
     """
-    first_submissions = earliest(
-        having(claims, "claim_id"),
-        ["claim_id"],
+    first_submissions = per_claim(
+        earliest,
+        claims,
         ["submitted_at", "feed_pos"],
         ["admit_date", "submitted_at", "avg_payment"],
     )
@@ -59,7 +59,7 @@ def claim_lag_triangle(claims: DataFrame) -> DataFrame:
     month = Window.partitionBy("admit_month")
     so_far = as_amount(F.sum("paid").over(month.orderBy("lag_months")))
     return (
-        having(first_submissions, "admit_date")
+        non_null(first_submissions, "admit_date")
         .groupBy(
             month_start("admit_date").alias("admit_month"),
             F.greatest(lag, F.lit(0)).alias("lag_months"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import weekday_attributes
 from claimstar.functions.money import cents, rounded_mean
 from claimstar.functions.rules import age_band
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
@@ -25,7 +25,7 @@ def case_mix_scorecard(feeds: Feeds) -> DataFrame:
         "readmission": F.col("readmission_flag"),
     }
     case = ["diagnosis_code", "age_group"]
-    claims = having(feeds.claims, "provider_id", "diagnosis_code", "patient_id")
+    claims = non_null(feeds.claims, "provider_id", "diagnosis_code", "patient_id")
     cells = materialize(
         skew_safe_join(claims, feeds.current("patients", "age"), ["patient_id"], "inner")
         .withColumn("age_group", age_band(F.col("age")))
@@ -75,7 +75,7 @@ def readmission_by_discharge_day(feeds: Feeds) -> DataFrame:
     rate = rounded_mean(F.sum("flagged") * 100, F.sum("flags"), places=1)
     weekday = weekday_attributes(F.col("weekday"))
     return (
-        having(feeds.claims, "discharge_date")
+        non_null(feeds.claims, "discharge_date")
         .groupBy("provider_id", F.weekday("discharge_date").alias("weekday"))
         .agg(
             F.count("*").alias("claims"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.money import cents, dollars
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import fan_out_join, skew_safe_join
 from claimstar.operators.skew import per_key
 from claimstar.operators.temporal import as_of_join, without_isolated
@@ -34,7 +34,7 @@ def current_stays(claims: DataFrame, *values: str) -> DataFrame:
 
 def _census(claims: DataFrame) -> DataFrame:
     """Rows with the same hot patients as the current claims, at the price of a mere scan."""
-    return having(claims, *_PATIENT_DAY)
+    return non_null(claims, *_PATIENT_DAY)
 
 
 def _paid() -> Column:
@@ -157,7 +157,7 @@ def prior_utilization(claims: DataFrame, look_back_days: int = 365) -> DataFrame
     """For each claim, the patient's claims, hospitals and payments in the days before it."""
     current = current_claims(claims, *_PATIENT_DAY, "provider_id", "avg_payment")
     looked_back = per_key(
-        having(current, *_PATIENT_DAY).withColumn("day", F.unix_date("admit_date")),
+        non_null(current, *_PATIENT_DAY).withColumn("day", F.unix_date("admit_date")),
         "patient_id",
         partial(_look_back_by_claim, days=look_back_days),
         partial(_look_back_by_day, days=look_back_days, census=_census(claims)),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,18 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     file_system.mkdirs(path)
 
 
+def create_atomically(spark: SparkSession, folder: str, name: str, content: bytes) -> bool:
+    """Make a small file appear whole or not at all. Returns false if its name is taken."""
+    file_system, target = locate(spark, f"{folder}/{name}")
+    _, draft = locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return not file_system.exists(target) and file_system.rename(draft, target)
+
+
 def _entries(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimstar.runtime.filesystem import locate
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,26 +31,30 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, remove the scratch data that was made inside it, and only that."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
+def at_scope_end(cleanup: Callable[[], object]) -> None:
+    """Have the innermost :func:`scratch_scope`, if there is one, call ``cleanup`` when it ends."""
+    if (cleanups := _cleanups.get()) is not None:
+        cleanups.callback(cleanup)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, uniquely named folder in the shared folder."""
     folder = f"{_shared_folder(spark)}/claimstar-{purpose}-{uuid.uuid4().hex}"
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
-    return folder
 
+    def remove() -> None:
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch folders that were made inside it, and only those."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            file_system, path = locate(spark, folder)
-            file_system.delete(path, True)
+    at_scope_end(remove)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str = "stage") -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstar.operators.frames import non_null
 from claimstar.operators.latest import latest
 from claimstar.schemas import NATURAL_ID, SOURCE_SCHEMAS
 
@@ -26,12 +27,27 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def current_rows(feed: DataFrame, natural_id: str, *values: str) -> DataFrame:
     """``values`` of the last row that a feed lists for each non-null id."""
-    return latest(feed.where(F.col(natural_id).isNotNull()), [natural_id], ["feed_pos"], values)
+    return latest(non_null(feed, natural_id), [natural_id], ["feed_pos"], values)
 
 
 def current_claims(claims: DataFrame, *values: str) -> DataFrame:
     """``values`` of each claim's last submission, so that a resent claim counts once."""
-    return current_rows(claims, "claim_id", *values)
+    return per_claim(latest, claims, ["feed_pos"], values)
+
+
+def per_claim(
+    choose: Callable[..., DataFrame],
+    claims: DataFrame,
+    order: Sequence[str],
+    values: Sequence[str],
+    *also: Column,
+) -> DataFrame:
+    """The ``latest`` or ``earliest`` row of each non-null claim id.
+
+    Claim ids share long prefixes. Leading with their hash lets a sort compare numbers instead.
+    """
+    hashed = non_null(claims, "claim_id").withColumn("_hash", F.xxhash64("claim_id"))
+    return choose(hashed, ["_hash", "claim_id"], order, values, *also).drop("_hash")
 
 
 class Feeds:

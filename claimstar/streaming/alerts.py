@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.functions.money import cents, dollars
-from claimstar.operators.frames import having
+from claimstar.operators.frames import non_null
 from claimstar.operators.joins import narrowed_to, skew_safe_join
 from claimstar.operators.skew import per_key
 from claimstar.schemas import DATE, DOUBLE, LONG, SOURCE_SCHEMAS, STRING, Table, columns, pick
@@ -94,10 +94,10 @@ def match_corrections(claims: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _stage_correction_matches(load: Load, arrived: DataFrame) -> None:
     earlier_claims = load.read(_SEEN_CLAIMS)
-    updates = _SEEN_UPDATES.conform(having(arrived, "update_id")).distinct()
+    updates = _SEEN_UPDATES.conform(non_null(arrived, "update_id")).distinct()
     delivered = narrowed_to(load.read(_SEEN_UPDATES), updates, ["update_id"])
     load.append(_SEEN_UPDATES, updates.join(delivered, "update_id", "left_anti"))
-    load.append(_SEEN_CLAIMS, having(arrived, "feed_pos"))
+    load.append(_SEEN_CLAIMS, non_null(arrived, "feed_pos"))
 
     new_claims, new_updates = load.added(_SEEN_CLAIMS), load.added(_SEEN_UPDATES)
     all_updates = narrowed_to(load.read(_SEEN_UPDATES), new_claims, ["claim_id"])
@@ -118,7 +118,7 @@ def start_correction_match(
         _SEEN_UPDATES.conform(updates), allowMissingColumns=True
     )
     return start_loading(
-        having(both, "claim_id"), warehouse, "correction_match", _stage_correction_matches, every
+        non_null(both, "claim_id"), warehouse, "correction_match", _stage_correction_matches, every
     )
 
 
@@ -168,7 +168,7 @@ def start_readmission_alerts(
     warehouse: Warehouse, claims: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Store an alert as soon as two claims show that a patient came back within 30 days."""
-    identified = having(claims, "claim_id", "patient_id")
+    identified = non_null(claims, "claim_id", "patient_id")
     stays = _SEEN_STAYS.conform(identified.where("discharge_date >= admit_date"))
     return start_loading(stays, warehouse, "readmission_alerts", _stage_readmission_alerts, every)
 

@@ -38,7 +38,7 @@ def replayed(
     The table's own files are streamed where there are enough. Otherwise it is cut into more, in
     a scratch folder that lasts as long as the block.
     """
-    with scratch_scope(spark):
+    with scratch_scope():
         table = read_source(spark, data_dir, name).select(*names)
         folder, files = source_path(data_dir, name), len(table.inputFiles())
         if files < batches:
@@ -67,7 +67,7 @@ def start_loading(
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"stream {name} {stream_id} batch {batch_id}"
         if not warehouse.has_loaded(label):
-            with scratch_scope(warehouse.spark), warehouse.load(label) as load:
+            with scratch_scope(), warehouse.load(label) as load:
                 stage_batch(load, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

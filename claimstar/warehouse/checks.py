@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.operators.frames import having, inline_table, union_all
+from claimstar.operators.frames import inline_table, non_null, union_all
 from claimstar.schemas import (
     FEED_OF,
     FOREIGN_KEYS,
@@ -73,7 +73,7 @@ def failed_columns(audits: Mapping[str, TableAudit]) -> dict[str, int]:
 def _duplicates(star: Star, keys: Iterable[tuple[Table, str]]) -> DataFrame:
     """One violation per value that occurs twice in one of the key columns, all of one type."""
     values = union_all(
-        having(star.table(table), key).selectExpr(f"'{key}' AS key", f"{key} AS value")
+        non_null(star.table(table), key).selectExpr(f"'{key}' AS key", f"{key} AS value")
         for table, key in keys
     )
     repeated = values.groupBy("key", "value").count().where("count > 1")

@@ -80,7 +80,7 @@ def refresh_with_quarantine(warehouse: Warehouse, feeds: Feeds) -> dict[str, Fee
     Each feed's other rows replace its ``quarantined_<feed>`` table in the same load, so a rerun
     doubles nothing. A claim is set aside too when its only dimension rows were.
     """
-    with scratch_scope(warehouse.spark), warehouse.load() as load:
+    with scratch_scope(), warehouse.load() as load:
         concurrently(warehouse.spark, partial(_stage_dimension, load, feeds), FEED_DIMENSIONS)
         _stage_claims(load, feeds.claims)
 

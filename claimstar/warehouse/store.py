@@ -19,20 +19,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table
-from claimstar.runtime.filesystem import entry_count, entry_names, exists
-from claimstar.runtime.scratch import scratch_folder
+from claimstar.runtime.filesystem import entry_names, exists
+from claimstar.runtime.scratch import at_scope_end, scratch_folder
 from claimstar.schemas import STAR_TABLES, STRING, Table, columns
 from claimstar.warehouse.catalog import Namespace
-from claimstar.warehouse.load_log import ADD, LOAD_LOG, RESET, RETIRE, Entry, History
+from claimstar.warehouse.load_log import ADD, RESET, RETIRE, Entry, History, LoadLog
 from claimstar.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
 
 
-class ConcurrentLoad(RuntimeError):
-    """Another load was published after this one began, so this one was not."""
-
-
 class _Written(NamedTuple):
     segment: str
     part: str | None
@@ -51,8 +47,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = Namespace(spark, namespace)
         self.location = self.namespace.location()
-        self._log_folder = f"{self.location}/{LOAD_LOG.name}"
-        self._history = History()
+        self._log = LoadLog(spark, self.location)
 
     @classmethod
     def create(cls, spark: SparkSession, namespace: str, location: str | None = None) -> Warehouse:
@@ -78,17 +73,14 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared scratch folder."""
+        """A new, empty warehouse in the shared folder, which a scratch scope removes again."""
         name = f"claimstar_{uuid.uuid4().hex}"
-        return cls.create(spark, name, scratch_folder(spark, "warehouse"))
+        warehouse = cls.create(spark, name, scratch_folder(spark, "warehouse"))
+        at_scope_end(lambda: spark.sql(f"DROP NAMESPACE {name} CASCADE"))
+        return warehouse
 
     def history(self) -> History:
-        """The load log. It holds one file per load and is read again only when that count moves."""
-        if entry_count(self.spark, self._log_folder, "*.parquet") != self._history.loads:
-            log = self.spark.read.schema(LOAD_LOG.schema).parquet(self._log_folder)
-            entries = (Entry(*row) for row in log.collect())
-            self._history = History(tuple(sorted(entries, key=lambda entry: entry.load_no)))
-        return self._history
+        return self._log.read()
 
     def snapshot(self) -> Snapshot:
         """The tables as published now. Later loads do not change what it reads."""
@@ -103,6 +95,7 @@ class Warehouse:
         return Star(snapshot.read if snapshot.history.loads else self.namespace.table)
 
     def has_loaded(self, label: str) -> bool:
+        """Whether the input with this label is already in."""
         return self.history().has(label)
 
     def begin(self, label: str | None = None) -> Load:
@@ -111,17 +104,12 @@ class Warehouse:
 
     def publish(self, load: Load) -> None:
         """Make everything that the load has written visible at once."""
-        if self.history().loads != load.load_no - 1:
-            raise ConcurrentLoad(f"{self.namespace.name} changed during load {load.load_no}")
         for table in load.tables:
             self._register(table, load.history)
-        if not load.entries:
-            return
-        log = inline_table(self.spark, load.entries, LOAD_LOG.schema)
-        log.coalesce(1).write.mode("append").parquet(self._log_folder)
-        self._history = load.history
-        self.namespace.refresh()
-        logger.info("%s: load %d stored %s", self.namespace.name, load.load_no, load.loaded_rows)
+        if load.entries:
+            self._log.append(load.entries)
+            self.namespace.refresh()
+        logger.info("rows loaded into %s: %s", self.namespace.name, load.loaded_rows)
 
     @contextmanager
     def load(self, label: str | None = None) -> Iterator[Load]:

@@ -4,12 +4,11 @@ import os
 
 import pytest
 
-from claimstar.operators import skew
 from claimstar.runtime.scratch import scratch_scope
 from claimstar.runtime.session import build_session
 from claimstar.warehouse.store import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import treated_as_huge, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +29,7 @@ def session(tmp_path_factory):
 
 @pytest.fixture
 def spark(session):
-    with scratch_scope(session):
+    with scratch_scope():
         yield session
 
 
@@ -40,10 +39,8 @@ def warehouse(spark):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make small tables take the paths of huge ones: nothing is broadcast and keys are hot."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark):
+    with treated_as_huge(spark):
         yield
 
 

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from claimstar.operators import skew
 from claimstar.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS, STAR_TABLES
 from claimstar.sources.feeds import Feeds
 
@@ -158,6 +159,17 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def treated_as_huge(spark):
+    """Make small tables take the paths of huge ones: nothing is broadcast and keys are hot."""
+    with (
+        pytest.MonkeyPatch.context() as patched,
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        patched.setattr(skew, "ROWS_PER_SALT", 4)
+        yield
+
+
 def sql_over(data_dir, **results):
     """An in-process DuckDB connection with the folder's tables, and ``results``, as views."""
     connection = duckdb.connect()

@@ -1,32 +1,43 @@
-"""Every job that SQL can state must return exactly what its SQL file says."""
+"""Every job that SQL can state must return exactly what its SQL file says.
+
+Each runs on the sample tables, on empty tables, and on awkward rows that are treated as if huge.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from claimstar.jobs import all_jobs, plain_sql
-from tests.support import assert_matches_sql
+from claimstar.runtime.scratch import scratch_scope
+from tests.support import assert_matches_sql, treated_as_huge
 
 STATED = [name for name, job in all_jobs().items() if plain_sql(job)]
 UNSTATED = [name for name in all_jobs() if name not in STATED]
 
 
-def check(spark, name, data_dir):
-    job = all_jobs()[name]
-    assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, name, medium_dir):
-    check(spark, name, medium_dir)
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, session):
+    """The selected jobs' outcomes. Small jobs mostly wait for planning, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    }
 
+    def compare(job):
+        with scratch_scope():
+            assert_matches_sql(job(session, data_dir), plain_sql(job), data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_hot_keys_and_no_broadcasts(spark, as_if_huge, name, awkward_dir):
-    check(spark, name, awkward_dir)
+    setting = treated_as_huge(session) if request.param == "awkward_dir" else nullcontext()
+    with setting, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, all_jobs()[name]) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)

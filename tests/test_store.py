@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from claimstar.operators.frames import inline_table
 from claimstar.runtime.scratch import materialize, scratch_scope
 from claimstar.schemas import LONG, STRING, Table, columns
+from claimstar.warehouse.load_log import ConcurrentLoad
 from claimstar.warehouse.loads import truncate_load
-from claimstar.warehouse.store import ConcurrentLoad, Warehouse
+from claimstar.warehouse.store import Warehouse
 from tests.support import rows_of
 
 NAMES = Table("names", columns(id=LONG, first=STRING, last=STRING), lineage=columns(source=STRING))
@@ -81,6 +82,15 @@ def test_the_later_of_two_overlapping_loads_is_refused(spark, warehouse):
     assert seen(warehouse, NUMBERS) == [(0,)]
 
 
+def test_a_log_file_that_was_never_renamed_stays_without_effect(spark, warehouse):
+    truncate_load(warehouse, NUMBERS, spark.range(1))
+    (logged,) = Path(urlparse(warehouse.location).path, "load_log").glob("*.parquet")
+    logged.with_name("_draft-of-a-killed-job").write_bytes(logged.read_bytes()[:50])
+    restarted = Warehouse(spark, warehouse.namespace.name)
+    truncate_load(restarted, NUMBERS, spark.range(5, 6))
+    assert seen(warehouse, NUMBERS) == [(5,)]
+
+
 def test_ad_hoc_sql_takes_parameters_and_leaves_the_session_as_it_was(spark, warehouse):
     truncate_load(warehouse, NUMBERS, spark.range(5))
     found = warehouse.namespace.sql("SELECT id FROM numbers WHERE id > :low", low=3)
@@ -95,8 +105,11 @@ def test_a_namespace_must_be_a_plain_name(spark):
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outer = materialize(spark.range(1))
-    with scratch_scope(spark):
+    with scratch_scope():
+        inner = Warehouse.scratch(spark)
+        truncate_load(inner, NUMBERS, outer)
         files = [Path(urlparse(uri).path) for uri in materialize(spark.range(1)).inputFiles()]
         assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
     assert not any(file.exists() for file in files)
+    assert not spark.catalog.databaseExists(inner.namespace.name)
     assert rows_of(outer) == [(0,)]
