@@ -5,6 +5,8 @@ A block is an Arrow table of sparse unit vectors: ``id`` and the lists ``feature
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,13 @@ SKETCH_WIDTH = 256
 _SLAB = 1024
 
 
+def in_slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces that are small enough to compare with thousands of vectors at once."""
+    for batch in batches:
+        for start in range(0, len(batch), _SLAB):
+            yield batch.slice(start, _SLAB)
+
+
 def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and weight of every non-zero entry."""
     rows = np.repeat(np.arange(len(block)), pc.list_value_length(block["features"]).to_numpy())
@@ -57,8 +66,7 @@ def best_matches(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Tabl
     peers = candidates["id"].to_numpy()
     count = min(count, len(peers))
     vocabulary = np.unique(_entries(candidates)[1])
-    for start in range(0, len(queries) if count else 0, _SLAB):
-        chunk = queries.slice(start, _SLAB)
+    for chunk in in_slabs([queries] if count else []):
         slabs = (vocabulary[low : low + _SLAB] for low in range(0, len(vocabulary), _SLAB))
         cosines = sum(_dense(chunk, slab) @ _dense(candidates, slab).T for slab in slabs)
         ids = chunk["id"].to_numpy()

@@ -84,6 +84,11 @@ def key_lookup(
     """Add the dimension's surrogate ``key`` to each row, never dropping or multiplying one.
 
     Of several dimension rows with one id the highest key wins. A null or unknown id gives null.
+    A small batch of rows does not cause a large dimension to be shuffled. ``census`` is a cheaper
+    table with the same ids as ``rows``.
     """
-    keys = non_null(dimension, natural_id).groupBy(natural_id).agg(F.max(key).alias(key))
+    listed = non_null(dimension, natural_id).select(natural_id, key)
+    if not fits_broadcast(listed):
+        listed = narrowed_to(listed, rows if census is None else census, [natural_id])
+    keys = listed.groupBy(natural_id).agg(F.max(key).alias(key))
     return skew_safe_join(rows, keys, [natural_id], "left", spread_by, census)

@@ -97,7 +97,7 @@ def _centres(candidates: DataFrame, total: int, cells: int) -> np.ndarray:
         return np.zeros((1, cosine_blocks.SKETCH_WIDTH))
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cosine_blocks.in_slabs(batches):
             yield pa.record_batch({"features": list(cosine_blocks.sketches(batch))})
 
     training = candidates.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / total), seed=0)
@@ -109,7 +109,7 @@ def _centres(candidates: DataFrame, total: int, cells: int) -> np.ndarray:
 
 def _housed(candidates: DataFrame, centres: np.ndarray) -> DataFrame:
     def with_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cosine_blocks.in_slabs(batches):
             nearest = cosine_blocks.cell_distances(batch, centres).argmin(axis=1)
             yield batch.append_column("cell", pa.array(nearest))
 
@@ -122,7 +122,7 @@ def _search_budget(
     """How many candidates a query must pass to reach the share ``recall`` of its neighbours."""
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cosine_blocks.in_slabs(batches):
             yield from cosine_blocks.best_matches(sample, batch, count).to_batches()
 
     exact = _best(housed.mapInArrow(matched, _MATCH), count)
@@ -134,7 +134,7 @@ def _search_budget(
 
 def _visits(vectors: DataFrame, centres: np.ndarray, sizes: np.ndarray, budget: int) -> DataFrame:
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cosine_blocks.in_slabs(batches):
             wanted = (cosine_blocks.searched_before(batch, centres, sizes) <= budget) & (sizes > 0)
             ends = np.concatenate([[0], wanted.sum(axis=1).cumsum()]).astype(np.int32)
             yield batch.append_column("cells", pa.ListArray.from_arrays(ends, wanted.nonzero()[1]))

@@ -18,6 +18,7 @@ from claimstar.runtime.filesystem import entry_count
 from claimstar.runtime.scratch import scratch_folder, scratch_scope
 from claimstar.schemas import SOURCE_SCHEMAS
 from claimstar.sources.feeds import read_source, source_path
+from claimstar.warehouse.loads import merge_small_segments
 from claimstar.warehouse.store import Load, Warehouse
 
 
@@ -66,9 +67,12 @@ def start_loading(
         # The id lasts as long as the job's progress does, and batch numbers restart with a new one.
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"stream {name} {stream_id} batch {batch_id}"
-        if not warehouse.has_loaded(label):
-            with scratch_scope(), warehouse.load(label) as load:
-                stage_batch(load, batch)
+        if warehouse.has_loaded(label):
+            return
+        with scratch_scope(), warehouse.load(label) as load:
+            stage_batch(load, batch)
+        for table in load.tables:
+            merge_small_segments(warehouse, table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -70,6 +70,18 @@ def failed_columns(audits: Mapping[str, TableAudit]) -> dict[str, int]:
     }
 
 
+def star_fingerprint(star: Star) -> DataFrame:
+    """Each table's ``row_count`` and ``key_sum``, which tell one version of a star from another."""
+    return union_all(
+        star.table(table).selectExpr(
+            f"'{table.name}' AS tbl",
+            "count(*) AS row_count",
+            f"coalesce(sum({table.key}), 0) AS key_sum",
+        )
+        for table in STAR_TABLES
+    )
+
+
 def _duplicates(star: Star, keys: Iterable[tuple[Table, str]]) -> DataFrame:
     """One violation per value that occurs twice in one of the key columns, all of one type."""
     values = union_all(

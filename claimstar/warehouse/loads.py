@@ -27,6 +27,22 @@ def truncate_load(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
         return load.replace(table, rows)
 
 
+def merge_small_segments(
+    warehouse: Warehouse, table: Table, at_least: int = 32, small_rows: int = 10_000_000
+) -> int:
+    """Rewrite the table's small segments as one, once there are ``at_least`` that many.
+
+    This keeps frequent appends from slowing readers down. It returns the rows rewritten.
+    """
+    live = warehouse.history().live(table)
+    small = [entry for entry in live if entry.part is None and entry.row_count < small_rows]
+    if len(small) < at_least:
+        return 0
+    with warehouse.load() as load:
+        load.retire(table, small)
+        return load.append(table, load.stored(table, small))
+
+
 def stage_dimensions(load: Load, feeds: Feeds, *tables: Table) -> None:
     """Replace the given dimensions, or else all four, within a load."""
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstar.operators.frames import inline_table, union_all
+from claimstar.operators.frames import inline_table
 from claimstar.schemas import BOOLEAN, LONG, STAR_TABLES, STRING, columns
 from claimstar.warehouse.catalog import REQUIRED_COMMENT
+from claimstar.warehouse.checks import star_fingerprint
 from claimstar.warehouse.store import Warehouse
 
 _DESCRIPTION = columns(
@@ -42,9 +43,5 @@ def describe_star(warehouse: Warehouse) -> DataFrame:
         for table in STAR_TABLES
         for ordinal, column in enumerate(warehouse.namespace.table(table).schema, start=1)
     ]
-    star = warehouse.star()
-    sizes = union_all(
-        star.table(table).selectExpr(f"'{table.name}' AS tbl", "count(*) AS table_rows")
-        for table in STAR_TABLES
-    )
+    sizes = star_fingerprint(warehouse.star()).selectExpr("tbl", "row_count AS table_rows")
     return inline_table(warehouse.spark, described, _DESCRIPTION).join(sizes, "tbl")

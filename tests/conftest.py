@@ -67,3 +67,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def data_dir(request):
+    """Whichever of the folders above a test is parametrised with."""
+    return request.getfixturevalue(request.param)

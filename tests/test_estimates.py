@@ -10,11 +10,12 @@ from claimstar.sources.feeds import read_source
 from tests.support import rows_of, sql_over
 
 
-@pytest.fixture(params=["large_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+ON_SAMPLE_AND_AWKWARD = pytest.mark.parametrize(
+    "data_dir", ["large_dir", "awkward_dir"], indirect=True
+)
 
 
+@ON_SAMPLE_AND_AWKWARD
 def test_distinct_patients_are_within_five_percent(spark, data_dir):
     sql = sql_over(data_dir, found=sketches.run_approx_distinct_patients(spark, data_dir))
     wrong = sql.sql(
@@ -36,6 +37,7 @@ def test_distinct_patients_are_within_five_percent(spark, data_dir):
     assert wrong.fetchall() == []
 
 
+@ON_SAMPLE_AND_AWKWARD
 def test_quantiles_are_payments_close_to_their_place(spark, data_dir):
     groups = sql_over(data_dir).sql(
         """SELECT diagnosis_code, payer_type, list_sort(list(avg_payment))
@@ -62,6 +64,7 @@ def check_heavy_billers(found, counts, share):
         assert abs(estimate - counts[provider, code]) <= share / 2 * total
 
 
+@ON_SAMPLE_AND_AWKWARD
 def test_heavy_billers_are_all_found(spark, data_dir):
     pairs = sql_over(data_dir).sql(
         """SELECT (provider_id, diagnosis_code), count(*) FROM claims
@@ -80,6 +83,7 @@ def test_a_biller_exactly_on_the_limit_survives_many_merged_sketches(spark):
     check_heavy_billers(sketches.heavy_billers(claims, share).collect(), counts, share)
 
 
+@ON_SAMPLE_AND_AWKWARD
 def test_audit_sample_is_complete_and_unbiased(spark, data_dir):
     sql = sql_over(data_dir, drawn=run_audit_sample(spark, data_dir))
     sql.sql(

@@ -61,8 +61,9 @@ def test_pagerank_with_a_hub_dead_ends_and_closed_cycles(spark, as_if_huge):
     assert scores == pytest.approx(solved_pagerank(range(70), edges), rel=1e-3)
 
 
-def test_hub_scores_solve_the_transfer_graph(spark, medium_dir):
-    sql = sql_over(medium_dir)
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
+def test_hub_scores_solve_the_transfer_graph(spark, data_dir):
+    sql = sql_over(data_dir)
     edges = sql.sql(
         """SELECT a.provider_id, b.provider_id, count(DISTINCT patient_id)
         FROM claims a JOIN claims b USING (patient_id)
@@ -70,7 +71,7 @@ def test_hub_scores_solve_the_transfer_graph(spark, medium_dir):
         GROUP BY ALL"""
     ).fetchall()
     nodes = sql.sql("SELECT list_distinct(list(provider_id)) FROM claims").fetchall()[0][0]
-    found = rows_of(run_transfer_hub_rank(spark, medium_dir))
+    found = rows_of(run_transfer_hub_rank(spark, data_dir))
     scores = {node: score for node, _, score in found}
     assert scores == pytest.approx(solved_pagerank(nodes, edges), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
@@ -162,10 +163,11 @@ def test_few_vectors_get_all_others_as_neighbours(spark):
     check_neighbours(entries, found.collect())
 
 
-def test_similar_hospitals_are_nearly_all_true_neighbours(spark, large_dir):
-    entries = sql_over(large_dir).sql(
+@pytest.mark.parametrize("data_dir", ["large_dir", "awkward_dir"], indirect=True)
+def test_similar_hospitals_are_nearly_all_true_neighbours(spark, data_dir):
+    entries = sql_over(data_dir).sql(
         """SELECT provider_id, diagnosis_code, count(*) FROM claims
         WHERE provider_id IS NOT NULL AND diagnosis_code IS NOT NULL
         GROUP BY 1, 2 QUALIFY sum(count(*)) OVER (PARTITION BY provider_id) >= 20"""
     )
-    check_neighbours(entries.fetchall(), run_similar_hospitals(spark, large_dir).collect())
+    check_neighbours(entries.fetchall(), run_similar_hospitals(spark, data_dir).collect())

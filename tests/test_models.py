@@ -126,9 +126,9 @@ def test_forecast_covers_states_with_any_history_and_learns_nothing_later(spark)
     assert rows_of(claim_volume_forecast(feeds)) == expected
 
 
-def test_peer_groups_are_settled_around_their_means(spark, medium_dir):
-    found = run_hospital_peer_groups(spark, medium_dir).toPandas().sort_values("provider_id")
-    counts = sql_over(medium_dir).sql(
+def test_peer_groups_are_settled_around_their_means(spark, large_dir):
+    found = run_hospital_peer_groups(spark, large_dir).toPandas().sort_values("provider_id")
+    counts = sql_over(large_dir).sql(
         """SELECT provider_id, category, count(*) AS n
         FROM claims JOIN (
             SELECT diagnosis_code, last(category ORDER BY feed_pos) AS category
@@ -158,8 +158,14 @@ def test_each_distinct_mix_gets_a_group_while_there_are_groups(spark, mixes):
             {"provider_id": provider, "diagnosis_code": "B01" if n < injured else "A01"}
             for provider, injured in enumerate(injuries)
             for n in range(20)
+        ]
+        + [{"provider_id": None}, {"diagnosis_code": None}, {"diagnosis_code": "C01"}] * 20,
+        diagnoses=[
+            {"category": "Injury"},
+            {},
+            {"diagnosis_code": "B01", "category": "Injury"},
+            {"diagnosis_code": "C01", "category": None},
         ],
-        diagnoses=[{}, {"diagnosis_code": "B01", "category": "Injury"}],
     )
     found = rows_of(hospital_peer_groups(feeds), "provider_id", "peer_group")
     assert found == [(provider, injured + 1) for provider, injured in enumerate(injuries)]

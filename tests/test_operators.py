@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 from itertools import accumulate
 
@@ -100,6 +101,13 @@ def test_lookup_takes_the_last_duplicate_and_keeps_misses(spark):
     assert rows_of(found, "feed_pos", "id") == [(1, 3), (2, None), (3, None)]
 
 
+def test_a_small_batch_picks_its_rows_out_of_a_large_dimension(spark):
+    dimension = spark.range(3_000_000).selectExpr("id", "id DIV 2 AS key")
+    found = key_lookup(inline_table(spark, [(1, 7), (2, None)], KEYED), dimension, "key", "id")
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(found))
+    assert rows_of(found, "feed_pos", "id") == [(1, 15), (2, None)]
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_equals_brute_force(spark, as_if_huge, forward):
     rows = [(n, key, None if n % 17 == 0 else n % 23) for n, key in skewed_rows(200)]

@@ -11,7 +11,7 @@ from claimstar.operators.frames import inline_table
 from claimstar.runtime.scratch import materialize, scratch_scope
 from claimstar.schemas import LONG, STRING, Table, columns
 from claimstar.warehouse.load_log import ConcurrentLoad
-from claimstar.warehouse.loads import truncate_load
+from claimstar.warehouse.loads import merge_small_segments, truncate_load
 from claimstar.warehouse.store import Warehouse
 from tests.support import rows_of
 
@@ -73,6 +73,17 @@ def test_one_part_can_be_replaced_alone(spark, warehouse):
     assert warehouse.snapshot().row_count(NUMBERS) == 3
 
 
+def test_small_segments_are_merged_and_their_batches_stay_known(spark, warehouse):
+    for start, end in [(0, 10), (10, 11), (11, 13)]:
+        with warehouse.load(f"from {start}") as load:
+            load.append(NUMBERS, spark.range(start, end))
+    assert merge_small_segments(warehouse, NUMBERS, at_least=3, small_rows=5) == 0
+    assert merge_small_segments(warehouse, NUMBERS, at_least=2, small_rows=5) == 3
+    assert [entry.row_count for entry in warehouse.history().live(NUMBERS)] == [10, 3]
+    assert seen(warehouse, NUMBERS) == [(n,) for n in range(13)]
+    assert warehouse.has_loaded("from 10")
+
+
 def test_the_later_of_two_overlapping_loads_is_refused(spark, warehouse):
     slow = warehouse.begin()
     slow.replace(NUMBERS, spark.range(5))
