@@ -136,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser):
+    def add(
+        name: str, command: Command, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, parents=parents)
         options.set_defaults(command=command)
         return options

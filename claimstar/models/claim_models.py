@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +22,18 @@ from claimstar.sources.feeds import Feeds, read_feeds
 
 FIRST_SCORED_YEAR = 2024
 _FACTORS = ("diagnosis_code", "payer_type", "hospital_type", "provider_id")
+_STAY = ("admit_date", "discharge_date", "length_of_stay")
+
+# Stays of this many days and more are a kind of their own, and are not fitted day by day.
+_LONG_STAY = 21
 
 # Fits ``features`` and ``label``, and returns the prediction as an expression of the inputs.
 Learner = Callable[[DataFrame, Sequence[Column]], Column]
 
 
-def _linear_score(model, inputs: Sequence[Column]) -> Column:
+def _linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, inputs: Sequence[Column]
+) -> Column:
     weights = model.coefficients.toArray().tolist()
     return sum((value * weight for value, weight in zip(inputs, weights)), F.lit(model.intercept))
 
@@ -80,15 +86,12 @@ def _at_discharge() -> list[Column]:
     return [
         *_at_admission(),
         *with_gap_marker(F.log1p(stay)),
-        F.when(stay < 21, stay).otherwise(21).cast("double"),
-        F.when(stay >= 21, 1.0).otherwise(0.0),
+        F.least(stay, F.lit(_LONG_STAY)).cast("double"),
+        F.when(stay >= _LONG_STAY, 1.0).otherwise(0.0),
         F.when(weekend, 1.0).otherwise(0.0),
     ]
 
 
-_STAY = ("admit_date", "discharge_date", "length_of_stay")
-
-
 def readmission_risk(feeds: Feeds, first_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """The probability, as of discharge, that each later claim's patient comes back."""
     label = F.expr("IF(readmission_flag IN (0, 1), readmission_flag, NULL)")

@@ -12,7 +12,9 @@ from claimstar.sources.feeds import current_claims, read_source
 def payer_rate_fit(claims: DataFrame) -> DataFrame:
     """Per payer and admission year, the least-squares fit of payment = rate * charge.
 
-    A line through the origin has a closed form, so three sums per group are all it takes.
+    ``explained_share`` is the part of the squared payments that the fit accounts for. Only claims
+    with a positive charge and payment count, each in its last submission. A line through the origin
+    has a closed form, so three sums per group are all it takes.
     """
     current = current_claims(claims, "payer_type", "admit_date", "covered_charges", "avg_payment")
     return (

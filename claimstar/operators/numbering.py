@@ -11,8 +11,8 @@ from claimstar.operators.joins import fits_broadcast
 from claimstar.runtime.scratch import materialize
 
 # How the 64 bits of a position are split into nested blocks, innermost first. Positions are
-# unique, so a window holds at most 2**16 rows or 2**24 block totals, however they are spread.
-_BLOCK_BITS = (16, 24, 24)
+# unique, so a window holds at most 2**14 rows or 2**17 block totals, however they are spread.
+_BLOCK_BITS = (14, 16, 17, 17)
 _SIGN_BIT = -(2**63)
 
 
@@ -44,7 +44,7 @@ def _sum_within_blocks(rows: DataFrame, block_bits: Sequence[int]) -> DataFrame:
     blocks = blocked.groupBy(F.col("_block").alias("_place")).agg(F.sum("_weight").alias("_weight"))
     outer_bits = block_bits[1:]
     if len(outer_bits) > 1 and fits_broadcast(blocks):
-        # Totals that are small enough to broadcast need no level in between.
+        # Totals that are small enough to broadcast need no levels in between.
         outer_bits = [sum(outer_bits)]
     offsets = _sum_within_blocks(blocks, outer_bits).selectExpr(
         "_place AS _block", "_before AS _offset"

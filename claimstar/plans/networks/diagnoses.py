@@ -60,7 +60,11 @@ def frequent_diagnosis_sets(
 
 
 def similar_hospitals(claims: DataFrame, peers: int = 5, min_claims: int = 20) -> DataFrame:
-    """Each busy hospital's closest peers, by the cosine of their claims per diagnosis code."""
+    """Each hospital's closest peers, by the cosine of their claims per diagnosis code.
+
+    Hospitals with fewer than ``min_claims`` take no part. The search is approximate: a few peers in
+    a hundred are not among the true closest.
+    """
     counts = (
         non_null(claims, "provider_id", "diagnosis_code")
         .groupBy(F.col("provider_id").alias("id"), F.col("diagnosis_code").alias("feature"))

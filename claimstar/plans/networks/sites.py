@@ -17,6 +17,9 @@ PHONE_DIGITS = 10
 def hospital_duplicate_clusters(hospitals: DataFrame) -> DataFrame:
     """Group hospitals that a chain of shared phone numbers or addresses joins.
 
+    Phones match on their ten digits, and addresses with their ZIP code apart from case and outer
+    spaces. Names link nothing. ``site_id`` is the group's smallest provider id.
+
     Each hospital is linked only to the smallest id that shares a contact with it, so a switchboard
     number held by thousands of ids gives thousands of links rather than millions.
     """

@@ -82,7 +82,10 @@ def _hospitals(claims: DataFrame) -> DataFrame:
 
 
 def transfer_networks(claims: DataFrame, min_patients: int = 2) -> DataFrame:
-    """Group hospitals that a chain of links joins; a link takes ``min_patients`` transferred."""
+    """Group hospitals that a chain of links joins, under the group's smallest provider id.
+
+    Two hospitals are linked if ``min_patients`` different patients moved between them, either way.
+    """
     links = materialize(
         _linking_transfers(_moves(claims), min_patients)
         .groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
@@ -100,7 +103,10 @@ def transfer_networks(claims: DataFrame, min_patients: int = 2) -> DataFrame:
 
 
 def transfer_hub_rank(claims: DataFrame) -> DataFrame:
-    """Each hospital's incoming transfers, and its PageRank with patients transferred as weights."""
+    """Each hospital's incoming transfers, and its PageRank with patients transferred as weights.
+
+    A hospital scores high if it receives from hospitals that themselves receive many.
+    """
     edges = materialize(
         _transfers(_moves(claims))
         .groupBy("source", "target")

@@ -1 +1 @@
-"""Checks and cleaning of the feeds and the star."""
+"""Checks and cleaning of the feeds, and validation of a load against them."""

@@ -47,7 +47,8 @@ def store_clean_claims(warehouse: Warehouse, claims: DataFrame) -> dict[str, int
 def duplicate_billing(claims: DataFrame) -> DataFrame:
     """Stays billed under several claim ids, and what was paid beyond the first of them.
 
-    A claim that was merely sent again or corrected counts once.
+    A stay is a patient, hospital, admission date and diagnosis. A claim that was merely sent again
+    or corrected counts once.
     """
     stay = ["patient_id", "provider_id", "admit_date", "diagnosis_code"]
     bills = non_null(current_claims(claims, *stay, "feed_pos", "avg_payment"), *stay)

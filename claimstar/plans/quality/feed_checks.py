@@ -22,7 +22,10 @@ from claimstar.sources.feeds import Feeds, read_feeds, read_source
 
 
 def orphan_references(feeds: Feeds) -> DataFrame:
-    """Each id that claims use and a dimension feed lacks, with the payments that reports lose."""
+    """Each id that claims use and a dimension feed lacks, with the payments that reports lose.
+
+    Claims without an id form one row per dimension, and a claim may count under several.
+    """
 
     def lacking(feed: str) -> DataFrame:
         natural_id = NATURAL_ID[feed]

@@ -25,6 +25,7 @@ class Measure(NamedTuple):
 
 
 def claim_count() -> Measure:
+    """Claims, with or without a payment."""
     return Measure({"_claims": F.count("*")}, F.sum("_claims"))
 
 
@@ -35,24 +36,29 @@ def _mean(column: str, total: Column, places: int, scale: int = 1) -> Measure:
 
 
 def mean_payment() -> Measure:
+    """The mean of the known payments, to the cent."""
     return _mean("avg_payment", money_sum("avg_payment"), places=2)
 
 
 def total_payment() -> Measure:
+    """The sum of the known payments; null if none is known."""
     parts = {"_avg_payment_sum": money_sum("avg_payment")}
     return Measure(parts, F.sum("_avg_payment_sum").cast("double"))
 
 
 def mean_stay() -> Measure:
+    """The mean of the known stay lengths, to a tenth of a day."""
     return _mean("length_of_stay", F.sum("length_of_stay"), places=1)
 
 
 def readmissions() -> Measure:
+    """The sum of the senders' flags, taken as they are."""
     parts = {"_readmission_flag_sum": F.sum("readmission_flag")}
     return Measure(parts, F.sum("_readmission_flag_sum"))
 
 
 def readmission_rate() -> Measure:
+    """The mean of the known flags in percent, to one place."""
     return _mean("readmission_flag", F.sum("readmission_flag"), places=1, scale=100)
 
 

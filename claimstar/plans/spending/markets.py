@@ -16,8 +16,9 @@ from claimstar.sources.feeds import Feeds, read_feeds
 def spending_cube(feeds: Feeds) -> DataFrame:
     """Claims and payments for all 16 subsets of hospital state, category, payer and year.
 
-    ``grouped_by`` names a row's subset, which tells a subtotal from a null value. Claims are
-    reduced to the finest cells first, so only those are multiplied by 16.
+    ``grouped_by`` names a row's subset, which tells a subtotal from a null value. An unknown
+    hospital or diagnosis counts under null, so every subset adds up to all claims. Claims are
+    reduced to the finest cells first, and only those are multiplied by 16.
     """
     axes = ["state", "category", "payer_type", "year"]
     located = skew_safe_join(feeds.claims, feeds.current("hospitals", "state"), ["provider_id"])
@@ -46,7 +47,10 @@ def spending_cube(feeds: Feeds) -> DataFrame:
 
 
 def top_hospitals_per_state(feeds: Feeds, count: int = 3) -> DataFrame:
-    """The best-paid hospitals of each state and admission year, with their share of that market."""
+    """The best-paid hospitals of each state and admission year, with their share of that market.
+
+    Undated claims and unknown hospitals are left out. Ties go to the lower provider id.
+    """
     market = ["state", "year"]
     hospital_years = materialize(
         non_null(feeds.claims, "admit_date")
@@ -71,7 +75,7 @@ def top_hospitals_per_state(feeds: Feeds, count: int = 3) -> DataFrame:
 
 
 def patient_state_flows(feeds: Feeds) -> DataFrame:
-    """Claims, patients and payments per home state and hospital state.
+    """Claims, patients and payments per home state and hospital state, where both ids are known.
 
     Reducing to one row per patient and hospital state both counts patients exactly and leaves no
     hot patient for the join to the patient feed.

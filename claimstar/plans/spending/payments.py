@@ -22,7 +22,10 @@ _PAYER_MEANS = dict(
 
 
 def payer_gap_by_diagnosis(feeds: Feeds) -> DataFrame:
-    """The four payers' mean payments per diagnosis, and the private mean over Medicare's."""
+    """The four payers' mean payments per listed diagnosis, and the private mean over Medicare's.
+
+    ``total_claims`` counts other payers' claims too. A mean is null without a known payment.
+    """
 
     def payer_mean(payer: str) -> Column:
         return F.max(F.when(F.col("payer_type") == payer, F.col("mean")))
@@ -43,7 +46,11 @@ def payer_gap_by_diagnosis(feeds: Feeds) -> DataFrame:
 
 
 def payment_variance_by_hospital(claims: DataFrame, tolerance_pct: int = 15) -> DataFrame:
-    """Expected against actual payments per hospital and payer, and claims beyond the tolerance."""
+    """Expected against actual payments per hospital and payer, and claims beyond the tolerance.
+
+    A claim counts in its last submission, if that has a payment, a positive charge and a payer with
+    a standard rate. A payment exactly on a limit is neither under nor over.
+    """
     priced = claims.withColumns(
         {
             "expected": F.when(
@@ -94,8 +101,9 @@ def payment_outliers(claims: DataFrame, min_peers: int = 10, spreads: int = 3) -
 def patient_spend_concentration(claims: DataFrame) -> DataFrame:
     """What the costliest 1%, the next 1% and so on of patients cost, and their running share.
 
-    Patients with equal spend are interchangeable, so only distinct spends are ranked. Each takes
-    a run of places, which is then shared out among the percentiles that it covers.
+    A patient is any id that claims use. Patients with equal spend are interchangeable, so only
+    distinct spends are ranked. Each takes a run of places, which is then shared out among the
+    percentiles that it covers.
     """
     lowest = F.min("spend").alias("lowest")
     paid = F.expr("sum(CAST(spend AS DECIMAL(20)) * patients)").alias("paid")

@@ -14,7 +14,10 @@ from claimstar.sources.feeds import per_claim, read_source
 
 
 def month_over_month(claims: DataFrame) -> DataFrame:
-    """Admissions per calendar month, empty months too, against a month and a year earlier."""
+    """Admissions per calendar month, empty months too, against a month and a year earlier.
+
+    A change in percent is null where the earlier month had no claims.
+    """
     month = month_number("admit_date").alias("month")
     counts = materialize(non_null(claims, "admit_date").groupBy(month).count(), "months")
     calendar = counts.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(

@@ -12,6 +12,9 @@ from claimstar.sources.feeds import Feeds, current_claims, read_feeds
 def monthly_bed_occupancy(feeds: Feeds) -> DataFrame:
     """Bed nights, the fullest night and the share of beds in use, per hospital and month.
 
+    A claim's last submission fills a bed from the night of admission to the night before discharge.
+    Occupancy is null for a hospital without a positive bed count.
+
     Stays are not expanded into nights. Admissions and discharges are netted per day, and their
     running sum is the census, which holds until the next day on which anything happens.
     """

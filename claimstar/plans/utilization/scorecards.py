@@ -17,7 +17,8 @@ from claimstar.sources.feeds import Feeds, read_feeds
 def case_mix_scorecard(feeds: Feeds) -> DataFrame:
     """Each hospital's payments, stays and readmissions over those expected for its case mix.
 
-    A claim is expected to match the mean of all claims with its diagnosis and age band.
+    A claim is expected to match the mean of all claims with its diagnosis and age band, so neither
+    explains a ratio above 1. Claims of unknown patients are left out.
     """
     outcomes = {
         "payment": cents("avg_payment"),
@@ -54,7 +55,11 @@ def case_mix_scorecard(feeds: Feeds) -> DataFrame:
 
 
 def stay_against_typical(feeds: Feeds) -> DataFrame:
-    """Days spent against the diagnoses' typical days, per hospital and diagnosis category."""
+    """Days spent against the diagnoses' typical days, per hospital and diagnosis category.
+
+    A long stay lasts more than twice the typical one. Claims without a usable stay length or
+    typical stay are left out.
+    """
     typical = feeds.current("diagnoses", "category", "avg_los_days").where("avg_los_days > 0")
     claims = feeds.claims.where("provider_id IS NOT NULL AND length_of_stay >= 0")
     return (

@@ -42,7 +42,11 @@ def _paid() -> Column:
 
 
 def readmissions(claims: DataFrame, within_days: int = 30) -> DataFrame:
-    """Each stay's next admission 1 to ``within_days`` days after discharge, against its flag."""
+    """Each stay's next admission 1 to ``within_days`` days after discharge, at any hospital.
+
+    An admission on the day of discharge is a transfer, not a return. ``flag_agrees`` tells whether
+    the sender's readmission flag says the same, and is null unless that flag is 0 or 1.
+    """
     stays = current_stays(claims, "feed_pos", "readmission_flag")
     followed = as_of_join(
         stays,
@@ -68,7 +72,10 @@ def readmissions(claims: DataFrame, within_days: int = 30) -> DataFrame:
 
 
 def episodes_of_care(claims: DataFrame, max_gap_days: int = 1) -> DataFrame:
-    """Each patient's overlapping and back-to-back stays merged into spells of care."""
+    """Each patient's overlapping and back-to-back stays merged into spells of care.
+
+    A stay opens a new episode if it begins more than ``max_gap_days`` after all earlier ones end.
+    """
     in_order = Window.partitionBy("patient_id").orderBy("admit_date")
     covered = F.max("discharge_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.datediff("admit_date", covered) > max_gap_days, F.lit(True))
@@ -154,7 +161,10 @@ def _overlapping_spans(spans: DataFrame) -> DataFrame:
 
 
 def prior_utilization(claims: DataFrame, look_back_days: int = 365) -> DataFrame:
-    """For each claim, the patient's claims, hospitals and payments in the days before it."""
+    """For each claim, the patient's claims, hospitals and payments in the days before it.
+
+    Claims of one day never count for each other. ``days_since_last`` looks back without limit.
+    """
     current = current_claims(claims, *_PATIENT_DAY, "provider_id", "avg_payment")
     looked_back = per_key(
         non_null(current, *_PATIENT_DAY).withColumn("day", F.unix_date("admit_date")),

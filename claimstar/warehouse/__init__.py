@@ -1 +1 @@
-"""The star schema: how it is modelled, stored, loaded and validated."""
+"""The star schema: how it is modelled, stored, loaded and checked."""

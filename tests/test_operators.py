@@ -29,7 +29,7 @@ def skewed_rows(count=600):
 
 def scattered_positions():
     dice = random.Random(1)
-    edges = {sign * 2**bits + step for bits in (16, 40) for sign in (1, -1) for step in (-1, 0, 1)}
+    edges = {sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0, 1)}
     drawn = {dice.randrange(-(2**bits), 2**bits) for bits in (4, 17, 41, 63) * 60}
     return sorted(edges | drawn | {-(2**63), 2**63 - 1})
 

@@ -1,6 +1,7 @@
 """Stored tables change together or not at all, for the library and for SQL readers alike."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table
-from claimstar.runtime.scratch import materialize, scratch_scope
+from claimstar.runtime.scratch import materialize, scratch_folder, scratch_scope
 from claimstar.schemas import LONG, STRING, Table, columns
 from claimstar.warehouse.load_log import ConcurrentLoad
 from claimstar.warehouse.loads import merge_small_segments, truncate_load
@@ -114,6 +115,18 @@ def test_a_namespace_must_be_a_plain_name(spark):
         Warehouse.create(spark, "two words")
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    def unconfigured(master):
+        session = Mock(sparkContext=Mock(master=master))
+        session.conf.get.return_value = None
+        session.sparkContext.getCheckpointDir.side_effect = [None, "file:/chosen"]
+        return session
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(unconfigured("yarn"), "test")
+    assert scratch_folder(unconfigured("local[2]"), "test").startswith("file:/chosen/")
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outer = materialize(spark.range(1))
     with scratch_scope():
