@@ -59,12 +59,14 @@ def _leaders(links: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
         own = volumes.selectExpr(f"node AS {end}", f"volume AS {end}_volume")
         sized = skew_safe_join(sized, own, [end], "inner", other_end, census=links)
     gain = F.col("weight") / total - F.expr("2 * a_volume * b_volume")
+    # Large partners always offer more. Discounting them keeps a hub from gathering all stragglers.
+    appeal = gain / F.expr("pow(a_volume * b_volume, 0.25)")
     picks = materialize(
-        sized.withColumn("gain", F.when(F.col("a") != F.col("b"), gain))
-        .selectExpr("stack(2, a, b, b, a) AS (node, other)", "gain")
+        sized.withColumn("appeal", F.when(F.col("a") != F.col("b"), appeal))
+        .selectExpr("stack(2, a, b, b, a) AS (node, other)", "appeal")
         .groupBy("node")
-        .agg(F.max(F.struct("gain", "other")).alias("best"))
-        .selectExpr("node", "IF(best.gain > 0, best.other, node) AS pick"),
+        .agg(F.max(F.struct("appeal", "other")).alias("best"))
+        .selectExpr("node", "IF(best.appeal > 0, best.other, node) AS pick"),
         "picks",
     )
     answered = skew_safe_join(picks, picks.toDF("pick", "answer"), ["pick"], "inner", "node")

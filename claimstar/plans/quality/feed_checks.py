@@ -21,28 +21,29 @@ from claimstar.schemas import (
 from claimstar.sources.feeds import Feeds, read_feeds, read_source
 
 
-def orphan_references(feeds: Feeds) -> DataFrame:
-    """Each id that claims use and a dimension feed lacks, with the payments that reports lose.
+def orphans_of(feeds: Feeds, feed: str) -> DataFrame:
+    """Each id that claims use and the named feed lacks, with the payments that reports lose.
 
-    Claims without an id form one row per dimension, and a claim may count under several.
+    Claims without an id form one row.
     """
+    natural_id = NATURAL_ID[feed]
+    used = feeds.claims.groupBy(natural_id).agg(
+        F.count("*").alias("total_claims"),
+        money_total("avg_payment").alias("total_payments"),
+        F.min("admit_date").alias("first_admit"),
+        F.max("admit_date").alias("last_admit"),
+    )
+    listed = feeds[feed].select(natural_id).distinct()
+    return used.join(listed, natural_id, "left_anti").select(
+        F.lit(feed).alias("dimension"),
+        F.col(natural_id).cast("string").alias("missing_id"),
+        *used.columns[1:],
+    )
 
-    def lacking(feed: str) -> DataFrame:
-        natural_id = NATURAL_ID[feed]
-        used = feeds.claims.groupBy(natural_id).agg(
-            F.count("*").alias("total_claims"),
-            money_total("avg_payment").alias("total_payments"),
-            F.min("admit_date").alias("first_admit"),
-            F.max("admit_date").alias("last_admit"),
-        )
-        listed = feeds[feed].select(natural_id).distinct()
-        return used.join(listed, natural_id, "left_anti").select(
-            F.lit(feed).alias("dimension"),
-            F.col(natural_id).cast("string").alias("missing_id"),
-            *used.columns[1:],
-        )
 
-    return union_all(lacking(FEED_OF[table]) for table in FEED_DIMENSIONS)
+def orphan_references(feeds: Feeds) -> DataFrame:
+    """The orphans of all three dimension feeds. A claim may count under several."""
+    return union_all(orphans_of(feeds, FEED_OF[table]) for table in FEED_DIMENSIONS)
 
 
 def claim_rule_audit(claims: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from claimstar.functions.dates import first_day, month_number, month_start
 from claimstar.functions.money import as_amount, money_sum
 from claimstar.operators.frames import non_null
 from claimstar.operators.latest import earliest
-from claimstar.runtime.scratch import materialize
+from claimstar.runtime.scratch import materialize, materialize_measured
 from claimstar.sources.feeds import per_claim, read_source
 
 
@@ -47,11 +47,8 @@ def month_over_month(claims: DataFrame) -> DataFrame:
     )
 
 
-def claim_lag_triangle(claims: DataFrame) -> DataFrame:
-    """How each admission month's payments build up by months until a claim is first submitted.
-
-    ``completion`` of old months shows how much of a recent month is probably still to come.
-    """
+def _lag_cells(claims: DataFrame) -> DataFrame:
+    """First submissions and their exact payments per admission month and months until sent."""
     first_submissions = per_claim(
         earliest,
         claims,
@@ -59,8 +56,6 @@ def claim_lag_triangle(claims: DataFrame) -> DataFrame:
         ["admit_date", "submitted_at", "avg_payment"],
     )
     lag = month_number(F.col("submitted_at").cast("date")) - month_number("admit_date")
-    month = Window.partitionBy("admit_month")
-    so_far = as_amount(F.sum("paid").over(month.orderBy("lag_months")))
     return (
         non_null(first_submissions, "admit_date")
         .groupBy(
@@ -68,14 +63,55 @@ def claim_lag_triangle(claims: DataFrame) -> DataFrame:
             F.greatest(lag, F.lit(0)).alias("lag_months"),
         )
         .agg(F.count("*").alias("total_claims"), money_sum("avg_payment").alias("paid"))
-        .select(
-            "admit_month",
-            "lag_months",
-            "total_claims",
-            as_amount(F.col("paid")).alias("total_payments"),
-            so_far.alias("cumulative_payments"),
-            F.try_divide(so_far, as_amount(F.sum("paid").over(month))).alias("completion"),
-        )
+    )
+
+
+def claim_lag_triangle(claims: DataFrame) -> DataFrame:
+    """How each admission month's payments build up by months until a claim is first submitted.
+
+    ``completion`` of old months shows how much of a recent month is probably still to come.
+    """
+    month = Window.partitionBy("admit_month")
+    so_far = as_amount(F.sum("paid").over(month.orderBy("lag_months")))
+    return _lag_cells(claims).select(
+        "admit_month",
+        "lag_months",
+        "total_claims",
+        as_amount(F.col("paid")).alias("total_payments"),
+        so_far.alias("cumulative_payments"),
+        F.try_divide(so_far, as_amount(F.sum("paid").over(month))).alias("completion"),
+    )
+
+
+def unbilled_payments(claims: DataFrame, horizon_months: int = 36) -> DataFrame:
+    """What was still to be billed for each admission month when the newest one ended.
+
+    This is the chain-ladder method: a month is expected to grow, at each lag up to the horizon, as
+    the months that had reached that lag did. ``billed_later`` is what has come in since.
+    """
+    month = month_number("admit_month")
+    cells, newest = materialize_measured(_lag_cells(claims), F.max(month), "lags")
+    aged = cells.withColumn("age", F.lit(newest) - month)
+    later_lags = F.explode(F.sequence(F.lit(1), F.lit(horizon_months)))
+
+    def paid(condition: str) -> Column:
+        return as_amount(F.expr(f"sum(paid) FILTER (WHERE {condition})"))
+
+    growth = (
+        aged.withColumn("lag", later_lags)
+        .where("lag <= age")
+        .groupBy("lag")
+        .agg(F.try_divide(paid("lag_months <= lag"), paid("lag_months < lag")).alias("growth"))
+    )
+    still_to_grow = F.coalesce(F.product(F.expr("IF(lag > age, growth, NULL)")), F.lit(1.0))
+    return (
+        aged.groupBy("admit_month", "age")
+        .agg(paid("lag_months <= age").alias("billed"), paid("lag_months > age").alias("later"))
+        .withColumn("lag", later_lags)
+        .join(growth, "lag", "left")
+        .groupBy("admit_month", "billed", F.col("later").alias("billed_later"))
+        .agg((F.col("billed") * (still_to_grow - 1)).alias("expected_later"))
+        .orderBy("admit_month")
     )
 
 
@@ -87,3 +123,8 @@ def run_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each admission month's payments build up as its claims come in."""
     return claim_lag_triangle(read_source(spark, data_dir, "claims"))
+
+
+def run_unbilled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the payments still to be billed for recent admission months."""
+    return unbilled_payments(read_source(spark, data_dir, "claims"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from claimstar.operators.frames import non_null
 from claimstar.operators.joins import narrowed_to, skew_safe_join
 from claimstar.operators.skew import per_key
 from claimstar.schemas import DATE, DOUBLE, LONG, SOURCE_SCHEMAS, STRING, Table, columns, pick
-from claimstar.streaming.batches import replayed, start_loading
+from claimstar.streaming.batches import reaching_back, replayed, start_loading
 from claimstar.warehouse.store import Load, Warehouse
 
 CORRECTION_DAYS = 30
@@ -28,20 +28,13 @@ CORRECTION_MATCHES = Table(
         payment_change=DOUBLE,
     ),
 )
+_CLAIM_INPUT = ["feed_pos", "submitted_at", "claim_id", "avg_payment"]
+_UPDATE_INPUT = ["update_id", "updated_at", "update_kind", "claim_id", "avg_payment"]
 _SEEN_CLAIMS = Table(
-    "correction_claims",
-    pick(SOURCE_SCHEMAS["claims"], "feed_pos", "submitted_at", "claim_id", "avg_payment"),
+    "correction_claims", columns(pick(SOURCE_SCHEMAS["claims"], *_CLAIM_INPUT), day=DATE)
 )
 _SEEN_UPDATES = Table(
-    "correction_updates",
-    pick(
-        SOURCE_SCHEMAS["claim_updates"],
-        "update_id",
-        "updated_at",
-        "update_kind",
-        "claim_id",
-        "avg_payment",
-    ),
+    "correction_updates", columns(pick(SOURCE_SCHEMAS["claim_updates"], *_UPDATE_INPUT), day=DATE)
 )
 
 READMISSION_ALERTS = Table(
@@ -54,55 +47,45 @@ _SEEN_STAYS = Table(
 )
 
 
-def _period(moment: str) -> Column:
-    return F.expr(f"floor(unix_date(CAST({moment} AS DATE)) / {CORRECTION_DAYS})")
-
-
-def match_corrections(claims: DataFrame, updates: DataFrame) -> DataFrame:
+def _match_corrections(claims: DataFrame, updates: DataFrame) -> DataFrame:
     """Pair each claim row with the distinct updates made to its claim within the next 30 days.
 
-    Rows meet only if they lie in the same or neighbouring 30-day periods.
+    Rows meet only if their days lie in the same or neighbouring 30-day periods.
     """
+    period = F.floor(F.unix_date("day") / CORRECTION_DAYS)
+    paid = cents("avg_payment")
     submitted = claims.select(
-        "feed_pos",
-        "claim_id",
-        "submitted_at",
-        cents("avg_payment").alias("paid"),
-        _period("submitted_at").alias("period"),
+        "feed_pos", "claim_id", "submitted_at", paid.alias("paid"), period.alias("period")
     )
     changed = updates.select(
         "update_id",
         "claim_id",
         "update_kind",
         "updated_at",
-        F.when(F.col("update_kind") == "void", 0).otherwise(cents("avg_payment")).alias("repaid"),
-        F.explode(F.array(_period("updated_at"), _period("updated_at") - 1)).alias("period"),
+        F.when(F.col("update_kind") == "void", 0).otherwise(paid).alias("repaid"),
+        F.explode(F.array(period, period - 1)).alias("period"),
     )
     return (
         skew_safe_join(submitted, changed, ["claim_id", "period"], "inner")
         .withColumn("wait", F.expr("updated_at - submitted_at"))
         .where(f"wait BETWEEN INTERVAL '0' DAY AND INTERVAL '{CORRECTION_DAYS}' DAY")
-        .withColumns(
-            {
-                "hours_after": F.expr("wait DIV INTERVAL '1' HOUR"),
-                "payment_change": dollars(F.expr("repaid - paid")),
-            }
-        )
-        .select(*CORRECTION_MATCHES.schema.names)
+        .withColumn("hours_after", F.expr("wait DIV INTERVAL '1' HOUR"))
+        .withColumn("payment_change", dollars(F.expr("repaid - paid")))
     )
 
 
 def _stage_correction_matches(load: Load, arrived: DataFrame) -> None:
     earlier_claims = load.read(_SEEN_CLAIMS)
-    updates = _SEEN_UPDATES.conform(non_null(arrived, "update_id")).distinct()
-    delivered = narrowed_to(load.read(_SEEN_UPDATES), updates, ["update_id"])
-    load.append(_SEEN_UPDATES, updates.join(delivered, "update_id", "left_anti"))
+    updates = _SEEN_UPDATES.conform(non_null(arrived, "update_id"))
+    delivered = reaching_back(load.read(_SEEN_UPDATES), "day", updates.select("day"))
+    load.append(_SEEN_UPDATES, updates.distinct().join(delivered, "update_id", "left_anti"))
     load.append(_SEEN_CLAIMS, non_null(arrived, "feed_pos"))
 
     new_claims, new_updates = load.added(_SEEN_CLAIMS), load.added(_SEEN_UPDATES)
-    all_updates = narrowed_to(load.read(_SEEN_UPDATES), new_claims, ["claim_id"])
-    matches = match_corrections(new_claims, all_updates).unionByName(
-        match_corrections(earlier_claims, new_updates)
+    later_updates = reaching_back(load.read(_SEEN_UPDATES), "day", new_claims.select("day"))
+    open_claims = reaching_back(earlier_claims, "day", new_updates.select("day"), CORRECTION_DAYS)
+    matches = _match_corrections(new_claims, later_updates).unionByName(
+        _match_corrections(open_claims, new_updates)
     )
     load.append(CORRECTION_MATCHES, matches)
 
@@ -114,12 +97,10 @@ def start_correction_match(
 
     A pair is stored in the batch that brings its second half, and so exactly once.
     """
-    both = _SEEN_CLAIMS.conform(claims).unionByName(
-        _SEEN_UPDATES.conform(updates), allowMissingColumns=True
-    )
-    return start_loading(
-        non_null(both, "claim_id"), warehouse, "correction_match", _stage_correction_matches, every
-    )
+    submitted = claims.selectExpr(*_CLAIM_INPUT, "DATE(submitted_at) AS day")
+    updated = updates.selectExpr(*_UPDATE_INPUT, "DATE(updated_at) AS day")
+    both = non_null(submitted.unionByName(updated, allowMissingColumns=True), "claim_id")
+    return start_loading(both, warehouse, "correction_match", _stage_correction_matches, every)
 
 
 def _readmissions(stays: DataFrame) -> DataFrame:
@@ -153,13 +134,18 @@ def _stage_readmission_alerts(load: Load, arrived: DataFrame) -> None:
     earlier = load.read(_SEEN_STAYS)
     load.append(_SEEN_STAYS, arrived)
     new = load.added(_SEEN_STAYS)
+
+    def relevant(stored: DataFrame) -> DataFrame:
+        recent = reaching_back(stored, "discharge_date", new.select("admit_date"), READMISSION_DAYS)
+        return narrowed_to(recent, new, ["patient_id"])
+
     alerts = per_key(
-        new.unionByName(narrowed_to(earlier, new, ["patient_id"])),
+        new.unionByName(relevant(earlier)),
         "patient_id",
         lambda stays: _readmissions(stays.repartition("patient_id")),
         _readmissions,
     )
-    raised = narrowed_to(load.read(READMISSION_ALERTS), new, ["patient_id"])
+    raised = relevant(load.read(READMISSION_ALERTS))
     alert = ["patient_id", "discharge_date", "readmit_date"]
     load.append(READMISSION_ALERTS, alerts.join(raised, alert, "left_anti"))
 
@@ -177,8 +163,8 @@ def run_stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream claims and updates, reporting submissions corrected or voided within 30 days."""
     warehouse = Warehouse.scratch(spark)
     with (
-        replayed(spark, data_dir, "claims", _SEEN_CLAIMS.schema.names) as claims,
-        replayed(spark, data_dir, "claim_updates", _SEEN_UPDATES.schema.names) as updates,
+        replayed(spark, data_dir, "claims", _CLAIM_INPUT) as claims,
+        replayed(spark, data_dir, "claim_updates", _UPDATE_INPUT) as updates,
     ):
         start_correction_match(warehouse, claims, updates).awaitTermination()
     return warehouse.read(CORRECTION_MATCHES)

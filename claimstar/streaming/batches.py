@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.runtime.filesystem import entry_count
@@ -49,6 +50,15 @@ def replayed(
         yield watch_source(spark, folder, name, math.ceil(files / batches)).select(*names)
 
 
+def reaching_back(stored: DataFrame, day: str, batch_days: DataFrame, days: int = 0) -> DataFrame:
+    """The ``stored`` rows whose date column ``day`` is at most ``days`` before a batch's earliest.
+
+    Parquet skips whole files by a date, so a batch reads as much history as it is late, not all.
+    """
+    earliest = batch_days.toDF("day").agg(F.date_sub(F.min("day"), days))
+    return stored.where(F.col(day) >= earliest.scalar())
+
+
 def start_loading(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -12,6 +12,7 @@ from claimstar.operators.joins import narrowed_to
 from claimstar.schemas import (
     BOOLEAN,
     CLAIM_SCHEMA,
+    DATE,
     DOUBLE,
     FACT_CLAIMS,
     FEED_DIMENSIONS,
@@ -31,7 +32,7 @@ from claimstar.sources.delivery import (
     text_lines,
 )
 from claimstar.sources.feeds import read_feeds
-from claimstar.streaming.batches import replayed, start_loading
+from claimstar.streaming.batches import reaching_back, replayed, start_loading
 from claimstar.warehouse.loads import stage_dimensions
 from claimstar.warehouse.store import Load, Warehouse
 
@@ -47,7 +48,9 @@ LANDED_FILES = Table(
         total_payments=DOUBLE,
     ),
 )
-SUBMISSIONS = Table("claim_submissions", columns(CLAIM_SCHEMA, submitted_at=TIMESTAMP))
+SUBMISSIONS = Table(
+    "claim_submissions", columns(CLAIM_SCHEMA, submitted_at=TIMESTAMP), lineage=columns(day=DATE)
+)
 
 
 def watch_csv_files(
@@ -95,10 +98,8 @@ def start_csv_landing(
 
 
 def _stage_new_submissions(load: Load, arrived: DataFrame) -> None:
-    # A resend repeats its submission time, so files and rows from other times need not be read.
-    span = arrived.selectExpr("STRING(min(submitted_at))", "STRING(max(submitted_at))").first()
-    in_span = F.col("submitted_at").between(*(F.lit(end).cast(TIMESTAMP) for end in span))
-    stored = narrowed_to(load.read(SUBMISSIONS).where(in_span), arrived, ["submitted_at"])
+    recent = reaching_back(load.stored(SUBMISSIONS), "day", arrived.select("day"))
+    stored = narrowed_to(recent.select(*arrived.columns), arrived, ["submitted_at"])
     submissions = (
         arrived.withColumn("seen", F.lit(False))
         .unionByName(stored.withColumn("seen", F.lit(True)))
@@ -115,7 +116,7 @@ def start_claim_dedup(
 
     A claim that comes again with any other value is a correction, and is kept.
     """
-    submissions = claims.select(*SUBMISSIONS.schema.names)
+    submissions = claims.selectExpr(*SUBMISSIONS.schema.names, "DATE(submitted_at) AS day")
     return start_loading(submissions, warehouse, "claim_dedup", _stage_new_submissions, every)
 
 

@@ -66,7 +66,7 @@ CLAIM_LINE = "C1,1,P1,A01,2024-03-01,2024-03-05,4,100.00,38.00,Medicare,Below,0"
 # Results that are quotients of floating-point sums. Every other double must match exactly.
 _UNROUNDED = re.compile(
     r".*_(ratio|share|mean|change_pct)|private_to_medicare|typical_days|occupancy|completion|lift"
-    r"|fitted_rate"
+    r"|fitted_rate|expected_later"
 )
 _SQL_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP", "array<string>": "VARCHAR[]"}
 
