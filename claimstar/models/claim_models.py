@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import SATURDAY
 from claimstar.models.features import described_claims, with_effects, with_gap_marker
 from claimstar.operators.frames import non_null
-from claimstar.runtime.scratch import materialize_measured
+from claimstar.runtime.scratch import materialize, materialize_measured
 from claimstar.sources.feeds import Feeds, read_feeds
 
 FIRST_SCORED_YEAR = 2024
@@ -66,7 +66,7 @@ def _predict_later_claims(
     if lowest == highest:
         return rows.where(scored).withColumn("prediction", F.lit(lowest or 0.0))
 
-    encoded = with_effects(rows, _FACTORS, F.col("_target") - mean)
+    encoded = materialize(with_effects(rows, _FACTORS, F.col("_target") - mean), "model-inputs")
     inputs = [*inputs, *(F.col(f"{factor}_effect") for factor in _FACTORS)]
     training = non_null(encoded, "_target").select(
         array_to_vector(F.array(*inputs)).alias("features"), F.col("_target").alias("label")

@@ -1,20 +1,22 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by repeated contraction, in the manner of Borůvka's algorithm.
 
-In each pass every node merges into the member of its neighbourhood with the lowest hash. The graph
-shrinks by a constant factor per pass, so even a long chain takes a logarithmic number of passes,
-and all passes together cost a small multiple of the first.
+In each pass every node points at its neighbour with the lowest hash, and the nodes whose pointers
+lead to the same place merge. The graph shrinks several times over per pass, so even a long chain
+takes a logarithmic number of passes, and all passes together cost little more than the first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.joins import skew_safe_join
 from claimstar.runtime.scratch import materialize, materialize_measured
 
+_FURTHER_STEPS = 2
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct ``node``: its ``component``, named by its smallest node, and its ``size``.
@@ -46,15 +48,22 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
-        .groupBy("node")
-        .agg(F.min_by("candidate", priority("candidate")).alias("leader"))
+    """Follow each node's pointer for a few steps.
+
+    A walk ends up going back and forth between two nodes, and takes the smaller for its leader.
+    One that has not got there yet stops at some node of its component, which is just as correct.
+    """
+    pointers = materialize(
+        links.selectExpr("stack(2, a, b, b, a) AS (here, other)")
+        .groupBy("here")
+        .agg(F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("next")),
+        "pointers",
     )
+    walks = pointers.selectExpr("here AS node", "here", "next")
+    for _ in range(_FURTHER_STEPS):
+        stepped = walks.selectExpr("node", "next AS here")
+        walks = skew_safe_join(stepped, pointers, ["here"], "inner", spread_by="node")
+    return walks.selectExpr("node", "least(here, next) AS leader")
 
 
 def contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
