@@ -14,6 +14,8 @@ from claimstar.schemas import DATE, DOUBLE, LONG
 
 # An RFC 4180 field. Possessive quantifiers keep matching linear on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The same, with what lies between its quotes, if it has any, as the first group.
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 
 _MONTH_AND_DAY = (
     "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
@@ -60,32 +62,38 @@ def fits_schema(line: Column, schema: StructType) -> Column:
     return line.rlike(rf"\A{','.join(field(column.dataType) for column in schema)}\z")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a properly quoted line, with their quoting undone."""
+def raw_fields(line: Column) -> Column:
+    """The fields of a properly quoted line, less their outer quotes; inner ones stay doubled."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD_CONTENT},"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
-    def unquoted(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    quoted = F.when(line.contains('"'), F.transform(as_written, unquoted))
-    return quoted.otherwise(F.split(line, ",", -1))
+def split_fields(line: Column) -> Column:
+    """The fields of a properly quoted line, with their quoting undone.
+
+    Spark interprets the function over the array. A load uses :func:`raw_fields` and
+    :func:`typed_values` instead, which stay in generated code.
+    """
+    return F.transform(raw_fields(line), _unescaped)
 
 
 def typed_value(text: Column, kind: DataType) -> Column:
-    """A field as its declared type. Empty text and NaN are null; dates lose their time of day."""
+    """A raw field as its declared type. Empty text and NaN are null; dates lose their time."""
     if kind == DATE:
         return F.substring_index(text, " ", 1).try_cast("date")
     if kind == DOUBLE:
         return F.nanvl(text.try_cast("double"), F.lit(None))
     if kind == LONG:
         return text.try_cast("long")
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", _unescaped(text))
 
 
 def typed_values(fields: Column, schema: StructType) -> list[Column]:
-    """One column per field of ``schema``, taken from an array of field texts."""
+    """One column per field of ``schema``, taken from the array of :func:`raw_fields`."""
     return [
         typed_value(F.get(fields, place), column.dataType).alias(column.name)
         for place, column in enumerate(schema)

@@ -19,9 +19,9 @@ FIRST_LOAD_CUTOFF = date(2024, 7, 1)
 def stage_claim_batch(load: Load, claims: DataFrame) -> int:
     """Append claims to the fact, continuing its keys, and their new dates to the calendar."""
     new_dates = build_calendar(claims).join(load.read(DIM_DATE), "date_key", "left_anti")
-    load.append(DIM_DATE, new_dates)
     fact = build_fact(claims, Star(load.read), after=load.row_count(FACT_CLAIMS))
-    return load.append(FACT_CLAIMS, fact)
+    _, appended = load.append_all({DIM_DATE: new_dates, FACT_CLAIMS: fact})
+    return appended
 
 
 def append_claims(warehouse: Warehouse, claims: DataFrame, batch: str) -> int:

@@ -8,28 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import non_null
+from claimstar.operators.membership import possibly_among
+from claimstar.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast
 from claimstar.operators.skew import SALT, HotKeys
 
 _FAN_OUT_ROWS_PER_SALT = 100
 
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark broadcasts such a table of its own accord, so no hint ever has to force it.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+# Keys of this many times the broadcast limit, some tens of millions, fill a Bloom filter up.
+_FILTERED_BROADCASTS = 32
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least the ``stored`` rows whose key occurs in ``batch``, as cheaply as possible.
 
-    If the batch's keys pass the size check, other rows are dropped during the scan, so the join
-    that follows shuffles no more than the batch needs.
+    Other rows are dropped during the scan, so the join that follows shuffles about as much as the
+    batch needs rather than all history. Keys that pass the size check are broadcast, and more keys
+    as a Bloom filter of fixed size. Only keys too many for that, or larger than the stored table
+    itself, narrow nothing.
     """
-    keys = batch.select(*on).distinct()
-    return stored.join(keys, list(on), "left_semi") if fits_broadcast(keys) else stored
+    keys = batch.select(*on)
+    size, limit = estimated_bytes(keys), broadcast_limit(keys)
+    if size > _FILTERED_BROADCASTS * limit or size >= estimated_bytes(stored):
+        return stored
+    if size > limit:
+        return possibly_among(stored, keys)
+    return stored.join(keys.distinct(), list(on), "left_semi")
 
 
 def skew_safe_join(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.operators.joins import fits_broadcast
+from claimstar.operators.sizing import fits_broadcast
 from claimstar.runtime.scratch import materialize
 
 # How the 64 bits of a position are split into nested blocks, innermost first. Positions are

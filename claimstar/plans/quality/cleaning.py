@@ -38,9 +38,9 @@ def clean_claims(claims: DataFrame) -> DataFrame:
 
 def store_clean_claims(warehouse: Warehouse, claims: DataFrame) -> dict[str, int]:
     """Replace the cleaned claims, set rows without a claim id aside, and return both counts."""
+    unidentified = claims.where(trimmed("claim_id").isNull())
     with warehouse.load() as load:
-        load.replace(CLEAN_CLAIMS, clean_claims(claims))
-        load.replace(UNIDENTIFIED_CLAIMS, claims.where(trimmed("claim_id").isNull()))
+        load.replace_all({CLEAN_CLAIMS: clean_claims(claims), UNIDENTIFIED_CLAIMS: unidentified})
     return load.loaded_rows
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.functions.csv_fields import fits_schema, has_shape, split_fields, typed_values
+from claimstar.functions.csv_fields import fits_schema, has_shape, raw_fields, typed_values
 from claimstar.operators.frames import union_all
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.numbering import total_before, with_position
+from claimstar.operators.sizing import on_every_core
 from claimstar.runtime.filesystem import entry_count, exists
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas import FEED_SCHEMAS
@@ -123,7 +124,7 @@ def check_lines(lines: DataFrame, headers: DataFrame, feed: str) -> DataFrame:
         .when(has_shape(text, schema), BAD_VALUE)
         .otherwise(BAD_SHAPE)
     )
-    own = lines.where(F.col("feed") == feed)
+    own = on_every_core(lines.where(F.col("feed") == feed), "line_id")
     return (
         skew_safe_join(own, headers, ["feed", "file_name"], "inner", "line_id")
         .where("line_id > header_line")
@@ -135,7 +136,7 @@ def accepted_rows(checked: DataFrame, feed: str) -> DataFrame:
     """The feed's accepted lines as typed rows, with each line's number for its ``feed_pos``."""
     return (
         checked.where(F.col("outcome") == ACCEPTED)
-        .withColumns({"feed_pos": F.col("line_id"), "fields": split_fields(F.col("line_text"))})
+        .withColumns({"feed_pos": F.col("line_id"), "fields": raw_fields(F.col("line_text"))})
         .select("feed_pos", "file_name", *typed_values(F.col("fields"), FEED_SCHEMAS[feed]))
     )
 

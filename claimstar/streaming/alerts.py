@@ -77,15 +77,18 @@ def _match_corrections(claims: DataFrame, updates: DataFrame) -> DataFrame:
 def _stage_correction_matches(load: Load, arrived: DataFrame) -> None:
     earlier_claims = load.read(_SEEN_CLAIMS)
     updates = _SEEN_UPDATES.conform(non_null(arrived, "update_id"))
-    delivered = reaching_back(load.read(_SEEN_UPDATES), "day", updates.select("day"))
-    load.append(_SEEN_UPDATES, updates.distinct().join(delivered, "update_id", "left_anti"))
-    load.append(_SEEN_CLAIMS, non_null(arrived, "feed_pos"))
+    recent = reaching_back(load.read(_SEEN_UPDATES), "day", updates.select("day"))
+    delivered = narrowed_to(recent.select("update_id"), updates, ["update_id"])
+    unseen = updates.distinct().join(delivered, "update_id", "left_anti")
+    load.append_all({_SEEN_UPDATES: unseen, _SEEN_CLAIMS: non_null(arrived, "feed_pos")})
 
     new_claims, new_updates = load.added(_SEEN_CLAIMS), load.added(_SEEN_UPDATES)
     later_updates = reaching_back(load.read(_SEEN_UPDATES), "day", new_claims.select("day"))
     open_claims = reaching_back(earlier_claims, "day", new_updates.select("day"), CORRECTION_DAYS)
-    matches = _match_corrections(new_claims, later_updates).unionByName(
-        _match_corrections(open_claims, new_updates)
+    matches = _match_corrections(
+        new_claims, narrowed_to(later_updates, new_claims, ["claim_id"])
+    ).unionByName(
+        _match_corrections(narrowed_to(open_claims, new_updates, ["claim_id"]), new_updates)
     )
     load.append(CORRECTION_MATCHES, matches)
 

@@ -65,8 +65,9 @@ def _stage_csv_files(load: Load, arrived: DataFrame) -> None:
     lines = in_file_order(arrived, "line_id")
     headers = file_headers(lines)
     checked = check_lines(lines, headers, "claims")
-    load.append(LANDED_CLAIMS, accepted_rows(checked, "claims"))
-    load.append(LANDED_REJECTS, rejected_lines(checked))
+    load.append_all(
+        {LANDED_CLAIMS: accepted_rows(checked, "claims"), LANDED_REJECTS: rejected_lines(checked)}
+    )
 
     # Text may hold fractions of a cent, and amounts too large for a decimal.
     paid = F.expr("try_cast(avg_payment AS DECIMAL(28, 2))")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.csv_fields import split_fields
 from claimstar.operators.frames import union_all
-from claimstar.runtime.session import concurrently
 from claimstar.schemas import FEED_SCHEMAS, LONG, STRING, Table, columns
 from claimstar.sources.delivery import (
     ACCEPTED,
@@ -40,7 +39,7 @@ def stage_delivery(load: Load, lines: DataFrame) -> DataFrame:
     every_line = union_all(checked.values())
     contents = {table: accepted_rows(checked[feed], feed) for feed, table in FEED_TABLES.items()}
     contents[REJECTED_LINES] = rejected_lines(every_line)
-    concurrently(lines.sparkSession, lambda table: load.replace(table, contents[table]), contents)
+    load.replace_all(contents)
 
     fields = F.transform(split_fields(F.col("line_text")), lambda text: F.when(text != "", text))
     return every_line.select(

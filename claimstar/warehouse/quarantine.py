@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.numbering import surrogate_key
 from claimstar.runtime.scratch import materialize, scratch_scope
-from claimstar.runtime.session import concurrently
 from claimstar.schemas import (
     DIM_DATE,
     FACT_CLAIMS,
@@ -55,12 +53,14 @@ def _sound_and_faulty(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
 
 
-def _stage_dimension(load: Load, feeds: Feeds, table: Table) -> None:
-    feed = FEED_OF[table]
-    reason = _first_reason({name: f"no_{name}" for name in table.required if name != table.key})
-    sound, faulty = _sound_and_faulty(feeds[feed].withColumn("reason", reason))
-    load.replace(table, build_dimension(table, sound))
-    load.replace(QUARANTINE_TABLES[feed], faulty)
+def _stage_dimensions(load: Load, feeds: Feeds) -> None:
+    contents = {}
+    for table in FEED_DIMENSIONS:
+        feed = FEED_OF[table]
+        reason = _first_reason({name: f"no_{name}" for name in table.required if name != table.key})
+        sound, faulty = _sound_and_faulty(feeds[feed].withColumn("reason", reason))
+        contents |= {table: build_dimension(table, sound), QUARANTINE_TABLES[feed]: faulty}
+    load.replace_all(contents)
 
 
 def _stage_claims(load: Load, claims: DataFrame) -> None:
@@ -69,9 +69,13 @@ def _stage_claims(load: Load, claims: DataFrame) -> None:
     resolved = resolve_keys(claims, Star(load.read))
     checked = materialize(resolved.withColumn("reason", _first_reason(_CLAIM_REASONS)), "claims")
     sound, faulty = _sound_and_faulty(checked)
-    load.replace(QUARANTINE_TABLES["claims"], faulty)
-    load.replace(DIM_DATE, build_calendar(sound))
-    load.replace(FACT_CLAIMS, surrogate_key(sound, FACT_CLAIMS.key))
+    load.replace_all(
+        {
+            QUARANTINE_TABLES["claims"]: faulty,
+            DIM_DATE: build_calendar(sound),
+            FACT_CLAIMS: surrogate_key(sound, FACT_CLAIMS.key),
+        }
+    )
 
 
 def refresh_with_quarantine(warehouse: Warehouse, feeds: Feeds) -> dict[str, FeedCounts]:
@@ -81,7 +85,7 @@ def refresh_with_quarantine(warehouse: Warehouse, feeds: Feeds) -> dict[str, Fee
     doubles nothing. A claim is set aside too when its only dimension rows were.
     """
     with scratch_scope(), warehouse.load() as load:
-        concurrently(warehouse.spark, partial(_stage_dimension, load, feeds), FEED_DIMENSIONS)
+        _stage_dimensions(load, feeds)
         _stage_claims(load, feeds.claims)
 
     rows = load.loaded_rows

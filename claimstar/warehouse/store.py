@@ -11,7 +11,8 @@ import hashlib
 import logging
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from claimstar.operators.frames import inline_table
 from claimstar.runtime.filesystem import entry_names, exists
 from claimstar.runtime.scratch import at_scope_end, scratch_folder
+from claimstar.runtime.session import concurrently
 from claimstar.schemas import STAR_TABLES, STRING, Table, columns
 from claimstar.warehouse.catalog import Namespace
 from claimstar.warehouse.load_log import ADD, RESET, RETIRE, Entry, History, LoadLog
@@ -35,6 +37,12 @@ class _Written(NamedTuple):
     row_count: int
 
 
+def _tallies(table: Table) -> list[Column]:
+    """Aggregates for a table's number of ``rows`` and the ``nulls`` in each required column."""
+    nulls = ", ".join(f"count_if({name} IS NULL)" for name in table.required)
+    return [F.expr("count(*) AS rows"), F.expr(f"CAST(array({nulls}) AS ARRAY<BIGINT>) AS nulls")]
+
+
 def segment_load_no() -> Column:
     """For rows of :meth:`Snapshot.stored`, the number of the load that wrote them."""
     return F.expr("CAST(substring(substring_index(segment, '-', 1), 5) AS BIGINT)")
@@ -167,7 +175,8 @@ class Snapshot:
 class Load(Snapshot):
     """Changes to one or more tables. It reads its own changes; others do once it is published.
 
-    Different tables may be written from different threads.
+    ``required_nulls`` counts the nulls written so far to each ``table.column`` that should have
+    none. Different tables may be written from different threads.
     """
 
     def __init__(self, warehouse: Warehouse, history: History, label: str | None):
@@ -176,6 +185,7 @@ class Load(Snapshot):
         self.load_no = history.loads + 1
         self.entries: list[Entry] = []
         self.tables: list[Table] = []
+        self.required_nulls: Counter[str] = Counter()
         self._recording = threading.Lock()
 
     @property
@@ -200,6 +210,14 @@ class Load(Snapshot):
         written = self._write(table, rows, part)
         return self._add(table, [segment for segment in written if segment.row_count])
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[int]:
+        """:meth:`replace` several tables side by side, and return their row counts in order."""
+        return concurrently(self.warehouse.spark, lambda job: self.replace(*job), contents.items())
+
+    def append_all(self, contents: Mapping[Table, DataFrame]) -> list[int]:
+        """:meth:`append` to several tables side by side, and return the rows added in order."""
+        return concurrently(self.warehouse.spark, lambda job: self.append(*job), contents.items())
+
     def added(self, table: Table) -> DataFrame:
         """The rows that this load has added to the table, with their lineage columns."""
         own = [entry for entry in self.history.live(table) if entry.load_no == self.load_no]
@@ -226,6 +244,13 @@ class Load(Snapshot):
         self._record(table, [(ADD, *segment) for segment in written])
         return sum(segment.row_count for segment in written)
 
+    def _counted(self, table: Table, rows: int, nulls: list[int]) -> int:
+        """Take note of the :func:`_tallies` of rows that were written, and return their number."""
+        found = {f"{table.name}.{name}": count for name, count in zip(table.required, nulls)}
+        with self._recording:
+            self.required_nulls += Counter(found)
+        return rows
+
     def _write(self, table: Table, rows: DataFrame, part: Column | None) -> list[_Written]:
         if part is None:
             return [self._write_whole(table, table.conform(rows))]
@@ -240,20 +265,21 @@ class Load(Snapshot):
         for earlier in entry_names(spark, folder, f"segment={step}-*") if self.label else ():
             if exists(spark, f"{folder}/{earlier}/_SUCCESS"):
                 kept = spark.read.schema(table.stored_schema).parquet(f"{folder}/{earlier}")
-                return _Written(earlier.removeprefix("segment="), None, kept.count())
+                count = self._counted(table, *kept.agg(*_tallies(table)).first())
+                return _Written(earlier.removeprefix("segment="), None, count)
 
         segment = f"{step}-{uuid.uuid4().hex[:8]}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            f"{folder}/segment={segment}"
-        )
-        return _Written(segment, None, written.get["rows"])
+        seen = Observation()
+        rows.observe(seen, *_tallies(table)).write.parquet(f"{folder}/segment={segment}")
+        return _Written(segment, None, self._counted(table, **seen.get))
 
     def _write_parts(self, table: Table, rows: DataFrame, part: Column) -> list[_Written]:
         spark, folder = self.warehouse.spark, self._folder(table)
         prefix = f"load{self.load_no}-{uuid.uuid4().hex[:16]}-"
         named = rows.withColumn("segment", F.concat(F.lit(prefix), F.coalesce(part, F.lit("none"))))
-        named.write.mode("append").partitionBy("segment").parquet(folder)
+        seen = Observation()
+        named.observe(seen, *_tallies(table)).write.parquet(folder, "append", partitionBy="segment")
+        self._counted(table, **seen.get)
         paths = [f"{folder}/{name}" for name in entry_names(spark, folder, f"segment={prefix}*")]
         if not paths:
             return []

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from claimstar.operators.frames import inline_table
 from claimstar.operators.joins import key_lookup, narrowed_to, skew_safe_join
 from claimstar.operators.latest import earliest, latest
+from claimstar.operators.membership import possibly_among
 from claimstar.operators.numbering import surrogate_key, total_before, with_position
 from claimstar.operators.ranking import exact_quantiles, top_per_group
+from claimstar.operators.sizing import on_every_core
 from claimstar.operators.skew import SALT, HotKeys, per_key
 from claimstar.operators.temporal import as_of_join
 from claimstar.schemas import LONG, STRING, columns
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_settings
 
 KEYED = columns(feed_pos=LONG, key=LONG)
 
@@ -89,6 +91,36 @@ def test_only_a_table_that_passes_the_size_check_is_broadcast(spark):
     assert narrowed_to(rows, large, ["key"]) is rows
 
 
+def test_a_batch_too_large_to_broadcast_still_narrows_history_without_a_shuffle(spark):
+    stored = spark.range(1_000_000).selectExpr("id AS key")
+    batch = spark.range(0, 1_000_000, 50).selectExpr("INT(id) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        narrowed = narrowed_to(stored, batch, ["key"])
+        assert re.search("BroadcastHashJoin.*_word.*LeftSemi", plan_of(narrowed))
+        kept = {key for (key,) in narrowed.collect()}
+    assert kept >= set(range(0, 1_000_000, 50))
+    assert len(kept) < 20_100
+
+
+@pytest.mark.parametrize(("words", "most_strays"), [(1, 4000), (256, 80)])
+def test_a_bloom_filter_never_loses_a_row_however_full_it_is(spark, words, most_strays):
+    schema = columns(name=STRING, number=LONG)
+    rows = [((None, "", "é", "a", "A")[n % 5], n // 5 - 500) for n in range(5000)]
+    wanted = random.Random(5).sample(rows, 1000)
+    keys = inline_table(spark, wanted * 2, schema)
+    kept = rows_of(possibly_among(inline_table(spark, rows, schema), keys, words))
+    assert set(wanted) <= set(kept)
+    assert len(set(kept)) == len(kept) <= len(wanted) + most_strays
+
+
+def test_only_a_table_with_fewer_splits_than_cores_is_spread(spark):
+    tiny, huge = spark.range(10), spark.range(10**12)
+    assert on_every_core(tiny, "id") is tiny
+    assert on_every_core(huge, "id") is huge
+    spread = on_every_core(spark.range(600_000, numPartitions=1), "id")
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_outer_joins_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="full"):
         skew_safe_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -38,6 +38,16 @@ def test_a_load_matches_columns_by_name_and_keeps_nothing(spark, warehouse):
     assert seen(warehouse, NAMES) == []
 
 
+def test_a_load_counts_nulls_in_required_columns_also_when_it_is_resumed(spark, warehouse):
+    people = Table("people", NAMES.schema, required=("id", "first", "last"))
+    rows = inline_table(spark, [(1, None, ""), (2, None, "b"), (None, "a", "b")], NAMES.schema)
+    stopped, resumed, parted = warehouse.begin("same"), warehouse.begin("same"), warehouse.begin()
+    assert stopped.replace_all({people: rows, NUMBERS: spark.range(2)}) == [3, 2]
+    assert resumed.replace(people, rows) == parted.replace(people, rows, F.col("first")) == 3
+    for load in (stopped, resumed, parted):
+        assert load.required_nulls == {"people.id": 1, "people.first": 2}
+
+
 def test_a_missing_column_is_an_error(spark, warehouse):
     with pytest.raises(ValueError, match="first"):
         truncate_load(warehouse, NAMES, spark.range(1))
