@@ -1,79 +1,25 @@
-"""Three predictions per claim, learned from earlier admissions and applied to later ones.
-
-Each is a linear model over a few numbers and the learned effects of diagnosis, payer and hospital.
-Training takes a fixed, small number of passes over the claims.
-"""
+"""Three predictions per claim, learned from earlier admissions and applied to later ones."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import SATURDAY
-from claimstar.models.features import described_claims, with_effects, with_gap_marker
+from claimstar.models.features import described_claims, with_gap_marker
+from claimstar.models.training import Model, ModelSpec, train
 from claimstar.operators.frames import non_null
-from claimstar.runtime.scratch import materialize, materialize_measured
+from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
 
 FIRST_SCORED_YEAR = 2024
-_FACTORS = ("diagnosis_code", "payer_type", "hospital_type", "provider_id")
 _STAY = ("admit_date", "discharge_date", "length_of_stay")
 
 # Stays of this many days and more are a kind of their own, and are not fitted day by day.
 _LONG_STAY = 21
 
-# Fits ``features`` and ``label``, and returns the prediction as an expression of the inputs.
-Learner = Callable[[DataFrame, Sequence[Column]], Column]
-
-
-def _linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, inputs: Sequence[Column]
-) -> Column:
-    weights = model.coefficients.toArray().tolist()
-    return sum((value * weight for value, weight in zip(inputs, weights)), F.lit(model.intercept))
-
-
-def _least_squares(training: DataFrame, inputs: Sequence[Column]) -> Column:
-    return _linear_score(LinearRegression(solver="normal", regParam=1e-4).fit(training), inputs)
-
-
-def _logistic(training: DataFrame, inputs: Sequence[Column]) -> Column:
-    model = LogisticRegression(regParam=1e-4, maxIter=15, tol=1e-4).fit(training)
-    return 1 / (1 + F.exp(-_linear_score(model, inputs)))
-
-
-def _predict_later_claims(
-    claims: DataFrame, target: Column, inputs: Sequence[Column], learn: Learner, first_year: int
-) -> DataFrame:
-    """The claims admitted from ``first_year`` on, with a ``prediction`` of ``target``.
-
-    Their own targets are blanked before anything is learned. Predictions stay within the range of
-    the training targets, and are 0 if there are none.
-    """
-    scored = F.year("admit_date") >= first_year
-    training_target = F.when(~scored, target.cast("double"))
-    rows, seen = materialize_measured(
-        non_null(claims, "admit_date").withColumn("_target", training_target),
-        F.array(F.min("_target"), F.avg("_target"), F.max("_target")),
-        "model-rows",
-    )
-    lowest, mean, highest = seen
-    if lowest == highest:
-        return rows.where(scored).withColumn("prediction", F.lit(lowest or 0.0))
-
-    encoded = materialize(with_effects(rows, _FACTORS, F.col("_target") - mean), "model-inputs")
-    inputs = [*inputs, *(F.col(f"{factor}_effect") for factor in _FACTORS)]
-    training = non_null(encoded, "_target").select(
-        array_to_vector(F.array(*inputs)).alias("features"), F.col("_target").alias("label")
-    )
-    prediction = F.greatest(F.lit(lowest), F.least(F.lit(highest), learn(training, inputs)))
-    return encoded.where(scored).withColumn("prediction", prediction)
-
 
 def _at_admission() -> list[Column]:
     return [*with_gap_marker(F.col("age")), *with_gap_marker(F.log("avg_los_days"))]
@@ -92,40 +38,74 @@ def _at_discharge() -> list[Column]:
     ]
 
 
+def _with_price_level(before_year: int) -> list[Column]:
+    """The price level follows time, but only so far: a stray ancient date must not set its slope."""
+    years_on = F.expr(f"datediff(admit_date, make_date({before_year}, 1, 1)) / 365.25D")
+    level = F.greatest(F.lit(-5.0), F.least(F.lit(5.0), F.coalesce(years_on, F.lit(0.0))))
+    return [*_at_discharge(), level]
+
+
+READMISSION = ModelSpec(
+    name="readmission",
+    claim_columns=(*_STAY, "readmission_flag"),
+    outcome="IF(readmission_flag IN (0, 1), readmission_flag, NULL)",
+    result_columns=("label", "risk"),
+    inputs=lambda _: _at_discharge(),
+)
+# Fitting logarithms makes the factors multiply, and keeps a few huge values from bending the fit.
+PAYMENT = ModelSpec(
+    name="payment",
+    claim_columns=(*_STAY, "avg_payment"),
+    outcome="IF(avg_payment > 0, avg_payment, NULL)",
+    result_columns=("actual_payment", "predicted_payment"),
+    inputs=_with_price_level,
+    scale=F.log,
+    unscale=F.exp,
+)
+STAY = ModelSpec(
+    name="stay",
+    claim_columns=("admit_date", "length_of_stay"),
+    outcome="IF(length_of_stay >= 0, length_of_stay, NULL)",
+    result_columns=("actual_days", "predicted_days"),
+    inputs=lambda _: _at_admission(),
+    scale=F.log1p,
+    unscale=F.expm1,
+)
+MODEL_SPECS = {spec.name: spec for spec in (READMISSION, PAYMENT, STAY)}
+
+
+class Backtest(NamedTuple):
+    model: Model
+    scores: DataFrame
+
+
+def backtest(spec: ModelSpec, feeds: Feeds, first_year: int) -> Backtest:
+    """A model trained on admissions before ``first_year``, and its scores of the later claims."""
+    dated = non_null(described_claims(feeds, *spec.claim_columns), "admit_date")
+    described = materialize(dated, "described")
+    model = train(spec, described, before_year=first_year)
+    return Backtest(model, model.score(described.where(F.year("admit_date") >= first_year)))
+
+
+def score_claims(model: Model, feeds: Feeds) -> DataFrame:
+    """The model's score for the last submission of every claim in the feeds."""
+    described = described_claims(feeds, *model.spec.claim_columns)
+    return model.score(materialize(described, "described"))
+
+
 def readmission_risk(feeds: Feeds, first_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """The probability, as of discharge, that each later claim's patient comes back."""
-    label = F.expr("IF(readmission_flag IN (0, 1), readmission_flag, NULL)")
-    claims = described_claims(feeds, *_STAY, "readmission_flag")
-    scored = _predict_later_claims(claims, label, _at_discharge(), _logistic, first_year)
-    return scored.select("claim_id", label.alias("label"), F.col("prediction").alias("risk"))
+    return backtest(READMISSION, feeds, first_year).scores
 
 
 def predicted_payments(feeds: Feeds, first_year: int = FIRST_SCORED_YEAR) -> DataFrame:
-    """What each later stay should be paid, estimated without looking at what was billed.
-
-    The model fits logarithms, so its factors multiply and a few huge payments cannot bend it.
-    """
-    actual = F.expr("IF(avg_payment > 0, avg_payment, NULL)")
-    # The price level follows time, but only so far: a stray ancient date must not set its slope.
-    years_on = F.expr(f"datediff(admit_date, make_date({first_year}, 1, 1)) / 365.25D")
-    inputs = [*_at_discharge(), F.greatest(F.lit(-5.0), F.least(F.lit(5.0), years_on))]
-    claims = described_claims(feeds, *_STAY, "avg_payment")
-    scored = _predict_later_claims(claims, F.log(actual), inputs, _least_squares, first_year)
-    return scored.select(
-        "claim_id", actual.alias("actual_payment"), F.exp("prediction").alias("predicted_payment")
-    )
+    """What each later stay should be paid, estimated without looking at what was billed."""
+    return backtest(PAYMENT, feeds, first_year).scores
 
 
 def predicted_stays(feeds: Feeds, first_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """How many days each later stay will last, estimated from what is known at admission."""
-    actual = F.expr("IF(length_of_stay >= 0, length_of_stay, NULL)")
-    claims = described_claims(feeds, "admit_date", "length_of_stay")
-    scored = _predict_later_claims(
-        claims, F.log1p(actual), _at_admission(), _least_squares, first_year
-    )
-    return scored.select(
-        "claim_id", actual.alias("actual_days"), F.expm1("prediction").alias("predicted_days")
-    )
+    return backtest(STAY, feeds, first_year).scores
 
 
 def run_readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,28 +45,37 @@ def with_gap_marker(value: Column) -> list[Column]:
     return [F.coalesce(value.cast("double"), F.lit(0.0)), value.isNull().cast("double")]
 
 
-def with_effects(rows: DataFrame, factors: Sequence[str], residual: Column) -> DataFrame:
-    """Add ``<factor>_effect`` for each factor: its level's mean of what earlier ones left over.
+def learn_effects(
+    training: DataFrame, factors: Sequence[str], residual: Column
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The training rows with a ``<factor>_effect`` per factor, and each factor's table of effects.
 
-    ``residual`` is the centred target, and null on rows that must not be learned from. Means are
-    shrunk toward 0 and leave out the row's own target, so a rare level cannot memorise it. The
-    effects stay in tables, so a factor may have any number of levels.
+    A level's effect is its mean of what earlier factors left of ``residual``, the centred target,
+    shrunk toward 0. A training row's own target is left out of the effect that it gets, so a rare
+    level cannot memorise it. The effects stay in tables, so a factor may have any number of levels.
     """
-    encoded = rows.withColumn("_left", residual)
+    encoded, effects = training.withColumn("_left", residual), {}
+    of_others = F.expr(f"coalesce((_total - _left) / (_rows - 1 + {_PRIOR_ROWS}), 0)")
     for factor in factors:
         levels = materialize(
-            non_null(encoded, "_left", factor)
+            non_null(encoded, factor)
             .groupBy(factor)
             .agg(F.sum("_left").alias("_total"), F.count("*").alias("_rows")),
             "levels",
         )
-        effect = F.expr(
-            "coalesce((_total - coalesce(_left, 0))"
-            f" / (_rows - INT(_left IS NOT NULL) + {_PRIOR_ROWS}), 0)"
-        )
+        effects[factor] = levels.selectExpr(factor, f"_total / (_rows + {_PRIOR_ROWS}) AS effect")
         encoded = (
-            skew_safe_join(encoded, levels, [factor], spread_by="claim_id", census=rows)
-            .withColumns({f"{factor}_effect": effect, "_left": F.col("_left") - effect})
+            skew_safe_join(encoded, levels, [factor], spread_by="claim_id", census=training)
+            .withColumns({f"{factor}_effect": of_others, "_left": F.col("_left") - of_others})
             .drop("_total", "_rows")
         )
-    return encoded.drop("_left")
+    return encoded.drop("_left"), effects
+
+
+def with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each learned ``<factor>_effect`` to new rows. It is 0 for a null or unseen level."""
+    encoded = rows
+    for factor, levels in effects.items():
+        named = levels.toDF(factor, f"{factor}_effect")
+        encoded = skew_safe_join(encoded, named, [factor], spread_by="claim_id", census=rows)
+    return encoded.fillna(0.0, [f"{factor}_effect" for factor in effects])

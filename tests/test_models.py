@@ -10,6 +10,8 @@ from claimstar.models import claim_models
 from claimstar.models.anomalies import billing_anomaly_scores, run_billing_anomaly_scores
 from claimstar.models.forecast import claim_volume_forecast, run_claim_volume_forecast
 from claimstar.models.peer_groups import hospital_peer_groups, run_hospital_peer_groups
+from claimstar.models.training import accuracy, store_model, stored_model
+from claimstar.runtime.scratch import scratch_scope
 from claimstar.sources.feeds import read_feeds
 from tests.support import feeds_of, rows_of, sql_over
 
@@ -93,6 +95,27 @@ def test_risk_needs_no_readmission_to_learn_from(spark, earlier):
     assert rows_of(claim_models.readmission_risk(feeds)) == [("C1", None, 0.0)]
 
 
+def test_a_stored_model_scores_as_it_did_when_it_was_trained(spark, warehouse, awkward_dir):
+    feeds = read_feeds(spark, awkward_dir)
+    with pytest.raises(LookupError, match="payment"):
+        stored_model(warehouse, claim_models.PAYMENT)
+    with scratch_scope():
+        model, scores = claim_models.backtest(claim_models.PAYMENT, feeds, 2024)
+        expected = dict(rows_of(scores, "claim_id", "predicted_payment"))
+        store_model(warehouse, model)
+
+    scored = claim_models.score_claims(stored_model(warehouse, claim_models.PAYMENT), feeds)
+    found = dict(rows_of(scored, "claim_id", "predicted_payment"))
+    assert len(found) == len(sql_over(awkward_dir).sql(f"FROM {LAST_CLAIMS}").fetchall())
+    assert all(0 < payment < float("inf") for payment in found.values())
+    assert {claim: found[claim] for claim in expected} == pytest.approx(expected)
+
+
+def test_accuracy_counts_only_known_outcomes(spark):
+    scored = spark.sql("VALUES ('C1', 1D, 2D), ('C2', 5D, 5D), ('C3', NULL, 9D)")
+    assert rows_of(accuracy(scored)) == [(2, 3.0, 3.5, 0.5, 0.875)]
+
+
 def test_forecast_beats_a_flat_line_and_last_year(spark, large_dir):
     sql = sql_over(large_dir, forecast=run_claim_volume_forecast(spark, large_dir))
     wrong_actuals, error, flat, repeated = sql.sql(
