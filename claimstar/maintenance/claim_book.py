@@ -72,8 +72,11 @@ class ClaimBook:
         return came.selectExpr("*", "1 AS sign").unionByName(gone.selectExpr("*", "-1 AS sign"))
 
     def compact(self, load: Load) -> int:
-        """Write the changes into the claims table, and return its row count."""
-        return load.replace(self.claims, self.live(load))
+        """Write the changes into the claims table if any is new to it; return its row count."""
+        written = max((entry.load_no for entry in load.history.live(self.claims)), default=0)
+        if any(entry.load_no >= written for entry in load.history.live(self.changes)):
+            load.replace(self.claims, self.live(load))
+        return load.row_count(self.claims)
 
     def _overlaid(self, claims: DataFrame, changes: DataFrame) -> DataFrame:
         winners = self._winners(changes)

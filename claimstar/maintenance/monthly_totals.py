@@ -29,7 +29,12 @@ def _per_month(signed_claims: DataFrame) -> DataFrame:
 
 
 def open_monthly_totals(warehouse: Warehouse, claims: DataFrame) -> None:
-    """Store the summary of each claim's last submission, one segment per month."""
+    """Store the summary of each claim's last submission, one segment per month.
+
+    A summary that is stored already is kept, with all updates that it has received.
+    """
+    if _COUNTED_CLAIMS.is_open(warehouse.snapshot()):
+        return
     with warehouse.load() as load:
         _COUNTED_CLAIMS.open(load, claims)
         totals = _per_month(load.read(_COUNTED_CLAIMS.claims).withColumn("sign", F.lit(1)))

@@ -14,6 +14,7 @@ from claimstar.functions.dates import month_start
 from claimstar.functions.money import as_amount, money_sum, rounded_mean
 from claimstar.maintenance.claim_book import ClaimBook
 from claimstar.operators.frames import add_totals
+from claimstar.operators.joins import narrowed_to
 from claimstar.schemas import DATE, LONG, MONEY, STRING, Table, columns
 from claimstar.sources.feeds import current_rows, read_source
 from claimstar.streaming.batches import replayed, start_loading
@@ -54,7 +55,6 @@ def start_state_month_payments(
     warehouse: Warehouse, claims: DataFrame, hospitals: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep claims and payments per hospital state and admission month current."""
-    states = current_rows(hospitals, "provider_id", "state")
     month = month_start("admit_date").alias("admit_month")
 
     def stage(load: Load, arrived: DataFrame) -> None:
@@ -63,6 +63,8 @@ def start_state_month_payments(
             F.count("avg_payment").alias("paid_claims"),
             money_sum("avg_payment").alias("total_payments"),
         )
+        billing = narrowed_to(hospitals, arrived, ["provider_id"])
+        states = current_rows(billing, "provider_id", "state")
         stored = load.read(STATE_MONTH_TOTALS)
         totals = add_totals(stored, changes.join(states, "provider_id"), ["state", "admit_month"])
         load.replace(STATE_MONTH_TOTALS, totals)
@@ -86,11 +88,12 @@ def start_daily_intake(
     warehouse: Warehouse, claims: DataFrame, hospitals: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep volume, unknown hospitals, missing dates and late filing current per submission day."""
-    listed = hospitals.select("provider_id", F.lit(True).alias("listed")).distinct()
     day = F.col("submitted_at").cast("date")
     late = F.datediff(day, "discharge_date") > FILING_DEADLINE_DAYS
 
     def stage(load: Load, arrived: DataFrame) -> None:
+        billing = narrowed_to(hospitals.select("provider_id"), arrived, ["provider_id"])
+        listed = billing.distinct().withColumn("listed", F.lit(True))
         changes = (
             arrived.groupBy("provider_id", day.alias("submitted_day"))
             .agg(
@@ -122,7 +125,9 @@ def _per_hospital(signed_claims: DataFrame) -> DataFrame:
 
 
 def open_hospital_totals(warehouse: Warehouse, claims: DataFrame) -> None:
-    """Store each hospital's figures from the last submission of each claim."""
+    """Store each hospital's figures from the last submission of each claim, unless done before."""
+    if _COUNTED_CLAIMS.is_open(warehouse.snapshot()):
+        return
     with warehouse.load() as load:
         _COUNTED_CLAIMS.open(load, claims)
         counted = load.read(_COUNTED_CLAIMS.claims).withColumn("sign", F.lit(1))

@@ -1,11 +1,13 @@
 """The command line, from CSV files to reports."""
 
 import uuid
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimstar.cli import main
-from tests.support import rows_of, write_delivery, write_tables
+from tests.support import arrow_table, rows_of, write_delivery, write_tables
 
 
 @pytest.fixture
@@ -15,6 +17,17 @@ def claimstar(spark, tmp_path):
     return lambda *arguments: main([*map(str, arguments), *where])
 
 
+@pytest.fixture
+def result(spark, claimstar, tmp_path):
+    """Run a command that has a result, and return its rows."""
+
+    def run(*arguments):
+        assert claimstar(*arguments, "--output", tmp_path / "result") == 0
+        return rows_of(spark.read.parquet(str(tmp_path / "result")))
+
+    return run
+
+
 def test_provision_load_check_append_and_report(spark, claimstar, tmp_path):
     delivery, late, output = (tmp_path / name for name in ("delivery", "late", "output"))
     delivery.mkdir()
@@ -38,6 +51,45 @@ def test_a_refused_refresh_fails_and_names_the_columns(claimstar, awkward_dir, c
     assert "fact_claims.hospital_key" in capsys.readouterr().err
 
 
+def test_update_logs_are_applied_once(claimstar, result, tmp_path, capsys):
+    data = write_tables(
+        tmp_path,
+        claims=[{}, {"claim_id": "C2", "patient_id": "P2"}],
+        claim_updates=[{"update_kind": "void"}],
+        patients=[{}],
+        patient_updates=[{"state": "BB"}],
+    )
+    assert claimstar("refresh", data, "--faults", "load") == 0
+    for command in ("merge-claims", "upsert-patients", "coverage-history"):
+        assert claimstar(command, data) == 0
+    assert capsys.readouterr().out.endswith("live claims: 1\nupdated: 1\nversions: 2\n")
+    assert result("repair-patients", data) == [("P2", 2, 1, False, None, None, None)]
+    assert result("restate", data) == [(date(2024, 3, 1), 2, 1, 76.0, 38.0, True)]
+    assert result("restate", data) == [(date(2024, 3, 1), 1, 1, 38.0, 38.0, False)]
+
+
+def test_a_stream_carries_on_from_its_last_run(claimstar, result, tmp_path):
+    data, landing = write_tables(tmp_path, claims=[{}]), tmp_path / "landing"
+    (landing / "claim_updates").mkdir(parents=True)
+    with pytest.raises(SystemExit, match="--data"):
+        claimstar("stream", "hospital-totals", landing)
+    for number in (2, 3):
+        added = arrow_table("claim_updates", [{"update_id": number, "claim_id": f"C{number}"}])
+        pq.write_table(added, landing / "claim_updates" / f"{number}.parquet")
+        assert claimstar("stream", "hospital-totals", landing, "--data", data) == 0
+    totals = "SELECT provider_id, live_claims, updated_claims FROM hospital_totals"
+    assert result("sql", totals) == [(1, 3, 2)]
+
+
+def test_a_model_is_trained_in_one_run_and_used_in_another(claimstar, result, tmp_path, capsys):
+    earlier = {"claim_id": "C0", "admit_date": date(2023, 1, 1), "length_of_stay": 3}
+    data = write_tables(tmp_path, claims=[earlier, {}])
+    assert claimstar("train", "stay", data, "--before-year", 2024) == 0
+    assert "known_outcomes: 1" in capsys.readouterr().out
+    three_days = pytest.approx(3)
+    assert result("score", "stay", data) == [("C0", 3, three_days), ("C1", 4, three_days)]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small_dir, capsys):
     assert main(["jobs"]) == 0
     assert "payer_summary: Rank payers" in capsys.readouterr().out
