@@ -6,7 +6,9 @@ import pytest
 
 from claimstar.plans.networks.sites import hospital_duplicate_clusters
 from claimstar.plans.networks.transfers import transfer_networks
+from claimstar.plans.spending.growth import spending_growth_factors
 from claimstar.plans.spending.payments import patient_spend_concentration, payment_outliers
+from claimstar.plans.spending.price_list import hospital_price_list
 from claimstar.plans.utilization import timelines
 from claimstar.plans.utilization.occupancy import monthly_bed_occupancy
 from tests.support import feeds_of, frame, rows_of
@@ -91,3 +93,30 @@ def test_a_patient_seen_everywhere_on_one_day_links_only_where_someone_else_went
     )
     networks = transfer_networks(placeholder.unionByName(others.select(*placeholder.columns)))
     assert rows_of(networks.where("network_size > 1")) == [(7, 7, 2, 1), (8, 7, 2, 1)]
+
+
+def test_growth_is_split_into_volume_price_and_mix(spark):
+    bills = [(2023, "A01", 100.0), (2023, "B01", 300.0)]
+    bills += [(2024, "A01", 150.0), (2024, "B01", 450.0), (2024, None, 400.0), (2024, "A01", 0.0)]
+    bills += [(2026, "A01", 100.0)]
+    claims = [
+        {"claim_id": f"C{n}", "admit_date": date(year, 6, 1)}
+        | {"diagnosis_code": code, "avg_payment": paid}
+        for n, (year, code, paid) in enumerate(bills)
+    ]
+    factors = spending_growth_factors(feeds_of(spark, claims=claims))
+    assert rows_of(factors) == [("AA", 2024, 3, 1000.0, 2.5, 1.5, 1.25, pytest.approx(4 / 3))]
+
+
+def test_a_price_list_pools_small_groups_and_withholds_what_stays_small(spark):
+    bills = [(1, "A01", "P1"), (1, "A01", "P2"), (1, "B01", "P1"), (1, "B01", "P1")]
+    bills += [(1, None, "P3"), (2, "A01", "P1"), (2, "B01", "P1"), (2, "B01", None)]
+    claims = [
+        {"claim_id": f"C{n}", "provider_id": at, "diagnosis_code": code, "patient_id": patient}
+        for n, (at, code, patient) in enumerate(bills)
+    ]
+    assert rows_of(hospital_price_list(frame(spark, "claims", claims), min_patients=2)) == [
+        (1, "A01", False, 2, 2, 100.0, 38.0),
+        (1, None, False, 3, 2, 100.0, 38.0),
+        (2, None, True, None, None, None, None),
+    ]
