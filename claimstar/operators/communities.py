@@ -3,7 +3,8 @@
 In each pass every community picks the neighbour that it would gain most from joining. Those that
 pick the same one merge, as do two that pick each other, and the next pass sees a smaller graph.
 Modularity discounts links that size alone would explain, so a hub that touches everything does not
-pull everything together.
+pull everything together. Merging never undoes an early choice, so at the end each single node may
+move to the community that suits it best.
 """
 
 from __future__ import annotations
@@ -25,17 +26,23 @@ def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
     if not total:
         return links.selectExpr("a AS node", "a AS community")
 
-    volumes, quality = _volumes(links, total)
-    unmerged, merges = volumes.select("node", F.col("node").alias("leader")), []
-    gain = min_gain
+    node_volumes, quality = _volumes(links, total)
+    merged, volumes, merges, gain = links, node_volumes, [], min_gain
     while gain >= min_gain:
-        leaders = _leaders(links, volumes, total)
-        links = materialize(_summed(contracted(links, leaders)), "links")
-        volumes, reached = _volumes(links, total)
-        gain, quality = reached - quality, reached
-        if gain > 0:
+        leaders = _leaders(merged, volumes, total)
+        merged = materialize(_summed(contracted(merged, leaders)), "links")
+        merged_volumes, reached = _volumes(merged, total)
+        if (gain := reached - quality) > 0:
             merges.append(leaders)
-    return (final_leaders(merges) if merges else unmerged).toDF("node", "community")
+            volumes, quality = merged_volumes, reached
+    if not merges:
+        return node_volumes.selectExpr("node", "node AS community")
+
+    members = final_leaders(merges)
+    sized = materialize(members.join(node_volumes, "node"), "members")
+    moved = _moved_singly(links, sized, volumes, total)
+    _, reached = _volumes(contracted(links, moved), total)
+    return (moved if reached > quality else members).toDF("node", "community")
 
 
 def _summed(links: DataFrame) -> DataFrame:
@@ -72,3 +79,32 @@ def _leaders(links: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
     answered = skew_safe_join(picks, picks.toDF("pick", "answer"), ["pick"], "inner", "node")
     leader = "IF(answer = node, least(node, pick), pick) AS leader"
     return materialize(answered.selectExpr("node", leader), "leaders")
+
+
+def _moved_singly(
+    links: DataFrame, members: DataFrame, volumes: DataFrame, total: float
+) -> DataFrame:
+    """Each node with the ``leader`` that it gains most from, if all other nodes stay as they are.
+
+    ``members`` has each node's present leader and its volume, and ``volumes`` those of the leaders.
+    """
+    arcs = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
+    homes = members.selectExpr("node AS other", "leader AS option")
+    options = materialize(
+        skew_safe_join(arcs, homes, ["other"], "inner", "node")
+        .select("node", "option", "weight")
+        .union(members.selectExpr("node", "leader", "0D"))
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("weight")),
+        "options",
+    )
+    sizes = volumes.selectExpr("node AS option", "volume AS option_volume")
+    sized = skew_safe_join(options, sizes, ["option"], "inner", "node")
+    others_volume = F.expr("option_volume - IF(option = leader, volume, 0)")
+    gain = F.col("weight") / total - 2 * F.col("volume") * others_volume
+    best = (
+        skew_safe_join(sized, members, ["node"], "inner", "option", census=options)
+        .groupBy("node")
+        .agg(F.max(F.struct(gain, "option"))["option"].alias("leader"))
+    )
+    return materialize(best, "moved")

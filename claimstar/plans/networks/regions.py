@@ -8,31 +8,35 @@ from pyspark.sql import functions as F
 from claimstar.operators.communities import communities
 from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
-from claimstar.operators.latest import latest
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
 
 
 def shared_patient_links(feeds: Feeds) -> DataFrame:
-    """``a, b, weight``: the patients seen at listed hospital ``a`` whose usual hospital is ``b``.
+    """``a, b, weight``: how many patients tie the listed hospitals ``a`` and ``b``, with a < b.
 
-    Tying a patient's hospitals to the most visited one connects them as well as pairing them all
-    would, with one link per hospital.
+    A patient ties each of their hospitals to two of them, which are drawn by lot. For up to three
+    hospitals that gives every pair. For more it connects them all with two links per hospital, so
+    links grow only in step with claims, even for a placeholder id that is seen everywhere.
     """
     listed = feeds["hospitals"].select("provider_id").distinct()
     visits = materialize(
         skew_safe_join(non_null(feeds.claims, "patient_id"), listed, ["provider_id"], "left_semi")
-        .groupBy("patient_id", "provider_id")
-        .count()
-        .withColumn("lot", F.xxhash64("patient_id", "provider_id")),
+        .select("patient_id", "provider_id")
+        .distinct(),
         "visits",
     )
-    most_visited = latest(visits, ["patient_id"], ["count", "lot"], ["provider_id"])
-    usual = most_visited.withColumnRenamed("provider_id", "b")
+    lot = F.xxhash64("patient_id", "provider_id")
+    drawn = visits.groupBy("patient_id").agg(
+        F.min_by("provider_id", lot).alias("first"), F.max_by("provider_id", lot).alias("second")
+    )
+    ends = "provider_id", "other"
     return (
-        skew_safe_join(visits, usual, ["patient_id"], "inner", spread_by="provider_id")
-        .where("provider_id != b")
-        .groupBy(F.col("provider_id").alias("a"), "b")
+        skew_safe_join(visits, drawn.where("first != second"), ["patient_id"], "inner", lot)
+        .where("provider_id != first")
+        .withColumn("other", F.explode(F.array("first", "second")))
+        .where("provider_id != other")
+        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .agg(F.count("*").alias("weight"))
     )
 

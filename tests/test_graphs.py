@@ -89,6 +89,20 @@ def test_communities_are_not_merged_by_a_hub(spark):
     assert len({found[node] for node in range(30)}) == 5
 
 
+def test_a_patient_links_few_hospitals_in_all_pairs_and_many_without_pairing_them_all(spark):
+    visits = [("P1", at) for at in (1, 2, 2, 3)] + [("P2", 1), ("P2", 2), ("P3", 1), (None, 3)]
+    visits += [("unknown", at) for at in range(10, 60)]
+    feeds = feeds_of(
+        spark,
+        claims=[{"patient_id": patient, "provider_id": at} for patient, at in visits],
+        hospitals=[{"provider_id": provider} for provider in range(60)],
+    )
+    links = rows_of(shared_patient_links(feeds))
+    assert links[:3] == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]
+    assert len(links[3:]) == 2 * 50 - 3
+    assert {end for a, b, _ in links[3:] for end in (a, b)} == set(range(10, 60))
+
+
 def test_regions_follow_shared_patients(spark):
     visits = [(f"P{n}", hospital) for n in range(9) for hospital in (1, 2, 3)]
     visits += [(f"Q{n}", hospital) for n in range(9) for hospital in (4, 5)]
