@@ -7,13 +7,15 @@ with a third of all claims therefore costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.money import money_sum, rounded_mean
+from claimstar.runtime.scratch import materialize
+from claimstar.runtime.session import concurrently
 from claimstar.warehouse.star import Star
 
 
@@ -62,6 +64,32 @@ def readmission_rate() -> Measure:
     return _mean("readmission_flag", F.sum("readmission_flag"), places=1, scale=100)
 
 
+def _parts(measures: Iterable[Measure]) -> dict[str, Column]:
+    return {name: part for measure in measures for name, part in measure.parts.items()}
+
+
+class RolledUpStar(Star):
+    """A star whose fact has been reduced once for each grouping that several reports share.
+
+    ``shared`` maps groups of fact columns to measures. A report reads such a rollup instead of the
+    fact if it finds all that it needs there, and otherwise works as on the plain star.
+    """
+
+    def __init__(self, star: Star, shared: Mapping[tuple[str, ...], Sequence[Measure]]):
+        super().__init__(star.table)
+
+        def rolled_up(keys: tuple[str, ...]) -> DataFrame:
+            return materialize(star.fact_totals(keys, _parts(shared[keys])), "rollup")
+
+        self._rollups = concurrently(star.fact.sparkSession, rolled_up, shared)
+
+    def fact_totals(self, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+        for rollup in self._rollups:
+            if {*keys, *totals} <= set(rollup.columns):
+                return rollup
+        return super().fact_totals(keys, totals)
+
+
 def by_dimension(
     star: Star,
     foreign_key: str,
@@ -73,10 +101,8 @@ def by_dimension(
 
     Claims that meet no dimension row drop out. Dimension rows with equal attributes merge.
     """
-    parts = {name: part for measure in measures.values() for name, part in measure.parts.items()}
     return (
-        star.fact.groupBy(foreign_key, *and_by)
-        .agg(*(part.alias(name) for name, part in parts.items()))
+        star.fact_totals([foreign_key, *and_by], _parts(measures.values()))
         .join(star.attributes(foreign_key, *attributes), foreign_key)
         .groupBy(*attributes, *and_by)
         .agg(*(measure.result.alias(name) for name, measure in measures.items()))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import union_all
-from claimstar.plans.reports import standard
-from claimstar.runtime.scratch import scratch_folder
+from claimstar.plans.reports import measures, standard
+from claimstar.runtime.scratch import scratch_folder, scratch_scope
 from claimstar.runtime.session import concurrently
 from claimstar.schemas import FACT_CLAIMS
 from claimstar.sources.exports import export
@@ -32,6 +33,16 @@ STANDARD_REPORTS = (
 )
 
 
+def _with_shared_totals(star: Star) -> Star:
+    """Four of the reports add the fact up by hospital and two by diagnosis. Do each only once."""
+    usual = [measures.claim_count(), measures.mean_payment(), measures.mean_stay()]
+    shared = {
+        ("hospital_key", "compared_to_national"): usual,
+        ("diagnosis_key",): [*usual, measures.readmission_rate()],
+    }
+    return measures.RolledUpStar(star, shared)
+
+
 def _claims_in_row(published: DataFrame) -> Column:
     if "tbl" in published.columns:
         return F.when(F.col("tbl") == FACT_CLAIMS.name, F.col("rows"))
@@ -44,9 +55,8 @@ def publish_reports(spark: SparkSession, namespace: str, output_dir: str) -> Dat
     All ten read the same snapshot of the star. The result tells, from the published files, how
     many rows each report has and how many claims it covers.
     """
-    star = Warehouse(spark, namespace).star()
 
-    def publish(report: Callable[[Star], DataFrame]) -> DataFrame:
+    def publish(star: Star, report: Callable[[Star], DataFrame]) -> DataFrame:
         result, folder = report(star), f"{output_dir}/{report.__name__}"
         export(result, folder, "parquet")
         published = spark.read.schema(result.schema).parquet(folder)
@@ -56,7 +66,9 @@ def publish_reports(spark: SparkSession, namespace: str, output_dir: str) -> Dat
             F.coalesce(F.sum(_claims_in_row(published)), F.lit(0)).alias("claims_covered"),
         )
 
-    return union_all(concurrently(spark, publish, STANDARD_REPORTS))
+    with scratch_scope():
+        star = _with_shared_totals(Warehouse(spark, namespace).star())
+        return union_all(concurrently(spark, partial(publish, star), STANDARD_REPORTS))
 
 
 def run_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:

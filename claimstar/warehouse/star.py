@@ -6,7 +6,7 @@ matches no dimension row keeps a null key. The checks and the refresh jobs decid
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,10 @@ class Star:
     def fact(self) -> DataFrame:
         return self.table(FACT_CLAIMS)
 
+    def fact_totals(self, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+        """The fact reduced to named counts and sums per ``keys``, or per some finer grouping."""
+        return self.fact.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+
     def attributes(self, foreign_key: str, *names: str) -> DataFrame:
         """Columns of the dimension that ``foreign_key`` points at, under that key's name."""
         dimension = FOREIGN_KEYS[foreign_key]

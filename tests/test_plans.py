@@ -5,6 +5,9 @@ import re
 import pytest
 
 from claimstar.jobs import all_jobs
+from claimstar.plans.reports import measures, standard
+from claimstar.sources.feeds import read_feeds
+from claimstar.warehouse.star import FeedStar
 from tests.support import plan_of, session_settings
 
 # Jobs that run as one plan, and the claim columns that each needs.
@@ -47,6 +50,21 @@ def test_a_report_aggregates_claims_before_it_shuffles_or_joins_them(plan):
     assert hospitals_side.count("Exchange") == 1
 
 
+def test_reports_share_a_rollup_only_if_it_has_what_they_need(spark, awkward_dir):
+    star = FeedStar(read_feeds(spark, awkward_dir))
+    shared = {("hospital_key", "payer_type"): [measures.claim_count(), measures.mean_payment()]}
+    rolled_up = measures.RolledUpStar(star, shared)
+    for report, reads_claims in {
+        standard.payments_by_state: False,
+        standard.top_hospitals: False,
+        standard.efficient_hospitals: True,
+        standard.benchmark_by_state: True,
+    }.items():
+        files = report(rolled_up).inputFiles()
+        assert any(file.endswith("claims.parquet") for file in files) == reads_claims
+        assert report(rolled_up).collect() == report(star).collect()
+
+
 def test_counting_rows_looks_up_no_keys(plan):
     assert "Join" not in plan("table_row_counts")
 
