@@ -39,7 +39,7 @@ def _at_discharge() -> list[Column]:
 
 
 def _with_price_level(before_year: int) -> list[Column]:
-    """The price level follows time, but only so far: a stray ancient date must not set its slope."""
+    """Prices follow time, but only so far: a stray ancient date must not set their slope."""
     years_on = F.expr(f"datediff(admit_date, make_date({before_year}, 1, 1)) / 365.25D")
     level = F.greatest(F.lit(-5.0), F.least(F.lit(5.0), F.coalesce(years_on, F.lit(0.0))))
     return [*_at_discharge(), level]

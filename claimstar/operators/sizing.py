@@ -19,7 +19,7 @@ def broadcast_limit(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark would broadcast the table of its own accord, so that no hint has to force it."""
+    """Whether Spark would broadcast the table of its own accord, without any hint."""
     return estimated_bytes(table) <= broadcast_limit(table)
 
 
