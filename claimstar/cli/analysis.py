@@ -19,7 +19,9 @@ from claimstar.cli.options import (
 from claimstar.jobs import all_jobs
 from claimstar.models.claim_models import MODEL_SPECS, backtest, score_claims
 from claimstar.models.training import accuracy, store_model, stored_model
-from claimstar.plans.reports.suite import publish_reports
+from claimstar.plans.reports.suite import STANDARD_REPORTS, SUMMARIES, publish_reports
+
+_REPORTS = {report.__name__: report for report in (*STANDARD_REPORTS, *SUMMARIES)}
 
 
 def _report(spark: SparkSession, args: Namespace) -> bool:
@@ -29,6 +31,12 @@ def _report(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _show(spark: SparkSession, args: Namespace) -> bool:
+    """Run one standard report or summary on the stored star."""
+    deliver(_REPORTS[args.report](chosen_warehouse(spark, args).star()), args)
+    return True
+
+
 def _sql(spark: SparkSession, args: Namespace) -> bool:
     """Run a SQL query, in which the namespace's tables need no prefix."""
     deliver(chosen_warehouse(spark, args).namespace.sql(args.query), args)
@@ -59,6 +67,7 @@ def _score(spark: SparkSession, args: Namespace) -> bool:
 def add_commands(add: AddCommand) -> None:
     stored, feeds, result = warehouse_options(), feed_options(), result_options()
     add("report", _report, stored).add_argument("output", help="folder for the reports")
+    add("show", _show, stored, result).add_argument("report", choices=_REPORTS)
     add("sql", _sql, stored, result).add_argument("query")
 
     options = add("run", _run, result)

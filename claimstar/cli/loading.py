@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ from claimstar.cli.options import (
     warehouse_options,
 )
 from claimstar.plans.quality.validation import validate_load
+from claimstar.sources.feeds import write_feeds
 from claimstar.warehouse.checks import key_integrity_check, required_column_check
 from claimstar.warehouse.ingest import ingested_feeds
 from claimstar.warehouse.provision import provision_star
@@ -65,6 +67,12 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
     return not findings
 
 
+def _convert(spark: SparkSession, args: Namespace) -> bool:
+    """Store feeds as a data folder of Parquet tables, which the ready-made jobs read."""
+    write_feeds(chosen_feeds(spark, args), args.output, args.submitted_at or datetime.now())
+    return True
+
+
 def add_commands(add: AddCommand) -> None:
     stored, feeds = warehouse_options(), feed_options()
     add("provision", _provision, stored)
@@ -78,3 +86,10 @@ def add_commands(add: AddCommand) -> None:
 
     options = add("check", _check, stored, feeds)
     options.add_argument("--data", help="folder of the loaded feeds; not needed after load-csv")
+
+    options = add("convert", _convert, feeds)
+    options.add_argument("data", help="folder of feeds")
+    options.add_argument("output", help="the data folder to write")
+    options.add_argument(
+        "--submitted-at", type=datetime.fromisoformat, help="when the claims were sent; else now"
+    )

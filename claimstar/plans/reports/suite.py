@@ -31,6 +31,8 @@ STANDARD_REPORTS = (
     standard.age_insurance_profile,
     standard.efficient_hospitals,
 )
+# Quick looks after a load, which are not published.
+SUMMARIES = (standard.state_payment_ranking, standard.readmission_summary, standard.payer_summary)
 
 
 def _with_shared_totals(star: Star) -> Star:

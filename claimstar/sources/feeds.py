@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.frames import non_null
 from claimstar.operators.latest import latest
-from claimstar.schemas import NATURAL_ID, SOURCE_SCHEMAS
+from claimstar.schemas import FEED_SCHEMAS, NATURAL_ID, SOURCE_SCHEMAS
+from claimstar.sources.exports import export
 
 # Of several updates to one record the latest wins, and of simultaneous ones the last to arrive.
 UPDATE_ORDER = ("updated_at", "update_id")
@@ -78,3 +80,13 @@ class Feeds:
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(partial(read_source, spark, data_dir))
+
+
+def write_feeds(feeds: Feeds, data_dir: str, submitted_at: datetime) -> None:
+    """Store the feeds as a data folder. Claims without a time of submission get the one given."""
+    if "submitted_at" not in feeds.claims.columns:
+        stamp = F.lit(submitted_at.isoformat()).cast("timestamp_ntz")
+        feeds = feeds.replacing(claims=feeds.claims.withColumn("submitted_at", stamp))
+    for name in FEED_SCHEMAS:
+        rows = feeds[name].select(*SOURCE_SCHEMAS[name].names)
+        export(rows, source_path(data_dir, name), "parquet")

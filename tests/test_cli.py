@@ -1,12 +1,13 @@
 """The command line, from CSV files to reports."""
 
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimstar.cli import main
+from claimstar.sources.feeds import read_feeds
 from tests.support import arrow_table, rows_of, write_delivery, write_tables
 
 
@@ -64,6 +65,7 @@ def test_update_logs_are_applied_once(claimstar, result, tmp_path, capsys):
         assert claimstar(command, data) == 0
     assert capsys.readouterr().out.endswith("live claims: 1\nupdated: 1\nversions: 2\n")
     assert result("repair-patients", data) == [("P2", 2, 1, False, None, None, None)]
+    assert result("show", "payer_summary") == [("Medicare", 2, 38.0)]
     assert result("restate", data) == [(date(2024, 3, 1), 2, 1, 76.0, 38.0, True)]
     assert result("restate", data) == [(date(2024, 3, 1), 1, 1, 38.0, 38.0, False)]
 
@@ -90,6 +92,16 @@ def test_a_model_is_trained_in_one_run_and_used_in_another(claimstar, result, tm
     assert result("score", "stay", data) == [("C0", 3, three_days), ("C1", 4, three_days)]
 
 
+def test_csv_files_are_converted_for_the_ready_made_jobs(spark, tmp_path):
+    write_delivery(tmp_path)
+    # The clocks of the session's time zone skip this time, which must not matter.
+    data, sent = str(tmp_path / "feeds"), datetime(2024, 3, 10, 2, 30)
+    assert main(["convert", "--csv", str(tmp_path), data, "--submitted-at", str(sent)]) == 0
+    feeds = read_feeds(spark, data)
+    assert rows_of(feeds.claims, "feed_pos", "claim_id", "submitted_at") == [(1, "C1", sent)]
+    assert rows_of(feeds["hospitals"], "zip_code") == [("02134",)]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small_dir, capsys):
     assert main(["jobs"]) == 0
     assert "payer_summary: Rank payers" in capsys.readouterr().out

@@ -103,7 +103,7 @@ def test_a_patient_links_few_hospitals_in_all_pairs_and_many_without_pairing_the
     assert {end for a, b, _ in links[3:] for end in (a, b)} == set(range(10, 60))
 
 
-def test_regions_follow_shared_patients(spark):
+def test_regions_follow_shared_patients(spark, as_if_huge):
     visits = [(f"P{n}", hospital) for n in range(9) for hospital in (1, 2, 3)]
     visits += [(f"Q{n}", hospital) for n in range(9) for hospital in (4, 5)]
     visits += [("R", 3), ("R", 4), ("R", 99), ("S", 6), (None, 6), (None, 1), ("P1", None)]

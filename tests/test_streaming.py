@@ -2,12 +2,16 @@
 
 import random
 from contextlib import contextmanager
+from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimstar.jobs import all_jobs, plain_sql
+from claimstar.operators import joins
+from claimstar.operators.membership import possibly_among
 from claimstar.schemas import DIM_DATE, FACT_CLAIMS, FEED_DIMENSIONS
 from claimstar.sources.feeds import read_feeds
 from claimstar.streaming import alerts, intake, totals
@@ -100,6 +104,18 @@ def test_readmission_alerts(warehouse, deliver, check):
     assert len(warehouse.history().live(alerts.READMISSION_ALERTS)) == 3
 
 
+@pytest.mark.parametrize("job", ["stream_claim_dedup", "stream_claim_updates"])
+def test_rows_that_slip_through_a_bloom_filter_do_no_harm(
+    spark, awkward_dir, check, monkeypatch, job
+):
+    leaky = Mock(side_effect=partial(possibly_among, words=8))
+    monkeypatch.setattr(joins, "possibly_among", leaky)
+    monkeypatch.setattr(joins, "broadcast_limit", lambda _: 1)
+    monkeypatch.setattr(joins, "_FILTERED_BROADCASTS", 10**9)
+    check(all_jobs()[job](spark, awkward_dir), job)
+    assert leaky.called
+
+
 def assert_same_fact_but_for_key_order(streamed, loaded):
     shared = [name for name in loaded.columns[1:] if name in streamed.columns]
     assert rows_of(streamed, *shared) == rows_of(loaded, *shared)
