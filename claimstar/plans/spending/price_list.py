@@ -1,4 +1,4 @@
-"""What each hospital charges and is paid per diagnosis, in groups too large to expose a patient."""
+"""What each hospital charges and is paid per diagnosis, without figures for few patients."""
 
 from __future__ import annotations
 
