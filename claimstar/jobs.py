@@ -1,7 +1,7 @@
 """The index of ready-made jobs.
 
-A job is a function ``run_<name>(spark, data_dir)`` anywhere in the package. It runs one piece of
-work from the tables of a data folder to a result, in a scratch warehouse if it stores anything.
+A job is a function ``run_<name>(spark, data_dir)`` in one of the claims packages. It runs one piece
+of work from the tables of a data folder to a result, in a scratch warehouse if it stores anything.
 A file ``<name>.sql`` beside its module states the same result in plain DuckDB SQL.
 """
 
@@ -10,25 +10,31 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import claimstar
-
 Job = Callable[[SparkSession, str], DataFrame]
 
 _PREFIX = "run_"
+_PACKAGES = ("maintenance", "models", "plans", "streaming", "warehouse")
+
+
+def _modules() -> Iterator[ModuleType]:
+    for name in _PACKAGES:
+        package = importlib.import_module(f"claimstar.{name}")
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)
 
 
 @cache
 def all_jobs() -> dict[str, Job]:
     """Every job, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(claimstar.__path__, f"{claimstar.__name__}."):
-        module = importlib.import_module(found.name)
+    for module in _modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if name.startswith(_PREFIX) and function.__module__ == module.__name__:
                 jobs[name.removeprefix(_PREFIX)] = function
