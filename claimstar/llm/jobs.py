@@ -2,7 +2,7 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
 ``embeddings`` (vec_id, embedding) as ``<name>.parquet``. A file ``<job>.sql`` beside this module
-states in plain DuckDB SQL those columns of a job that SQL can state.
+states the same result in plain DuckDB SQL.
 """
 
 from __future__ import annotations
