@@ -43,6 +43,7 @@ def all_jobs() -> dict[str, Job]:
 
 def plain_sql(job: Job) -> str | None:
     """The job's result as plain SQL over the data folder's tables, if SQL can state it."""
-    package = job.__module__.rpartition(".")[0]
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
     statement = resources.files(package) / f"{job.__name__.removeprefix(_PREFIX)}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
