@@ -1,14 +1,14 @@
 """Exact token counts of documents, without encoding the documents.
 
-A tokenizer splits text into pre-tokens and encodes each by itself. A corpus has far fewer distinct
-pre-tokens than running ones, so each is encoded once, and a document's count is the sum of
-``frequency * pieces`` over its own. No document's token ids ever exist.
+A pre-token is a run of text that no piece reaches out of, usually one word or one mark. A corpus has
+far fewer distinct pre-tokens than running ones, so each is encoded once, and a document's count is
+the sum of ``frequency * pieces`` over its own. No document's token ids ever exist.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,68 +23,15 @@ from claimstar.operators.joins import skew_safe_join
 from claimstar.runtime.scratch import materialize
 
 _COMMON_BYTES = 64
-_REMEMBERED_STRETCHES = 300_000
 _PROBE = "It's one, two.  Three\n\n4.5,\tsix...\u00a0 seven \n"
 
 
-class PreTokenizer:
-    """A tokenizer's own pre-tokens, found once per distinct stretch of text.
+def pre_tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' pre-tokens, and where each text's begin among them.
 
-    A stretch ends where no pre-token can go on: before white space that follows something else,
-    and before a full stop or comma that follows an ASCII letter.
+    Texts are cut before white space that follows something else, and before a full stop or comma
+    that follows an ASCII letter. Normalising, and any finer cut, are left to the tokenizer.
     """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        self.special = frozenset(token.content for token in added)
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._known: dict[str, tuple[str, ...]] = {}
-        plain = not any(t.lstrip or t.rstrip or t.single_word for t in added)
-        if not (plain and self._splitter and all(map(self._cuts_safely, [_PROBE, *self.special]))):
-            raise ValueError("the tokenizer must split text at white space and punctuation")
-
-    def frequencies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """Per text and distinct pre-token: the text's row, a place in a vocabulary, a frequency.
-
-        The vocabulary comes last.
-        """
-        stretches, offsets = _stretches(texts)
-        stretch_ids, distinct = columnar.encoded(stretches)
-        known = self._known
-        split = [known.get(stretch) or self._learn(stretch) for stretch in distinct.to_pylist()]
-        split = pa.array(split, pa.list_(pa.string()))
-        ids, vocabulary = columnar.encoded(split.flatten())
-        running = columnar.list_array(ids, columnar.list_offsets(split)).take(stretch_ids)
-        rows = columnar.owners(columnar.list_offsets(running)[offsets])
-        base = max(len(vocabulary), 1)
-        keys, counts = np.unique(rows * base + running.flatten().to_numpy(), return_counts=True)
-        return keys // base, keys % base, counts, vocabulary
-
-    def _learn(self, stretch: str) -> tuple[str, ...]:
-        found = self._split(stretch)
-        if len(stretch) <= _COMMON_BYTES and len(self._known) < _REMEMBERED_STRETCHES:
-            self._known[stretch] = found
-        return found
-
-    def _split(self, text: str) -> tuple[str, ...]:
-        found = []
-        for part in self._at_special.split(text):
-            if part in self.special:
-                found.append(part)
-            elif part:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                found += [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(normal)]
-        return tuple(found)
-
-    def _cuts_safely(self, text: str) -> bool:
-        stretches = _stretches(pa.array([text]))[0].to_pylist()
-        return sum(map(self._split, stretches), ()) == self._split(text)
-
-
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts' stretches, and where each text's begin among them."""
     data, offsets = columnar.byte_view(texts)
     padded = np.concatenate((np.zeros(3, np.uint8), data))
     blanks = np.flatnonzero((data == 0x20) | (data >= 0x09) & (data <= 0x0D))
@@ -100,27 +47,44 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return columnar.cut_at(data, starts), np.searchsorted(starts, offsets)
 
 
+def piece_counts(tokenizer: Tokenizer, pre_tokens: pa.Array) -> pa.Array:
+    """How many pieces the tokenizer makes of each pre-token."""
+    listed = pre_tokens.to_pylist()
+    return pa.array([len(tokenizer.encode(one, add_special_tokens=False)) for one in listed], "int32")
+
+
+def load_tokenizer(path: str) -> Tokenizer:
+    """Read a JSON file of the ``tokenizers`` library, and make sure that it respects the cuts."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = " ".join([_PROBE, *added, _PROBE])
+    whole, *parts = (
+        tokenizer.encode(text, add_special_tokens=False).ids
+        for text in [probe, *pre_tokenize(pa.array([probe]))[0].to_pylist()]
+    )
+    if tokenizer.pre_tokenizer is None or whole != [number for ids in parts for number in ids]:
+        raise ValueError("the tokenizer must split text at white space and punctuation")
+    return tokenizer
+
+
 def pre_token_table(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
-    """Each distinct ``pre_token`` of the corpus, the ``documents`` with it, and its ``pieces``."""
-    splitter = PreTokenizer(tokenizer)
-    model, special = tokenizer.model, splitter.special
+    """Each distinct ``pre_token`` of the corpus, with its ``occurrences`` and its ``pieces``."""
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in columnar.slices(batch[0], pc.binary_length(batch[0])):
-                _, ids, _, vocabulary = splitter.frequencies(texts)
-                yield pa.record_batch({"pre_token": vocabulary, "documents": np.bincount(ids)})
-
-    def pieces(pre_tokens: pa.Array) -> pa.Array:
-        listed = pre_tokens.to_pylist()
-        return pa.array([1 if one in special else len(model.tokenize(one)) for one in listed])
+                ids, distinct = columnar.encoded(pre_tokenize(texts)[0])
+                names = ["pre_token", "occurrences"]
+                yield pa.record_batch([distinct.cast(pa.string()), np.bincount(ids)], names)
 
     return (
         docs.select(text)
-        .mapInArrow(occurrences, "pre_token string, documents long")
+        .mapInArrow(counted, "pre_token string, occurrences long")
         .groupBy("pre_token")
-        .agg(F.sum("documents").alias("documents"))
-        .withColumn("pieces", sliced_udf(pieces, "int")("pre_token"))
+        .agg(F.sum("occurrences").alias("occurrences"))
+        .withColumn("pieces", sliced_udf(partial(piece_counts, tokenizer), "int")("pre_token"))
     )
 
 
@@ -144,14 +108,19 @@ def count_tokens(
     null ids each keep their own row, and an empty table gives an empty result. Other columns are
     not read, and a ``keep`` column named like a result is replaced.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer = load_tokenizer(tokenizer_path)
     table = materialize(pre_token_table(docs, tokenizer, text), "pre-tokens")
-    splitter = PreTokenizer(tokenizer)
     common, common_pieces = _commonest(table, max_common)
 
     def join_common(texts: pa.Array) -> pa.Array:
-        rows, ids, frequency, vocabulary = splitter.frequencies(texts)
-        pieces = pc.fill_null(common_pieces.take(pc.index_in(vocabulary, common)), -1).to_numpy()
+        running, starts = pre_tokenize(texts)
+        places, vocabulary = columnar.encoded(running)
+        keys = columnar.owners(starts) * len(vocabulary) + places
+        keys, frequency = np.unique(keys, return_counts=True)
+        rows, ids = np.divmod(keys, len(vocabulary))
+        found = pc.index_in(common, vocabulary.cast(common.type))
+        pieces = np.full(len(vocabulary), -1)
+        pieces[found.drop_null().to_numpy()] = common_pieces.filter(found.is_valid())
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         rare = pieces[ids] < 0
         others = columnar.struct_of(pre_token=vocabulary.take(ids[rare]), frequency=frequency[rare])
@@ -162,25 +131,25 @@ def count_tokens(
         )
 
     fields = "n_bytes long, common long, others array<struct<pre_token: string, frequency: int>>"
-    partial = materialize(
+    begun = materialize(
         docs.select(F.struct(*keep).alias("kept"), sliced_udf(join_common, fields)(text).alias("n"))
         .select("kept", "n.*", F.monotonically_increasing_id().alias("row")),
         "token-sums",
     )
     rest = (
-        skew_safe_join(partial.select("row", F.inline("others")), table, ["pre_token"], "inner", "row")
+        skew_safe_join(begun.select("row", F.inline("others")), table, ["pre_token"], "inner", "row")
         .groupBy("row")
         .agg(F.sum(F.col("frequency").cast("long") * F.col("pieces")).alias("rare"))
     )
     counts = "struct(n_bytes, common + coalesce(rare, 0) AS n_tokens)"
-    summed = partial.join(rest, "row", "left").select("kept.*", F.expr(counts).alias("_counts"))
+    summed = begun.join(rest, "row", "left").select("kept.*", F.expr(counts).alias("_counts"))
     return with_fields(summed, F.col("_counts")).drop("_counts")
 
 
 def _commonest(table: DataFrame, at_most: int) -> tuple[pa.Array, pa.Array]:
     """The commonest short pre-tokens and their pieces, chosen by a histogram instead of a sort."""
     short = table.where(F.octet_length("pre_token") <= _COMMON_BYTES)
-    level = F.floor(8 * F.log2("documents"))
+    level = F.floor(8 * F.log2("occurrences"))
     histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
     within = np.cumsum([count for _, count in histogram]) <= at_most
     levels = [value for (value, _), fits in zip(histogram, within) if fits]

@@ -5,9 +5,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from claimstar.llm.jobs import WORD_TOKENIZER, run_token_counts, tokenizer_path
-from claimstar.llm.token_counts import PreTokenizer, count_tokens, pre_token_table
+from claimstar.llm.token_counts import (
+    count_tokens,
+    load_tokenizer,
+    piece_counts,
+    pre_token_table,
+    pre_tokenize,
+)
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, sample_rows, with_clashes
 from tests.support import rows_of
 
@@ -20,22 +27,25 @@ def encoded_length(tokenizer, text):
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
-def test_frequencies_times_pieces_add_up_to_the_encoded_length(name):
+def test_the_pieces_of_the_pre_tokens_add_up_to_the_encoded_length(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    splitter = PreTokenizer(tokenizer)
 
     @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
     def check(text):
-        _, ids, counts, vocabulary = splitter.frequencies(pa.array([text]))
-        pieces = [
-            1 if one in splitter.special else len(tokenizer.model.tokenize(one))
-            for one in vocabulary.take(ids).to_pylist()
-        ]
-        assert counts @ pieces == encoded_length(tokenizer, text)
+        pieces = piece_counts(tokenizer, pre_tokenize(pa.array([text]))[0])
+        assert sum(pieces.to_pylist()) == encoded_length(tokenizer, text)
 
     check()
 
 
+def test_a_tokenizer_that_merges_across_the_cuts_is_refused(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "changed.json"))
+    with pytest.raises(ValueError, match="punctuation"):
+        load_tokenizer(str(tmp_path / "changed.json"))
+
+
 @pytest.mark.parametrize("name, max_common", [(WORD_TOKENIZER, 0), (BYTE_TOKENIZER, 40)])
 def test_odd_and_repeated_rows_are_counted_alike_through_the_shuffle(
     spark, as_if_huge, name, max_common
@@ -56,8 +66,10 @@ def test_odd_and_repeated_rows_are_counted_alike_through_the_shuffle(
 
 def test_each_distinct_pre_token_has_one_row(spark):
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
-    table = pre_token_table(docs_of(spark, ["The cat, the CAT.", "cat"]), tokenizer)
-    assert rows_of(table) == [(",", 1, 1), (".", 1, 1), ("cat", 2, 1), ("the", 1, 1)]
+    table = pre_token_table(docs_of(spark, ["A cat, a cat.", "A cat's"]), tokenizer)
+    assert rows_of(table) == [
+        (" a", 1, 1), (" cat", 2, 1), (" cat's", 1, 2), (",", 1, 1), (".", 1, 1), ("A", 2, 1)
+    ]
 
 
 def test_an_empty_table_has_no_counts(spark):
