@@ -2,7 +2,8 @@
 
 The log odds are a sum of table lookups: one table per feature, and one for each of a few pairs of
 features. Shallow trees are boosted on one term at a time, in a cycle, and each tree is added
-straight into its term's table. The tables can be read as they are to see what the model has learned.
+straight into its term's table. The tables can be read as they are to see what the model has
+learned.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ class AdditiveModel:
 
     def binned(self, features: np.ndarray) -> np.ndarray:
         """The bin of every value, with one row per feature."""
-        return np.array([np.searchsorted(*pair) for pair in zip(self.edges, features.T, strict=True)])
+        return np.array(
+            [np.searchsorted(*pair) for pair in zip(self.edges, features.T, strict=True)]
+        )
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         bins, log_odds = self.binned(features), np.full(len(features), self.intercept)

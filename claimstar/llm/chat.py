@@ -99,8 +99,9 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     """Read formatted segments back, and give per ``conv_id`` what proves that nothing was lost.
 
     ``turns_sha256`` covers each turn's role, a line break, its content and a line break, and
-    ``loss_sha256`` the ``loss_chars`` restored characters under the loss mask. A hash is sequential,
-    so one task reads a conversation's segments in turn; it holds only a batch of them at a time.
+    ``loss_sha256`` the ``loss_chars`` restored characters under the loss mask. A hash is
+    sequential, so one task reads a conversation's segments in turn; it holds only a batch of them
+    at a time.
     """
     schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -118,7 +119,9 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
 
 def _digest(segments: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens"), 0)
+    counts = dict.fromkeys(
+        ("n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens"), 0
+    )
     for segment in segments:
         formatted = segment["formatted"]
         for role, content in read_turns(formatted):

@@ -1,7 +1,7 @@
 """Typed parts of a chat turn, and the template that flattens them into training text.
 
-A turn is written ``<|im_start|>role\\ncontent<|im_end|>\\n``. An attachment stands in the content as
-a placeholder such as ``<|image|>``, which a model's input layer expands into many tokens.
+A turn is written ``<|im_start|>role\\ncontent<|im_end|>\\n``. An attachment stands in the content
+as a placeholder such as ``<|image|>``, which a model's input layer expands into many tokens.
 
 Every control string starts with ``<|``. In a text, a ``<`` that is followed by any number of
 backslashes and a ``|`` gets one more backslash, so no text can forge one and all can be restored.

@@ -129,7 +129,9 @@ def _placed(points: DataFrame, dimensions: int, longest: float, search: Search)
         return pa.repeat(dimensions + search.curves * search.axes, len(part))
 
     scale = F.when(F.col("is_item"), longest).otherwise(F.col("norm")).alias("scale")
-    numbered = points.withColumn("point", F.struct("is_item", "id", F.xxhash64("vector").alias("tag")))
+    numbered = points.withColumn(
+        "point", F.struct("is_item", "id", F.xxhash64("vector").alias("tag"))
+    )
     on_curves = materialize(
         numbered.select(
             "point", sliced_udf(keys, "array<long>", size)(F.struct("vector", scale)).alias("keys")
@@ -212,7 +214,9 @@ def _search_windows(index: DataFrame, dimensions: int, window: int, k: int) -> D
     reach = f"if(is_item, 0, {window})"
     blocks = f"sequence(greatest(place - {reach}, 0) div {rows}, (place + {reach}) div {rows})"
     dealt = (
-        index.select("*", F.size("places").alias("n"), F.posexplode("places").alias("curve", "place"))
+        index.select(
+            "*", F.size("places").alias("n"), F.posexplode("places").alias("curve", "place")
+        )
         .withColumn("block", F.explode(F.expr(blocks)))
         .selectExpr("block * n + curve AS block", "is_item", "id", "vector", "place")
         .repartition("block")
@@ -224,7 +228,9 @@ def _search_windows(index: DataFrame, dimensions: int, window: int, k: int) -> D
             (ids, items), (query_ids, queries) = (_unpacked(b, dimensions) for b in (block, asking))
             near = np.abs(asking["place"].to_numpy()[:, None] - block["place"].to_numpy()) <= window
             query, item, scores = _best(query_ids, queries, ids, items, near, k)
-            yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[item], "score": scores})
+            yield pa.record_batch(
+                {"query_id": query_ids[query], "vec_id": ids[item], "score": scores}
+            )
 
     return dealt.mapInArrow(score, _SCORED)
 

@@ -1,8 +1,8 @@
 """Group documents whose word shingles are alike, with no link missed.
 
-Links are found by the metric-space join of :mod:`claimstar.llm.metric_join`. Unrelated texts are all
-about as far from any pivot as sets can be, so in one region for the whole corpus every text would
-lie in every window. Two lossless steps therefore give the join its first regions:
+Links are found by the metric-space join of :mod:`claimstar.llm.metric_join`. Unrelated texts are
+all about as far from any pivot as sets can be, so in one region for the whole corpus every text
+would lie in every window. Two lossless steps therefore give the join its first regions:
 
 1. A text is set aside if too few of its signatures occur in any other text for it to have a link.
 2. Two of the others can link only if they share one of their rarest shingles. Texts that are
@@ -101,20 +101,26 @@ def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def _groups(texts: DataFrame, rows: DataFrame, similarity: Similarity, fits: RegionSize) -> DataFrame:
+def _groups(
+    texts: DataFrame, rows: DataFrame, similarity: Similarity, fits: RegionSize
+) -> DataFrame:
     """Per distinct ``text_key``: its set's ``size``, ``n_links`` and its component's ``leader``."""
     distinct = materialize(
         rows.groupBy("text_key", "tag")
         .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
         .where("text_key IS NOT NULL")
         .join(_isolated(texts, similarity), "tag", "left")
-        .selectExpr("text_key", "copies", "size", "struct(id IS NULL AS last, id, text_key) AS leader"),
+        .selectExpr(
+            "text_key", "copies", "size", "struct(id IS NULL AS last, id, text_key) AS leader"
+        ),
         "texts",
     )
     variants = _shingled(texts, materialize(distinct.where("size IS NULL"), "suspects"), similarity)
     sets = materialize(
         variants.groupBy("set_key").agg(
-            F.min("node").alias("node"), F.sum("copies").alias("copies"), F.min("leader").alias("leader")
+            F.min("node").alias("node"),
+            F.sum("copies").alias("copies"),
+            F.min("leader").alias("leader"),
         ),
         "sets",
     )
@@ -157,7 +163,7 @@ def _isolated(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shingled(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The suspect texts, each with its ``shingles``, their ``size`` and ``set_key``, and a ``node``."""
+    """The suspects, each with its ``shingles``, their ``size`` and ``set_key``, and a ``node``."""
 
     def shingle(part: pa.Array) -> pa.Array:
         sets = similarity.sets(part)
@@ -180,8 +186,8 @@ def _shingled(texts: DataFrame, suspects: DataFrame, similarity: Similarity) ->
 def _first_regions(variants: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``region`` for each ``node`` that may have a link, such that no link leaves a region.
 
-    A set shares at least ``percent`` of its shingles with any partner. The rarest of the shared ones
-    therefore remains when each set drops one fewer than that many of its commonest.
+    A set shares at least ``percent`` of its shingles with any partner. The rarest of the shared
+    ones therefore remains when each set drops one fewer than that many of its commonest.
     """
     held = variants.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where("count > 1")
@@ -200,8 +206,10 @@ def _first_regions(variants: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _outcomes(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Per ``set_key``: its ``n_links``, and the ``leader`` of the component that links put it in."""
-    connected = connected_components(sets.select("node"), found.selectExpr("node AS a", "root AS b"))
+    """Per ``set_key``: its ``n_links``, and the ``leader`` of its component."""
+    connected = connected_components(
+        sets.select("node"), found.selectExpr("node AS a", "root AS b")
+    )
     members = materialize(
         sets.join(connected, "node")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

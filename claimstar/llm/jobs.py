@@ -75,7 +75,7 @@ def with_checked_pieces(docs: DataFrame) -> DataFrame:
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken of each document by a mix as large as the corpus, at most three times over."""
+    """The words that a mix as large as the corpus takes of each document, in up to 3 epochs."""
     docs = read_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "words")
     mixed = mix_sources(sized, repeating_weights(sized, SOURCE_WEIGHTS))
@@ -117,7 +117,9 @@ def run_language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(4, 2)
     guessed = identify_languages(docs, learn_languages(docs.where(~held_out)))
-    return guessed.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score")
+    return guessed.select(
+        "doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score"
+    )
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,9 +157,9 @@ def learn_languages(
     """Build each language's automaton from a bounded sample of its labelled rows.
 
     Of each language, the ``sample_rows`` distinct texts with the lowest hashes each give an excerpt
-    of ``excerpt_chars`` from a place chosen by hash. Only those reach the application's own process,
-    and the model takes about 1 MB per language. Rows with a null label, or a null or empty text,
-    teach nothing, and repeated rows count once.
+    of ``excerpt_chars`` from a place chosen by hash. Only those reach the application's own
+    process, and the model takes about 1 MB per language. Rows with a null label, or a null or empty
+    text, teach nothing, and repeated rows count once.
     """
     lot = F.xxhash64(text)
     start = 1 + F.pmod(lot, F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1).cast("int")
@@ -183,8 +183,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     The score is the share of bits that the winner saves over the runner-up: 0 for a tie, which goes
     to the first name, and 1 if the model has one language. A text that is null, empty or without a
-    letter is ``und`` with score 0, as is any text if the model has no language. Repeated rows agree,
-    nulls elsewhere pass through and an empty table stays empty. Columns named like the results are
-    replaced.
+    letter is ``und`` with score 0, as is any text if the model has no language. Repeated rows
+    agree, nulls elsewhere pass through and an empty table stays empty. Columns named like the
+    results are replaced.
     """
     return with_fields(docs, sliced_udf(model.predict, "lang_pred string, score double")(text))

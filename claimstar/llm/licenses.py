@@ -158,9 +158,9 @@ def scan_licenses(
 
     ``notices`` lists the matches in order of place: the notice's ``label`` and folded ``wording``,
     the number of its first ``word`` among the text's ``n_words``, its ``start`` and exclusive
-    ``end`` in code points of the original text (all from 0), and its ``edits``. A match covers whole
-    words. ``labels`` are the distinct labels, sorted, and ``score`` is the share of the best match's
-    characters that needed no edit, or 0 without a match.
+    ``end`` in code points of the original text (all from 0), and its ``edits``. A match covers
+    whole words. ``labels`` are the distinct labels, sorted, and ``score`` is the share of the best
+    match's characters that needed no edit, or 0 without a match.
 
     A null or empty text has no words or matches, and a long one is scanned whole. Different notices
     may match at one place, and then come in the order given. Rows are scanned one by one, so

@@ -68,7 +68,9 @@ class QualityRules:
         def matching(pattern: str, longest: int) -> np.ndarray:
             found = length <= longest
             short = lines.filter(found)
-            found[found] = columnar.flags(pc.match_substring_regex(short, pattern, ignore_case=True))
+            found[found] = columnar.flags(
+                pc.match_substring_regex(short, pattern, ignore_case=True)
+            )
             return found
 
         def any_of(phrases: tuple[str, ...], frame: str, longest: int) -> np.ndarray:
@@ -129,9 +131,10 @@ def clean_lines(
     ``n_repeat_words`` in three-word windows that occur twice or more. ``base_failed`` marks a text
     that is too short or too repetitive whatever its lines are.
 
-    ``cleaned_text`` lacks the ``punctuation_lines``, ``navigation_lines`` and ``boilerplate_lines``,
-    which held ``lost_share`` of the characters. A document is ``kept`` unless it failed the base
-    rules or lost more than ``rules.max_lost_share``; exactly at a limit it passes.
+    ``cleaned_text`` lacks the ``punctuation_lines``, ``navigation_lines`` and
+    ``boilerplate_lines``, which held ``lost_share`` of the characters. A document is ``kept``
+    unless it failed the base rules or lost more than ``rules.max_lost_share``; exactly at a limit
+    it passes.
 
     A null or empty text has counts of 0, an empty cleaned text, and is not kept. Long texts are
     judged whole. Rows are judged one by one, so repeated rows agree, nulls elsewhere pass through

@@ -4,9 +4,9 @@ A region that is too large for a task is split around pivots as :mod:`claimstar.
 explains, and its parts are split again, first by Spark and then inside their tasks. Each pair of
 sets that may link meets in exactly one final region, so links can be counted without listing them.
 
-Pivots cannot separate sets that all lie within a window's width of each other, such as a large group
-of near copies. Those get their cells by hash with every window open, which is as exact, and gives
-regions of equal size.
+Pivots cannot separate sets that all lie within a window's width of each other, such as a large
+group of near copies. Those get their cells by hash with every window open, which is as exact, and
+gives regions of equal size.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ _REGIONS_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class RegionSize:
-    """About how many sets, and shingles in all, one task joins in memory. No result depends on it."""
+    """About how many sets, and shingles in all, one task joins. No result depends on it."""
 
     sets: int = 1500
     shingles: int = 800_000
@@ -49,8 +49,8 @@ def join_regions(sets: DataFrame, similarity: Similarity, fits: RegionSize) -> D
     """Find all links among the sets of each ``region``.
 
     ``sets`` has a row per distinct set: its ``node``, the ``copies`` it stands for, and its sorted
-    ``shingles``. In the result, each ``node`` is connected to its ``root``, and its ``links`` add up
-    to the copies of the other sets that it links to. A set without links has no row.
+    ``shingles``. In the result, each ``node`` is connected to its ``root``, and its ``links`` add
+    up to the copies of the other sets that it links to. A set without links has no row.
     """
     members = sets.withColumns({"side": F.lit(_BOTH), "size": F.size("shingles")})
     load = F.greatest(F.count("*") / fits.sets, F.sum("size") / fits.shingles)
@@ -127,7 +127,11 @@ def _subregions(located: DataFrame) -> DataFrame:
     side = f"if(side = {_BOTH}, int(sign(home - toward)), side)"
     cells = f"if({side} = {_RIGHT}, array(toward, home), array(home, toward))"
     return located.withColumn("toward", F.explode("windows")).withColumns(
-        {"parent": F.col("region"), "region": F.expr(f"xxhash64(region, {cells})"), "side": F.expr(side)}
+        {
+            "parent": F.col("region"),
+            "region": F.expr(f"xxhash64(region, {cells})"),
+            "side": F.expr(side),
+        }
     )
 
 

@@ -1,8 +1,8 @@
 """Mix sources to target weights, to the exact token.
 
 Each source's documents are put in an order chosen by hash. Its budget buys whole passes over the
-source and then a first part of that order, which ends inside one document. Only that place has to be
-found, by a distributed prefix sum over sizes; the documents themselves are never sorted.
+source and then a first part of that order, which ends inside one document. Only that place has to
+be found, by a distributed prefix sum over sizes; the documents themselves are never sorted.
 """
 
 from __future__ import annotations
@@ -62,9 +62,9 @@ def mix_sources(
     share ``budget``, by default the size of all documents. No target exceeds ``max_epochs`` passes
     over its source; the excess is shared again by weight until none does or all are at their limit.
 
-    The new columns are ``source_size``, the source's ``target``, and the document's ``taken``, which
-    adds up per source to the target rounded to a whole token. The order depends only on ``seed``,
-    ``identity`` and ``size``, so reruns agree however the rows are partitioned.
+    The new columns are ``source_size``, the source's ``target``, and the document's ``taken``,
+    which adds up per source to the target rounded to a whole token. The order depends only on
+    ``seed``, ``identity`` and ``size``, so reruns agree however the rows are partitioned.
 
     A null or negative size counts as 0. A null source is a source of its own, and one without a
     positive weight gets nothing. Rows equal in identity and size, null ids included, are taken
@@ -89,7 +89,9 @@ def mix_sources(
     )
     targets = sources.select("key", "source_size", _target(sources, budget, max_epochs))
     key, name = private_name("source"), private_name("plan")
-    plans = materialize(_with_cuts(targets, tied).select("key", F.struct("*")).toDF(key, name), "mix")
+    plans = materialize(
+        _with_cuts(targets, tied).select("key", F.struct("*")).toDF(key, name), "mix"
+    )
 
     keyed, census = docs.withColumn(key, _source_key(source)), tied.select(F.col("key").alias(key))
     plan, place = F.col(name), F.struct(lot.alias("lot"), tokens.alias("size"))
@@ -125,7 +127,7 @@ def _target(sources: DataFrame, budget: int | None, max_epochs: int) -> Column:
 
 
 def _with_cuts(targets: DataFrame, tied: DataFrame) -> DataFrame:
-    """Add each source's whole ``epochs``, the place of its ``cut``, and the ``part`` taken there."""
+    """Add each source's whole ``epochs``, the place of its ``cut`` and the ``part`` there."""
     whole = "floor(target + 0.5)"
     budgets = targets.selectExpr(
         "*",

@@ -110,7 +110,7 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
-    """Add ``score``: the chance, by ``model``, that the whole text has label 1. Nothing is shuffled.
+    """Add ``score``: the model's chance that the whole text has label 1. Nothing is shuffled.
 
     A null text scores as an empty one does. Equal texts score alike, nulls elsewhere pass through
     and an empty table stays empty. A column named ``score`` is replaced.

@@ -26,7 +26,8 @@ WITH worded AS (
         separators >= 2 AND chars <= 30 * (separators + 1)
             OR chars <= 30 AND regexp_full_match(trimmed,
                 '(about us|back to top|contact|contact us|home|log in|menu|next|previous|read more'
-                || '|search|share|sign in|sign up|skip to content)[[:punct:] ]*', 'i') AS navigation,
+                || '|search|share|sign in|sign up|skip to content)[[:punct:] ]*', 'i')
+            AS navigation,
         chars <= 200 AND regexp_matches(trimmed,
             'all rights reserved|cookie policy|enable javascript|lorem ipsum|privacy policy'
             || '|subscribe to our newsletter|terms of service|terms of use|uses? cookies', 'i')

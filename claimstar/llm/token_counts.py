@@ -1,8 +1,8 @@
 """Exact token counts of documents, without encoding the documents.
 
-A pre-token is a run of text that no piece reaches out of, usually one word or one mark. A corpus has
-far fewer distinct pre-tokens than running ones, so each is encoded once, and a document's count is
-the sum of ``frequency * pieces`` over its own. No document's token ids ever exist.
+A pre-token is a run of text that no piece reaches out of, usually one word or one mark. A corpus
+has far fewer distinct pre-tokens than running ones, so each is encoded once, and a document's count
+is the sum of ``frequency * pieces`` over its own. No document's token ids ever exist.
 """
 
 from __future__ import annotations
@@ -50,7 +50,9 @@ def pre_tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def piece_counts(tokenizer: Tokenizer, pre_tokens: pa.Array) -> pa.Array:
     """How many pieces the tokenizer makes of each pre-token."""
     listed = pre_tokens.to_pylist()
-    return pa.array([len(tokenizer.encode(one, add_special_tokens=False)) for one in listed], "int32")
+    return pa.array(
+        [len(tokenizer.encode(one, add_special_tokens=False)) for one in listed], "int32"
+    )
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -137,7 +139,9 @@ def count_tokens(
         "token-sums",
     )
     rest = (
-        skew_safe_join(begun.select("row", F.inline("others")), table, ["pre_token"], "inner", "row")
+        skew_safe_join(
+            begun.select("row", F.inline("others")), table, ["pre_token"], "inner", "row"
+        )
         .groupBy("row")
         .agg(F.sum(F.col("frequency").cast("long") * F.col("pieces")).alias("rare"))
     )

@@ -4,8 +4,8 @@ A text's pieces are the sequence with the highest sum of log scores, found by th
 over the matches of a double-array trie. A character that has no piece is spelt in byte pieces. The
 ``sentencepiece`` library only reads the vocabulary file.
 
-No piece has a space after anything else, so a word with the spaces before it is segmented by itself,
-and each distinct word of a batch only once.
+No piece has a space after anything else, so a word with the spaces before it is segmented by
+itself, and each distinct word of a batch only once.
 """
 
 from __future__ import annotations
@@ -127,7 +127,9 @@ class UnigramModel:
         characters = np.flatnonzero(data & 0xC0 != 0x80).astype(np.int32)
         character_ends = np.append(characters, np.int32(len(data)))[1:]
         per_word = np.diff(np.searchsorted(characters, offsets))
-        edges = self.trie.matches(data, characters, np.repeat(offsets[1:].astype(np.int32), per_word))
+        edges = self.trie.matches(
+            data, characters, np.repeat(offsets[1:].astype(np.int32), per_word)
+        )
         end_of = np.zeros(len(data), np.int32)
         end_of[characters] = character_ends
         end_of[edges[0][end_of[edges[0]] == edges[1]]] = 0
@@ -170,9 +172,9 @@ def encode_pieces(
     """Add ``output``: the piece ids of each whole text, without begin or end. Nothing is shuffled.
 
     A null text gives null and an empty one no ids. A space marker that stands in the text itself is
-    spelt in bytes, so decoding gives back every text exactly. Of equally good segmentations, the one
-    with the longer last piece wins. Repeated rows agree, nulls elsewhere pass through and an empty
-    table stays empty. A column named like ``output`` is replaced.
+    spelt in bytes, so decoding gives back every text exactly. Of equally good segmentations, the
+    one with the longer last piece wins. Repeated rows agree, nulls elsewhere pass through and an
+    empty table stays empty. A column named like ``output`` is replaced.
     """
     return docs.withColumn(output, sliced_udf(model.encode, "array<int>")(text))
 

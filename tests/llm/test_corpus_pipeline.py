@@ -59,7 +59,9 @@ def test_planted_faults_go_at_their_stage_and_clean_documents_stay(spark, tmp_pa
         ("sentencepiece", 25),
     ],
 )
-def test_a_stage_takes_odd_repeated_and_long_rows_with_clashing_columns(spark, tmp_path, name, rows):
+def test_a_stage_takes_odd_repeated_and_long_rows_with_clashing_columns(
+    spark, tmp_path, name, rows
+):
     ids = [None, *range(1, len(ODD_TEXTS))] * 2 + [99]
     docs = docs_of(spark, [*ODD_TEXTS, *ODD_TEXTS, prose(30_000, 0)], ids)
     clashing = with_clashes(docs, "score", "kept", "size", "taken", "epoch", "ids", "round_trip")

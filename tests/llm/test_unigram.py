@@ -71,7 +71,9 @@ def test_segmentations_score_as_well_as_the_librarys_own_viterbi(model, tmp_path
     theirs = SentencePieceProcessor(model_file=path).encode(lines, num_threads=1)
     assert ours == model.encode(pa.array(lines)).to_pylist()
     # The library adds scores in single precision, so it may break a near tie the other way.
-    margins = [model.scores[a].sum() - model.scores[b].sum() for a, b in zip(ours, theirs) if a != b]
+    margins = [
+        model.scores[a].sum() - model.scores[b].sum() for a, b in zip(ours, theirs) if a != b
+    ]
     assert len(margins) < len(lines) / 50 and all(0 <= margin < 0.01 for margin in margins)
 
 
