@@ -1,7 +1,7 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage takes the documents that the one before it kept. Its result is stored in the shared folder
-before the next begins, so a lost executor costs part of one stage.
+Each stage takes the documents that the one before it kept. Its result is stored in the shared
+folder before the next begins, so a lost executor costs part of one stage.
 """
 
 from __future__ import annotations
@@ -58,12 +58,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A repeated document keeps its id. Null is a source of its own, and texts without a word go.
     """
     sized = docs.withColumn("size", word_count("text"))
-    return _remeasured(repeat_documents(mix_sources(sized, repeating_weights(docs, SOURCE_WEIGHTS))))
+    return _remeasured(
+        repeat_documents(mix_sources(sized, repeating_weights(docs, SOURCE_WEIGHTS)))
+    )
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its piece ids, checked by decoding. A null text has null ids."""
-    return with_checked_pieces(docs).select("doc_id", "lang", "source", "ids", "n_tokens", "round_trip")
+    return with_checked_pieces(docs).select(
+        "doc_id", "lang", "source", "ids", "n_tokens", "round_trip"
+    )
 
 
 # Every stage works on whole texts, carries nulls in other columns along, drops columns that
