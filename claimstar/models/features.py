@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
+from claimstar.operators.skew import Census
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas import NATURAL_ID
 from claimstar.sources.feeds import Feeds, current_claims
@@ -31,11 +32,10 @@ def described_claims(feeds: Feeds, *values: str) -> DataFrame:
     """
     ids = [NATURAL_ID[feed] for feed in _DESCRIPTIONS]
     claims = current_claims(feeds.claims, *ids, "payer_type", *values)
+    census = Census(feeds.claims, ids)
     for feed, described in _DESCRIPTIONS.items():
         dimension = feeds.current(feed, *described)
-        claims = skew_safe_join(
-            claims, dimension, [NATURAL_ID[feed]], spread_by="claim_id", census=feeds.claims
-        )
+        claims = skew_safe_join(claims, dimension, [NATURAL_ID[feed]], "left", "claim_id", census)
     possible_age = F.expr("IF(age BETWEEN 0 AND 115, age, NULL)")
     return claims.drop("patient_id").withColumn("age", possible_age)
 
@@ -74,8 +74,8 @@ def learn_effects(
 
 def with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
     """Add each learned ``<factor>_effect`` to new rows. It is 0 for a null or unseen level."""
-    encoded = rows
+    encoded, census = rows, Census(rows, list(effects))
     for factor, levels in effects.items():
         named = levels.toDF(factor, f"{factor}_effect")
-        encoded = skew_safe_join(encoded, named, [factor], spread_by="claim_id", census=rows)
+        encoded = skew_safe_join(encoded, named, [factor], spread_by="claim_id", census=census)
     return encoded.fillna(0.0, [f"{factor}_effect" for factor in effects])

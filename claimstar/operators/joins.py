@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimstar.operators.frames import non_null
 from claimstar.operators.membership import possibly_among
 from claimstar.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast
-from claimstar.operators.skew import SALT, HotKeys
+from claimstar.operators.skew import SALT, Census, HotKeys
 
 _FAN_OUT_ROWS_PER_SALT = 100
 
@@ -27,12 +27,22 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataF
     itself, narrow nothing.
     """
     keys = batch.select(*on)
+    return _narrowing(stored, keys)(stored, keys)
+
+
+def _narrowing(stored: DataFrame, keys: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
     size, limit = estimated_bytes(keys), broadcast_limit(keys)
     if size > _FILTERED_BROADCASTS * limit or size >= estimated_bytes(stored):
-        return stored
-    if size > limit:
-        return possibly_among(stored, keys)
-    return stored.join(keys.distinct(), list(on), "left_semi")
+        return _whole
+    return possibly_among if size > limit else _exactly_among
+
+
+def _whole(stored: DataFrame, _: DataFrame) -> DataFrame:
+    return stored
+
+
+def _exactly_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return stored.join(keys.distinct(), keys.columns, "left_semi")
 
 
 def skew_safe_join(
@@ -41,7 +51,7 @@ def skew_safe_join(
     on: Sequence[str],
     how: str = "left",
     spread_by: Column | str = "feed_pos",
-    census: DataFrame | None = None,
+    census: DataFrame | Census | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, in which a key may be hot, to ``table``.
 
@@ -51,11 +61,15 @@ def skew_safe_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copies made of unmatched rows")
-    if fits_broadcast(table) or not (hot := HotKeys.find(rows if census is None else census, on)):
+    if fits_broadcast(table) or not (hot := _hot_keys(rows if census is None else census, on)):
         return rows.join(table, list(on), how)
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*on, SALT], how).drop(SALT)
 
 
+def _hot_keys(census: DataFrame | Census, on: Sequence[str]) -> HotKeys:
+    return census.hot[on[0]] if isinstance(census, Census) else HotKeys.find(census, on)
+
+
 def fan_out_join(
     rows: DataFrame,
     table: DataFrame,
@@ -65,15 +79,22 @@ def fan_out_join(
 ) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
-    Its output, not its input, is what must be spread. Keys are therefore salted from a few hundred
-    rows on, over a fixed number of partitions that adaptive execution will not merge again.
+    Its output, not its input, is what must be spread. Each side's keys are therefore salted from a
+    few hundred rows on, and each salt of one side meets each of the other, over a fixed number of
+    partitions that adaptive execution will not merge again.
     """
-    crowded = HotKeys.find(rows if census is None else census, on, _FAN_OUT_ROWS_PER_SALT)
-    if not crowded:
+    sides, salts = [rows, table], []
+    counted = [(rows if census is None else census, spread_by), (table, F.xxhash64(*table.columns))]
+    for own, (population, spread) in enumerate(counted):
+        if crowded := HotKeys.find(population, on, _FAN_OUT_ROWS_PER_SALT):
+            salts.append(f"{SALT}{own}")
+            sides[own] = crowded.scatter(sides[own], spread).withColumnRenamed(SALT, salts[-1])
+            sides[1 - own] = crowded.replicate(sides[1 - own]).withColumnRenamed(SALT, salts[-1])
+    if not salts:
         return rows.join(table, list(on))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = crowded.scatter(rows, spread_by).repartition(partitions, *on, SALT)
-    return salted.join(crowded.replicate(table).hint("merge"), [*on, SALT]).drop(SALT)
+    spread_rows = sides[0].repartition(partitions, *on, *salts)
+    return spread_rows.join(sides[1].hint("merge"), [*on, *salts]).drop(*salts)
 
 
 def key_lookup(
@@ -82,16 +103,16 @@ def key_lookup(
     natural_id: str,
     key: str,
     spread_by: Column | str = "feed_pos",
-    census: DataFrame | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add the dimension's surrogate ``key`` to each row, never dropping or multiplying one.
 
     Of several dimension rows with one id the highest key wins. A null or unknown id gives null.
-    A small batch of rows does not cause a large dimension to be shuffled. ``census`` is a cheaper
-    table with the same ids as ``rows``.
+    A small batch of rows does not cause a large dimension to be shuffled. ``census`` is of a
+    cheaper table with the same ids as ``rows``.
     """
     listed = non_null(dimension, natural_id).select(natural_id, key)
     if not fits_broadcast(listed):
-        listed = narrowed_to(listed, rows if census is None else census, [natural_id])
+        listed = narrowed_to(listed, rows if census is None else census.rows, [natural_id])
     keys = listed.groupBy(natural_id).agg(F.max(key).alias(key))
     return skew_safe_join(rows, keys, [natural_id], "left", spread_by, census)

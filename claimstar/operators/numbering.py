@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimstar.operators import skew
 from claimstar.operators.sizing import fits_broadcast
 from claimstar.runtime.scratch import materialize
 
@@ -68,3 +69,9 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return materialize(
         rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "positions"
     )
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a bigint that rises along ``order``, shared by at most ``ROWS_PER_SALT`` rows."""
+    placed = with_position(rows, order, name)
+    return placed.withColumn(name, F.expr(f"{name} DIV {skew.ROWS_PER_SALT}"))

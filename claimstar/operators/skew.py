@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,19 +41,29 @@ class HotKeys:
 
         A salt takes ``ROWS_PER_SALT`` rows, or ``rows_per_salt`` if that is fewer.
         """
+        return cls.find_each(rows, [on], rows_per_salt)[0]
+
+    @classmethod
+    def find_each(
+        cls, rows: DataFrame, keys: Sequence[Sequence[str]], rows_per_salt: float = math.inf
+    ) -> list[HotKeys]:
+        """:meth:`find` for several keys of one table, in one pass over it."""
         rows_per_salt = min(rows_per_salt, ROWS_PER_SALT)
         fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-        keys = rows.select(*on)
         heaviest = (
-            keys.sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*on).alias("key_hash"))
+            rows.select(*dict.fromkeys(name for on in keys for name in on))
+            .sample(fraction, seed=0)
+            .select(F.posexplode(F.array(*(F.xxhash64(*on) for on in keys))).alias("key", "hash"))
+            .groupBy("key", "hash")
             .agg(F.floor(F.count("*") / (fraction * rows_per_salt)).alias("salts"))
             .where("salts > 1")
             .orderBy(F.desc("salts"))
             .limit(MAX_HOT_KEYS)
         )
-        salts = {key_hash: min(count, MAX_SALTS) for key_hash, count in heaviest.collect()}
-        return cls(dict(keys.dtypes), salts)
+        found = [cls(dict(rows.select(*on).dtypes), {}) for on in keys]
+        for key, key_hash, count in heaviest.collect():
+            found[key].salts[key_hash] = min(count, MAX_SALTS)
+        return found
 
     def __bool__(self) -> bool:
         return bool(self.salts)
@@ -85,6 +96,18 @@ class HotKeys:
         return rows.join(F.broadcast(hot), key_hash == F.col("_key_hash"), how).drop("_key_hash")
 
 
+class Census:
+    """A table's hot keys in each of several columns, found in one pass when first needed."""
+
+    def __init__(self, rows: DataFrame, names: Sequence[str]):
+        self.rows = rows
+        self._names = names
+
+    @cached_property
+    def hot(self) -> dict[str, HotKeys]:
+        return dict(zip(self._names, HotKeys.find_each(self.rows, [[n] for n in self._names])))
+
+
 def per_key(
     rows: DataFrame,
     key: str,

@@ -16,6 +16,7 @@ from claimstar.functions.dates import calendar_attributes, date_key
 from claimstar.functions.rules import age_band
 from claimstar.operators.joins import key_lookup, skew_safe_join
 from claimstar.operators.numbering import surrogate_key
+from claimstar.operators.skew import Census
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas import (
     DIM_DATE,
@@ -125,15 +126,11 @@ def resolve_keys(claims: DataFrame, dimensions: Star, census: DataFrame | None =
 
     A patient id that finds no key is kept in ``unmatched_patient_id``, for a later repair.
     """
-    resolved = claims
-    for table in FEED_DIMENSIONS:
-        resolved = key_lookup(
-            resolved,
-            dimensions.table(table),
-            NATURAL_ID[FEED_OF[table]],
-            table.key,
-            census=claims if census is None else census,
-        )
+    ids = [NATURAL_ID[FEED_OF[table]] for table in FEED_DIMENSIONS]
+    resolved, counted = claims, Census(claims if census is None else census, ids)
+    for table, natural_id in zip(FEED_DIMENSIONS, ids):
+        dimension = dimensions.table(table)
+        resolved = key_lookup(resolved, dimension, natural_id, table.key, census=counted)
     unmatched = F.expr("CASE WHEN patient_key IS NULL THEN patient_id END")
     return resolved.withColumns(_date_keys() | {"unmatched_patient_id": unmatched})
 

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table
-from claimstar.operators.joins import key_lookup, narrowed_to, skew_safe_join
+from claimstar.operators.joins import fan_out_join, key_lookup, narrowed_to, skew_safe_join
 from claimstar.operators.latest import earliest, latest
 from claimstar.operators.membership import possibly_among
-from claimstar.operators.numbering import surrogate_key, total_before, with_position
+from claimstar.operators.numbering import in_ranges, surrogate_key, total_before, with_position
 from claimstar.operators.ranking import exact_quantiles, top_per_group
 from claimstar.operators.sizing import on_every_core
 from claimstar.operators.skew import SALT, HotKeys, per_key
@@ -195,3 +195,21 @@ def test_exact_quantiles_equal_a_full_sort(spark):
         (key, len(own), *(sorted(own)[math.ceil(q * len(own)) - 1] for q in shares.values()))
         for key, own in groups.items()
     ]
+
+
+@pytest.mark.parametrize("left, right", [(1000, 1000), (2, 3000), (3000, 2)])
+def test_the_pairs_of_one_key_are_spread_whichever_side_is_hot(spark, left, right):
+    rows = spark.range(left).selectExpr("id DIV 9999 AS key", "id AS a")
+    table = spark.range(right).selectExpr("id DIV 9999 AS key", "id AS b")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = fan_out_join(rows, table, ["key"], "a")
+        per_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.expr("a * b")))
+        _, counts, products = zip(*per_task.collect())
+    assert (sum(counts), sum(products)) == (left * right, sum(range(left)) * sum(range(right)))
+    assert max(counts) < 0.4 * left * right
+
+
+def test_ranges_follow_the_order_and_stay_small_within_one_key(spark, as_if_huge):
+    ranged = in_ranges(spark.range(50).selectExpr("0 AS key", "-id AS at"), ["key", "at"], "range")
+    ranges = [own for _, own in rows_of(ranged, "at", "range")]
+    assert ranges == sorted(ranges) and max(map(ranges.count, ranges)) == 4
