@@ -1,104 +1,108 @@
 """A stored table with one live version per claim, kept current from the update log.
 
 Corrections are scattered over all claims, so merging a batch in place would rewrite every file.
-A batch's winning updates are appended to a table of changes instead, and readers lay those over
-the claims. :meth:`ClaimBook.compact` folds them in with one rewrite, as rarely as one likes.
+A merge only adds the new versions and lists the old ones as superseded. Compaction, a command of
+its own, folds those lists in as rarely as one likes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import non_null
 from claimstar.operators.joins import narrowed_to
 from claimstar.operators.latest import latest
-from claimstar.schemas import BOOLEAN, CLAIM_SCHEMA, LONG, UPDATE_STAMP, Table, columns, pick
+from claimstar.runtime.scratch import materialize, scratch_scope
+from claimstar.schemas import CLAIM_SCHEMA, LONG, Table, applied_updates, columns, pick
 from claimstar.sources.feeds import UPDATE_ORDER, current_claims, read_source
 from claimstar.warehouse.store import Load, Snapshot, Warehouse
 
+# Up to so many ids are fetched and handed to the scan, which then skips files and pages by them.
+_SOUGHT_IDS = 256
+
+
+def _with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least the rows of the batch's claims, from a table that is clustered by claim id."""
+    ids = [claim_id for (claim_id,) in batch.select("claim_id").distinct().take(_SOUGHT_IDS + 1)]
+    if len(ids) > _SOUGHT_IDS:
+        return narrowed_to(stored, batch, ["claim_id"])
+    return stored.where(F.col("claim_id").isin(ids))
+
+
+def take_newer_updates(
+    load: Load, applied: Table, updates: DataFrame, values: Sequence[str], *also: Column
+) -> DataFrame:
+    """Each claim's winning update if it is newer than any in ``applied``, which then records it.
+
+    The result has ``values``, whether the claim is ``voided``, and the aggregates ``also``. Voids
+    are remembered too, so neither a replayed batch nor a late, older update has any effect, and the
+    order of batches does not matter.
+    """
+    marked = non_null(updates, "claim_id").withColumn("voided", F.expr("update_kind <=> 'void'"))
+    winners = latest(marked, ["claim_id"], UPDATE_ORDER, [*values, *UPDATE_ORDER, "voided"], *also)
+    if load.history.live(applied):
+        stamp = F.struct(*UPDATE_ORDER)
+        held = _with_ids_of(load.read(applied), updates).groupBy("claim_id")
+        winners = (
+            winners.join(held.agg(F.max(stamp).alias("newest")), "claim_id", "left")
+            .where(F.isnull("newest") | (stamp > F.col("newest")))
+            .drop("newest")
+        )
+    newer = materialize(winners, "updates")
+    load.append(applied, newer)
+    return newer
+
 
 class ClaimBook:
-    """The tables ``name`` and ``name_changes``, holding the claim columns ``values``."""
+    """The table ``name`` with the claim columns ``values``, and the updates that it has taken."""
 
     def __init__(self, name: str, values: Sequence[str]):
         self.values = list(values)
-        claim = pick(CLAIM_SCHEMA, "claim_id", *values)
-        self.claims = Table(name, columns(claim, last_update_id=LONG), required=("claim_id",))
-        self.changes = Table(f"{name}_changes", columns(claim, UPDATE_STAMP, voided=BOOLEAN))
+        self.applied = applied_updates(f"{name}_updates")
+        self.claims = Table(
+            name,
+            columns(pick(CLAIM_SCHEMA, "claim_id", *values), last_update_id=LONG),
+            required=("claim_id",),
+            clustered_by="claim_id",
+            companions=(self.applied,),
+        )
 
     def is_open(self, snapshot: Snapshot) -> bool:
-        return bool(snapshot.history.live(self.claims))
+        return self.claims.name in snapshot.history.tables()
 
     def open(self, load: Load, claims: DataFrame) -> None:
         """Start from the last submission of each claim in the feed."""
         current = current_claims(claims, *self.values)
         load.replace(self.claims, current.withColumn("last_update_id", F.lit(None)))
-        load.reset(self.changes)
-
-    def live(self, snapshot: Snapshot) -> DataFrame:
-        """Every claim that is not void, in its newest version."""
-        return self._overlaid(snapshot.read(self.claims), snapshot.read(self.changes))
-
-    def merge(self, load: Load, updates: DataFrame) -> int:
-        """Record the updates that are newer than any merged before, and return their number.
-
-        Voids are remembered too, so neither a replayed batch nor a late, older update has any
-        effect, and the order of batches does not matter.
-        """
-        voided = F.expr("update_kind <=> 'void'")
-        offered = self._winners(non_null(updates, "claim_id").withColumn("voided", voided))
-        stamp = F.struct(*UPDATE_ORDER)
-        changes = narrowed_to(load.read(self.changes), updates, ["claim_id"])
-        merged = changes.groupBy("claim_id").agg(F.max(stamp).alias("newest"))
-        newer = offered.join(merged, "claim_id", "left").where(
-            F.isnull("newest") | (stamp > F.col("newest"))
-        )
-        return load.append(self.changes, newer)
 
-    def merge_movements(self, load: Load, updates: DataFrame) -> DataFrame:
-        """Merge, and return the versions that came (``sign`` 1) and those they displaced (-1).
+    def merge(self, load: Load, updates: DataFrame) -> DataFrame:
+        """Apply updates; return the versions that came (``sign`` 1) and those they displaced (-1).
 
-        A summary of the book stays current by adding these up. Call it once per load.
+        A summary of the book stays current by adding these up.
         """
-        earlier = load.read(self.claims), load.read(self.changes)
-        self.merge(load, updates)
-        merged = load.added(self.changes).withColumnRenamed("update_id", "last_update_id")
-        before = self._overlaid(*(narrowed_to(rows, merged, ["claim_id"]) for rows in earlier))
-        gone = before.join(merged, "claim_id", "left_semi")
-        came = merged.where("NOT voided").select(*gone.columns)
-        return came.selectExpr("*", "1 AS sign").unionByName(gone.selectExpr("*", "-1 AS sign"))
-
-    def compact(self, load: Load) -> int:
-        """Write the changes into the claims table if any is new to it; return its row count."""
-        written = max((entry.load_no for entry in load.history.live(self.claims)), default=0)
-        if any(entry.load_no >= written for entry in load.history.live(self.changes)):
-            load.replace(self.claims, self.live(load))
-        return load.row_count(self.claims)
-
-    def _overlaid(self, claims: DataFrame, changes: DataFrame) -> DataFrame:
-        winners = self._winners(changes)
-        changed = winners.where("NOT voided").withColumnRenamed("update_id", "last_update_id")
-        untouched = claims.join(changes.select("claim_id").distinct(), "claim_id", "left_anti")
-        return untouched.unionByName(changed.select(*claims.columns))
-
-    def _winners(self, updates: DataFrame) -> DataFrame:
-        return latest(updates, ["claim_id"], UPDATE_ORDER, [*self.values, *UPDATE_ORDER, "voided"])
+        newer = take_newer_updates(load, self.applied, updates, self.values)
+        held = _with_ids_of(load.stored(self.claims), newer)
+        gone = materialize(held.join(newer, "claim_id", "left_semi"), "displaced")
+        came = newer.where("NOT voided").withColumnRenamed("update_id", "last_update_id")
+        load.revise(self.claims, gone, came)
+        names = self.claims.schema.names
+        return came.selectExpr(*names, "1 AS sign").union(gone.selectExpr(*names, "-1 AS sign"))
 
 
 CURRENT_CLAIMS = ClaimBook("current_claims", CLAIM_SCHEMA.names[1:])
 
 
-def arrival_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:
-    """The whole log, cut into ``count`` consecutive ranges of ``update_id``."""
-    first, last = updates.selectExpr("min(update_id)", "max(update_id)").first()
+def arrival_batches(rows: DataFrame, count: int, arrival: str = "update_id") -> Iterator[DataFrame]:
+    """A whole log or feed, cut into ``count`` consecutive ranges of the column ``arrival``."""
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return
     width = (last - first) // count + 1
     for start in range(first, last + 1, width):
-        yield updates.where(F.col("update_id").between(start, min(start + width - 1, last)))
+        yield rows.where(F.col(arrival).between(start, min(start + width - 1, last)))
 
 
 def merge_claim_updates(
@@ -113,10 +117,9 @@ def merge_claim_updates(
         with warehouse.load() as load:
             CURRENT_CLAIMS.open(load, claims)
     for batch in batches:
-        with warehouse.load() as load:
+        with scratch_scope(), warehouse.load() as load:
             CURRENT_CLAIMS.merge(load, batch)
-    with warehouse.load() as load:
-        return CURRENT_CLAIMS.compact(load)
+    return warehouse.snapshot().row_count(CURRENT_CLAIMS.claims)
 
 
 def run_merge_claim_updates(spark: SparkSession, data_dir: str) -> DataFrame:

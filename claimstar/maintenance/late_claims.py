@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.schemas import DIM_DATE, FACT_CLAIMS, FOREIGN_KEYS
+from claimstar.schemas import DIM_DATE, FACT_CLAIMS, FOREIGN_KEYS, REMOVED_CLAIMS
 from claimstar.sources.feeds import read_feeds
 from claimstar.warehouse.refresh import refresh
 from claimstar.warehouse.star import Star, build_calendar, build_fact
@@ -16,11 +16,20 @@ from claimstar.warehouse.store import Load, Warehouse, segment_load_no
 FIRST_LOAD_CUTOFF = date(2024, 7, 1)
 
 
+def issued_claim_keys(load: Load) -> int:
+    """The highest claim key so far, without a scan."""
+    return load.row_count(FACT_CLAIMS) + load.row_count(REMOVED_CLAIMS)
+
+
+def unlisted_dates(load: Load, claims: DataFrame) -> DataFrame:
+    """The calendar rows that these claims need and the stored calendar lacks."""
+    return build_calendar(claims).join(load.read(DIM_DATE), "date_key", "left_anti")
+
+
 def stage_claim_batch(load: Load, claims: DataFrame) -> int:
     """Append claims to the fact, continuing its keys, and their new dates to the calendar."""
-    new_dates = build_calendar(claims).join(load.read(DIM_DATE), "date_key", "left_anti")
-    fact = build_fact(claims, Star(load.read), after=load.row_count(FACT_CLAIMS))
-    _, appended = load.append_all({DIM_DATE: new_dates, FACT_CLAIMS: fact})
+    fact = build_fact(claims, Star(load.read), after=issued_claim_keys(load))
+    _, appended = load.append_all({DIM_DATE: unlisted_dates(load, claims), FACT_CLAIMS: fact})
     return appended
 
 

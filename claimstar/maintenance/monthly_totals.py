@@ -14,7 +14,7 @@ from claimstar.sources.feeds import read_source
 from claimstar.warehouse.store import Warehouse
 
 MONTHLY_TOTALS = Table("monthly_totals", columns(admit_month=DATE, claims=LONG, payments=MONEY))
-_COUNTED_CLAIMS = ClaimBook("monthly_totals_claims", ["admit_date", "avg_payment"])
+MONTHLY_CLAIMS = ClaimBook("monthly_totals_claims", ["admit_date", "avg_payment"])
 
 
 def _month_part() -> Column:
@@ -33,11 +33,11 @@ def open_monthly_totals(warehouse: Warehouse, claims: DataFrame) -> None:
 
     A summary that is stored already is kept, with all updates that it has received.
     """
-    if _COUNTED_CLAIMS.is_open(warehouse.snapshot()):
+    if MONTHLY_CLAIMS.is_open(warehouse.snapshot()):
         return
     with warehouse.load() as load:
-        _COUNTED_CLAIMS.open(load, claims)
-        totals = _per_month(load.read(_COUNTED_CLAIMS.claims).withColumn("sign", F.lit(1)))
+        MONTHLY_CLAIMS.open(load, claims)
+        totals = _per_month(load.read(MONTHLY_CLAIMS.claims).withColumn("sign", F.lit(1)))
         load.replace(MONTHLY_TOTALS, totals, _month_part())
 
 
@@ -49,14 +49,13 @@ def restate_monthly_totals(warehouse: Warehouse, updates: DataFrame) -> DataFram
     """
     before = warehouse.read(MONTHLY_TOTALS)
     with scratch_scope(), warehouse.load() as load:
-        movements = _COUNTED_CLAIMS.merge_movements(load, updates)
+        movements = MONTHLY_CLAIMS.merge(load, updates)
         changes = materialize(_per_month(movements).where("claims != 0 OR payments != 0"), "months")
         touched = {part for (part,) in changes.select(_month_part()).collect()}
         stale = [entry for entry in load.history.live(MONTHLY_TOTALS) if entry.part in touched]
         stored = load.stored(MONTHLY_TOTALS, stale).drop("segment")
         restated = add_totals(stored, changes, ["admit_month"]).where("claims > 0")
-        load.retire(MONTHLY_TOTALS, stale)
-        load.append(MONTHLY_TOTALS, restated, _month_part())
+        load.rewrite(MONTHLY_TOTALS, stale, restated, _month_part())
     return _side_by_side(before, warehouse.read(MONTHLY_TOTALS))
 
 

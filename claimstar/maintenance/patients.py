@@ -11,10 +11,11 @@ from claimstar.operators.joins import key_lookup, narrowed_to
 from claimstar.operators.latest import latest
 from claimstar.operators.numbering import surrogate_key
 from claimstar.runtime.scratch import materialize, scratch_scope
-from claimstar.schemas import DIM_DATE, DIM_PATIENTS, FACT_CLAIMS, FEED_SCHEMAS
+from claimstar.schemas import DIM_PATIENTS, FACT_CLAIMS, FEED_SCHEMAS
 from claimstar.sources.feeds import UPDATE_ORDER, read_feeds, read_source
-from claimstar.warehouse.loads import load_dimension, stage_dimensions, stage_fact
-from claimstar.warehouse.store import Load, Warehouse
+from claimstar.warehouse.loads import load_dimension
+from claimstar.warehouse.refresh import refresh
+from claimstar.warehouse.store import APART, Load, Warehouse
 
 _DETAILS = FEED_SCHEMAS["patients"].names[1:]
 
@@ -31,42 +32,44 @@ def _as_dimension_rows(patients: DataFrame) -> DataFrame:
     return DIM_PATIENTS.conform(patients.withColumn("age_group", age_band(F.col("age"))))
 
 
-def upsert_patients(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Apply each patient's newest update; return the dimension with each row's ``change_kind``.
+def stage_patient_updates(load: Load, updates: DataFrame) -> DataFrame:
+    """Apply each patient's newest update within a load; return the rows that this writes.
 
     A known id is overwritten on its highest key, the one that claims point at. Unknown ids get new
     keys in order of first arrival. A row remembers the update that it came from, so a replayed or
-    older update changes nothing.
+    older update changes nothing. No stored file is rewritten.
     """
-    with warehouse.load() as load:
-        stored = load.stored(DIM_PATIENTS).drop("segment")
-        held = latest(
-            narrowed_to(stored, updates, ["patient_id"]),
-            ["patient_id"],
-            ["patient_key"],
-            ["patient_key", *_DETAILS, *UPDATE_ORDER],
-        ).select(
-            "patient_id",
-            "patient_key",
-            F.struct(*_DETAILS).alias("held_details"),
-            F.struct(*UPDATE_ORDER).alias("held_stamp"),
-        )
-        compared = materialize(_winning_updates(updates).join(held, "patient_id", "left"), "offers")
+    held = latest(
+        narrowed_to(load.stored(DIM_PATIENTS), updates, ["patient_id"]),
+        ["patient_id"],
+        ["patient_key"],
+        ["patient_key", "segment", *_DETAILS, *UPDATE_ORDER],
+    ).select(
+        "patient_id",
+        "patient_key",
+        "segment",
+        F.struct(*_DETAILS).alias("held_details"),
+        F.struct(*UPDATE_ORDER).alias("held_stamp"),
+    )
+    compared = materialize(_winning_updates(updates).join(held, "patient_id", "left"), "offers")
 
-        differs = F.struct(*_DETAILS) != F.col("held_details")
-        known = compared.where(F.struct(*UPDATE_ORDER) > F.col("held_stamp")).withColumn(
-            "change_kind", F.when(differs, "updated")
-        )
-        unknown = compared.where("patient_key IS NULL").drop("patient_key")
-        inserted = surrogate_key(
-            unknown, "patient_key", "first_arrival", after=load.row_count(DIM_PATIENTS)
-        ).withColumn("change_kind", F.lit("inserted"))
-        changes = materialize(known.unionByName(inserted), "changes")
+    differs = F.struct(*_DETAILS) != F.col("held_details")
+    known = compared.where(F.struct(*UPDATE_ORDER) > F.col("held_stamp")).withColumn(
+        "change_kind", F.when(differs, "updated")
+    )
+    unknown = compared.where("patient_key IS NULL").drop("patient_key")
+    inserted = surrogate_key(
+        unknown, "patient_key", "first_arrival", after=load.row_count(DIM_PATIENTS)
+    ).withColumn("change_kind", F.lit("inserted"))
+    changes = materialize(known.unionByName(inserted), "changes")
+    load.revise(DIM_PATIENTS, known, _as_dimension_rows(changes))
+    return changes
 
-        if not changes.isEmpty():
-            untouched = stored.join(changes, "patient_key", "left_anti")
-            load.replace(DIM_PATIENTS, untouched.unionByName(_as_dimension_rows(changes)))
 
+def upsert_patients(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Publish :func:`stage_patient_updates`; return the dimension with each ``change_kind``."""
+    with warehouse.load() as load:
+        changes = stage_patient_updates(load, updates)
     return (
         warehouse.read(DIM_PATIENTS)
         .join(changes.select("patient_key", "change_kind"), "patient_key", "left")
@@ -81,21 +84,26 @@ def repair_late_patients(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     where it has any. The result has one row per patient added, so none on a rerun.
     """
     with scratch_scope(), warehouse.load() as load:
+        unmatched = non_null(load.stored(FACT_CLAIMS), "unmatched_patient_id")
         waiting = materialize(
-            non_null(load.stored(FACT_CLAIMS), "unmatched_patient_id")
-            .groupBy(F.col("unmatched_patient_id").alias("patient_id"), "segment")
-            .agg(F.min("claim_key").alias("first_claim")),
+            unmatched.groupBy(F.col("unmatched_patient_id").alias("patient_id")).agg(
+                F.min("claim_key").alias("first_claim")
+            ),
             "waiting",
         )
         _add_missing_patients(load, waiting, updates)
-        _set_missing_keys(load, waiting)
+        _set_missing_keys(load, unmatched)
 
     added = load.added(DIM_PATIENTS)
-    repaired = load.added(FACT_CLAIMS).groupBy("patient_key").count()
+    linked = F.expr("count_if(hospital_key IS NOT NULL AND diagnosis_key IS NOT NULL) AS linked")
+    repaired = load.added(FACT_CLAIMS).groupBy("patient_key").agg(
+        F.expr("count(*) AS rows"), linked
+    )
     return added.join(repaired, "patient_key").selectExpr(
         "patient_id",
         "patient_key",
-        "count AS repaired_claims",
+        "rows AS repaired_claims",
+        "linked AS linked_claims",
         "update_id IS NOT NULL AS resolved",
         "age",
         "state",
@@ -116,20 +124,22 @@ def _add_missing_patients(load: Load, waiting: DataFrame, updates: DataFrame) ->
     load.append(DIM_PATIENTS, _as_dimension_rows(keyed))
 
 
-def _set_missing_keys(load: Load, waiting: DataFrame) -> None:
-    """Rewrite only the fact's segments that hold a claim without a patient key."""
-    names = {name for (name,) in waiting.select("segment").distinct().collect()}
-    affected = [entry for entry in load.history.live(FACT_CLAIMS) if entry.segment in names]
-    keys = narrowed_to(load.read(DIM_PATIENTS), waiting, ["patient_id"]).selectExpr(
-        "patient_id AS unmatched_patient_id", "patient_key AS found_key"
-    )
-    repaired = (
-        key_lookup(load.stored(FACT_CLAIMS, affected), keys, "unmatched_patient_id", "found_key")
-        .withColumn("patient_key", F.coalesce("patient_key", "found_key"))
-        .drop("unmatched_patient_id")
-    )
-    load.retire(FACT_CLAIMS, affected)
-    load.append(FACT_CLAIMS, repaired)
+def with_patients_found(load: Load, unmatched: DataFrame) -> DataFrame:
+    """Those of the fact's ``unmatched`` rows whose patient is listed by now, with that key."""
+    claims = unmatched.drop("patient_key").withColumnRenamed("unmatched_patient_id", "patient_id")
+    keyed = key_lookup(claims, load.read(DIM_PATIENTS), "patient_id", "patient_key", "claim_key")
+    return non_null(keyed, "patient_key")
+
+
+def _set_missing_keys(load: Load, unmatched: DataFrame) -> None:
+    """Write the claims without a patient key again, and no others.
+
+    Loads set those claims apart, so their segments simply go. Only compaction mixes them in.
+    """
+    apart = [entry for entry in load.history.live(FACT_CLAIMS) if entry.part == APART]
+    mixed_in = unmatched.where(~F.col("segment").isin([entry.segment for entry in apart]))
+    load.retire(FACT_CLAIMS, apart)
+    load.revise(FACT_CLAIMS, mixed_in, with_patients_found(load, unmatched))
 
 
 def run_upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +150,7 @@ def run_upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_repair_late_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load patients and claims, then add the patients that only claims name and fix their keys."""
-    warehouse, feeds = Warehouse.scratch(spark), read_feeds(spark, data_dir)
-    with warehouse.load() as load:
-        stage_dimensions(load, feeds, DIM_PATIENTS, DIM_DATE)
-        stage_fact(load, feeds.claims, unmatched_apart=True)
+    """Load the star, then add the patients that only claims name and fix those claims' keys."""
+    warehouse = Warehouse.scratch(spark)
+    refresh(warehouse, read_feeds(spark, data_dir))
     return repair_late_patients(warehouse, read_source(spark, data_dir, "patient_updates"))

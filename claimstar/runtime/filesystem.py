@@ -48,6 +48,12 @@ def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
 
 
+def file_names(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """Names of the folder's plain files that match a glob."""
+    files = (entry for entry in _entries(spark, folder, pattern) if entry.isFile())
+    return {entry.getPath().getName() for entry in files}
+
+
 def entry_count(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     """How many of the folder's entries match a glob, without fetching their names."""
     return len(_entries(spark, folder, pattern))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -44,12 +45,19 @@ class Table:
 
     ``required`` columns should never be null; Parquet cannot enforce that, so the checks do.
     ``lineage`` columns are stored for the jobs' own use and hidden from SQL readers.
+
+    Rows with a value in the column ``set_apart`` are stored apart from the others, so that they can
+    be rewritten alone. Files are sorted by ``clustered_by``, so that a search for a few of its
+    values skips most of them. ``companions`` describe the table's contents and are emptied with it.
     """
 
     name: str
     schema: StructType
     required: tuple[str, ...] = ()
     lineage: StructType = field(default_factory=StructType)
+    set_apart: str | None = None
+    clustered_by: str | None = None
+    companions: tuple[Table, ...] = ()
 
     @property
     def key(self) -> str:
@@ -60,6 +68,11 @@ class Table:
     def stored_schema(self) -> StructType:
         return columns(self.schema, self.lineage)
 
+    @cached_property
+    def superseded(self) -> Table:
+        """The list of stored rows that no longer count, by key and ``source`` segment."""
+        return Table(f"{self.name}_superseded", columns(pick(self.schema, self.key), source=STRING))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select and cast ``rows`` by name. Lineage columns that are not offered become null."""
         offered = set(rows.columns)
@@ -163,6 +176,16 @@ _CALENDAR = columns(
     is_weekend=BOOLEAN,
 )
 DIM_DATE = Table("dim_date", _CALENDAR, required=tuple(_CALENDAR.names))
+
+
+def applied_updates(name: str) -> Table:
+    """A table that remembers which updates a table of claims has taken, voids included."""
+    return Table(name, columns(columns(claim_id=STRING), UPDATE_STAMP), clustered_by="claim_id")
+
+
+FACT_UPDATES = applied_updates("fact_updates")
+# Rows that updates took out of the fact. Their keys are never issued again.
+REMOVED_CLAIMS = Table("removed_claims", columns(claim_key=LONG, claim_id=STRING))
 FACT_CLAIMS = Table(
     "fact_claims",
     columns(
@@ -190,6 +213,8 @@ FACT_CLAIMS = Table(
         "discharge_date_key",
     ),
     lineage=columns(feed_pos=LONG, unmatched_patient_id=STRING),
+    set_apart="unmatched_patient_id",
+    companions=(FACT_UPDATES, REMOVED_CLAIMS),
 )
 
 # In load order: the fact comes after everything that it refers to.

@@ -19,6 +19,7 @@ from claimstar.runtime.filesystem import entry_count
 from claimstar.runtime.scratch import scratch_folder, scratch_scope
 from claimstar.schemas import SOURCE_SCHEMAS
 from claimstar.sources.feeds import read_source, source_path
+from claimstar.warehouse.load_log import stream_label
 from claimstar.warehouse.loads import merge_small_segments
 from claimstar.warehouse.store import Load, Warehouse
 
@@ -76,7 +77,7 @@ def start_loading(
     def load_once(batch: DataFrame, batch_id: int) -> None:
         # The id lasts as long as the job's progress does, and batch numbers restart with a new one.
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"stream {name} {stream_id} batch {batch_id}"
+        label = stream_label(f"{name} {stream_id}", batch_id)
         if warehouse.has_loaded(label):
             return
         with scratch_scope(), warehouse.load(label) as load:

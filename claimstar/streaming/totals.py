@@ -41,14 +41,14 @@ HOSPITAL_TOTALS = Table(
     "hospital_totals",
     columns(provider_id=LONG, live_claims=LONG, updated_claims=LONG, total_payments=MONEY),
 )
-_COUNTED_CLAIMS = ClaimBook("hospital_totals_claims", ["provider_id", "avg_payment"])
+HOSPITAL_CLAIMS = ClaimBook("hospital_totals_claims", ["provider_id", "avg_payment"])
 
 FILING_DEADLINE_DAYS = 90
 
 # The columns that each job reads from its stream.
 _STATE_MONTH_INPUT = ["provider_id", "admit_date", "avg_payment"]
 _INTAKE_INPUT = ["submitted_at", "provider_id", "admit_date", "discharge_date", "avg_payment"]
-_UPDATE_INPUT = ["update_id", "updated_at", "update_kind", "claim_id", *_COUNTED_CLAIMS.values]
+_UPDATE_INPUT = ["update_id", "updated_at", "update_kind", "claim_id", *HOSPITAL_CLAIMS.values]
 
 
 def start_state_month_payments(
@@ -126,11 +126,11 @@ def _per_hospital(signed_claims: DataFrame) -> DataFrame:
 
 def open_hospital_totals(warehouse: Warehouse, claims: DataFrame) -> None:
     """Store each hospital's figures from the last submission of each claim, unless done before."""
-    if _COUNTED_CLAIMS.is_open(warehouse.snapshot()):
+    if HOSPITAL_CLAIMS.is_open(warehouse.snapshot()):
         return
     with warehouse.load() as load:
-        _COUNTED_CLAIMS.open(load, claims)
-        counted = load.read(_COUNTED_CLAIMS.claims).withColumn("sign", F.lit(1))
+        HOSPITAL_CLAIMS.open(load, claims)
+        counted = load.read(HOSPITAL_CLAIMS.claims).withColumn("sign", F.lit(1))
         load.replace(HOSPITAL_TOTALS, _per_hospital(counted))
 
 
@@ -140,7 +140,7 @@ def start_hospital_totals(
     """Keep opened hospital totals current: add each update, and take out what it displaces."""
 
     def stage(load: Load, arrived: DataFrame) -> None:
-        changes = _per_hospital(_COUNTED_CLAIMS.merge_movements(load, arrived))
+        changes = _per_hospital(HOSPITAL_CLAIMS.merge(load, arrived))
         totals = add_totals(load.read(HOSPITAL_TOTALS), changes, ["provider_id"])
         load.replace(HOSPITAL_TOTALS, totals.where("live_claims > 0"))
 

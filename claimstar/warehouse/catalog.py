@@ -1,13 +1,14 @@
 """What SQL users see of a warehouse: its namespace and its tables.
 
 Each table ``t`` is a view over an external Parquet table ``t_segments``. The view shows the
-partitions that ``load_log`` lists as live, so one new log file changes all tables at once.
+partitions that ``load_log`` lists as live, so one new log file changes all tables at once. It
+leaves out the rows that ``t_superseded`` lists, if the table has ever had any.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,26 +62,33 @@ class Namespace:
         finally:
             self.spark.sql(f"USE {earlier}")
 
-    def declare(self, table: Table, location: str) -> None:
-        """Create the table, recording its required columns as column comments."""
+    def declare(self, table: Table, folder: str, log_folder: str, revised: bool = False) -> None:
+        """Create the table, recording its required columns as column comments.
+
+        A ``revised`` table leaves out its superseded rows, and may have been declared before.
+        """
         name = f"{self.name}.{table.name}"
         log = f"{self.name}.{LOAD_LOG.name}"
-        self._create_external(LOAD_LOG.name, LOAD_LOG, location)
-        self._create_external(f"{table.name}_segments", table, location, "segment STRING")
+        self._create_external(LOAD_LOG.name, LOAD_LOG, log_folder)
+        self._create_external(f"{table.name}_segments", table, folder, "segment STRING")
         commented = ", ".join(
             f"{column} COMMENT '{REQUIRED_COMMENT}'" if column in table.required else column
             for column in table.schema.names
         )
+        without_superseded = (
+            f"LEFT ANTI JOIN {self.name}.{table.superseded.name} AS old"
+            f" ON old.{table.key} = own.{table.key} AND old.source = own.segment"
+        )
         self.spark.sql(
-            f"CREATE VIEW {name} ({commented}) AS"
-            f" SELECT {', '.join(table.schema.names)} FROM {name}_segments"
+            f"CREATE {'OR REPLACE' if revised else ''} VIEW {name} ({commented}) AS"
+            f" SELECT {', '.join(table.schema.names)} FROM {name}_segments AS own"
+            f" {without_superseded if revised else ''}"
             f" WHERE array_contains(({live_segments_sql(log, table)}), segment)"
         )
 
-    def _create_external(self, name: str, table: Table, location: str, partition: str = "") -> None:
+    def _create_external(self, name: str, table: Table, folder: str, partition: str = "") -> None:
         if self.has(name):
             return
-        folder = f"{location}/{table.name}"
         make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE {self.name}.{name} ({_column_list(table.stored_schema)}) USING parquet"
@@ -97,6 +105,24 @@ class Namespace:
                 f"ALTER TABLE {self.name}.{table.name}_segments ADD IF NOT EXISTS {partitions}"
             )
 
+    def keep_segments(self, table_name: str, names: Container[str]) -> None:
+        """Make the catalog forget the table's other segments. Their files stay."""
+        if not self.has(f"{table_name}_segments"):
+            return
+        stored = f"{self.name}.{table_name}_segments"
+        listed = self.spark.sql(f"SHOW PARTITIONS {stored}").collect()
+        known = (partition.removeprefix("segment=") for (partition,) in listed)
+        others = [f"PARTITION (segment = {_literal(name)})" for name in known if name not in names]
+        if others:
+            self.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS {', '.join(others)}")
+
+    def follow_log(self, folder: str) -> None:
+        """Have SQL queries read the log from the folder in which it now goes on."""
+        if self.has(LOAD_LOG.name):
+            log = f"{self.name}.{LOAD_LOG.name}"
+            self.spark.sql(f"ALTER TABLE {log} SET LOCATION {_literal(folder)}")
+            self.refresh()
+
     def drop(self, table: Table) -> None:
         """Drop the table if it is present, whoever made it."""
         name = f"{self.name}.{table.name}"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimstar.runtime.session import concurrently
 from claimstar.schemas import (
@@ -18,7 +17,7 @@ from claimstar.schemas import (
 )
 from claimstar.sources.feeds import Feeds, read_feeds
 from claimstar.warehouse.star import Star, build_calendar, build_dimension, build_fact
-from claimstar.warehouse.store import Load, Warehouse
+from claimstar.warehouse.store import APART, Load, Warehouse
 
 
 def truncate_load(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
@@ -35,12 +34,11 @@ def merge_small_segments(
     This keeps frequent appends from slowing readers down. It returns the rows rewritten.
     """
     live = warehouse.history().live(table)
-    small = [entry for entry in live if entry.part is None and entry.row_count < small_rows]
+    small = [own for own in live if own.part in (None, APART) and own.row_count < small_rows]
     if len(small) < at_least:
         return 0
     with warehouse.load() as load:
-        load.retire(table, small)
-        return load.append(table, load.stored(table, small))
+        return load.rewrite(table, small, load.stored(table, small))
 
 
 def stage_dimensions(load: Load, feeds: Feeds, *tables: Table) -> None:
@@ -55,15 +53,9 @@ def stage_dimensions(load: Load, feeds: Feeds, *tables: Table) -> None:
     concurrently(load.warehouse.spark, stage, tables or (*FEED_DIMENSIONS, DIM_DATE))
 
 
-def stage_fact(load: Load, claims: DataFrame, unmatched_apart: bool = False) -> None:
-    """Replace the fact within a load, taking its keys from that load's dimensions.
-
-    ``unmatched_apart`` stores the claims of unknown patients in a segment of their own. The write
-    costs a little more, and repairing their keys later then rewrites nothing else.
-    """
-    part = F.expr("IF(unmatched_patient_id IS NULL, 'matched', 'unmatched')")
-    fact = build_fact(claims, Star(load.read))
-    load.replace(FACT_CLAIMS, fact, part if unmatched_apart else None)
+def stage_fact(load: Load, claims: DataFrame) -> None:
+    """Replace the fact within a load, taking its keys from that load's dimensions."""
+    load.replace(FACT_CLAIMS, build_fact(claims, Star(load.read)))
 
 
 def load_dimension(warehouse: Warehouse, feeds: Feeds, table: Table) -> int:

@@ -2,17 +2,17 @@
 
 A load writes its rows to new folders, called segments, and then publishes them by adding one file
 to the load log. Until then readers see the earlier tables, so a job can stop anywhere and simply be
-run again. No stored file is ever overwritten or deleted. A warehouse has one writer at a time.
+run again. No stored file is ever overwritten: a row is changed by adding its new version and
+listing the old one as superseded. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table
-from claimstar.runtime.filesystem import entry_names, exists
+from claimstar.runtime.filesystem import entry_names, locate
 from claimstar.runtime.scratch import at_scope_end, scratch_folder
 from claimstar.runtime.session import concurrently
 from claimstar.schemas import STAR_TABLES, STRING, Table, columns
@@ -30,6 +30,9 @@ from claimstar.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
 
+# The part that holds the rows which a table sets apart.
+APART = "apart"
+
 
 class _Written(NamedTuple):
     segment: str
@@ -56,6 +59,8 @@ class Warehouse:
         self.namespace = Namespace(spark, namespace)
         self.location = self.namespace.location()
         self._log = LoadLog(spark, self.location)
+        self._followed_log = self._log.folder
+        self._own_folders: set[str] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, namespace: str, location: str | None = None) -> Warehouse:
@@ -67,9 +72,10 @@ class Warehouse:
         Namespace(spark, namespace).create(location)
         warehouse = cls(spark, namespace)
         history = warehouse.history()
+        warehouse._follow_log()
         star = {table.name: table for table in STAR_TABLES}
-        newest = {entry.tbl: entry for entry in history.entries if entry.segment}
-        for name in dict.fromkeys(entry.tbl for entry in history.entries):
+        newest = {entry.tbl: entry for entry in history.summary().entries if entry.segment}
+        for name in history.tables():
             if warehouse.namespace.has(name):
                 continue
             if name in star:
@@ -98,9 +104,16 @@ class Warehouse:
         return self.snapshot().read(table)
 
     def star(self) -> Star:
-        """The five star tables of one snapshot, or plain tables that another tool has loaded."""
+        """The five star tables of one snapshot. Any may be a plain table that another tool made."""
         snapshot = self.snapshot()
-        return Star(snapshot.read if snapshot.history.loads else self.namespace.table)
+
+        def opened(table: Table) -> DataFrame:
+            is_plain = table.name not in snapshot.history.tables() and self.namespace.has(
+                table.name
+            )
+            return self.namespace.table(table) if is_plain else snapshot.read(table)
+
+        return Star(opened if snapshot.history.loads else self.namespace.table)
 
     def has_loaded(self, label: str) -> bool:
         """Whether the input with this label is already in."""
@@ -112,10 +125,14 @@ class Warehouse:
 
     def publish(self, load: Load) -> None:
         """Make everything that the load has written visible at once."""
+        if load.entries and self._log.is_full:
+            self._summarise_log()
+        self._follow_log()
         for table in load.tables:
             self._register(table, load.history)
         if load.entries:
             self._log.append(load.entries)
+            self._own_folders |= {self.folder_of(e) for e in load.entries if e.action == ADD}
             self.namespace.refresh()
         logger.info("rows loaded into %s: %s", self.namespace.name, load.loaded_rows)
 
@@ -131,16 +148,50 @@ class Warehouse:
         return f"{self.location}/{entry.tbl}/segment={entry.segment}"
 
     def retired_folders(self) -> list[str]:
-        """Folders that no table uses any more, for a retention job to remove."""
-        return [self.folder_of(entry) for entry in self.history().entries if entry.action == RETIRE]
+        """Folders that were replaced, or left by a stopped load, for a retention job to remove."""
+        history = self.history()
+        live = {self.folder_of(entry) for entry in history.summary().entries}
+        folders = (
+            f"{self.location}/{table}/{name}"
+            for table in history.tables()
+            for name in entry_names(self.spark, f"{self.location}/{table}", "segment=load*")
+            if int(name.removeprefix("segment=load").partition("-")[0]) <= history.loads
+        )
+        return [folder for folder in folders if folder not in live]
+
+    def free_own_retired(self) -> None:
+        """Remove the replaced folders that this very object has published, and no others."""
+        live = {self.folder_of(entry) for entry in self.history().summary().entries}
+        for folder in self._own_folders - live:
+            file_system, path = locate(self.spark, folder)
+            file_system.delete(path, True)
+        self._own_folders &= live
+
+    def _summarise_log(self) -> None:
+        """Start a new folder of the log, and forget the segments that the full one never had."""
+        history = self.history()
+        if self._log.is_full:
+            recent = {entry.segment for entry in history.entries}
+            for name in history.tables():
+                self.namespace.keep_segments(name, recent)
+            self._own_folders &= set(map(self.folder_of, history.entries))
+            self._log.summarise()
+
+    def _follow_log(self) -> None:
+        if self._followed_log != self._log.folder:
+            self.namespace.follow_log(self._log.folder)
+            self._followed_log = self._log.folder
 
     def _register(self, table: Table, history: History) -> None:
-        segments = history.live(table)
-        if self.namespace.is_declared(table):
-            segments = [entry for entry in segments if entry.load_no == history.loads]
-        else:
-            self.namespace.declare(table, self.location)
-        self.namespace.add_segments(table, (entry.segment for entry in segments))
+        segments, revisions = history.live(table), history.live(table.superseded)
+        declared = self.namespace.is_declared(table)
+        if not declared or revisions and revisions[0].load_no == history.loads:
+            if revisions:
+                self._register(table.superseded, history)
+            folder = f"{self.location}/{table.name}"
+            self.namespace.declare(table, folder, self._log.folder, bool(revisions))
+        unlisted = (entry for entry in segments if not declared or entry.load_no == history.loads)
+        self.namespace.add_segments(table, (entry.segment for entry in unlisted))
 
 
 class Snapshot:
@@ -154,20 +205,27 @@ class Snapshot:
         """The table's declared columns. A table that was never loaded is empty."""
         return self.stored(table).selectExpr(*table.schema.names)
 
-    def stored(self, table: Table, segments: Iterable[Entry] | None = None) -> DataFrame:
+    def stored(self, table: Table, segments: Sequence[Entry] | None = None) -> DataFrame:
         """The table, or some of its segments, with its lineage columns and ``segment``."""
+        rows = self._scan(table, self.history.live(table) if segments is None else segments)
+        if not self.history.live(table.superseded):
+            return rows
+        old = self.read(table.superseded).toDF(table.key, "segment")
+        return rows.join(old, old.columns, "left_anti").select(*rows.columns)
+
+    def row_count(self, table: Table) -> int:
+        """The table's size according to the log, without a scan."""
+        stored, old = map(self.history.live, (table, table.superseded))
+        return sum(entry.row_count for entry in stored) - sum(entry.row_count for entry in old)
+
+    def _scan(self, table: Table, segments: Sequence[Entry]) -> DataFrame:
         spark = self.warehouse.spark
         schema = columns(table.stored_schema, segment=STRING)
-        chosen = self.history.live(table) if segments is None else segments
-        paths = [self.warehouse.folder_of(entry) for entry in chosen]
+        paths = [self.warehouse.folder_of(entry) for entry in segments]
         if not paths:
             return inline_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", self._folder(table)).parquet(*paths)
 
-    def row_count(self, table: Table) -> int:
-        """The table's size according to the log, without a scan."""
-        return sum(entry.row_count for entry in self.history.live(table))
-
     def _folder(self, table: Table) -> str:
         return f"{self.warehouse.location}/{table.name}"
 
@@ -198,7 +256,7 @@ class Load(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, part: Column | None = None) -> int:
         """Make ``rows`` the table's whole contents. They may be derived from the table itself."""
-        self.retire(table, self.history.live(table))
+        self._empty(table)
         return self._add(table, self._write(table, rows, part))
 
     def append(self, table: Table, rows: DataFrame, part: Column | None = None) -> int:
@@ -221,17 +279,39 @@ class Load(Snapshot):
     def added(self, table: Table) -> DataFrame:
         """The rows that this load has added to the table, with their lineage columns."""
         own = [entry for entry in self.history.live(table) if entry.load_no == self.load_no]
-        return self.stored(table, own).drop("segment")
+        return self._scan(table, own).drop("segment")
 
-    def retire(self, table: Table, segments: Iterable[Entry]) -> None:
-        """Take whole segments out of the table."""
+    def revise(self, table: Table, old: DataFrame, new: DataFrame) -> None:
+        """Take the ``old`` rows out of the table and put the ``new`` ones in, touching no file.
+
+        ``old`` has the key and ``segment`` of distinct rows of :meth:`stored`.
+        """
+        superseded = old.selectExpr(table.key, "segment AS source")
+        self.append_all({table.superseded: superseded, table: new})
+
+    def rewrite(
+        self, table: Table, segments: Sequence[Entry], rows: DataFrame, part: Column | None = None
+    ) -> int:
+        """Put ``rows``, which may be derived from these segments, in their place."""
+        self.retire(table, segments)
+        return self.append(table, rows, part)
+
+    def retire(self, table: Table, segments: Sequence[Entry]) -> None:
+        """Take whole segments out of the table, and forget which of their rows were superseded."""
         self._record(table, [(RETIRE, entry.segment, entry.part) for entry in segments])
+        if segments and (revisions := self.history.live(table.superseded)):
+            remaining = F.col("source").isin([entry.segment for entry in self.history.live(table)])
+            self.rewrite(table.superseded, revisions, self.read(table.superseded).where(remaining))
 
     def reset(self, table: Table) -> None:
         """Empty the table and forget which labelled inputs it has received."""
-        self.retire(table, self.history.live(table))
+        self._empty(table)
         self._record(table, [(RESET,)])
 
+    def _empty(self, table: Table) -> None:
+        for emptied in (table, *filter(self.history.live, table.companions)):
+            self.retire(emptied, self.history.live(emptied))
+
     def _record(self, table: Table, changes: list[tuple]) -> None:
         entries = [Entry(self.load_no, self.label, table.name, *change) for change in changes]
         with self._recording:
@@ -252,37 +332,46 @@ class Load(Snapshot):
         return rows
 
     def _write(self, table: Table, rows: DataFrame, part: Column | None) -> list[_Written]:
-        if part is None:
-            return [self._write_whole(table, table.conform(rows))]
-        return self._write_parts(table, table.conform(rows), part)
-
-    def _write_whole(self, table: Table, rows: DataFrame) -> _Written:
-        """Write one segment, unless a stopped run of this very load has already finished it."""
-        spark, folder = self.warehouse.spark, self._folder(table)
-        source = hashlib.sha256((self.label or uuid.uuid4().hex).encode()).hexdigest()
-        earlier_changes = sum(entry.tbl == table.name for entry in self.entries)
-        step = f"load{self.load_no}-{source[:16]}-{earlier_changes}"
-        for earlier in entry_names(spark, folder, f"segment={step}-*") if self.label else ():
-            if exists(spark, f"{folder}/{earlier}/_SUCCESS"):
-                kept = spark.read.schema(table.stored_schema).parquet(f"{folder}/{earlier}")
-                count = self._counted(table, *kept.agg(*_tallies(table)).first())
-                return _Written(earlier.removeprefix("segment="), None, count)
-
-        segment = f"{step}-{uuid.uuid4().hex[:8]}"
+        """Write new segments. What a stopped load has left behind is never taken for them."""
+        rows = table.conform(rows)
+        if table.clustered_by:
+            rows = rows.orderBy(table.clustered_by)
+        name = f"load{self.load_no}-{uuid.uuid4().hex[:16]}"
+        if part is not None:
+            return self._write_parts(table, rows, f"{name}-", part)
+        if table.set_apart:
+            return self._write_apart(table, rows, name)
         seen = Observation()
-        rows.observe(seen, *_tallies(table)).write.parquet(f"{folder}/segment={segment}")
-        return _Written(segment, None, self._counted(table, **seen.get))
-
-    def _write_parts(self, table: Table, rows: DataFrame, part: Column) -> list[_Written]:
+        rows.observe(seen, *_tallies(table)).write.parquet(f"{self._folder(table)}/segment={name}")
+        return [_Written(name, None, self._counted(table, **seen.get))]
+
+    def _write_apart(self, table: Table, rows: DataFrame, name: str) -> list[_Written]:
+        segment = F.expr(f"IF({table.set_apart} IS NULL, '{name}', '{name}-{APART}')")
+        counts = self._write_by(table, rows, segment, apart=F.count(table.set_apart))
+        both = [
+            _Written(name, None, counts["rows"] - counts["apart"]),
+            _Written(f"{name}-{APART}", APART, counts["apart"]),
+        ]
+        return [written for written in both if written.row_count]
+
+    def _write_parts(
+        self, table: Table, rows: DataFrame, prefix: str, part: Column
+    ) -> list[_Written]:
+        self._write_by(table, rows, F.concat(F.lit(prefix), F.coalesce(part, F.lit("none"))))
         spark, folder = self.warehouse.spark, self._folder(table)
-        prefix = f"load{self.load_no}-{uuid.uuid4().hex[:16]}-"
-        named = rows.withColumn("segment", F.concat(F.lit(prefix), F.coalesce(part, F.lit("none"))))
-        seen = Observation()
-        named.observe(seen, *_tallies(table)).write.parquet(folder, "append", partitionBy="segment")
-        self._counted(table, **seen.get)
         paths = [f"{folder}/{name}" for name in entry_names(spark, folder, f"segment={prefix}*")]
         if not paths:
             return []
-        written = spark.read.schema(named.schema).option("basePath", folder).parquet(*paths)
+        schema = columns(table.stored_schema, segment=STRING)
+        written = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
         sizes = sorted(written.groupBy("segment").count().collect())
         return [_Written(segment, segment.removeprefix(prefix), count) for segment, count in sizes]
+
+    def _write_by(self, table: Table, rows: DataFrame, segment: Column, **also: Column) -> dict:
+        """Write each row to its ``segment``; return the tallies and the aggregates ``also``."""
+        seen, further = Observation(), (value.alias(name) for name, value in also.items())
+        observed = rows.withColumn("segment", segment).observe(seen, *_tallies(table), *further)
+        observed.write.parquet(self._folder(table), "append", partitionBy="segment")
+        tallies = seen.get
+        self._counted(table, tallies["rows"], tallies["nulls"])
+        return tallies

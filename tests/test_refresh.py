@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from claimstar.plans.quality.validation import validate_load
-from claimstar.schemas import DIM_HOSPITALS, DIM_PATIENTS, FACT_CLAIMS, STAR_TABLES
+from claimstar.schemas import DIM_HOSPITALS, DIM_PATIENTS, FACT_CLAIMS, STAR_TABLES, Table
 from claimstar.warehouse import refresh as refreshing
 from claimstar.warehouse.checks import key_integrity_check, required_column_check
 from claimstar.warehouse.loads import truncate_load
@@ -31,7 +31,7 @@ def test_provisioning_again_empties_the_star_and_nothing_else(spark, warehouse):
     assert ("dim_hospitals", "zip_code", 7, "string", False, 0) in described
 
 
-def test_a_stopped_refresh_shows_nothing_and_its_restart_keeps_the_dimensions(
+def test_a_stopped_refresh_shows_nothing_and_its_restart_loads_corrected_feeds(
     spark, warehouse, monkeypatch
 ):
     refresh(warehouse, feeds_of(spark))
@@ -39,15 +39,14 @@ def test_a_stopped_refresh_shows_nothing_and_its_restart_keeps_the_dimensions(
     feeds = feeds_of(spark, hospitals=[{"provider_id": 9}, {}], claims=[{}, {"claim_id": "C2"}])
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(refreshing, "stage_fact", stop)
-        refresh(warehouse, feeds, label="second")
+        refresh(warehouse, feeds_of(spark, hospitals=[{"provider_id": 8}]), label="second")
     assert star_rows(warehouse) == earlier
-    written = stored_files(warehouse, DIM_HOSPITALS)
 
     refresh(Warehouse(spark, warehouse.namespace.name), feeds, label="second")
     uninterrupted = Warehouse.scratch(spark)
     refresh(uninterrupted, feeds)
     assert star_rows(warehouse) == star_rows(uninterrupted)
-    assert stored_files(warehouse, DIM_HOSPITALS) == written
+    assert sum(DIM_HOSPITALS.name in folder for folder in warehouse.retired_folders()) == 2
 
 
 def test_a_faulty_delivery_is_refused_before_anything_is_written(spark, warehouse):
@@ -109,6 +108,13 @@ def test_validation_reads_plain_tables_and_reports_moved_and_missing_columns(spa
     ]
 
 
+def test_plain_star_tables_stay_readable_after_a_load_of_another_table(spark, warehouse):
+    numbers = spark.range(3)
+    numbers.write.saveAsTable(f"{warehouse.namespace.name}.{FACT_CLAIMS.name}")
+    truncate_load(warehouse, Table("notes", numbers.schema), numbers)
+    assert warehouse.star().fact.count() == 3
+
+
 def test_a_stored_star_is_found_again_by_its_folder(spark, warehouse):
     refresh_with_quarantine(warehouse, feeds_of(spark, claims=[{}, {"claim_id": None}]))
     attached = Warehouse.create(spark, f"attached_{uuid.uuid4().hex}", warehouse.location)

@@ -1,5 +1,6 @@
 """Stored tables change together or not at all, for the library and for SQL readers alike."""
 
+import uuid
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from claimstar.operators.frames import inline_table
 from claimstar.runtime.scratch import materialize, scratch_folder, scratch_scope
 from claimstar.schemas import LONG, STRING, Table, columns
-from claimstar.warehouse.load_log import ConcurrentLoad
+from claimstar.warehouse import load_log
+from claimstar.warehouse.load_log import ADD, RETIRE, ConcurrentLoad, Entry, LoadLog, stream_label
 from claimstar.warehouse.loads import merge_small_segments, truncate_load
 from claimstar.warehouse.store import Warehouse
 from tests.support import rows_of
@@ -95,6 +97,58 @@ def test_small_segments_are_merged_and_their_batches_stay_known(spark, warehouse
     assert warehouse.has_loaded("from 10")
 
 
+def test_revised_rows_change_for_every_reader_and_stay_changed_when_merged(spark, warehouse):
+    truncate_load(
+        warehouse, NAMES, inline_table(spark, [(n, "a", "") for n in range(3)], NAMES.schema)
+    )
+    base = set(warehouse.read(NAMES).inputFiles())
+    for first in ("b", "c"):
+        with warehouse.load() as load:
+            new = inline_table(spark, [(1, first, "")], NAMES.schema)
+            load.revise(NAMES, load.stored(NAMES).where("id > 0"), new)
+        expected = [(0, "a", ""), (1, first, "")]
+        assert seen(warehouse, NAMES) == expected
+    assert base < set(warehouse.read(NAMES).inputFiles())
+    attached = Warehouse.create(spark, f"attached_{uuid.uuid4().hex}", warehouse.location)
+    assert rows_of(attached.namespace.sql("SELECT id, first, last FROM names")) == expected
+
+    assert merge_small_segments(warehouse, NAMES, at_least=2, small_rows=2) == 1
+    assert seen(warehouse, NAMES) == expected
+    assert warehouse.snapshot().row_count(NAMES) == 2
+
+
+def test_after_a_thousand_loads_the_log_is_read_from_a_few_files(spark, tmp_path):
+    log = LoadLog(spark, str(tmp_path))
+    for number in range(1, 1001):
+        if log.is_full:
+            log.summarise()
+        label = "first" if number == 1 else stream_label("numbers", number)
+        changes = (RETIRE, f"s{number - 1}"), (ADD, f"s{number}")
+        log.append([Entry(number, label, NUMBERS.name, *change) for change in changes])
+
+    opened = LoadLog(spark, str(tmp_path))
+    history = opened.read()
+    assert (history.loads, [entry.segment for entry in history.live(NUMBERS)]) == (1000, ["s1000"])
+    assert history.has("first") and history.has(stream_label("numbers", 1000))
+    assert len(history.entries) < 30 and len(list(Path(opened.folder).glob("*.parquet"))) < 10
+
+
+def test_readers_and_the_catalog_follow_the_log_into_new_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(load_log, "LOADS_PER_FOLDER", 2)
+    reader, slow = Warehouse(spark, warehouse.namespace.name), warehouse.begin()
+    for number in range(5):
+        with Warehouse(spark, warehouse.namespace.name).load(f"input {number}") as load:
+            load.replace(NUMBERS, spark.range(number, number + 1))
+        assert seen(reader, NUMBERS) == [(number,)]
+    assert reader.has_loaded("input 0") and len(reader.retired_folders()) == 4
+    assert reader.namespace.sql("SHOW PARTITIONS numbers_segments").count() == 4
+
+    slow.replace(NUMBERS, spark.range(9))
+    with pytest.raises(ConcurrentLoad):
+        warehouse.publish(slow)
+    assert seen(reader, NUMBERS) == [(4,)]
+
+
 def test_the_later_of_two_overlapping_loads_is_refused(spark, warehouse):
     slow = warehouse.begin()
     slow.replace(NUMBERS, spark.range(5))
