@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.frames import non_null
 from claimstar.operators.latest import latest
+from claimstar.operators.numbering import in_ranges
 from claimstar.operators.skew import per_key
 from claimstar.operators.temporal import as_of_join
 from claimstar.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, Table, columns
@@ -46,17 +47,19 @@ def _statements(patients: DataFrame, updates: DataFrame) -> DataFrame:
 
 def coverage_history(patients: DataFrame, updates: DataFrame) -> DataFrame:
     """One version per real change of a patient's insurance or home state, without gaps."""
-    versions = per_key(_statements(patients, updates), "patient_id", _versions, _versions_by_day)
+    versions = per_key(_statements(patients, updates), "patient_id", _versions, _versions_by_range)
     return versions.withColumn("is_current", F.isnull("valid_to"))
 
 
-def _candidates(statements: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """The last statement of each instant, and whether it ``changed`` the one before, if any."""
-    instant = ["patient_id", "day", "updated_at"]
-    return (
-        latest(statements, instant, ["update_id"], _COVERAGE)
-        .withColumn("coverage", F.struct(*_COVERAGE))
-        .withColumn("changed", F.col("coverage") != F.lag("coverage").over(in_order))
+def _instants(statements: DataFrame) -> DataFrame:
+    """The last statement of each instant."""
+    return latest(statements, ["patient_id", "updated_at"], ["update_id"], _COVERAGE)
+
+
+def _candidates(instants: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether each instant's coverage has ``changed`` from the one before, if there is one."""
+    return instants.withColumn("coverage", F.struct(*_COVERAGE)).withColumn(
+        "changed", F.col("coverage") != F.lag("coverage").over(in_order)
     )
 
 
@@ -72,38 +75,39 @@ def _numbered(changes: DataFrame, in_order: WindowSpec, earlier: Column, end: Co
 
 def _versions(statements: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("patient_id").orderBy("updated_at")
-    candidates = _candidates(statements.repartition("patient_id"), in_order)
+    candidates = _candidates(_instants(statements.repartition("patient_id")), in_order)
     return _numbered(candidates.where("changed IS NOT FALSE"), in_order, F.lit(0), F.lit(None))
 
 
-def _versions_by_day(statements: DataFrame) -> DataFrame:
-    """The same for patients with very many updates, of which one task sees only a day's worth."""
-    day = ["patient_id", "day"]
-    in_order = Window.partitionBy(*day).orderBy("updated_at")
-    candidates = _candidates(statements, in_order)
-    changes = candidates.join(_day_summaries(candidates), day).where("coalesce(changed, opens)")
+def _versions_by_range(statements: DataFrame) -> DataFrame:
+    """The same for patients with very many updates, cut into ranges of time that fit a task."""
+    own = ["patient_id", "range"]
+    in_order = Window.partitionBy(*own).orderBy("updated_at")
+    ranged = in_ranges(_instants(statements), ["patient_id", "updated_at"], "range")
+    candidates = _candidates(ranged, in_order)
+    changes = candidates.join(_range_summaries(candidates), own).where("coalesce(changed, opens)")
     return _numbered(changes, in_order, F.col("earlier_versions"), F.col("next_change"))
 
 
-def _day_summaries(candidates: DataFrame) -> DataFrame:
-    """What a day's candidates need to know of the patient's other days.
+def _range_summaries(candidates: DataFrame) -> DataFrame:
+    """What a range's candidates need to know of the patient's other ranges.
 
-    That is whether the day's first candidate ``opens`` a version, how many versions began on
-    earlier days, and when the first one of a later day begins.
+    That is whether the range's first candidate ``opens`` a version, how many versions began in
+    earlier ranges, and when the first one of a later range begins.
     """
-    days = candidates.groupBy("patient_id", "day").agg(
+    ranges = candidates.groupBy("patient_id", "range").agg(
         F.min(F.struct("updated_at", "coverage")).alias("first"),
         F.max(F.struct("updated_at", "coverage")).alias("last"),
         F.count_if("changed").alias("changes"),
         F.min(F.when(F.col("changed"), F.col("updated_at"))).alias("first_change"),
     )
     patient = Window.partitionBy("patient_id")
-    earlier = patient.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    later = patient.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = patient.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    later = patient.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.last("last.coverage").over(earlier)
-    return days.withColumn("opens", ~F.col("first.coverage").eqNullSafe(carried)).select(
+    return ranges.withColumn("opens", ~F.col("first.coverage").eqNullSafe(carried)).select(
         "patient_id",
-        "day",
+        "range",
         "opens",
         F.coalesce(F.expr("sum(changes + INT(opens))").over(earlier), F.lit(0)).alias(
             "earlier_versions"

@@ -7,15 +7,26 @@ import pytest
 from claimstar.jobs import plain_sql
 from claimstar.maintenance import claim_book, monthly_totals
 from claimstar.maintenance.claim_book import CURRENT_CLAIMS, arrival_batches, merge_claim_updates
+from claimstar.maintenance.compaction import compact_fact, compact_table
 from claimstar.maintenance.coverage import COVERAGE_HISTORY, store_coverage_history
-from claimstar.maintenance.late_claims import append_claims
+from claimstar.maintenance.incremental import incremental_refresh
+from claimstar.maintenance.late_claims import append_claims, stage_claim_batch
 from claimstar.maintenance.monthly_totals import MONTHLY_TOTALS
 from claimstar.maintenance.patients import repair_late_patients, upsert_patients
 from claimstar.schemas import DIM_DATE, DIM_PATIENTS, FACT_CLAIMS
 from claimstar.sources.feeds import read_source
-from claimstar.warehouse.loads import load_dimension, stage_dimensions, stage_fact
+from claimstar.warehouse.loads import load_dimension
 from claimstar.warehouse.refresh import refresh
-from tests.support import Stopped, assert_matches_sql, feeds_of, frame, rows_of, star_rows
+from claimstar.warehouse.store import Warehouse
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    feeds_of,
+    frame,
+    rows_of,
+    star_rows,
+    stored_files,
+)
 
 
 def test_merging_survives_a_stop_reversed_batches_and_replays(spark, warehouse, awkward_dir):
@@ -46,6 +57,85 @@ def test_an_older_update_does_not_undo_a_void_that_was_compacted_away(spark, war
     ]:
         batch = frame(spark, "claim_updates", [update])
         assert merge_claim_updates(warehouse, claims, [batch]) == live
+        compact_table(warehouse, CURRENT_CLAIMS.claims)
+
+
+def rows_written(warehouse, table):
+    """The size of each live segment, oldest first."""
+    return [entry.row_count for entry in warehouse.history().live(table)]
+
+
+def test_a_merge_or_upsert_of_one_row_writes_one_row_until_compaction(spark, warehouse):
+    claims = frame(spark, "claims", [{"claim_id": f"C{n}"} for n in range(50)])
+    merge_claim_updates(warehouse, claims, [frame(spark, "claim_updates", [{"avg_payment": 1.0}])])
+    patients = [{"patient_id": f"P{n}"} for n in range(50)]
+    load_dimension(warehouse, feeds_of(spark, patients=patients), DIM_PATIENTS)
+    upsert_patients(warehouse, frame(spark, "patient_updates", [{"age": 1}]))
+
+    for table, changed in {CURRENT_CLAIMS.claims: "avg_payment", DIM_PATIENTS: "age"}.items():
+        counts = f"SELECT count(*), count_if({changed} = 1) FROM {table.name}"
+        assert rows_written(warehouse, table) == [50, 1]
+        assert rows_of(warehouse.namespace.sql(counts)) == [(50, 1)]
+        assert [compact_table(warehouse, table) for _ in range(2)] == [49, 0]
+        assert rows_written(warehouse, table.superseded) == []
+        assert rows_of(warehouse.namespace.sql(counts)) == [(50, 1)]
+
+
+def test_a_batch_that_was_corrected_after_a_stop_stores_its_new_rows(spark, warehouse):
+    stage_claim_batch(warehouse.begin("claims batch w1"), frame(spark, "claims", [{}]))
+    corrected = frame(spark, "claims", [{"claim_id": "NEW1"}, {"claim_id": "NEW2"}])
+    assert append_claims(warehouse, corrected, "w1") == 2
+    assert rows_of(warehouse.read(FACT_CLAIMS), "claim_id") == [("NEW1",), ("NEW2",)]
+
+
+def test_both_logs_reach_the_star_in_one_load_and_no_key_is_issued_twice(spark, warehouse):
+    claims = [{}, {}, {"claim_id": "C2", "patient_id": "P2"}, {"claim_id": "C3"}]
+    refresh(warehouse, feeds_of(spark, claims=claims))
+    updates = [
+        {"avg_payment": 1.0},
+        {"claim_id": "C3", "update_kind": "void"},
+        {"claim_id": "C4", "admit_date": date(2019, 1, 1)},
+    ]
+    logs = frame(spark, "claim_updates", updates), frame(spark, "patient_updates", [claims[2]])
+    incremental_refresh(warehouse, *logs)
+    incremental_refresh(warehouse, *logs)
+    assert warehouse.history().loads == 2
+
+    append_claims(warehouse, frame(spark, "claims", [{"claim_id": "C5"}]), "later")
+    fact = warehouse.namespace.table(FACT_CLAIMS)
+    assert rows_of(fact, "claim_key", "claim_id", "patient_key", "avg_payment") == [
+        (2, "C1", 1, 1.0),
+        (3, "C2", 2, 38.0),
+        (5, "C4", 1, 38.0),
+        (6, "C5", 1, 38.0),
+    ]
+    assert (20190101,) in rows_of(warehouse.read(DIM_DATE), "date_key")
+    refresh(warehouse, feeds_of(spark))
+    assert [rows_written(warehouse, table) for table in FACT_CLAIMS.companions] == [[], []]
+
+
+def test_compaction_rewrites_touched_months_and_frees_only_its_own_files(spark, warehouse):
+    def claims_in(*months):
+        return [{"admit_date": month and date(2024, month, 9)} for month in months]
+
+    def months():
+        return {entry.part: entry.load_no for entry in warehouse.history().live(FACT_CLAIMS)}
+
+    another_run = Warehouse(spark, warehouse.namespace.name)
+    refresh(another_run, feeds_of(spark, claims=[*claims_in(1, 2, None), {"patient_id": "P9"}]))
+    theirs = stored_files(warehouse, FACT_CLAIMS)
+    append_claims(warehouse, frame(spark, "claims", claims_in(1, 2)), "first")
+    before = star_rows(warehouse)
+    assert [compact_fact(warehouse) for _ in range(2)] == [6, 0]
+    assert star_rows(warehouse) == before
+    assert theirs < stored_files(warehouse, FACT_CLAIMS)
+    assert len(stored_files(warehouse, FACT_CLAIMS) - theirs) == 4
+
+    repair_late_patients(warehouse, frame(spark, "patient_updates", []))
+    append_claims(warehouse, frame(spark, "claims", claims_in(2)), "second")
+    assert compact_fact(warehouse) == 4
+    assert months() == {"202401": 3, "undated": 3, "202402": 6, "202403": 6}
+    assert rows_of(warehouse.read(FACT_CLAIMS), "patient_key") == [(1,)] * 6 + [(2,)]
 
 
 def test_appending_keeps_earlier_files_extends_the_calendar_and_happens_once(spark, warehouse):
@@ -99,15 +189,13 @@ def test_upserts_keep_keys_and_ignore_replayed_and_older_updates(spark, warehous
 def test_repair_rewrites_only_unmatched_claims_and_a_rerun_adds_nothing(spark, warehouse):
     patients = ("P1", "P9", None, "P5", "P9", "P7")
     feeds = feeds_of(spark, claims=[{"patient_id": patient} for patient in patients])
-    with warehouse.load() as load:
-        stage_dimensions(load, feeds)
-        stage_fact(load, feeds.claims, unmatched_apart=True)
+    refresh(warehouse, feeds)
     upsert_patients(warehouse, frame(spark, "patient_updates", [{"patient_id": "P7"}]))
     updates = frame(spark, "patient_updates", [{"patient_id": "P5"}])
 
     assert rows_of(repair_late_patients(warehouse, updates)) == [
-        ("P5", 4, 1, True, 50, "AA", "Medicare"),
-        ("P9", 3, 2, False, None, None, None),
+        ("P5", 4, 1, 1, True, 50, "AA", "Medicare"),
+        ("P9", 3, 2, 2, False, None, None, None),
     ]
     keys = rows_of(warehouse.read(FACT_CLAIMS), "claim_key", "patient_key")
     assert keys == list(enumerate([1, 3, None, 4, 3, 2], start=1))
