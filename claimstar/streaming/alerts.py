@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.functions.money import cents, dollars
 from claimstar.operators.frames import non_null
-from claimstar.operators.joins import narrowed_to, skew_safe_join
+from claimstar.operators.joins import fan_out_join, narrowed_to
 from claimstar.operators.skew import per_key
 from claimstar.schemas import DATE, DOUBLE, LONG, SOURCE_SCHEMAS, STRING, Table, columns, pick
 from claimstar.streaming.batches import reaching_back, replayed, start_loading
@@ -66,7 +66,7 @@ def _match_corrections(claims: DataFrame, updates: DataFrame) -> DataFrame:
         F.explode(F.array(period, period - 1)).alias("period"),
     )
     return (
-        skew_safe_join(submitted, changed, ["claim_id", "period"], "inner")
+        fan_out_join(submitted, changed, ["claim_id", "period"], "feed_pos")
         .withColumn("wait", F.expr("updated_at - submitted_at"))
         .where(f"wait BETWEEN INTERVAL '0' DAY AND INTERVAL '{CORRECTION_DAYS}' DAY")
         .withColumn("hours_after", F.expr("wait DIV INTERVAL '1' HOUR"))
@@ -148,9 +148,11 @@ def _stage_readmission_alerts(load: Load, arrived: DataFrame) -> None:
         lambda stays: _readmissions(stays.repartition("patient_id")),
         _readmissions,
     )
+    # Narrowing may let other patients' stays through, but not the alerts already raised for them.
+    own = alerts.join(new.select("patient_id").distinct(), "patient_id", "left_semi")
     raised = relevant(load.read(READMISSION_ALERTS))
     alert = ["patient_id", "discharge_date", "readmit_date"]
-    load.append(READMISSION_ALERTS, alerts.join(raised, alert, "left_anti"))
+    load.append(READMISSION_ALERTS, own.join(raised, alert, "left_anti"))
 
 
 def start_readmission_alerts(

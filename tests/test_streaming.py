@@ -1,8 +1,12 @@
 """Streams lose and double nothing, whatever the order of arrival and wherever they stop."""
 
 import random
+import threading
+from collections import defaultdict
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
+from itertools import cycle, product
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -10,15 +14,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimstar.jobs import all_jobs, plain_sql
+from claimstar.maintenance import claim_book
 from claimstar.operators import joins
 from claimstar.operators.membership import possibly_among
+from claimstar.runtime.session import concurrently
 from claimstar.schemas import DIM_DATE, FACT_CLAIMS, FEED_DIMENSIONS
 from claimstar.sources.feeds import read_feeds
 from claimstar.streaming import alerts, intake, totals
 from claimstar.streaming.batches import replayed, start_loading, watch_source
 from claimstar.warehouse.loads import run_fact_claims, stage_dimensions
 from claimstar.warehouse.store import Warehouse
-from tests.support import CLAIM_LINE, Stopped, assert_matches_sql, rows_of, write_csv
+from tests.support import CLAIM_LINE, Stopped, assert_matches_sql, frame, rows_of, write_csv
+
+# The ways to narrow stored rows to a batch's: not at all, by a leaky filter, and exactly.
+NARROWINGS = [joins._whole, partial(possibly_among, words=8), joins._exactly_among]
 
 
 @contextmanager
@@ -116,6 +125,38 @@ def test_rows_that_slip_through_a_bloom_filter_do_no_harm(
     assert leaky.called
 
 
+@pytest.mark.parametrize("first", range(3))
+def test_no_result_depends_on_how_each_step_narrows_history(
+    spark, awkward_dir, check, monkeypatch, first
+):
+    names = [
+        *(
+            name
+            for name in all_jobs()
+            if name.startswith("stream_") and plain_sql(all_jobs()[name])
+        ),
+        "incremental_refresh",
+        "repair_late_patients",
+    ]
+    # Each job runs in a thread of its own, and takes the ways in turn.
+    ways = defaultdict(lambda: cycle(NARROWINGS[first:] + NARROWINGS[:first]))
+    monkeypatch.setattr(joins, "_narrowing", lambda *_: next(ways[threading.get_ident()]))
+    monkeypatch.setattr(claim_book, "_SOUGHT_IDS", 0)
+    concurrently(spark, lambda name: check(all_jobs()[name](spark, awkward_dir), name), names)
+
+
+def test_another_patients_claim_never_raises_an_old_alert_again(spark, warehouse, monkeypatch):
+    back = {"claim_id": "C2", "admit_date": date(2024, 3, 9), "discharge_date": date(2024, 3, 9)}
+    with warehouse.load() as load:
+        alerts._stage_readmission_alerts(load, frame(spark, "claims", [{}, back]))
+    assert load.loaded_rows["readmission_alerts"] == 1
+    for ways in product(NARROWINGS, repeat=2):
+        monkeypatch.setattr(joins, "_narrowing", Mock(side_effect=ways))
+        load = warehouse.begin()
+        alerts._stage_readmission_alerts(load, frame(spark, "claims", [{"patient_id": "P2"}]))
+        assert load.loaded_rows["readmission_alerts"] == 0
+
+
 def assert_same_fact_but_for_key_order(streamed, loaded):
     shared = [name for name in loaded.columns[1:] if name in streamed.columns]
     assert rows_of(streamed, *shared) == rows_of(loaded, *shared)
