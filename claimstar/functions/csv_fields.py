@@ -2,6 +2,7 @@
 
 Spark's CSV reader forgives stray quotes, exponents and thousands separators, and checks only the
 columns that a query selects. A feed must account for every line, so these expressions are strict.
+A line in another tool's notation can first be rewritten by :func:`strict_line`.
 """
 
 from __future__ import annotations
@@ -39,10 +40,36 @@ def _digits_up_to(limit: int) -> str:
 # The real values of each type, as they must be written. Text may be anything.
 _NOTATION = {
     LONG: f"{_digits_up_to(2**63 - 1)}|-{_digits_up_to(2**63)}",
-    DOUBLE: r"-?[0-9]{1,308}+(?:\.[0-9]++)?|NaN",
+    DOUBLE: r"-?(?=[0-9])0*+[0-9]{0,308}+(?:\.[0-9]++)?|NaN",
     DATE: f"(?!0000)(?:[0-9]{{4}}-(?:{_MONTH_AND_DAY})|{_LEAP_YEAR}-02-29)(?: {_TIME_OF_DAY})?",
 }
 
+# Whole fields by which spreadsheets and data frame libraries mean that a value is missing.
+NULL_MARKERS = (
+    "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
+# Other notations of each type, and what they are rewritten to.
+_RESPELLINGS = {
+    LONG: [(r"(?<=[0-9])\.0+\z", "")],
+    DATE: [
+        (r"\A([0-9]{4})/([0-9]{2})/([0-9]{2})", "$1-$2-$3"),
+        (r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$1-$2"),
+        (r"\A([0-9-]{10})T", "$1 "),
+    ],
+}
+
+
+def is_well_quoted(line: Column) -> Column:
+    """Whether the line is a record of any number of properly quoted fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line is such a record but for the closing quote of its last field."""
+    return is_well_quoted(F.concat(line, F.lit('"')))
+
 
 def has_shape(line: Column, schema: StructType) -> Column:
     """Whether the line is properly quoted and has one field per column."""
@@ -68,6 +95,20 @@ def raw_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
+def strict_line(fields: Column, places: Column, schema: StructType) -> Column:
+    """The line of those :func:`raw_fields` that stand at ``places``, in the strict notation.
+
+    Null markers become empty, whole numbers lose a point and zeros, and dates get dashes.
+    """
+    rewritten = []
+    for number, column in enumerate(schema):
+        field = value = F.get(fields, F.get(places, number))
+        for pattern, replacement in _RESPELLINGS.get(column.dataType, ()):
+            value = F.regexp_replace(value, pattern, replacement)
+        rewritten.append(F.when(field.isin(*NULL_MARKERS), "").otherwise(value))
+    return F.concat(F.lit('"'), F.concat_ws('","', *rewritten), F.lit('"'))
+
+
 def _unescaped(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 

@@ -1,24 +1,38 @@
 """A delivery of CSV files, read line by line so that each line is accounted for, or all at once.
 
 A delivery is a folder of files named after their feeds, such as ``claims.csv`` or
-``claims_00017.csv``. A feed's files count in the order of their names.
+``claims_00017.csv.gz``. A feed's files count in the order of their names.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.functions.csv_fields import fits_schema, has_shape, raw_fields, typed_values
+from claimstar.functions.csv_fields import (
+    fits_schema,
+    has_shape,
+    is_well_quoted,
+    raw_fields,
+    strict_line,
+    typed_values,
+)
 from claimstar.operators.frames import union_all
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.numbering import total_before, with_position
 from claimstar.operators.sizing import on_every_core
-from claimstar.runtime.filesystem import entry_count, exists
+from claimstar.runtime.filesystem import entry_count, entry_names, exists, file_names
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas import FEED_SCHEMAS
 from claimstar.sources.exports import read_csv
 from claimstar.sources.feeds import Feeds, read_source, source_path
+from claimstar.sources.records import whole_records
+
+logger = logging.getLogger(__name__)
 
 # What can become of a line. The first fault that applies is the one reported.
 BAD_HEADER = "bad_header"
@@ -27,6 +41,21 @@ BAD_VALUE = "bad_value"
 ACCEPTED = "accepted"
 
 _SPLIT = ["file_path", "split_start"]
+_ENDINGS = "{csv,csv.gz,csv.bz2}"
+_ANY_FEED = f"{{{','.join(FEED_SCHEMAS)}}}*.{_ENDINGS}"
+
+
+@dataclass(frozen=True)
+class CsvRules:
+    """What a delivery may do beyond the strict format.
+
+    ``tolerant`` binds each file's columns by its own header and ignores extra ones, and accepts
+    null markers such as ``NA``, whole numbers such as ``50.0`` and dates with slashes.
+    ``multi_line`` allows line breaks in quoted fields.
+    """
+
+    tolerant: bool = False
+    multi_line: bool = False
 
 
 def read_csv_feeds(
@@ -34,8 +63,12 @@ def read_csv_feeds(
 ) -> Feeds:
     """The feeds of a delivery that should be faultless: a wrong header or value fails the read.
 
-    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file. A file
+    that is named after a feed but cannot be read as CSV is an error too.
     """
+    unread = unread_files(spark, folder)
+    if misnamed := [name for name in unread if name.lower().startswith(tuple(FEED_SCHEMAS))]:
+        raise ValueError(f"{folder} has feed files that are not named {_ANY_FEED}: {misnamed}")
 
     def read(feed: str) -> DataFrame:
         rows = read_csv(
@@ -51,22 +84,49 @@ def read_csv_feeds(
     return Feeds(read)
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines of a delivery, as ``line_id, feed, file_name, line_text``.
+def read_delivery(
+    spark: SparkSession,
+    folder: str,
+    multi_line: bool = False,
+    feeds: Collection[str] = tuple(FEED_SCHEMAS),
+) -> DataFrame:
+    """All lines of a delivery of ``feeds``, as ``line_id, feed, file_name, line_text``.
 
-    Instead of files, the folder may hold those lines packed into a table, ``feed_lines.parquet``.
+    With ``multi_line``, a record that holds quoted line breaks counts as one line. Instead of
+    files, the folder may hold their lines packed into a table, ``feed_lines.parquet``.
     """
-    if exists(spark, source_path(folder, "feed_lines")):
-        return read_source(spark, folder, "feed_lines")
-    lines = union_all(
-        text_lines(spark.read.text(folder, pathGlobFilter=_file_pattern(spark, folder, feed)), feed)
-        for feed in FEED_SCHEMAS
-    )
-    return in_file_order(lines, "line_id")
+
+    def read(feed: str) -> DataFrame:
+        pattern, line_end = _file_pattern(spark, folder, feed), "\n" if multi_line else None
+        return text_lines(spark.read.text(folder, lineSep=line_end, pathGlobFilter=pattern), feed)
+
+    if _is_packed(spark, folder):
+        lines = read_source(spark, folder, "feed_lines")
+    else:
+        lines = in_file_order(union_all(map(read, feeds)), "line_id")
+    return materialize(whole_records(lines), "records") if multi_line else lines
+
+
+def unread_files(spark: SparkSession, folder: str) -> list[str]:
+    """Log and return what a folder holds besides the feeds' CSV files and hidden ones."""
+    if _is_packed(spark, folder):
+        return []
+    known = file_names(spark, folder, _ANY_FEED) | {"_SUCCESS"}
+    unread = [name for name in entry_names(spark, folder, "[!.]*") if name not in known]
+    if unread:
+        logger.warning("%s has files that belong to no feed and are not read: %s", folder, unread)
+    return unread
+
+
+def _is_packed(spark: SparkSession, folder: str) -> bool:
+    packed = exists(spark, source_path(folder, "feed_lines"))
+    if packed and entry_count(spark, folder, _ANY_FEED):
+        raise ValueError(f"{folder} holds both CSV files and a table of packed lines")
+    return packed
 
 
 def _file_pattern(spark: SparkSession, folder: str, feed: str) -> str:
-    pattern = f"{feed}*.csv"
+    pattern = f"{feed}*.{_ENDINGS}"
     if not entry_count(spark, folder, pattern):
         raise FileNotFoundError(f"{folder} has no file named {pattern}")
     return pattern
@@ -101,42 +161,71 @@ def in_file_order(rows: DataFrame, position: str) -> DataFrame:
     return placed.selectExpr(number, *rows.drop(*_SPLIT).columns)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file of a known feed: its first ``header_line``, and whether that names the columns."""
-    feed = F.col("feed")
-    header = F.coalesce(
+def file_headers(lines: DataFrame, tolerant: bool = False) -> DataFrame:
+    """Per file of a known feed: its first ``header_line``, and whether that names the columns.
+
+    A ``tolerant`` header must name each once, anywhere; its ``width`` and their ``places`` follow.
+    """
+    feed, text = F.col("feed"), F.col("line_text")
+    expected = F.coalesce(
         *(F.when(feed == name, ",".join(schema.names)) for name, schema in FEED_SCHEMAS.items())
     )
     files = lines.where(feed.isin(*FEED_SCHEMAS)).groupBy("feed", "file_name")
-    headers = files.agg(
-        F.min("line_id").alias("header_line"),
-        F.min_by(F.col("line_text") == header, "line_id").alias("header_ok"),
+    first = F.min("line_id").alias("header_line")
+    if not tolerant:
+        exact = F.min_by(text == expected, "line_id").alias("header_ok")
+        return materialize(files.agg(first, exact), "headers")
+
+    named, wanted = F.col("named"), F.split(expected, ",")
+    each_once = F.forall(
+        wanted, lambda name: F.size(named) == F.size(F.array_remove(named, name)) + 1
     )
-    return materialize(headers, "headers")
-
+    layout = {
+        "header_ok": is_well_quoted(text) & each_once,
+        "width": F.size(named),
+        "places": F.transform(wanted, lambda name: (F.array_position(named, name) - 1).cast("int")),
+    }
+    headers = files.agg(first, F.min_by(text, "line_id").alias("line_text"))
+    described = headers.withColumn("named", raw_fields(text)).withColumns(layout)
+    return materialize(described.drop("line_text", "named"), "headers")
+
+
+def check_lines(
+    lines: DataFrame, headers: DataFrame, feeds: Collection[str], tolerant: bool = False
+) -> DataFrame:
+    """Every line of the feeds after its file's header, with its ``outcome``.
+
+    The result is stored, so a line is checked once however often it is used. If ``tolerant``, what
+    is checked is the line as ``rewritten`` in the strict notation.
+    """
 
-def check_lines(lines: DataFrame, headers: DataFrame, feed: str) -> DataFrame:
-    """Every line of the feed after its file's header, with its ``outcome``."""
-    text, schema = F.col("line_text"), FEED_SCHEMAS[feed]
-    outcome = (
-        F.when(~F.col("header_ok"), BAD_HEADER)
-        .when(fits_schema(text, schema), ACCEPTED)
-        .when(has_shape(text, schema), BAD_VALUE)
-        .otherwise(BAD_SHAPE)
-    )
-    own = on_every_core(lines.where(F.col("feed") == feed), "line_id")
-    return (
-        skew_safe_join(own, headers, ["feed", "file_name"], "inner", "line_id")
-        .where("line_id > header_line")
-        .select(*lines.columns, outcome.alias("outcome"))
-    )
+    def checked(feed: str) -> DataFrame:
+        text, schema = F.col("line_text"), FEED_SCHEMAS[feed]
+        own = on_every_core(lines.where(F.col("feed") == feed), "line_id")
+        body = skew_safe_join(own, headers, ["feed", "file_name"], "inner", "line_id")
+        outcome = F.when(~F.col("header_ok"), BAD_HEADER)
+        if tolerant:
+            rewritten = strict_line(F.col("fields"), F.col("places"), schema)
+            body = body.withColumn("fields", raw_fields(text)).withColumn("rewritten", rewritten)
+            shaped = is_well_quoted(text) & (F.size("fields") == F.col("width"))
+            fits = fits_schema(F.col("rewritten"), schema)
+            outcome = outcome.when(~shaped, BAD_SHAPE).when(fits, ACCEPTED).otherwise(BAD_VALUE)
+        else:
+            body = body.withColumn("rewritten", F.lit(None).cast("string"))
+            outcome = outcome.when(fits_schema(text, schema), ACCEPTED)
+            outcome = outcome.when(has_shape(text, schema), BAD_VALUE).otherwise(BAD_SHAPE)
+        kept = *lines.columns, "rewritten", outcome.alias("outcome")
+        return body.where("line_id > header_line").select(*kept)
+
+    return materialize(union_all(map(checked, feeds)), "checked-lines")
 
 
 def accepted_rows(checked: DataFrame, feed: str) -> DataFrame:
     """The feed's accepted lines as typed rows, with each line's number for its ``feed_pos``."""
+    fields = raw_fields(F.coalesce("rewritten", "line_text"))
     return (
-        checked.where(F.col("outcome") == ACCEPTED)
-        .withColumns({"feed_pos": F.col("line_id"), "fields": raw_fields(F.col("line_text"))})
+        checked.where((F.col("feed") == feed) & (F.col("outcome") == ACCEPTED))
+        .withColumns({"feed_pos": F.col("line_id"), "fields": fields})
         .select("feed_pos", "file_name", *typed_values(F.col("fields"), FEED_SCHEMAS[feed]))
     )
 

@@ -64,7 +64,7 @@ def watch_csv_files(
 def _stage_csv_files(load: Load, arrived: DataFrame) -> None:
     lines = in_file_order(arrived, "line_id")
     headers = file_headers(lines)
-    checked = check_lines(lines, headers, "claims")
+    checked = check_lines(lines, headers, ["claims"])
     load.append_all(
         {LANDED_CLAIMS: accepted_rows(checked, "claims"), LANDED_REJECTS: rejected_lines(checked)}
     )

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.csv_fields import split_fields
-from claimstar.operators.frames import union_all
-from claimstar.schemas import FEED_SCHEMAS, LONG, STRING, Table, columns
+from claimstar.operators.frames import inline_table
+from claimstar.schemas import FEED_SCHEMAS, LONG, STRING, Table, columns, pick
 from claimstar.sources.delivery import (
     ACCEPTED,
+    CsvRules,
     accepted_rows,
     check_lines,
     file_headers,
     read_delivery,
     rejected_lines,
+    unread_files,
 )
 from claimstar.sources.feeds import Feeds
 from claimstar.warehouse.store import Load, Snapshot, Warehouse
@@ -28,23 +32,27 @@ REJECTED_LINES = Table(
     columns(line_id=LONG, feed=STRING, file_name=STRING, reason=STRING, line_text=STRING),
 )
 
+# The reason given among the rejected lines for a whole file that belongs to no feed.
+UNREAD_FILE = "unread_file"
 
-def stage_delivery(load: Load, lines: DataFrame) -> DataFrame:
-    """Replace the four typed feed tables and the rejected lines, and return every line's outcome.
 
-    An accepted line comes with its ``fields`` as written, less their quoting; empty ones are null.
-    """
-    headers = file_headers(lines)
-    checked = {feed: check_lines(lines, headers, feed) for feed in FEED_TABLES}
-    every_line = union_all(checked.values())
-    contents = {table: accepted_rows(checked[feed], feed) for feed, table in FEED_TABLES.items()}
-    contents[REJECTED_LINES] = rejected_lines(every_line)
-    load.replace_all(contents)
-
-    fields = F.transform(split_fields(F.col("line_text")), lambda text: F.when(text != "", text))
-    return every_line.select(
-        "line_id", "feed", "outcome", F.when(F.col("outcome") == ACCEPTED, fields).alias("fields")
-    )
+def stage_delivery(
+    load: Load,
+    folder: str,
+    rules: CsvRules = CsvRules(),
+    feeds: Collection[str] = tuple(FEED_TABLES),
+) -> DataFrame:
+    """Replace the feeds' typed tables and the rejected lines; return every checked line."""
+    spark = load.warehouse.spark
+    lines = read_delivery(spark, folder, rules.multi_line, feeds)
+    checked = check_lines(lines, file_headers(lines, rules.tolerant), feeds, rules.tolerant)
+    rejected = rejected_lines(checked)
+    if unread := [(name, UNREAD_FILE) for name in unread_files(spark, folder)]:
+        files = inline_table(spark, unread, pick(REJECTED_LINES.schema, "file_name", "reason"))
+        rejected = rejected.unionByName(files, allowMissingColumns=True)
+    typed = {FEED_TABLES[feed]: accepted_rows(checked, feed) for feed in feeds}
+    load.replace_all(typed | {REJECTED_LINES: rejected})
+    return checked
 
 
 def ingested_feeds(snapshot: Snapshot) -> Feeds:
@@ -52,10 +60,18 @@ def ingested_feeds(snapshot: Snapshot) -> Feeds:
     return Feeds(lambda feed: snapshot.read(FEED_TABLES[feed]))
 
 
-def ingest_delivery(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Read the folder's CSV feeds against their declared schemas and store them."""
+def ingest_delivery(warehouse: Warehouse, folder: str, rules: CsvRules = CsvRules()) -> DataFrame:
+    """Read the folder's CSV feeds against their declared schemas, store them, and list each line.
+
+    An accepted line comes with its ``fields`` as read, less their quoting; empty ones are null.
+    """
     with warehouse.load() as load:
-        return stage_delivery(load, read_delivery(warehouse.spark, folder))
+        checked = stage_delivery(load, folder, rules)
+    written = split_fields(F.coalesce("rewritten", "line_text"))
+    fields = F.transform(written, lambda text: F.when(text != "", text))
+    return checked.select(
+        "line_id", "feed", "outcome", F.when(F.col("outcome") == ACCEPTED, fields).alias("fields")
+    )
 
 
 def run_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

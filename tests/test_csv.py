@@ -1,6 +1,9 @@
 """CSV files in and out. All file contents are made up, and some are corrupted on purpose."""
 
 import csv
+import gzip
+import io
+import random
 from datetime import date
 
 import pytest
@@ -8,7 +11,8 @@ from py4j.protocol import Py4JJavaError
 
 from claimstar.operators.frames import inline_table
 from claimstar.schemas import DIM_DIAGNOSES, DIM_HOSPITALS, FACT_CLAIMS, LONG, STRING, columns
-from claimstar.sources.delivery import read_csv_feeds, read_delivery
+from claimstar.sources import records
+from claimstar.sources.delivery import CsvRules, read_csv_feeds, read_delivery
 from claimstar.sources.exports import export, read_csv_export
 from claimstar.warehouse.ingest import FEED_TABLES, REJECTED_LINES, ingest_delivery
 from claimstar.warehouse.refresh import full_refresh, refresh_or_refuse
@@ -74,6 +78,77 @@ def test_line_order_survives_files_that_are_read_in_many_splits(spark, tmp_path)
     assert [text for _, text in found if text.startswith("line")] == lines
 
 
+def test_every_delivered_file_is_loaded_or_reported(spark, warehouse, tmp_path):
+    write_delivery(tmp_path)
+    padded = (tmp_path / "claims.csv").read_text().replace("38.00", "0" * 400 + "1.50")
+    (tmp_path / "claims_2.csv.gz").write_bytes(gzip.compress(padded.encode()))
+    for name in ("claims_3.CSV", "notes.txt", ".hidden", "_SUCCESS"):
+        (tmp_path / name).write_text(padded)
+    (tmp_path / "claims_4.csv").mkdir()
+    ingest_delivery(warehouse, str(tmp_path))
+
+    assert rows_of(warehouse.read(FEED_TABLES["claims"]), "avg_payment") == [(1.5,), (38.0,)]
+    assert rows_of(warehouse.read(REJECTED_LINES), "file_name", "reason") == [
+        (name, "unread_file") for name in ("claims_3.CSV", "claims_4.csv", "notes.txt")
+    ]
+    with pytest.raises(ValueError, match="claims_3.CSV"):
+        read_csv_feeds(spark, str(tmp_path))
+    (tmp_path / "feed_lines.parquet").touch()
+    with pytest.raises(ValueError, match="both"):
+        read_delivery(spark, str(tmp_path))
+
+
+def test_other_tools_notations_give_the_same_star_only_when_asked_for(spark, warehouse, tmp_path):
+    write_delivery(tmp_path)
+    full_refresh(spark, str(tmp_path), warehouse.namespace.name)
+    strict = star_rows(warehouse)
+    write_csv(tmp_path / "hospitals.csv", "hospitals", [
+        '1.0,"St. A\'s, ""East"" wing",NA,Exampleton,AA,02134,"#N/A N/A",Rural,10.00'
+    ])
+    dated = CLAIM_LINE.replace("2024-03-01,2024-03-05", "03/01/2024,2024/03/05T08:30:00")
+    write_csv(tmp_path / "claims.csv", "claims", [dated, dated.replace("03/01", "02/30")])
+    (tmp_path / "patients.csv").write_text(
+        'note,"age",insurance_type,state,race,gender,patient_id\n'
+        '"two\nlines",50.0,Medicare,AA,Group A,F,P1\n'
+        '"also\ntwo",2.5,Medicare,AA,Group A,F,P2\n'
+        "50,Medicare,AA,Group A,F,P3\n"
+    )
+    (tmp_path / "diagnoses_2.csv").write_text(
+        "category,diagnosis_code,diagnosis_name,category,avg_los_days\na,B01,b,c,1\n"
+    )
+    full_refresh(spark, str(tmp_path), warehouse.namespace.name, CsvRules(True, True))
+
+    assert star_rows(warehouse) == strict
+    rejected = rows_of(warehouse.read(REJECTED_LINES), "feed", "reason", "line_text")
+    assert [(feed, reason, text[:10]) for feed, reason, text in rejected] == [
+        ("claims", "bad_value", "C1,1,P1,A0"),
+        ("diagnoses", "bad_header", "a,B01,b,c,"),
+        ("patients", "bad_shape", "50,Medicar"),
+        ("patients", "bad_value", '"also\ntwo"'),
+    ]
+    accepted = ingest_delivery(warehouse, str(tmp_path)).where("outcome = 'accepted'")
+    assert rows_of(accepted, "feed") == [("diagnoses",)] * 3
+
+
+def test_records_are_found_across_splits_and_broken_quotes_harm_no_neighbour(
+    spark, tmp_path, monkeypatch
+):
+    chance, written = random.Random(0), []
+    for number in range(300):
+        fields = ["".join(chance.choices(['"', "\n", "\r\n", ",", "a"], k=n)) for n in (1, 4, 1)]
+        record = io.StringIO()
+        csv.writer(record).writerow([number, *fields])
+        written.append(record.getvalue().removesuffix("\r\n"))
+        if number % 50 == 0:
+            written += ['1,stray " quote', '2,"cut off', "3,plain", '4,"sound\nagain"']
+    written += ['5,"cut off at the end', "6,plain"]
+    (tmp_path / "patients.csv").write_bytes("\r\n".join(written).encode())
+    monkeypatch.setattr(records, "_BLOCK_LINES", 7)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        found = read_delivery(spark, str(tmp_path), multi_line=True, feeds=["patients"])
+    assert [text for _, text in rows_of(found, "line_id", "line_text")] == written
+
+
 def test_a_delivery_that_lacks_a_feed_is_an_error(spark, tmp_path):
     write_csv(tmp_path / "claims.csv", "claims", [CLAIM_LINE])
     with pytest.raises(FileNotFoundError, match="hospitals"):
