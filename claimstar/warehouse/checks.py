@@ -1,6 +1,7 @@
 """Checks for the rules that the star declares and Parquet does not enforce.
 
-They take any star: a stored one after a load, or a draft of the feeds before it.
+They take any star: a stored one after a load, or a draft of the feeds before it. The two checks
+also come in a form that foresees their result from the feeds' counts per id, and joins nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table, non_null, union_all
 from claimstar.schemas import (
+    FACT_CLAIMS,
+    FEED_DIMENSIONS,
     FEED_OF,
     FOREIGN_KEYS,
     LONG,
@@ -22,8 +25,12 @@ from claimstar.schemas import (
     Table,
     columns,
 )
-from claimstar.sources.feeds import read_feeds
-from claimstar.warehouse.star import Star, draft_star
+from claimstar.sources.feeds import Feeds, read_feeds
+from claimstar.warehouse.star import Star
+
+_UNIQUE = [(table, table.key) for table in STAR_TABLES]
+_UNIQUE += [(table, NATURAL_ID[feed]) for table, feed in FEED_OF.items()]
+_DATE_OF = {"admit_date_key": "admit_date", "discharge_date_key": "discharge_date"}
 
 
 class TableAudit(NamedTuple):
@@ -103,30 +110,101 @@ def _orphans(star: Star) -> DataFrame:
     return lacking.selectExpr("'orphan_' || key AS check_name", "count AS violations")
 
 
+def _totalled(findings: list[DataFrame]) -> DataFrame:
+    """The violations of every key check, also of those without a finding."""
+    names = [f"duplicate_{key}" for _, key in _UNIQUE] + [f"orphan_{key}" for key in FOREIGN_KEYS]
+    nothing = inline_table(
+        findings[0].sparkSession,
+        [(name, 0) for name in names],
+        columns(check_name=STRING, violations=LONG),
+    )
+    every = union_all([nothing, *findings])
+    return every.groupBy("check_name").agg(F.sum("violations").alias("violations"))
+
+
 def key_integrity_check(star: Star) -> DataFrame:
     """Duplicates of each table's key and natural id, and orphans on each foreign key."""
-    keys = [(table, table.key) for table in STAR_TABLES]
-    keys += [(table, NATURAL_ID[feed]) for table, feed in FEED_OF.items()]
-    names = [f"duplicate_{key}" for _, key in keys] + [f"orphan_{key}" for key in FOREIGN_KEYS]
-    findings = [
-        inline_table(
-            star.fact.sparkSession,
-            [(name, 0) for name in names],
-            columns(check_name=STRING, violations=LONG),
-        ),
-        _orphans(star),
-    ]
+    findings = [_orphans(star)]
     for kind in (LONG, STRING):
-        alike = [(table, key) for table, key in keys if table.schema[key].dataType == kind]
+        alike = [(table, key) for table, key in _UNIQUE if table.schema[key].dataType == kind]
         findings.append(_duplicates(star, alike))
-    return union_all(findings).groupBy("check_name").agg(F.sum("violations").alias("violations"))
+    return _totalled(findings)
+
+
+def _id_counts(feeds: Feeds) -> DataFrame:
+    """Per dimension ``key``: its ids that are listed twice, and the claims whose id is unlisted.
+
+    Claims and listings are counted per id in one aggregate, so a hot id is one row per task.
+    """
+    ids = {
+        table: f"'{table.key}', STRING({NATURAL_ID[FEED_OF[table]]})" for table in FEED_DIMENSIONS
+    }
+    used = f"stack({len(ids)}, {', '.join(ids.values())}) AS (key, id)"
+    listed = (
+        feeds[FEED_OF[table]].selectExpr(f"stack(1, {own}) AS (key, id)", "true AS listed")
+        for table, own in ids.items()
+    )
+    return (
+        non_null(union_all(listed), "id")
+        .unionByName(feeds.claims.selectExpr(used, "false AS listed"))
+        .groupBy("key", "id")
+        .agg(F.expr("count_if(listed) AS listings"), F.expr("count_if(NOT listed) AS claims"))
+        .groupBy("key")
+        .agg(
+            F.expr("count_if(listings > 1) AS repeated_ids"),
+            F.expr("sum(IF(listings = 0, claims, 0)) AS unmatched_claims"),
+        )
+    )
+
+
+def foreseen_required_nulls(feeds: Feeds) -> DataFrame:
+    """What :func:`required_column_check` would find after a refresh from these feeds.
+
+    The keys and the calendar that a load itself makes are never null.
+    """
+
+    def in_feed(table: Table) -> DataFrame:
+        feed = feeds[FEED_OF[table]]
+        sources = {name: _DATE_OF.get(name, name) for name in table.required}
+        counts = (
+            f"'{n}', count_if({own} IS NULL)" for n, own in sources.items() if own in feed.columns
+        )
+        counted = feed.selectExpr(f"map({', '.join(counts)}) AS nulls")
+        return counted.selectExpr(f"'{table.name}' AS tbl", "explode(nulls) AS (column_name, rows)")
+
+    required = [(table.name, name, 0) for table in STAR_TABLES for name in table.required]
+    nothing = inline_table(
+        feeds.claims.sparkSession, required, columns(tbl=STRING, column_name=STRING, rows=LONG)
+    )
+    unmatched = _id_counts(feeds).selectExpr(
+        f"'{FACT_CLAIMS.name}' AS tbl", "key AS column_name", "unmatched_claims AS rows"
+    )
+    every = union_all([nothing, unmatched, *map(in_feed, FEED_OF)])
+    return every.groupBy("tbl", "column_name").agg(F.sum("rows").alias("null_rows"))
+
+
+def foreseen_key_violations(feeds: Feeds) -> DataFrame:
+    """What :func:`key_integrity_check` would find after a refresh from these feeds.
+
+    The keys that a load itself makes are unique, and its calendar lacks only null.
+    """
+    ids = " ".join(f"WHEN '{own.key}' THEN '{NATURAL_ID[FEED_OF[own]]}'" for own in FEED_DIMENSIONS)
+    of_ids = f"'duplicate_' || CASE key {ids} END, repeated_ids, 'orphan_' || key, unmatched_claims"
+    undated = (f"'orphan_{key}', count_if({day} IS NULL)" for key, day in _DATE_OF.items())
+    resent = non_null(feeds.claims, "claim_id").groupBy("claim_id").count().where("count > 1")
+    findings = [
+        _id_counts(feeds).selectExpr(f"stack(2, {of_ids})"),
+        feeds.claims.selectExpr(f"map({', '.join(undated)}) AS nulls").select(F.explode("nulls")),
+        resent.selectExpr("'duplicate_claim_id'", "1L"),
+    ]
+    return _totalled([finding.toDF("check_name", "violations") for finding in findings])
 
 
 def run_required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls that the feeds put in each of the star's required columns."""
-    return required_column_check(draft_star(read_feeds(spark, data_dir)))
+    return foreseen_required_nulls(read_feeds(spark, data_dir))
 
 
 def run_key_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count duplicate keys in the star's tables and orphans on the fact's foreign keys."""
-    return key_integrity_check(draft_star(read_feeds(spark, data_dir)))
+    return foreseen_key_violations(read_feeds(spark, data_dir))

@@ -1,14 +1,19 @@
 """Properties of the physical plans that keep jobs cheap on large tables."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from claimstar.jobs import all_jobs
+from claimstar.maintenance import claim_book
+from claimstar.operators.skew import HotKeys
 from claimstar.plans.reports import measures, standard
 from claimstar.sources.feeds import read_feeds
+from claimstar.warehouse.ingest import stage_delivery
 from claimstar.warehouse.star import FeedStar
-from tests.support import plan_of, session_settings
+from claimstar.warehouse.store import Load
+from tests.support import frame, plan_of, session_settings
 
 # Jobs that run as one plan, and the claim columns that each needs.
 CLAIM_COLUMNS = {
@@ -69,6 +74,35 @@ def test_counting_rows_looks_up_no_keys(plan):
     assert "Join" not in plan("table_row_counts")
 
 
+@pytest.mark.parametrize("name", ["required_column_check", "key_integrity_check"])
+def test_checks_of_the_feeds_count_ids_and_join_nothing(plan, name):
+    assert "Join" not in plan(name)
+
+
+def test_a_fact_load_looks_for_hot_keys_once(plan, monkeypatch):
+    passes = Mock(side_effect=HotKeys.find_each)
+    monkeypatch.setattr(HotKeys, "find_each", passes)
+    plan("fact_claims")
+    assert passes.call_count == 1
+
+
+def test_no_table_or_result_checks_a_csv_line_again(plan, warehouse, small_dir, monkeypatch):
+    stored = Mock()
+    monkeypatch.setattr(Load, "replace_all", stored)
+    checked = stage_delivery(warehouse.begin(), small_dir)
+    for rows in (checked, *stored.call_args.args[0].values()):
+        assert not re.search("RLIKE|Join", plan_of(rows))
+
+
+def test_the_ids_of_a_small_batch_reach_the_scan_of_the_stored_claims(spark, warehouse, small_dir):
+    claim_book.merge_claim_updates(warehouse, read_feeds(spark, small_dir).claims, [])
+    stored = warehouse.read(claim_book.CURRENT_CLAIMS.claims)
+    sought = claim_book._with_ids_of(stored, frame(spark, "claim_updates", [{}]))
+    assert "EqualTo(claim_id,C1)" in plan_of(sought)
+    ids = [row.claim_id for row in stored.collect()]
+    assert ids == sorted(ids)
+
+
 def test_a_top_list_is_not_fully_sorted(plan):
     assert "TakeOrderedAndProject" in plan("efficient_hospitals")
 
