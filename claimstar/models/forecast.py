@@ -1,36 +1,114 @@
-"""Monthly admissions per state, a year ahead."""
+"""Monthly admissions per state, a year ahead.
+
+All history counts, with weights that fade smoothly with age. Growth is learned from each month and
+the same month a year before. Two counts of very different size say more about the feed's coverage
+than about growth, so their weight fades too.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import first_day, month_number
-from claimstar.operators.frames import non_null
-from claimstar.runtime.scratch import materialize
+from claimstar.operators.frames import inline_table, non_null
+from claimstar.runtime.scratch import materialize, materialize_measured
+from claimstar.schemas import DOUBLE, LONG, columns
 from claimstar.sources.feeds import Feeds, read_feeds
 
 FORECAST_YEAR = 2024
 
-# A change from one year to the next beyond these factors means that the feed's coverage changed.
-_PLAUSIBLE_GROWTH = (2 / 3, 3 / 2)
+# A month of this age has 1/e of the newest one's weight.
+_MEMORY_MONTHS = 24
+
+# Growth is estimated as if so many more claims, and this share of all, had not grown.
+_STEADY_CLAIMS = 10
+_STEADY_SHARE = 0.001
+
+_WEIGHTS = columns(month=LONG, recency=DOUBLE, as_later=DOUBLE, as_earlier=DOUBLE)
+
+
+def _agreement(earlier: np.ndarray | Column, later: np.ndarray | Column) -> np.ndarray | Column:
+    """1 for equal counts, 0.8 for a doubling, 0.1 for a tenfold change and 0 if one is missing."""
+    return (4 * earlier * later / (earlier + later) ** 2) ** 2
+
+
+class _NationalSeries:
+    """Claims per month before the forecast year, whose January is month 0."""
+
+    def __init__(self, counts: dict[int, int]):
+        self.months = np.array(sorted(counts), dtype=np.int64)
+        self.claims = np.array([counts[month] for month in self.months], dtype=float)
+        newest = max(counts, default=-1)
+        # A history that ends early is carried forward by a year, not across the whole gap.
+        self.recent_months = self.months + (-1 - newest) // 12 * 12
+        self.log_recency = -(((newest - self.months) / _MEMORY_MONTHS) ** 2)
+        recency = np.exp(self.log_recency)
+        year_before = np.array([counts.get(month - 12, 0) for month in self.months])
+        self.pair_weights = recency * _agreement(year_before, self.claims)
+        steady = _STEADY_CLAIMS + _STEADY_SHARE * recency @ self.claims
+        later, earlier = self.pair_weights @ self.claims, self.pair_weights @ year_before
+        self.growth = float(np.log((later + steady) / (earlier + steady)))
+
+    def forecast(self) -> list[float]:
+        """Each month's past counts, grown to the forecast year and weighted by size and age."""
+        years, season = np.divmod(self.recent_months, 12)
+        grown = np.exp(self.log_recency - self.growth * years) * self.claims**2
+        weights = np.bincount(season, np.exp(self.log_recency) * self.claims, 12)
+        return (np.bincount(season, grown, 12) / (weights + 1)).tolist()
+
+    def weights(self) -> list[tuple]:
+        """Per month: its recency, and its weight as the later and the earlier of a pair."""
+        as_later = dict(zip(self.months.tolist(), self.pair_weights.tolist()))
+        recency = np.exp(self.log_recency).tolist()
+        return [
+            (m, own, as_later[m], as_later.get(m + 12, 0.0)) for m, own in zip(as_later, recency)
+        ]
 
+    def exposure(self, drift: Column) -> Column:
+        """The weighted past claims of a state whose share grows by ``drift`` a year to reach 1."""
+        log_weights = F.lit((self.log_recency + np.log(self.claims)).tolist()).cast("array<double>")
+        years = F.lit((self.recent_months / 12).tolist()).cast("array<double>")
+        terms = F.zip_with(log_weights, years, lambda weight, year: F.exp(weight + drift * year))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-def _national_forecast(year_before: np.ndarray, last_year: np.ndarray) -> np.ndarray:
-    """Twelve months from the previous 24: last year's total, its growth, and the pooled season."""
-    growth = last_year.sum() / max(year_before.sum(), 1)
-    if not _PLAUSIBLE_GROWTH[0] <= growth <= _PLAUSIBLE_GROWTH[1]:
-        return last_year
-    season = year_before + 2 * last_year
-    return season / season.sum() * last_year.sum() * growth
+
+def _state_trends(counts: DataFrame, nation: _NationalSeries) -> DataFrame:
+    """Each state's ``share`` of the nation as the year begins, and its yearly ``drift``.
+
+    A state's own drift is trusted as far as states differ by more than chance would make them
+    (DerSimonian and Laird, 1986), so small states follow the nation and large ones themselves.
+    """
+    weights = inline_table(counts.sparkSession, nation.weights(), _WEIGHTS)
+    earlier, later = F.col("earlier"), F.col("later")
+    measured, variance = materialize_measured(
+        counts.join(weights, "month")
+        .groupBy("state")
+        .agg(
+            F.expr("sum(claims * recency) AS recent"),
+            F.expr("sum(claims * as_earlier) + 0.5 AS earlier"),
+            F.expr("sum(claims * as_later) + 0.5 AS later"),
+        )
+        .withColumn("own", F.log(later / earlier) - nation.growth)
+        .withColumn("trust", _agreement(earlier, later) / (1 / earlier + 1 / later)),
+        F.expr(
+            "greatest(0, (sum(trust * own * own) - count(*) + 1)"
+            " / (sum(trust) - sum(trust * trust) / sum(trust) + 1))"
+        ),
+        "trends",
+    )
+    drift = F.col("own") * variance / (variance + 1 / F.col("trust"))
+    drifting = measured.withColumn("drift", drift)
+    share = F.col("recent") / nation.exposure(F.col("drift"))
+    return drifting.select("state", "drift", share.alias("share"))
 
 
 def claim_volume_forecast(feeds: Feeds, year: int = FORECAST_YEAR) -> DataFrame:
     """Each state's admissions per month of ``year``: forecast from earlier ones, and as they were.
 
-    A single state's months are mostly noise, so trend and season are learned from the national
-    series of the previous two years, and each state gets its share of those years.
+    A single state's months are mostly noise, so the season and the common trend are learned from
+    the national series. Each state gets a share of that, with a trend of its own.
     """
     january = year * 12
     states = non_null(feeds.current("hospitals", "state"), "state")
@@ -43,23 +121,18 @@ def claim_volume_forecast(feeds: Feeds, year: int = FORECAST_YEAR) -> DataFrame:
         .agg(F.sum("count").alias("claims")),
         "admissions",
     )
-    history = np.zeros(24)
-    recent = F.col("month").between(-len(history), -1)
-    for month, claims in counts.where(recent).groupBy("month").sum("claims").collect():
-        history[month] = claims
-    per_recent_claim = _national_forecast(history[:12], history[12:]) / max(history.sum(), 1)
-
+    nation = _NationalSeries(
+        dict(counts.where("month < 0").groupBy("month").sum("claims").collect())
+    )
     return (
-        counts.where("month < 0")
-        .groupBy("state")
-        .agg(F.sum(F.when(recent, F.col("claims")).otherwise(0)).alias("recent_claims"))
-        .select("*", F.posexplode(F.lit(per_recent_claim.tolist())).alias("month", "factor"))
+        _state_trends(counts, nation)
+        .select("*", F.posexplode(F.lit(nation.forecast())).alias("month", "national"))
         .join(counts, ["state", "month"], "left")
         .select(
             "state",
             first_day(F.col("month") + january).alias("admit_month"),
             F.coalesce("claims", F.lit(0)).alias("actual_claims"),
-            (F.col("recent_claims") * F.col("factor")).alias("forecast_claims"),
+            F.expr("national * share * exp(drift * month / 12) AS forecast_claims"),
         )
     )
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.clustering import settled_kmeans
 from claimstar.operators.frames import non_null
 from claimstar.operators.joins import skew_safe_join
+from claimstar.operators.numbering import surrogate_key, with_position
 from claimstar.runtime.scratch import materialize_measured
 from claimstar.sources.feeds import Feeds, read_feeds
 
-# Categories are the axes of the model, so they are collected. More than this is a broken feed.
-MAX_CATEGORIES = 10_000
-
 
 def hospital_peer_groups(feeds: Feeds, groups: int = 8, min_claims: int = 20) -> DataFrame:
     """Cluster hospitals by their share of claims per diagnosis category.
@@ -22,33 +20,39 @@ def hospital_peer_groups(feeds: Feeds, groups: int = 8, min_claims: int = 20) ->
     mix lies from its group's mean mix.
     """
     diagnoses = non_null(feeds.current("diagnoses", "category"), "category")
-    found = diagnoses.select("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"the diagnosis feed has more than {MAX_CATEGORIES} categories")
-    categories = F.lit(sorted(category for (category,) in found)).cast("array<string>")
-
-    def share(category: Column) -> Column:
-        return F.coalesce(F.try_element_at("counts", category), F.lit(0)) / F.col("total_claims")
-
+    categories = with_position(diagnoses.select("category").distinct(), ["category"], "place")
+    numbered = surrogate_key(categories, "axis", "place", after=-1)
+    axes, width = materialize_measured(
+        diagnoses.join(numbered, "category").selectExpr("diagnosis_code", "INT(axis) AS axis"),
+        F.max("axis") + 1,
+        "axes",
+    )
     claims = non_null(feeds.claims, "provider_id")
     profiles, hospitals = materialize_measured(
-        skew_safe_join(claims, diagnoses, ["diagnosis_code"], "inner")
-        .groupBy("provider_id", "category")
+        skew_safe_join(claims, axes, ["diagnosis_code"], "inner")
+        .groupBy("provider_id", "axis")
         .count()
         .groupBy("provider_id")
         .agg(
             F.sum("count").alias("total_claims"),
-            F.expr("map_from_entries(collect_list(struct(category, count)))").alias("counts"),
+            F.expr("sort_array(collect_list(struct(axis, count))) AS counts"),
         )
         .where(F.col("total_claims") >= min_claims)
-        .select("provider_id", "total_claims", F.transform(categories, share).alias("profile")),
+        .selectExpr(
+            "provider_id",
+            "total_claims",
+            "counts.axis AS axes",
+            "transform(counts, own -> own.count / total_claims) AS weights",
+        ),
         F.count("*"),
         "profiles",
     )
     if not hospitals:
-        return profiles.drop("profile").selectExpr("*", "1L AS peer_group", "0D AS distance")
+        return profiles.drop("axes", "weights").selectExpr(
+            "*", "1L AS peer_group", "0D AS distance"
+        )
 
-    clustered = settled_kmeans(profiles, "profile", groups)
+    clustered = settled_kmeans(profiles, width, groups)
     founders = clustered.groupBy("cluster").agg(F.min("provider_id").alias("founder")).collect()
     in_order = [row.cluster for row in sorted(founders, key=lambda row: row.founder)]
     peer_group = F.array_position(F.lit(in_order), F.col("cluster")).alias("peer_group")

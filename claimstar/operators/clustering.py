@@ -2,59 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Centres = Mapping[int, Sequence[float]]
+from claimstar.runtime.scratch import scratch_folder
+from claimstar.schemas import columns
+
+Centres = Mapping[int, np.ndarray]
+
+# Rounding leaves a point up to this far from a centre that equals it.
+_SAME_PLACE = 1e-7
 
 
 def settled_kmeans(
-    points: DataFrame, vector: str, clusters: int, unsettled: float = 0.005, seed: int = 0
+    points: DataFrame, width: int, clusters: int, unsettled: float = 0.005, seed: int = 0
 ) -> DataFrame:
     """Add each point's ``cluster`` and its Euclidean ``distance`` from that cluster's mean.
 
+    A point is sparse: it has ``weights`` on its sorted ``axes``, which are numbered below
+    ``width``.
+
     MLlib's k-means may stop early or leave a cluster empty. This carries on from its centres until
     at most the share ``unsettled`` of points is nearer to another mean, and until all clusters are
     used or no distinct point is left to start one. ``points`` is read repeatedly and not empty.
     """
-    features = points.select(array_to_vector(F.col(vector)).alias("features"))
-    start = KMeans(k=clusters, maxIter=25, tol=1e-3, seed=seed).fit(features)
-    centres = dict(enumerate(centre.tolist() for centre in start.clusterCenters()))
+    # The block solver fails on fewer distinct points than clusters.
+    start = KMeans(k=clusters, maxIter=25, tol=1e-3, seed=seed, solver="row")
+    centres = dict(enumerate(start.fit(_as_vectors(points, width)).clusterCenters()))
     while True:
-        assigned = points.select("*", F.inline(F.array(_nearest(vector, centres))))
-        means = _means(assigned, vector, len(next(iter(centres.values()))))
+        assigned = points.select("*", F.inline(F.array(_nearest(centres))))
+        means = _means(assigned, width)
         if len(means) < clusters:
-            farthest = assigned.orderBy(F.desc("distance"), vector).first()
-            if farthest["distance"] > 1e-12:
+            farthest = assigned.orderBy(F.desc("distance"), "axes", "weights").first()
+            if farthest["distance"] > _SAME_PLACE:
                 unused = min(set(range(clusters)) - set(means))
                 centres = {cluster: centres[cluster] for cluster in means}
-                centres[unused] = farthest[vector]
+                centres[unused] = SparseVector(width, farthest.axes, farthest.weights).toArray()
                 continue
-        moves = _nearest(vector, means)["cluster"] != F.col("cluster")
+        moves = _nearest(means)["cluster"] != F.col("cluster")
         if assigned.agg(F.avg(moves.cast("int"))).first()[0] <= unsettled:
-            own = (F.when(F.col("cluster") == c, _distance(vector, m)) for c, m in means.items())
+            own = (F.when(F.col("cluster") == c, _distance(mean)) for c, mean in means.items())
             return assigned.withColumn("distance", F.coalesce(*own))
         centres = means
 
 
-def _distance(vector: str, centre: Sequence[float]) -> Column:
-    literal = ", ".join(f"{value!r}D" for value in centre)
-    squares = f"zip_with({vector}, array({literal}), (x, c) -> (x - c) * (x - c))"
-    return F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
+def _as_vectors(points: DataFrame, width: int) -> DataFrame:
+    """MLlib has no function that makes sparse vectors, but it reads their Parquet form."""
+    spark = points.sparkSession
+    folder = scratch_folder(spark, "vectors")
+    stored = f"named_struct('type', 0Y, 'size', {width}, 'indices', axes, 'values', weights)"
+    points.selectExpr(f"{stored} AS features").write.parquet(folder)
+    return spark.read.schema(columns(features=VectorUDT())).parquet(folder)
+
+
+def _distance(centre: np.ndarray) -> Column:
+    literal = f"CAST(split('{','.join(map(repr, centre.tolist()))}', ',') AS ARRAY<DOUBLE>)"
+    terms = f"zip_with(axes, weights, (axis, x) -> x * (x - 2 * {literal}[axis]))"
+    squared = f"aggregate({terms}, {float(centre @ centre)!r}D, (total, term) -> total + term)"
+    return F.expr(f"sqrt(greatest({squared}, 0))")
 
 
-def _nearest(vector: str, centres: Centres) -> Column:
+def _nearest(centres: Centres) -> Column:
     options = (
-        F.struct(_distance(vector, centre).alias("distance"), F.lit(cluster).alias("cluster"))
+        F.struct(_distance(centre).alias("distance"), F.lit(cluster).alias("cluster"))
         for cluster, centre in centres.items()
     )
     return F.array_min(F.array(*options))
 
 
-def _means(assigned: DataFrame, vector: str, width: int) -> Centres:
-    averages = ", ".join(f"avg({vector}[{place}])" for place in range(width))
-    return dict(assigned.groupBy("cluster").agg(F.expr(f"array({averages})")).collect())
+def _means(assigned: DataFrame, width: int) -> Centres:
+    """Each cluster's mean. One further axis, on which every point has 1, counts its points."""
+    entries = f"inline(arrays_zip(axes || array({width}), weights || array(1D))) AS (axis, weight)"
+    sums = assigned.selectExpr("cluster", entries).groupBy("cluster", "axis").sum("weight")
+    totals = defaultdict(lambda: np.zeros(width + 1))
+    for cluster, axis, total in sums.collect():
+        totals[cluster][axis] = total
+    return {cluster: total[:-1] / total[-1] for cluster, total in totals.items()}

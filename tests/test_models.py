@@ -11,7 +11,9 @@ from claimstar.models.anomalies import billing_anomaly_scores, run_billing_anoma
 from claimstar.models.forecast import claim_volume_forecast, run_claim_volume_forecast
 from claimstar.models.peer_groups import hospital_peer_groups, run_hospital_peer_groups
 from claimstar.models.training import accuracy, store_model, stored_model
+from claimstar.operators.frames import inline_table
 from claimstar.runtime.scratch import scratch_scope
+from claimstar.schemas import DATE, LONG, columns
 from claimstar.sources.feeds import read_feeds
 from tests.support import feeds_of, rows_of, sql_over
 
@@ -145,8 +147,36 @@ def test_forecast_covers_states_with_any_history_and_learns_nothing_later(spark)
         claims=[{"provider_id": provider, "admit_date": day} for provider, day in admissions],
         hospitals=[{}, {"provider_id": 2, "state": "BB"}],
     )
-    expected = [("AA", date(2024, month, 1), int(month == 2), 0.0) for month in range(1, 13)]
-    assert rows_of(claim_volume_forecast(feeds)) == expected
+    found = rows_of(claim_volume_forecast(feeds))
+    expected = [("AA", date(2024, month, 1), int(month == 2)) for month in range(1, 13)]
+    assert [row[:3] for row in found] == expected
+    assert [month.month for _, month, _, forecast in found if forecast > 0] == [5]
+
+
+@pytest.mark.parametrize("growths", [(1.1, 0.9), (0.6, 0.6), (1.49, 1.49), (1.6, 1.6)])
+def test_forecast_follows_each_states_own_growth_however_steep(spark, growths):
+    volumes = [
+        (provider, date(2022 + year, month, 1), round(1000 * growth**year))
+        for provider, growth in enumerate(growths)
+        for year in range(3)
+        for month in range(1, 13)
+    ]
+    monthly = inline_table(spark, volumes, columns(provider_id=LONG, admit_date=DATE, claims=LONG))
+    feeds = feeds_of(spark, hospitals=[{"provider_id": n, "state": f"S{n}"} for n in range(2)])
+    claims = monthly.withColumn("claim", F.explode(F.sequence(F.lit(1), "claims")))
+    found = claim_volume_forecast(feeds.replacing(claims=claims)).collect()
+
+    error = sum(abs(row.actual_claims - row.forecast_claims) for row in found)
+    flat = sum(12_000 * abs(growth**2 - (1 + growth) / 2) for growth in growths)
+    repeated = sum(12_000 * abs(growth**2 - growth) for growth in growths)
+    assert len(found) == 24 and error < min(flat, repeated) / 3
+
+
+def test_peer_groups_take_any_number_of_categories(spark):
+    diagnoses = [{"diagnosis_code": f"D{n}", "category": f"K{n}"} for n in range(10_500)]
+    claims = [{"provider_id": n % 4, "diagnosis_code": f"D{n % 2 * 10_499}"} for n in range(80)]
+    found = hospital_peer_groups(feeds_of(spark, claims=claims, diagnoses=diagnoses))
+    assert rows_of(found) == [(n, 20, 1 + n % 2, 0.0) for n in range(4)]
 
 
 def test_peer_groups_are_settled_around_their_means(spark, large_dir):
