@@ -5,23 +5,13 @@ A block is an Arrow table of sparse unit vectors: ``id`` and the lists ``feature
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SKETCH_WIDTH = 256
 _SLAB = 1024
 
 
-def in_slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in pieces that are small enough to compare with thousands of vectors at once."""
-    for batch in batches:
-        for start in range(0, len(batch), _SLAB):
-            yield batch.slice(start, _SLAB)
-
-
 def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and weight of every non-zero entry."""
     rows = np.repeat(np.arange(len(block)), pc.list_value_length(block["features"]).to_numpy())
@@ -30,27 +20,6 @@ def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, features, weights
 
 
-def sketches(block: pa.Table) -> np.ndarray:
-    """The vectors folded to a fixed width, which roughly keeps their angles."""
-    rows, features, weights = _entries(block)
-    places = rows * SKETCH_WIDTH + features % SKETCH_WIDTH
-    folded = np.bincount(places, weights * np.sign(features), len(block) * SKETCH_WIDTH)
-    return folded.reshape(len(block), SKETCH_WIDTH)
-
-
-def cell_distances(block: pa.Table, centres: np.ndarray) -> np.ndarray:
-    """For each vector and centre, a number that rises with their distance."""
-    return (centres**2).sum(axis=1) - 2 * sketches(block) @ centres.T
-
-
-def searched_before(block: pa.Table, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each vector and cell, how many candidates lie in cells that are nearer to the vector."""
-    order = np.argsort(cell_distances(block, centres), axis=1, kind="stable")
-    before = np.empty(order.shape, dtype=np.int64)
-    np.put_along_axis(before, order, sizes[order].cumsum(axis=1) - sizes[order], axis=1)
-    return before
-
-
 def _dense(block: pa.Table, vocabulary: np.ndarray) -> np.ndarray:
     rows, features, weights = _entries(block)
     places = np.searchsorted(vocabulary, features).clip(max=len(vocabulary) - 1)
@@ -60,17 +29,21 @@ def _dense(block: pa.Table, vocabulary: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def best_matches(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    """``id, peer, similarity`` of each query's ``count`` closest other candidates, exactly."""
+def best_matches(queries: pa.Table, candidates: pa.Table, count: int, others: bool) -> pa.Table:
+    """``id, peer, similarity`` of each query's ``count`` closest candidates, exactly.
+
+    With ``others``, a candidate that has the query's own id does not count.
+    """
     found = [pa.schema({"id": "int64", "peer": "int64", "similarity": "float64"}).empty_table()]
     peers = candidates["id"].to_numpy()
     count = min(count, len(peers))
     vocabulary = np.unique(_entries(candidates)[1])
-    for chunk in in_slabs([queries] if count else []):
+    for start in range(0, len(queries) if count else 0, _SLAB):
+        chunk = queries.slice(start, _SLAB)
         slabs = (vocabulary[low : low + _SLAB] for low in range(0, len(vocabulary), _SLAB))
         cosines = sum(_dense(chunk, slab) @ _dense(candidates, slab).T for slab in slabs)
         ids = chunk["id"].to_numpy()
-        cosines[ids[:, None] == peers] = -np.inf
+        cosines[others & (ids[:, None] == peers)] = -np.inf
         best = np.argpartition(cosines, -count, axis=1)[:, -count:]
         similarity = np.take_along_axis(cosines, best, axis=1).ravel()
         matches = {"id": ids.repeat(count), "peer": peers[best].ravel(), "similarity": similarity}

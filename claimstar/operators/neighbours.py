@@ -1,45 +1,52 @@
-"""Approximate nearest neighbours by cosine, with an inverted-file index.
+"""Approximate nearest neighbours by cosine, with an inverted-file index of several levels.
 
-Vectors are clustered into cells, and each is compared only with the cells nearest to it. How far to
-look is measured, not guessed: a sample is searched exactly, and the search is made just wide enough
-to find the wanted share of that sample's true neighbours. Reported cosines are always exact.
+Vectors are clustered into cells, and each is compared only with the cells nearest to it. The cells'
+centres are indexed in the same way, and so on until one cell holds them all. Cells thus stay small
+however many vectors there are, and every level is a table.
+
+How far to look is measured, not guessed: a sample is searched exactly, and the search is made just
+wide enough to find the wanted share of that sample's true neighbours. Reported cosines are exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.operators import cosine_blocks
-from claimstar.operators.frames import inline_table
+from claimstar.operators.joins import skew_safe_join
+from claimstar.operators.latest import earliest
 from claimstar.operators.ranking import top_per_group
 from claimstar.runtime.scratch import materialize, materialize_measured
-from claimstar.schemas import LONG, columns
 
 # Executors then need NumPy and Arrow, but not this package.
 cloudpickle.register_pickle_by_value(cosine_blocks)
 
-_VECTOR = "id long, features array<long>, weights array<double>"
 _MATCH = "id long, peer long, similarity double"
 
-# Bounds on what is broadcast: the centres, and the sample that is searched exactly.
-_MAX_CELLS = 4096
 _CALIBRATION_QUERIES = 500
-_TRAINING_VECTORS_PER_CELL = 64
+_CLUSTERING_PASSES = 3
+# How many cells of each upper level are searched at first, and while the index is built.
+_FIRST_WIDTH = 16
 
 # Bounds on what one comparison holds in memory. Crowded and popular cells are cut to these sizes.
 _BLOCK_CANDIDATES = 4096
 _BLOCK_QUERIES = 16_384
 
 
+class _Index(NamedTuple):
+    """Vectors with their ``cell``, and the index of the cells' centres unless there is only one."""
+
+    housed: DataFrame
+    centres: _Index | None = None
+
+
 def nearest_neighbours(
     entries: DataFrame,
     count: int,
@@ -52,7 +59,8 @@ def nearest_neighbours(
     ``entries`` has one row of ``id, feature, weight`` per non-zero entry of a vector. Vectors whose
     weights add up to less than ``min_weight`` take no part.
     """
-    vectors = materialize(_unit_vectors(entries, min_weight), "vectors")
+    hashed = entries.withColumn("feature", F.xxhash64("feature"))
+    vectors = materialize(_unit_vectors(hashed, min_weight), "vectors")
     # Equal vectors are interchangeable as peers, so count + 1 of them serve every query exactly.
     shaped = vectors.withColumn("shape", F.xxhash64("features", "weights"))
     candidates, total = materialize_measured(
@@ -60,22 +68,14 @@ def nearest_neighbours(
         F.count("*"),
         "candidates",
     )
-    centres = _centres(candidates, total, min(math.ceil(total / cell_size), _MAX_CELLS))
-    housed = materialize(_housed(candidates, centres), "cells")
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for cell, size in housed.groupBy("cell").count().collect():
-        sizes[cell] = size
-
-    sample = vectors.orderBy(F.xxhash64("id")).limit(_CALIBRATION_QUERIES).toArrow()
-    before = cosine_blocks.searched_before(sample, centres, sizes)
-    budget = _search_budget(sample, before, housed, count, recall) if len(centres) > 1 else count
-    visitors = ((before <= budget).sum(axis=0) + 1) / (len(sample) + 1) * vectors.count()
-    visits = _visits(vectors, centres, sizes, budget)
-    return _best(_compared(visits, housed, sizes, visitors, count), count)
+    index = _build(candidates, total, cell_size)
+    cells, width = _calibrate(index, vectors, count, recall)
+    # No cell is empty, so count + 1 of them always hold enough peers.
+    return _search(index, vectors, count, max(cells, count + 1), width, others=True)
 
 
 def _unit_vectors(entries: DataFrame, min_weight: float) -> DataFrame:
-    listed = "sort_array(collect_list(struct(xxhash64(feature) AS feature, weight))) AS entries"
+    listed = "sort_array(collect_list(struct(feature, weight))) AS entries"
     return (
         entries.groupBy("id")
         .agg(
@@ -92,81 +92,92 @@ def _unit_vectors(entries: DataFrame, min_weight: float) -> DataFrame:
     )
 
 
-def _centres(candidates: DataFrame, total: int, cells: int) -> np.ndarray:
-    if cells < 2:
-        return np.zeros((1, cosine_blocks.SKETCH_WIDTH))
-
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cosine_blocks.in_slabs(batches):
-            yield pa.record_batch({"features": list(cosine_blocks.sketches(batch))})
-
-    training = candidates.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / total), seed=0)
-    clustering = KMeans(k=cells, initMode="random", maxIter=6, seed=0, solver="block")
-    points = training.mapInArrow(sketched, "features array<double>")
-    model = clustering.fit(points.select(array_to_vector(F.col("features")).alias("features")))
-    return np.array(model.clusterCenters())
-
-
-def _housed(candidates: DataFrame, centres: np.ndarray) -> DataFrame:
-    def with_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cosine_blocks.in_slabs(batches):
-            nearest = cosine_blocks.cell_distances(batch, centres).argmin(axis=1)
-            yield batch.append_column("cell", pa.array(nearest))
-
-    return candidates.mapInArrow(with_cell, f"{_VECTOR}, cell long")
+def _in_one_cell(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("cell", F.lit(0).cast("long"))
 
 
-def _search_budget(
-    sample: pa.Table, before: np.ndarray, housed: DataFrame, count: int, recall: float
-) -> int:
-    """How many candidates a query must pass to reach the share ``recall`` of its neighbours."""
+def _build(vectors: DataFrame, total: int, cell_size: int) -> _Index:
+    """Cluster the vectors by spherical k-means, starting from some that are drawn by hash."""
+    if total <= cell_size:
+        return _Index(_in_one_cell(vectors))
 
-    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cosine_blocks.in_slabs(batches):
-            yield from cosine_blocks.best_matches(sample, batch, count).to_batches()
+    def indexed(centres: DataFrame) -> _Index:
+        return _build(*materialize_measured(centres, F.count("*"), "centres"), cell_size)
 
-    exact = _best(housed.mapInArrow(matched, _MATCH), count)
-    homes = F.broadcast(exact).join(housed.selectExpr("id AS peer", "cell"), "peer")
-    row_of = {query: row for row, query in enumerate(sample["id"].to_pylist())}
-    needed = [before[row_of[query], cell] for query, cell in homes.select("id", "cell").collect()]
-    return max(count, int(np.quantile(needed, recall, method="higher")))
+    lot = F.xxhash64("id")
+    drawn = vectors.withColumns({"lot": lot, "id": F.pmod(lot, math.ceil(total / cell_size))})
+    centres = indexed(earliest(drawn, ["id"], ["lot"], ["features", "weights"]))
+    entries = "inline(arrays_zip(features, weights)) AS (feature, weight)"
+    for _ in range(_CLUSTERING_PASSES):
+        housed = materialize(_visits(centres, vectors, 1, _FIRST_WIDTH), "cells")
+        sums = housed.selectExpr("cell AS id", entries).groupBy("id", "feature")
+        centres = indexed(_unit_vectors(sums.agg(F.sum("weight").alias("weight")), -math.inf))
+    return _Index(housed, centres)
 
 
-def _visits(vectors: DataFrame, centres: np.ndarray, sizes: np.ndarray, budget: int) -> DataFrame:
-    def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cosine_blocks.in_slabs(batches):
-            wanted = (cosine_blocks.searched_before(batch, centres, sizes) <= budget) & (sizes > 0)
-            ends = np.concatenate([[0], wanted.sum(axis=1).cumsum()]).astype(np.int32)
-            yield batch.append_column("cells", pa.ListArray.from_arrays(ends, wanted.nonzero()[1]))
+def _visits(centres: _Index | None, queries: DataFrame, cells: int, width: int) -> DataFrame:
+    """Each query once for each ``cell`` of the ``cells`` that are nearest to it."""
+    if centres is None:
+        return _in_one_cell(queries)
+    nearest = _search(centres, queries, cells, width, width).selectExpr("id", "peer AS cell")
+    return queries.join(nearest, "id")
 
-    routed = vectors.mapInArrow(with_cells, f"{_VECTOR}, cells array<long>")
-    return routed.withColumn("cell", F.explode("cells")).drop("cells")
 
-
-def _compared(
-    visits: DataFrame, housed: DataFrame, sizes: np.ndarray, visitors: np.ndarray, count: int
+def _search(
+    index: _Index, queries: DataFrame, count: int, cells: int, width: int, others: bool = False
 ) -> DataFrame:
-    """Each visit's best matches, computed per block of a cell's candidates and lane of visitors."""
-    cuts = [
-        (cell, math.ceil(size / _BLOCK_CANDIDATES), math.ceil(visitors[cell] / _BLOCK_QUERIES))
-        for cell, size in enumerate(sizes)
-    ]
-    grid = inline_table(visits.sparkSession, cuts, columns(cell=LONG, blocks=LONG, lanes=LONG))
+    """Each query's best matches in ``cells`` cells, found through ``width`` of each level above.
+
+    They are computed per block of a cell's vectors and lane of its visitors.
+    """
+    visits = _visits(index.centres, queries, cells, width)
+    if index.centres is not None:
+        visits = materialize(visits, "visits")
+    grid = materialize(
+        index.housed.selectExpr("cell", "true AS resides")
+        .union(visits.selectExpr("cell", "false"))
+        .groupBy("cell")
+        .agg(
+            F.expr(f"ceil(count_if(resides) / {_BLOCK_CANDIDATES}) AS blocks"),
+            F.expr(f"ceil(count_if(NOT resides) / {_BLOCK_QUERIES}) AS lanes"),
+        )
+        .where("blocks > 0 AND lanes > 0"),
+        "tiles",
+    )
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
-        return rows.join(F.broadcast(grid), "cell").selectExpr(
+        return skew_safe_join(rows, grid, ["cell"], "inner", "id").selectExpr(
             *rows.columns,
-            f"pmod(xxhash64(id), {own}s) AS {own}",
+            f"pmod(xxhash64(id, cell), {own}s) AS {own}",
             f"explode(sequence(0, {every}s - 1)) AS {every}",
         )
 
+    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        return cosine_blocks.best_matches(visitors, residents, count, others)
+
     tile = ["cell", "block", "lane"]
-    queries, candidates = tiled(visits, "lane", "block"), tiled(housed, "block", "lane")
-    return (
-        queries.groupBy(*tile)
-        .cogroup(candidates.groupBy(*tile))
-        .applyInArrow(lambda left, right: cosine_blocks.best_matches(left, right, count), _MATCH)
-    )
+    lanes, blocks = tiled(visits, "lane", "block"), tiled(index.housed, "block", "lane")
+    matches = lanes.groupBy(*tile).cogroup(blocks.groupBy(*tile)).applyInArrow(compare, _MATCH)
+    return _best(matches, count)
+
+
+def _calibrate(index: _Index, vectors: DataFrame, count: int, recall: float) -> tuple[int, int]:
+    """The cells to search, and the width above them, that reach ``recall`` on a sample."""
+    width = max(_FIRST_WIDTH, count + 1)
+    if index.centres is None:
+        return 1, width
+    sample = materialize(vectors.orderBy(F.xxhash64("id")).limit(_CALIBRATION_QUERIES), "sample")
+    exact = _search(_Index(_in_one_cell(index.housed)), sample, count, 1, width, others=True)
+    homes = index.housed.selectExpr("id AS peer", "cell")
+    wanted = materialize(exact.join(homes, "peer").selectExpr("id", "cell AS peer"), "true-cells")
+    while True:
+        found = wanted.join(
+            _search(index.centres, sample, width, width, width), ["id", "peer"], "left"
+        )
+        ranks = [rank or width + 1 for (rank,) in found.select("rank").collect()]
+        if (cells := int(np.quantile(ranks, recall, method="higher"))) <= width:
+            return cells, width
+        width *= 2
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:

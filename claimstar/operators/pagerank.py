@@ -2,21 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.operators.frames import union_all
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.skew import SALT, HotKeys
 from claimstar.runtime.scratch import materialize, materialize_measured
 
 _STEPS_PER_CHECK = 8
 
+# Tables of ``source, target, weight`` that stand for their product as matrices. A dense block of
+# edges between two groups of nodes takes only a row per node that way.
+Product = Sequence[DataFrame]
+
+
+def weight_totals(products: Sequence[Product], end: str) -> DataFrame:
+    """Per ``node``, the ``total`` weight of the edges whose ``source`` or ``target`` it is."""
+    other_end = "target" if end == "source" else "source"
+
+    def summed(edges: DataFrame) -> DataFrame:
+        return edges.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias("total"))
+
+    def extended(reached: DataFrame, factor: DataFrame) -> DataFrame:
+        totals = summed(reached).toDF(other_end, "total")
+        joined = skew_safe_join(factor, totals, [other_end], "inner", end)
+        return joined.withColumn("weight", F.expr("weight * total")).drop("total")
+
+    chains = (product if end == "target" else product[::-1] for product in products)
+    return summed(union_all(reduce(extended, chain) for chain in chains))
+
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
+    nodes: DataFrame,
+    edges: DataFrame,
+    bundled: Product = (),
+    damping: float = 0.85,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """The ``score`` of each distinct ``node`` under the edges ``source, target, weight``.
 
+    The weights of ``bundled`` are added to those. No sum of the two may be negative.
+
     Scores add up to 1, and a node without outgoing edges passes its score evenly to all nodes.
 
     Teleports and such dead ends give every node the same amount, so the scores are proportional to
@@ -24,35 +54,49 @@ def pagerank(
     mass only rises from step to step, and once no node gains more than some amount per step, no
     node is short by more than that share of its final mass.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = skew_safe_join(edges, outflow, ["source"], "inner", spread_by="target").select(
-        F.col("source").alias("node"),
-        "target",
-        (F.col("weight") / F.col("outflow") * damping).alias("share"),
-    )
-    hot = HotKeys.find(edges.withColumnRenamed("source", "node"), ["node"])
-    shares = materialize(hot.scatter(shares, "target") if hot else shares, "shares")
+    products = [[edges], bundled] if bundled else [[edges]]
+    outflow = weight_totals(products, "source").where("total > 0").toDF("source", "outflow")
+
+    def passes_along(product: Product) -> list[Callable[[DataFrame], DataFrame]]:
+        first = skew_safe_join(product[0], outflow, ["source"], "inner", spread_by="target")
+        shares = first.withColumn("weight", F.col("weight") / F.col("outflow") * damping)
+        return [_passing(shares, product[0], 1), *(_passing(own, own, 0) for own in product[1:])]
+
+    routes = list(map(passes_along, products))
 
     def stepped(inflow: DataFrame) -> DataFrame:
-        received = (hot.replicate(inflow) if hot else inflow).hint("shuffle_hash")
-        return (
-            shares.join(received, ["node", SALT] if hot else ["node"], "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.expr("sum(share * (1 + coalesce(inflow, 0))) AS inflow"),
-                F.expr("sum(share * gain) AS gain"),
-            )
-        )
+        flows = [reduce(lambda flow, onward: onward(flow), route, inflow) for route in routes]
+        return _per_node(union_all(flows)) if bundled else flows[0]
 
-    inflow = shares.groupBy(F.col("target").alias("node")).agg(
-        F.sum("share").alias("inflow"), F.sum("share").alias("gain")
-    )
-    gain = float("inf")
+    inflow, gain = nodes.selectExpr("node", "0D AS inflow", "1D AS gain"), float("inf")
     while gain is not None and gain > tolerance / (1 + tolerance):
-        for _ in range(_STEPS_PER_CHECK):
+        # Two routes read each step twice, so such steps are stored one by one.
+        for _ in range(1 if bundled else _STEPS_PER_CHECK):
             inflow = stepped(inflow)
         inflow, gain = materialize_measured(inflow, F.max("gain"), "inflow")
 
     reached = nodes.join(inflow, "node", "left").selectExpr("node", "1 + nvl(inflow, 0) AS mass")
     masses, total = materialize_measured(reached, F.sum("mass"), "masses")
     return masses.select("node", (F.col("mass") / total).alias("score"))
+
+
+def _per_node(flows: DataFrame) -> DataFrame:
+    return flows.groupBy("node").agg(F.expr("sum(inflow) AS inflow"), F.expr("sum(gain) AS gain"))
+
+
+def _passing(edges: DataFrame, census: DataFrame, own: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that sends each source's ``inflow``, its ``own`` mass and its ``gain`` along edges."""
+    hot = HotKeys.find(census.withColumnRenamed("source", "node"), ["node"])
+    shares = edges.selectExpr("source AS node", "target", "weight")
+    shares = materialize(hot.scatter(shares, "target") if hot else shares, "shares")
+
+    def passed(inflow: DataFrame) -> DataFrame:
+        received = (hot.replicate(inflow) if hot else inflow).hint("shuffle_hash")
+        sent = shares.join(received, ["node", SALT] if hot else ["node"], "left").selectExpr(
+            "target AS node",
+            f"weight * ({own} + nvl(inflow, 0)) AS inflow",
+            "weight * gain AS gain",
+        )
+        return _per_node(sent)
+
+    return passed

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import non_null
+from claimstar.operators.itemsets import frequent_itemsets
 from claimstar.operators.joins import skew_safe_join
 from claimstar.operators.neighbours import nearest_neighbours
 from claimstar.runtime.scratch import materialize, materialize_measured
@@ -24,23 +24,20 @@ def frequent_diagnosis_sets(
     ``lift`` is how much commoner the set is than if its diagnoses were independent. A patient's
     basket holds each listed code at most once, however many claims the patient has.
     """
-    listed = feeds["diagnoses"].select("diagnosis_code").distinct()
     claims = non_null(feeds.claims, "patient_id")
+    uses = claims.groupBy("diagnosis_code").agg(F.count("*").alias("uses"))
+    listed = uses.join(feeds["diagnoses"], "diagnosis_code", "left_semi")
+    rarest_first = "sort_array(collect_set(struct(uses, diagnosis_code))).diagnosis_code AS items"
     baskets, patients = materialize_measured(
-        skew_safe_join(claims, listed, ["diagnosis_code"], "left_semi")
+        skew_safe_join(claims, materialize(listed, "codes"), ["diagnosis_code"], "inner")
         .groupBy("patient_id")
-        .agg(F.collect_set("diagnosis_code").alias("items"))
-        .select("items"),
-        F.count("*"),
+        .agg(F.expr(rarest_first))
+        .groupBy("items")
+        .agg(F.count("*").alias("freq")),
+        F.expr("coalesce(sum(freq), 0)"),
         "baskets",
     )
-    needed = max(min_patients, math.ceil(patients * min_share))
-    # FP-growth takes the ceiling of support times patients; aiming half below avoids float error.
-    support = (needed - 0.5) / max(patients, needed)
-    frequent = materialize(
-        FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(F.col("freq") >= needed),
-        "sets",
-    )
+    frequent = frequent_itemsets(baskets, max(min_patients, math.ceil(patients * min_share)))
     singles = frequent.where("size(items) = 1").selectExpr("items[0] AS code", "freq AS alone")
     members = frequent.where("size(items) > 1").selectExpr(
         "sort_array(items) AS items", "freq", "explode(items) AS code"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstar.operators.communities import communities
@@ -11,14 +11,12 @@ from claimstar.operators.joins import skew_safe_join
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds
 
+# A patient's hospitals are paired up to this many, which makes at most eight links per visit.
+MAX_PAIRED_HOSPITALS = 16
 
-def shared_patient_links(feeds: Feeds) -> DataFrame:
-    """``a, b, weight``: how many patients tie the listed hospitals ``a`` and ``b``, with a < b.
 
-    A patient ties each of their hospitals to two of them, which are drawn by lot. For up to three
-    hospitals that gives every pair. For more it connects them all with two links per hospital, so
-    links grow only in step with claims, even for a placeholder id that is seen everywhere.
-    """
+def shared_visits(feeds: Feeds) -> DataFrame:
+    """Every ``patient_id, provider_id`` of patients with two listed ``hospitals`` or more, once."""
     listed = feeds["hospitals"].select("provider_id").distinct()
     visits = materialize(
         skew_safe_join(non_null(feeds.claims, "patient_id"), listed, ["provider_id"], "left_semi")
@@ -26,45 +24,58 @@ def shared_patient_links(feeds: Feeds) -> DataFrame:
         .distinct(),
         "visits",
     )
-    lot = F.xxhash64("patient_id", "provider_id")
-    drawn = visits.groupBy("patient_id").agg(
-        F.min_by("provider_id", lot).alias("first"), F.max_by("provider_id", lot).alias("second")
+    shared = visits.groupBy("patient_id").agg(F.count("*").alias("hospitals")).where(
+        "hospitals > 1"
     )
-    ends = "provider_id", "other"
-    return (
-        skew_safe_join(visits, drawn.where("first != second"), ["patient_id"], "inner", lot)
-        .where("provider_id != first")
-        .withColumn("other", F.explode(F.array("first", "second")))
-        .where("provider_id != other")
-        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .agg(F.count("*").alias("weight"))
+    return skew_safe_join(visits, shared, ["patient_id"], "inner", "provider_id")
+
+
+def shared_patient_links(visits: DataFrame) -> DataFrame:
+    """Links ``a, b, weight`` by which each patient ties all their hospitals together, all alike.
+
+    Pairs of hospitals are linked directly. A patient who has too many hospitals for that, such as a
+    placeholder id, is a node of the graph instead and is linked to every one of them.
+    """
+    named = visits.withColumn("a", F.expr("'H' || provider_id"))
+    few = F.col("hospitals") <= MAX_PAIRED_HOSPITALS
+    paired = (
+        named.where(few)
+        .withColumn("own", F.collect_list("a").over(Window.partitionBy("patient_id")))
+        .selectExpr("a", "explode(own) AS b")
+        .where("a < b")
     )
+    through_patient = named.where(~few).selectExpr("a", "'P' || patient_id")
+    return paired.union(through_patient).withColumn("weight", F.lit(1))
 
 
 def referral_regions(feeds: Feeds) -> DataFrame:
     """Each listed hospital's region, named by its smallest provider id.
 
-    ``shared_patients`` adds up the hospital's links, and ``local_share`` is the part of that which
-    stays within its region. A hospital that shares no patient is a region of its own.
+    ``shared_patients`` counts the hospital's patients who were also seen elsewhere, and
+    ``local_share`` is the part of them who were seen elsewhere in its region. A hospital that
+    shares no patient is a region of its own.
     """
-    links = materialize(shared_patient_links(feeds), "links")
-    members = communities(links)
+    visits = materialize(shared_visits(feeds), "shared-visits")
+    members = (
+        communities(shared_patient_links(visits))
+        .where("startswith(node, 'H')")
+        .selectExpr("try_cast(substring(node, 2) AS BIGINT) AS provider_id", "community")
+    )
     regions = members.groupBy("community").agg(
-        F.min("node").alias("region_id"), F.count("*").alias("region_size")
+        F.min("provider_id").alias("region_id"), F.count("*").alias("region_size")
     )
-    arcs = links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
-    toward = (
-        skew_safe_join(arcs, members.toDF("other", "toward"), ["other"], "inner", spread_by="node")
-        .groupBy("node", "toward")
-        .agg(F.sum("weight").alias("weight"))
+    placed = skew_safe_join(members, regions, ["community"], "inner", "provider_id")
+    located = materialize(
+        skew_safe_join(visits.drop("hospitals"), placed, ["provider_id"], "inner", "patient_id"),
+        "located-visits",
     )
-    placed = skew_safe_join(members, regions, ["community"], "inner", spread_by="node")
+    own_region = ["patient_id", "region_id"]
+    nearby = located.groupBy(*own_region).agg(F.count("*").alias("hospitals"))
     sharing = (
-        skew_safe_join(toward, placed, ["node"], "inner", spread_by="toward", census=arcs)
-        .groupBy(F.col("node").alias("provider_id"), "region_id", "region_size")
+        skew_safe_join(located, nearby, own_region, "inner", "provider_id")
+        .groupBy("provider_id", "region_id", "region_size")
         .agg(
-            F.sum("weight").alias("shared_patients"),
-            F.expr("sum(IF(toward = community, weight, 0)) / sum(weight)").alias("local_share"),
+            F.expr("count(*) AS shared_patients"), F.expr("avg(INT(hospitals > 1)) AS local_share")
         )
     )
     return (

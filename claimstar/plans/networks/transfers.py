@@ -1,4 +1,9 @@
-"""The graph of patient transfers between hospitals: its networks and its hubs."""
+"""The graph of patient transfers between hospitals: its networks and its hubs.
+
+A placeholder id that is seen everywhere would pair all hospitals with each other, on every day. The
+claims of such hot patients are therefore reduced to one calendar per hospital, hospitals with equal
+calendars are treated as one *kind*, and transfers are found and counted between kinds.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +13,15 @@ from pyspark.sql import functions as F
 from claimstar.operators.components import connected_components
 from claimstar.operators.frames import non_null
 from claimstar.operators.joins import fan_out_join, skew_safe_join
-from claimstar.operators.pagerank import pagerank
+from claimstar.operators.pagerank import pagerank, weight_totals
 from claimstar.operators.skew import HotKeys
 from claimstar.operators.temporal import without_isolated
-from claimstar.runtime.scratch import materialize
+from claimstar.runtime.scratch import materialize, materialize_measured
 from claimstar.sources.feeds import read_source
 
+# Transfers between kinds are spelt out per hospital if no kind has more hospitals than this.
+_SMALL_KIND = 2
+
 
 def _moves(claims: DataFrame) -> DataFrame:
     """The claim rows close enough to another of their patient's to be part of a transfer."""
@@ -45,36 +53,137 @@ def _transfers(moves: DataFrame) -> DataFrame:
     return met.where("source != target").drop("day")
 
 
-def _transfers_along(routes: DataFrame, moves: DataFrame) -> DataFrame:
-    """The transfers of a few patients on given ``source, target`` routes, without forming pairs."""
+def _kinds(moves: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Sort the hospitals of a few hot patients into kinds, each named by its smallest provider id.
+
+    The first table has each ``node`` with its ``kind`` and that kind's ``size``. The second has per
+    ``patient_id`` and ``kind`` the days of ``leaving`` and of ``coming``. The largest size follows.
+    """
+    left = "sort_array(collect_set(discharge_date))"
+    calendars = materialize(
+        moves.groupBy("patient_id", F.col("provider_id").alias("node")).agg(
+            F.expr(f"array_union({left}, transform({left}, day -> day + 1)) AS leaving"),
+            F.expr("sort_array(collect_set(admit_date)) AS coming"),
+        ),
+        "calendars",
+    )
+    whole = "to_json(sort_array(collect_list(struct(patient_id, leaving, coming))))"
+    digests = calendars.groupBy("node").agg(F.expr(f"sha2({whole}, 256) AS digest"))
+    kinds = digests.groupBy("digest").agg(F.min("node").alias("kind"), F.count("*").alias("size"))
+    members, largest = materialize_measured(
+        skew_safe_join(digests, kinds, ["digest"], "inner", "node").drop("digest"),
+        F.max("size"),
+        "kinds",
+    )
+    examples = calendars.join(members.where("node = kind"), "node").drop("node", "size")
+    return members, materialize(examples, "calendars"), largest
+
+
+def _transfers_between(calendars: DataFrame) -> DataFrame:
+    """Each distinct ``patient_id, source, target`` among kinds, a kind and itself included.
 
-    def calendar(events: DataFrame, end: str) -> DataFrame:
-        days = F.collect_set("day").alias(f"{end}_days")
-        return events.groupBy(F.col("patient_id").alias(f"{end}_patient"), end).agg(days)
+    A patient's kinds meet day by day, or once with whole calendars if that makes fewer pairs.
+    """
+    days = calendars.selectExpr("patient_id", "explode(array_union(leaving, coming)) AS day")
+    daily = days.groupBy("patient_id", "day").count().selectExpr("patient_id", "pow(count, 2) AS n")
+    at_once = calendars.groupBy("patient_id").count().selectExpr("patient_id", "-pow(count, 2)")
+    crowded = daily.union(at_once).groupBy("patient_id").agg(F.expr("sum(n) > 0 AS crowded"))
+    judged = materialize(
+        skew_safe_join(calendars, crowded, ["patient_id"], "inner", "kind"), "days"
+    )
 
-    leaving, coming = calendar(_departures(moves), "source"), calendar(_arrivals(moves), "target")
+    def side(end: str, days: str) -> DataFrame:
+        return judged.selectExpr(
+            "patient_id",
+            f"kind AS {end}",
+            f"IF(crowded, {days}, NULL) AS {days}",
+            f"explode(IF(crowded, array(DATE '1970-01-01'), {days})) AS day",
+        )
+
+    met = fan_out_join(
+        side("source", "leaving"), side("target", "coming"), ["patient_id", "day"], "source"
+    )
+    shared = met.where("leaving IS NULL OR arrays_overlap(leaving, coming)")
+    return shared.select("patient_id", "source", "target").distinct()
+
+
+def _transfers_along(routes: DataFrame, calendars: DataFrame) -> DataFrame:
+    """The same for given ``source, target`` routes only, without forming pairs."""
+    leaving = calendars.selectExpr("patient_id", "kind AS source", "leaving")
+    coming = calendars.selectExpr("patient_id AS arriving", "kind AS target", "coming")
     left = skew_safe_join(routes, leaving, ["source"], "inner", "target")
     return (
         skew_safe_join(left, coming, ["target"], "inner", "source", census=routes)
-        .where("source_patient = target_patient AND arrays_overlap(source_days, target_days)")
-        .selectExpr("source_patient AS patient_id", "source", "target")
+        .where("patient_id = arriving AND arrays_overlap(leaving, coming)")
+        .select("patient_id", "source", "target")
     )
 
 
-def _linking_transfers(moves: DataFrame, min_patients: int) -> DataFrame:
-    """At least the transfers between hospitals that exchange ``min_patients`` patients.
+def _at_both_ends(pairs: DataFrame, table: DataFrame, ends: tuple[str, str], how: str) -> DataFrame:
+    """Look both ends up in a table of two columns, and add what it gives as ``<end>_found``."""
+    joined = pairs
+    for end, other_end in (ends, ends[::-1]):
+        own = table.toDF(end, f"{end}_found")
+        joined = skew_safe_join(joined, own, [end], how, other_end, census=pairs)
+    return joined
 
-    A placeholder id seen everywhere on every day would pair all hospitals with each other. But the
-    ``min_patients - 1`` hottest patients cannot make a link alone, so they need only be tried on
-    the routes that somebody else took.
-    """
-    hot = HotKeys.find(moves, ["patient_id"]).heaviest(min_patients - 1)
+
+def _exchanges(transfers: DataFrame) -> DataFrame:
+    """``a, b, patients``: how many different patients moved between the two, either way."""
+    ends = F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
+    return transfers.groupBy(*ends).agg(F.count_distinct("patient_id").alias("patients"))
+
+
+def _ends_of(links: DataFrame) -> DataFrame:
+    return links.selectExpr("explode(array(a, b)) AS node", "1L AS links")
+
+
+def _links(moves: DataFrame, min_patients: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b`` that connect what the links do, and ``node, links`` rows that count them."""
+    enough = F.col("patients") >= min_patients
+    hot = HotKeys.find(moves, ["patient_id"])
     if not hot:
-        return _transfers(moves)
+        links = materialize(_exchanges(_transfers(moves)).where(enough), "links")
+        return links, _ends_of(links)
+
     ordinary, heavy = hot.split(moves)
-    taken = materialize(_transfers(ordinary).distinct(), "transfers")
-    routes = taken.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    return taken.unionByName(_transfers_along(routes.distinct(), heavy))
+    members, calendars, _ = _kinds(heavy)
+    exchanged = materialize(_exchanges(_transfers(ordinary)), "exchanges")
+    pairs = materialize(
+        _at_both_ends(exchanged, members.select("node", "kind"), ("a", "b"), "left"), "exchanges"
+    )
+    # The hottest patients are too few to make a link, so they are tried only on others' routes.
+    others, hottest = hot.heaviest(min_patients - 1).split(calendars)
+    taken = materialize(_transfers_between(others), "transfers")
+    routes = taken.select("source", "target").union(pairs.select("a_found", "b_found").dropna())
+    both_ways = routes.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    tried = _transfers_along(materialize(both_ways.distinct(), "routes"), hottest)
+    between_kinds = materialize(
+        _exchanges(taken.union(tried))
+        .selectExpr("stack(2, a, b, b, a) AS (a_found, b_found)", "patients AS hot_patients")
+        .distinct(),
+        "exchanges",
+    )
+
+    kinds, wholly = ["a_found", "b_found"], F.col("hot_patients") >= min_patients
+    singly = materialize(
+        skew_safe_join(pairs, between_kinds, kinds, "left", F.struct("a", "b"))
+        .fillna({"hot_patients": 0})
+        .withColumn("patients", F.expr("patients + hot_patients"))
+        .where(enough & ~wholly)
+        .select("a", "b"),
+        "links",
+    )
+    blocks = between_kinds.where(wholly).select(*kinds)
+    sizes = members.where("node = kind").selectExpr("kind AS b_found", "size")
+    reach = (
+        skew_safe_join(blocks, sizes, ["b_found"], "inner", "a_found")
+        .groupBy(F.col("a_found").alias("kind"))
+        .agg(F.expr("sum(size - INT(a_found = b_found)) AS links"))
+    )
+    in_blocks = materialize(skew_safe_join(members, reach, ["kind"], "inner", "node"), "blocks")
+    connecting = singly.union(blocks).union(in_blocks.select("node", "kind"))
+    return connecting, _ends_of(singly).union(in_blocks.select("node", "links"))
 
 
 def _hospitals(claims: DataFrame) -> DataFrame:
@@ -86,39 +195,56 @@ def transfer_networks(claims: DataFrame, min_patients: int = 2) -> DataFrame:
 
     Two hospitals are linked if ``min_patients`` different patients moved between them, either way.
     """
-    links = materialize(
-        _linking_transfers(_moves(claims), min_patients)
-        .groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
-        .agg(F.count_distinct("patient_id").alias("patients"))
-        .where(F.col("patients") >= min_patients),
-        "links",
-    )
-    degrees = links.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
+    connecting, ends = _links(_moves(claims), min_patients)
     return (
-        connected_components(_hospitals(claims), links)
-        .join(degrees, "node", "left")
-        .fillna({"count": 0})
+        connected_components(_hospitals(claims), connecting)
+        .join(ends.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .fillna({"links": 0})
         .toDF("provider_id", "network_id", "network_size", "direct_links")
     )
 
 
+def _weighted(transfers: DataFrame) -> DataFrame:
+    weights = transfers.groupBy("source", "target").agg(F.count_distinct("patient_id"))
+    return materialize(weights.toDF("source", "target", "weight"), "transfers")
+
+
+def _edges(moves: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Patients transferred per pair of hospitals: plain edges, and a bundle that adds to them."""
+    hot = HotKeys.find(moves, ["patient_id"])
+    if not hot:
+        return _weighted(_transfers(moves)), []
+    ordinary, heavy = hot.split(moves)
+    members, calendars, largest = _kinds(heavy)
+    plain, between_kinds = _weighted(_transfers(ordinary)), _weighted(_transfers_between(calendars))
+    if largest <= _SMALL_KIND:
+        ends = ("source", "target")
+        spelt_out = _at_both_ends(between_kinds, members.select("kind", "node"), ends, "inner")
+        further = spelt_out.selectExpr("source_found AS source", "target_found AS target", "weight")
+        return materialize(plain.union(further.where("source != target")), "transfers"), []
+
+    # The bundle would also send a hospital's patients to itself, which a negative loop takes back.
+    loops = between_kinds.where("source = target").selectExpr("source AS kind", "weight")
+    undone = skew_safe_join(members, loops, ["kind"], "inner", "node")
+    return materialize(plain.union(undone.selectExpr("node", "node", "-weight")), "transfers"), [
+        members.selectExpr("node AS source", "kind AS target", "1L AS weight"),
+        between_kinds,
+        members.selectExpr("kind AS source", "node AS target", "1L AS weight"),
+    ]
+
+
 def transfer_hub_rank(claims: DataFrame) -> DataFrame:
     """Each hospital's incoming transfers, and its PageRank with patients transferred as weights.
 
     A hospital scores high if it receives from hospitals that themselves receive many.
     """
-    edges = materialize(
-        _transfers(_moves(claims))
-        .groupBy("source", "target")
-        .agg(F.count_distinct("patient_id").alias("weight")),
-        "transfers",
-    )
-    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("patients"))
+    edges, bundled = _edges(_moves(claims))
+    incoming = weight_totals([[edges], bundled] if bundled else [[edges]], "target")
     return (
-        pagerank(_hospitals(claims), edges)
+        pagerank(materialize(_hospitals(claims), "hospitals"), edges, bundled)
         .join(incoming, "node", "left")
         .selectExpr(
-            "node AS provider_id", "coalesce(patients, 0) AS transfers_in", "score AS hub_score"
+            "node AS provider_id", "coalesce(total, 0) AS transfers_in", "score AS hub_score"
         )
     )
 

@@ -1,27 +1,32 @@
 """Graph and similarity operators, and the jobs built on them, against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from claimstar.operators import neighbours
+from claimstar.jobs import plain_sql
+from claimstar.operators import neighbours, skew
 from claimstar.operators.communities import communities
 from claimstar.operators.components import connected_components
 from claimstar.operators.frames import inline_table
+from claimstar.operators.itemsets import frequent_itemsets
 from claimstar.operators.pagerank import pagerank
+from claimstar.plans.networks import transfers
 from claimstar.plans.networks.diagnoses import run_similar_hospitals
 from claimstar.plans.networks.regions import (
     referral_regions,
     run_referral_regions,
     shared_patient_links,
+    shared_visits,
 )
-from claimstar.plans.networks.transfers import run_transfer_hub_rank
+from claimstar.plans.networks.transfers import run_transfer_hub_rank, run_transfer_networks
 from claimstar.schemas import LONG, columns
 from claimstar.sources.feeds import read_feeds
-from tests.support import feeds_of, rows_of, sql_over
+from tests.support import assert_matches_sql, feeds_of, rows_of, sql_over, write_tables
 
 ENTRIES = columns(id=LONG, feature=LONG, weight=LONG)
 
@@ -61,8 +66,7 @@ def test_pagerank_with_a_hub_dead_ends_and_closed_cycles(spark, as_if_huge):
     assert scores == pytest.approx(solved_pagerank(range(70), edges), rel=1e-3)
 
 
-@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
-def test_hub_scores_solve_the_transfer_graph(spark, data_dir):
+def check_hub_scores(spark, data_dir):
     sql = sql_over(data_dir)
     edges = sql.sql(
         """SELECT a.provider_id, b.provider_id, count(DISTINCT patient_id)
@@ -79,6 +83,47 @@ def test_hub_scores_solve_the_transfer_graph(spark, data_dir):
         assert incoming == sum(weight for _, target, weight in edges if target == node)
 
 
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
+def test_hub_scores_solve_the_transfer_graph(spark, data_dir):
+    check_hub_scores(spark, data_dir)
+
+
+def visit(patient, hospital, day):
+    days = dict.fromkeys(("admit_date", "discharge_date"), date(2024, 1, day))
+    return {"patient_id": patient, "provider_id": hospital} | days
+
+
+@pytest.mark.parametrize("alike", [1, 30])
+def test_two_placeholder_patients_give_exact_graphs_without_pairing_all_hospitals(
+    spark, tmp_path, monkeypatch, alike
+):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
+    hospitals = range(8 * alike)
+    claims = [visit("unknown", at, at % 4 * 3 + day) for at in hospitals for day in (1, 2, 3)]
+    claims += [visit("none", at, [1, 1, 2, 9, 9, 20, 22, 24][at % 8]) for at in hospitals]
+    for n, route in enumerate([(2, 3), (5, 6), (0, 7), (7, 900), (7, 900), (0, 1), (900, 901)]):
+        claims += [visit(f"P{n}", at, day) for day, at in enumerate(route, start=1)]
+    folder = write_tables(tmp_path, claims=claims)
+
+    check_hub_scores(spark, folder)
+    assert_matches_sql(
+        run_transfer_networks(spark, folder), plain_sql(run_transfer_networks), folder
+    )
+    edges, bundled = transfers._edges(transfers._moves(read_feeds(spark, folder).claims))
+    assert sum(table.count() for table in (edges, *bundled)) < 3 * len(hospitals) + 8 * 8
+
+
+def test_frequent_sets_equal_counting_every_subset(spark):
+    chance = random.Random(1)
+    baskets = Counter((0, *sorted(chance.sample(range(1, 9), n % 6))) for n in range(300))
+    expected = Counter()
+    for items, freq in baskets.items():
+        expected.update({own: freq for n in range(6) for own in combinations(items, n + 1)})
+    table = spark.createDataFrame(list(baskets.items()), "items array<int>, freq long")
+    found = {tuple(items): freq for items, freq in frequent_itemsets(table, 8).collect()}
+    assert found == {items: freq for items, freq in expected.items() if freq >= 8}
+
+
 def test_communities_are_not_merged_by_a_hub(spark):
     cliques = [range(start, start + 6) for start in range(0, 30, 6)]
     links = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]
@@ -89,18 +134,26 @@ def test_communities_are_not_merged_by_a_hub(spark):
     assert len({found[node] for node in range(30)}) == 5
 
 
-def test_a_patient_links_few_hospitals_in_all_pairs_and_many_without_pairing_them_all(spark):
-    visits = [("P1", at) for at in (1, 2, 2, 3)] + [("P2", 1), ("P2", 2), ("P3", 1), (None, 3)]
+def test_every_visit_of_a_shared_patient_is_linked_like_the_others(spark):
+    visits = [("P1", at) for at in (1, 2, 2, 3, 4, 5)] + [("P2", 1), (None, 2), (None, 3)]
     visits += [("unknown", at) for at in range(10, 60)]
     feeds = feeds_of(
         spark,
         claims=[{"patient_id": patient, "provider_id": at} for patient, at in visits],
         hospitals=[{"provider_id": provider} for provider in range(60)],
     )
-    links = rows_of(shared_patient_links(feeds))
-    assert links[:3] == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]
-    assert len(links[3:]) == 2 * 50 - 3
-    assert {end for a, b, _ in links[3:] for end in (a, b)} == set(range(10, 60))
+    expected = [(f"H{a}", f"H{b}", 1) for a, b in combinations(range(1, 6), 2)]
+    expected += [(f"H{at}", "Punknown", 1) for at in range(10, 60)]
+    assert rows_of(shared_patient_links(shared_visits(feeds))) == sorted(expected)
+
+
+def test_a_patient_seen_at_fifty_thousand_hospitals_is_shared_by_all_of_them(spark):
+    seen = spark.range(50_000).selectExpr("id AS feed_pos", "id AS provider_id")
+    feeds = feeds_of(spark).replacing(
+        claims=seen.selectExpr("*", "'unknown' AS patient_id"),
+        hospitals=seen.selectExpr("*", "'Example' AS hospital_name", "'AA' AS state"),
+    )
+    assert referral_regions(feeds).where("shared_patients = 1").count() == 50_000
 
 
 def test_regions_follow_shared_patients(spark, as_if_huge):
@@ -120,15 +173,23 @@ def test_regions_follow_shared_patients(spark, as_if_huge):
 
 
 def test_regions_are_nearly_as_modular_as_merging_one_best_pair_at_a_time(spark, medium_dir):
-    links = np.array(shared_patient_links(read_feeds(spark, medium_dir)).collect())
-    hospitals, ends = np.unique(links[:, :2], return_inverse=True)
+    seen, shared = defaultdict(set), Counter()
+    visits = "SELECT patient_id, provider_id FROM claims SEMI JOIN hospitals USING (provider_id)"
+    for patient, hospital in sql_over(medium_dir).sql(
+        f"{visits} WHERE patient_id NOTNULL"
+    ).fetchall():
+        seen[patient].add(hospital)
+    links = np.array([pair for own in seen.values() for pair in combinations(own, 2)])
+    hospitals, ends = np.unique(links, return_inverse=True)
     shares = np.zeros((len(hospitals), len(hospitals)))
-    shares[ends[:, 0], ends[:, 1]] = links[:, 2] / links[:, 2].sum() / 2
+    np.add.at(shares, tuple(ends.T), 1 / len(links) / 2)
     shares = shares + shares.T
     excess = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
 
-    region_of = dict(rows_of(run_referral_regions(spark, medium_dir), "provider_id", "region_id"))
-    regions = np.array([region_of[hospital] for hospital in hospitals])
+    found = {row.provider_id: row for row in run_referral_regions(spark, medium_dir).collect()}
+    shared.update(hospital for own in seen.values() if len(own) > 1 for hospital in own)
+    assert Counter({hospital: row.shared_patients for hospital, row in found.items()}) == shared
+    regions = np.array([found[hospital].region_id for hospital in hospitals])
     modularity = excess[regions[:, None] == regions].sum()
 
     while (gains := np.triu(excess, 1)).max() > 0:
