@@ -52,3 +52,14 @@ def rounded_mean(total: Column, count: Column, places: int) -> Column:
     """
     quotient = F.try_divide(total.cast("decimal(22,2)"), count.cast("decimal(14,0)"))
     return F.round(quotient, places).cast("double")
+
+
+def mean_percentage(amount: str, whole: str, places: int) -> Column:
+    """Aggregate: 100 times the mean of ``amount / whole`` where that exists, rounded once.
+
+    Each ratio is a decimal of 19 places, so their sum is the same in any order. Their mean is right
+    to 18 places, which lets a true half round away from zero and a near miss not.
+    """
+    ratio = F.try_divide(*(cents(side).cast("decimal(18,0)") for side in (amount, whole)))
+    mean = F.round(F.try_divide(F.sum(ratio), F.count(F.try_divide(amount, whole))), 18)
+    return (F.round(mean, places + 2) * 100).cast("double")

@@ -27,12 +27,10 @@ AGE_BANDS = {"18-29": 30, "30-44": 45, "45-59": 60, "60-74": 75}
 OLDEST_BAND = "75+"
 ADULT_AGES = (18, 95)
 
-# Prefix and digits of issued identifiers, and templates of labels.
+# Prefix and digits of issued identifiers, and the template of hospital labels.
 CLAIM_ID_FORMAT = ("CLM", 8)
 PATIENT_ID_FORMAT = ("PAT", 6)
 HOSPITAL_NAME_FORMAT = "%s Hospital of %s"
-ADDRESS_FORMAT = "%d Medical Drive"
-PHONE_FORMAT = "(%03d) %03d-%04d"
 
 _EPOCH = date(1970, 1, 1)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import month_name
-from claimstar.functions.money import money_sum, rounded_mean
+from claimstar.functions.money import mean_percentage, money_sum, rounded_mean
 from claimstar.operators.frames import non_null, union_all
 from claimstar.plans.reports.measures import (
     ascending,
@@ -139,15 +139,13 @@ def payer_mix(star: Star) -> DataFrame:
 
     The share is a mean of per-claim ratios, which leaves out claims with a zero charge.
     """
-    # Ratios have no exact sum. Cutting floating-point noise first lets a true half round up.
-    share_paid = F.avg(F.try_divide("avg_payment", "covered_charges")) * 100
     return (
         star.fact.groupBy("payer_type")
         .agg(
             F.count("*").alias("total_claims"),
             _mean_amount("avg_payment").alias("avg_payment"),
             _mean_amount("covered_charges").alias("avg_covered_charge"),
-            F.round(F.round(share_paid, 10), 1).alias("payment_ratio_pct"),
+            mean_percentage("avg_payment", "covered_charges", 1).alias("payment_ratio_pct"),
         )
         .orderBy(highest_first("avg_payment", "payer_type"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from claimstar.operators.latest import earliest
 from claimstar.runtime.scratch import materialize, materialize_measured
 from claimstar.sources.feeds import per_claim, read_source
 
+# A lag's growth counts for half if the payments behind it are this share of all that were billed.
+_CREDIBLE_SHARE = 0.01
+
 
 def month_over_month(claims: DataFrame) -> DataFrame:
     """Admissions per calendar month, empty months too, against a month and a year earlier.
@@ -62,7 +67,11 @@ def _lag_cells(claims: DataFrame) -> DataFrame:
             month_start("admit_date").alias("admit_month"),
             F.greatest(lag, F.lit(0)).alias("lag_months"),
         )
-        .agg(F.count("*").alias("total_claims"), money_sum("avg_payment").alias("paid"))
+        .agg(
+            F.count("*").alias("total_claims"),
+            money_sum("avg_payment").alias("paid"),
+            F.expr("bool_or(admit_date <= DATE(submitted_at)) AS has_happened"),
+        )
     )
 
 
@@ -83,34 +92,53 @@ def claim_lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
-def unbilled_payments(claims: DataFrame, horizon_months: int = 36) -> DataFrame:
-    """What was still to be billed for each admission month when the newest one ended.
+def unbilled_payments(claims: DataFrame, as_of: date | None = None) -> DataFrame:
+    """What was still to be billed for each admission month when the month of ``as_of`` ended.
 
-    This is the chain-ladder method: a month is expected to grow, at each lag up to the horizon, as
-    the months that had reached that lag did. ``billed_later`` is what has come in since.
+    By default that is the newest month with an admission not dated after its own submission, so a
+    mistyped year does not move it. ``billed_later`` is what has come in since.
+
+    This is the chain-ladder method: a month is expected to grow, at every later lag that occurs, as
+    the months that had reached that lag did. The longest lags rest on a few old, often misdated
+    claims, so a lag's growth fades out as the payments behind it fall below 1% of all.
     """
     month = month_number("admit_month")
-    cells, newest = materialize_measured(_lag_cells(claims), F.max(month), "lags")
-    aged = cells.withColumn("age", F.lit(newest) - month)
-    later_lags = F.explode(F.sequence(F.lit(1), F.lit(horizon_months)))
+    newest = F.max(F.when(F.col("has_happened"), month))
+    cells, valuation = materialize_measured(_lag_cells(claims), newest, "lags")
+    if as_of is not None:
+        valuation = as_of.year * 12 + as_of.month - 1
+    aged = cells.withColumn("age", F.lit(valuation).cast("long") - month).where("age >= 0")
+
+    # A payment adds to its own lag's growth, and to the base of each later lag that its month has
+    # reached. The windows below have one row per lag or month, which the calendar bounds.
+    steps = "stack(3, lag_months, paid, NULL, lag_months + 1, NULL, paid, age + 1, NULL, -paid)"
+    added, base = as_amount(F.col("added")), as_amount(F.sum("joins").over(Window.orderBy("lag")))
+    thin = _CREDIBLE_SHARE * as_amount(F.sum("added").over(Window.partitionBy()))
+    lags = (
+        aged.where("lag_months <= age")
+        .selectExpr(f"{steps} AS (lag, added, joins)")
+        .groupBy("lag")
+        .agg(F.sum("added").alias("added"), F.sum("joins").alias("joins"))
+        .select(
+            (F.col("lag") - 1).alias("age"),
+            (1 + F.try_divide(added * base, base**2 + thin**2)).alias("growth"),
+        )
+    )
 
     def paid(condition: str) -> Column:
         return as_amount(F.expr(f"sum(paid) FILTER (WHERE {condition})"))
 
-    growth = (
-        aged.withColumn("lag", later_lags)
-        .where("lag <= age")
-        .groupBy("lag")
-        .agg(F.try_divide(paid("lag_months <= lag"), paid("lag_months < lag")).alias("growth"))
-    )
-    still_to_grow = F.coalesce(F.product(F.expr("IF(lag > age, growth, NULL)")), F.lit(1.0))
+    still_to_grow = F.coalesce(F.product("growth").over(Window.orderBy(F.desc("age"))), F.lit(1.0))
     return (
         aged.groupBy("admit_month", "age")
-        .agg(paid("lag_months <= age").alias("billed"), paid("lag_months > age").alias("later"))
-        .withColumn("lag", later_lags)
-        .join(growth, "lag", "left")
-        .groupBy("admit_month", "billed", F.col("later").alias("billed_later"))
-        .agg((F.col("billed") * (still_to_grow - 1)).alias("expected_later"))
+        .agg(
+            paid("lag_months <= age").alias("billed"),
+            paid("lag_months > age").alias("billed_later"),
+        )
+        .unionByName(lags, allowMissingColumns=True)
+        .withColumn("expected_later", F.col("billed") * (still_to_grow - 1))
+        .where("admit_month IS NOT NULL")
+        .drop("age", "growth")
         .orderBy("admit_month")
     )
 

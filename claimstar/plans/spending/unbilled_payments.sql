@@ -5,14 +5,20 @@ WITH first_submissions AS (
 ), lagged AS (
     SELECT date_trunc('month', admit_date)::DATE AS admit_month, round(avg_payment * 100) AS paid,
         greatest(0, date_diff('month', admit_date, submitted_at::DATE)) AS waited,
-        date_diff('month', admit_date, max(admit_date) OVER ()) AS age
+        date_diff('month', admit_date,
+            max(admit_date) FILTER (admit_date <= submitted_at) OVER ()) AS age
     FROM first_submissions
     WHERE claim_id IS NOT NULL AND admit_date IS NOT NULL
+    QUALIFY age >= 0
 ), factors AS (
-    SELECT step,
-        sum(paid) FILTER (waited <= step) / nullif(sum(paid) FILTER (waited < step), 0) AS growth
-    FROM lagged JOIN generate_series(1, 36) AS steps (step) ON step <= age
-    GROUP BY step
+    SELECT step, 1 + added * base / nullif(base * base + thin * thin, 0) AS growth
+    FROM (
+        SELECT step, sum(paid) FILTER (waited = step) AS added,
+            sum(paid) FILTER (waited < step) AS base,
+            (SELECT 0.01 * sum(paid) FROM lagged WHERE waited <= age) AS thin
+        FROM lagged JOIN (SELECT DISTINCT waited AS step FROM lagged) ON step <= age
+        GROUP BY step
+    )
 ), months AS (
     SELECT admit_month, age, coalesce(sum(paid) FILTER (waited <= age), 0) / 100 AS billed,
         coalesce(sum(paid) FILTER (waited > age), 0) / 100 AS billed_later

@@ -64,8 +64,8 @@ def test_identifiers_are_padded_but_never_cut(spark):
 
 def test_address_and_phone_templates(spark):
     # The address and the phone number are made up for the test.
-    check(spark, LONG, rules.formatted(rules.ADDRESS_FORMAT, F.col("x")), {12: "12 Medical Drive"})
-    phone = rules.formatted(rules.PHONE_FORMAT, F.lit(0), F.lit(555), F.col("x"))
+    check(spark, LONG, rules.formatted("%d Example Road", F.col("x")), {12: "12 Example Road"})
+    phone = rules.formatted("(%03d) %03d-%04d", F.lit(0), F.lit(555), F.col("x"))
     check(spark, LONG, phone, {123: "(000) 555-0123", None: None})
 
 
