@@ -17,6 +17,7 @@ from claimstar.cli.options import (
     warehouse_options,
 )
 from claimstar.plans.quality.validation import validate_load
+from claimstar.sources.delivery import CsvRules
 from claimstar.sources.feeds import write_feeds
 from claimstar.warehouse.checks import key_integrity_check, required_column_check
 from claimstar.warehouse.ingest import ingested_feeds
@@ -35,7 +36,8 @@ def _provision(spark: SparkSession, args: Namespace) -> bool:
 
 def _load_csv(spark: SparkSession, args: Namespace) -> bool:
     """Replace the star with a folder of CSV feeds, setting unreadable lines aside."""
-    report = full_refresh(spark, args.input, chosen_warehouse(spark, args).namespace.name)
+    rules = CsvRules(args.tolerant, args.multi_line)
+    report = full_refresh(spark, args.input, chosen_warehouse(spark, args).namespace.name, rules)
     print_figures(report.loaded_rows)
     print_figures({f"nulls in {name}": nulls for name, nulls in report.required_nulls.items()})
     return True
@@ -76,7 +78,13 @@ def _convert(spark: SparkSession, args: Namespace) -> bool:
 def add_commands(add: AddCommand) -> None:
     stored, feeds = warehouse_options(), feed_options()
     add("provision", _provision, stored)
-    add("load-csv", _load_csv, stored).add_argument("input", help="folder of CSV feeds")
+
+    options = add("load-csv", _load_csv, stored)
+    options.add_argument("input", help="folder of CSV feeds")
+    options.add_argument(
+        "--tolerant", action="store_true", help="bind columns by name; accept NA, 50.0, 03/01/2024"
+    )
+    options.add_argument("--multi-line", action="store_true", help="fields may hold line breaks")
 
     options = add("refresh", _refresh, stored, feeds)
     options.add_argument("data", help="folder of feeds")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -16,12 +17,22 @@ from claimstar.cli.options import (
     result_options,
     warehouse_options,
 )
-from claimstar.maintenance.claim_book import arrival_batches, merge_claim_updates
+from claimstar.maintenance.claim_book import CURRENT_CLAIMS, arrival_batches, merge_claim_updates
+from claimstar.maintenance.compaction import compact_fact, compact_table
 from claimstar.maintenance.coverage import store_coverage_history
+from claimstar.maintenance.incremental import incremental_refresh
 from claimstar.maintenance.late_claims import append_claims
-from claimstar.maintenance.monthly_totals import open_monthly_totals, restate_monthly_totals
+from claimstar.maintenance.ledger import store_payment_ledger
+from claimstar.maintenance.monthly_totals import (
+    MONTHLY_CLAIMS,
+    open_monthly_totals,
+    restate_monthly_totals,
+)
 from claimstar.maintenance.patients import repair_late_patients, upsert_patients
-from claimstar.sources.feeds import read_source
+from claimstar.schemas import DIM_PATIENTS, FACT_CLAIMS
+from claimstar.sources.feeds import read_feeds, read_source
+from claimstar.streaming.totals import HOSPITAL_CLAIMS
+from claimstar.warehouse.research import publish_research_extract
 
 
 def _append(spark: SparkSession, args: Namespace) -> bool:
@@ -70,6 +81,40 @@ def _coverage_history(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _apply_updates(spark: SparkSession, args: Namespace) -> bool:
+    """Apply the claim and patient update logs to the star in one load, keeping every key."""
+    logs = (read_source(spark, args.data, name) for name in ("claim_updates", "patient_updates"))
+    print_figures(incremental_refresh(chosen_warehouse(spark, args), *logs))
+    return True
+
+
+def _ledger(spark: SparkSession, args: Namespace) -> bool:
+    """Rebuild payment_ledger from the claim feed and its whole update log."""
+    sources = (read_source(spark, args.data, name) for name in ("claims", "claim_updates"))
+    print_figures({"entries": store_payment_ledger(chosen_warehouse(spark, args), *sources)})
+    return True
+
+
+def _research_extract(spark: SparkSession, args: Namespace) -> bool:
+    """Replace research_extract with the claims under pseudonyms and masked traits."""
+    warehouse, secret = chosen_warehouse(spark, args), args.secret_file.read_bytes()
+    print_figures(
+        publish_research_extract(warehouse, read_feeds(spark, args.data), secret)._asdict()
+    )
+    return True
+
+
+def _compact(spark: SparkSession, args: Namespace) -> bool:
+    """Store the fact by admission month, drop superseded rows, and list the folders now unused."""
+    warehouse = chosen_warehouse(spark, args)
+    books = (book.claims for book in (CURRENT_CLAIMS, MONTHLY_CLAIMS, HOSPITAL_CLAIMS))
+    print_figures({FACT_CLAIMS.name: compact_fact(warehouse)})
+    print_figures({table.name: compact_table(warehouse, table) for table in (DIM_PATIENTS, *books)})
+    for folder in warehouse.retired_folders():
+        print_figures({"unused": folder})
+    return True
+
+
 def add_commands(add: AddCommand) -> None:
     stored, result = warehouse_options(), result_options()
     options = add("append", _append, stored, feed_options())
@@ -78,8 +123,14 @@ def add_commands(add: AddCommand) -> None:
 
     merging = add("merge-claims", _merge_claims, stored)
     merging.add_argument("--batches", type=int, default=1, help="loads to cut the log into")
+    research = add("research-extract", _research_extract, stored)
+    research.add_argument("--secret-file", type=Path, required=True, help="key of the pseudonyms")
+    add("compact", _compact, stored)
     for options in (
         merging,
+        research,
+        add("apply-updates", _apply_updates, stored),
+        add("ledger", _ledger, stored),
         add("restate", _restate, stored, result),
         add("upsert-patients", _upsert_patients, stored),
         add("repair-patients", _repair_patients, stored, result),

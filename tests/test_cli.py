@@ -64,12 +64,26 @@ def test_update_logs_are_applied_once(claimstar, result, tmp_path, capsys):
     for command in ("merge-claims", "upsert-patients", "coverage-history"):
         assert claimstar(command, data) == 0
     assert capsys.readouterr().out.endswith("live claims: 1\nupdated: 1\nversions: 2\n")
-    assert result("repair-patients", data) == [("P2", 2, 1, False, None, None, None)]
+    assert result("repair-patients", data) == [("P2", 2, 1, 0, False, None, None, None)]
     assert result("show", "payer_summary") == [("Medicare", 2, 38.0)]
     assert result("restate", data) == [(date(2024, 3, 1), 2, 1, 76.0, 38.0, True)]
     assert result("restate", data) == [(date(2024, 3, 1), 1, 1, 38.0, 38.0, False)]
 
 
+def test_a_tolerantly_loaded_star_is_updated_and_compacted(claimstar, result, tmp_path, capsys):
+    delivery, secret = tmp_path / "delivery", tmp_path / "secret"
+    delivery.mkdir()
+    write_delivery(delivery)
+    secret.write_text("made up for the test")
+    data = write_tables(tmp_path, claims=[{}], patients=[{}], claim_updates=[{"avg_payment": 5.0}])
+    assert claimstar("load-csv", delivery, "--tolerant") == 0
+    assert [claimstar(command, data) for command in ("apply-updates", "ledger")] == [0, 0]
+    assert claimstar("compact") == claimstar("research-extract", data, "--secret-file", secret) == 0
+    printed = capsys.readouterr().out
+    assert all(figure in printed for figure in ("entries: 3", "unused: ", "withheld_patients: 1"))
+    assert result("show", "payer_summary") == [("Medicare", 1, 5.0)]
+
+
 def test_a_stream_carries_on_from_its_last_run(claimstar, result, tmp_path):
     data, landing = write_tables(tmp_path, claims=[{}]), tmp_path / "landing"
     (landing / "claim_updates").mkdir(parents=True)
