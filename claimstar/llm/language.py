@@ -153,13 +153,15 @@ def learn_languages(
     label: str = "lang",
     sample_rows: int = 160,
     excerpt_chars: int = 300,
+    max_excerpts: int = 16_000,
 ) -> LanguageModel:
     """Build each language's automaton from a bounded sample of its labelled rows.
 
     Of each language, the ``sample_rows`` distinct texts with the lowest hashes each give an excerpt
-    of ``excerpt_chars`` from a place chosen by hash. Only those reach the application's own
-    process, and the model takes about 1 MB per language. Rows with a null label, or a null or empty
-    text, teach nothing, and repeated rows count once.
+    of ``excerpt_chars`` from a place chosen by hash. If that makes more than ``max_excerpts`` in
+    all, every language gives fewer. Only the excerpts are fetched, and the model takes about 7 kB
+    for each. Rows with a null label, or a null or empty text, teach nothing, and repeated rows
+    count once.
     """
     lot = F.xxhash64(text)
     start = 1 + F.pmod(lot, F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1).cast("int")
@@ -172,7 +174,8 @@ def learn_languages(
     place = F.dense_rank().over(Window.partitionBy("language").orderBy("lot"))
     sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_rows).distinct()
     automata = {}
-    for language, rows in groupby(sorted(sample.collect()), lambda row: row.language):
+    fetched = sample.orderBy("place", "lot", "language").take(max_excerpts)
+    for language, rows in groupby(sorted(fetched), lambda row: row.language):
         joined = pa.array([" ".join(row.excerpt for row in rows)])
         automata[language] = SuffixAutomaton.of(folded_bytes(joined)[0].tobytes())
     return LanguageModel(automata)

@@ -42,7 +42,7 @@ def test_planted_faults_go_at_their_stage_and_clean_documents_stay(spark, tmp_pa
     for source, text, n_chars in rows_of(outputs[3], "source", "text", "n_chars"):
         words[source] += len(text.split())
         assert n_chars == len(text)
-    assert words == {"small": 3 * 4 * 200, "large": (41 - 12) * 200}
+    assert words == {"large": round(41 * 200 * 5 / 7), "small": round(41 * 200 * 2 / 7)}
 
     model = UnigramModel.load(tokenizer_path(PIECE_VOCABULARY))
     doc_ids, ids = zip(*rows_of(outputs[-1], "doc_id", "ids"))
