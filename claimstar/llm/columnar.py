@@ -30,9 +30,10 @@ def cut_at(data: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def slices(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole rows whose ``sizes`` add up to about ``SLICE_BYTES``."""
+    """Runs of whole rows whose ``sizes`` add up to about the same, and about ``SLICE_BYTES``."""
     filled = np.cumsum(pc.fill_null(sizes, 0).to_numpy().astype(np.int64) + _BYTES_PER_ROW)
-    for start, end in runs(filled // SLICE_BYTES):
+    total = int(filled.max(initial=1))
+    for start, end in runs((filled - 1) * round(total / SLICE_BYTES) // total):
         yield rows.slice(start, end - start)
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from claimstar.llm.columnar import slices
+from claimstar.llm.columnar import SLICE_BYTES, slices
 from claimstar.runtime.scratch import materialize, scratch_folder, scratch_scope
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -35,7 +37,13 @@ def sliced_udf(
 
     ``size`` weighs values that are not strings. The function is declared non-deterministic only so
     that a filter on its result does not make Spark call it twice.
+
+    By default Spark sends Python up to 64 MB at once, and holds several copies outside its heap.
+    Unless the session has its own setting for that, it gets one of a few slices.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * SLICE_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -176,7 +176,12 @@ def encode_pieces(
     one with the longer last piece wins. Repeated rows agree, nulls elsewhere pass through and an
     empty table stays empty. A column named like ``output`` is replaced.
     """
-    return docs.withColumn(output, sliced_udf(model.encode, "array<int>")(text))
+
+    def size(texts: pa.Array) -> pa.Array:
+        """A lattice takes more memory per byte than other work, so it gets half the usual slice."""
+        return pc.multiply(pc.binary_length(texts), 2)
+
+    return docs.withColumn(output, sliced_udf(model.encode, "array<int>", size)(text))
 
 
 def decode_pieces(

@@ -6,13 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from claimstar.llm import columnar
-from claimstar.llm.frames import bounded_sample, running_total
+from claimstar.llm.frames import bounded_sample, running_total, sliced_udf
 from claimstar.llm.line_rules import QualityRules
 from tests.llm.corpus import table_of
 from tests.support import rows_of, session_settings
@@ -70,3 +71,13 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     task = "import pickle, pyarrow, sys; pickle.load(sys.stdin.buffer)(pyarrow.array(['a b']))"
     shipped = cloudpickle.dumps(QualityRules().judge)
     subprocess.run([sys.executable, "-I", "-c", task], input=shipped, cwd=tmp_path, check=True)
+
+
+def test_batches_for_python_are_small_unless_the_session_says_otherwise(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_settings(spark, {setting: "123456b"}):
+        sliced_udf(pc.utf8_length, "int")
+        assert spark.conf.get(setting) == "123456b"
+    spark.conf.unset(setting)
+    sliced_udf(pc.utf8_length, "int")
+    assert spark.conf.get(setting) == str(4 * columnar.SLICE_BYTES)
