@@ -199,7 +199,8 @@ def _first_regions(variants: DataFrame, similarity: Similarity) -> DataFrame:
         .select("shingle", F.col("node").alias("a")),
         "rare-shingles",
     )
-    firsts = rarest.groupBy("shingle").agg(F.min("a").alias("b"))
+    # Spark can split the skewed parts of a join only if neither side comes from an aggregate.
+    firsts = materialize(rarest.groupBy("shingle").agg(F.min("a").alias("b")), "first-holders")
     ties = skew_safe_join(rarest, firsts, ["shingle"], "inner", "a")
     connected = connected_components(variants.select("node"), ties)
     return connected.where("size > 1").selectExpr("node", "component AS region")
