@@ -2,8 +2,7 @@
 
 The log odds are a sum of table lookups: one table per feature, and one for each of a few pairs of
 features. Shallow trees are boosted on one term at a time, in a cycle, and each tree is added
-straight into its term's table. The tables can be read as they are to see what the model has
-learned.
+straight into its term's table. The tables show what the model has learned.
 """
 
 from __future__ import annotations

@@ -92,7 +92,7 @@ class QualityRules:
             "boilerplate": any_of(self.boilerplate_phrases, "{}", self.max_boilerplate_chars),
         }
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def apply(self, texts: pa.Array) -> pa.StructArray:
         words, lines = Words.of(texts), Lines.of(texts)
         n_repeat_words = words.in_repeated_windows(3)
         base_failed = (words.counts < self.min_words) | (
@@ -140,4 +140,4 @@ def clean_lines(
     judged whole. Rows are judged one by one, so repeated rows agree, nulls elsewhere pass through
     and an empty table stays empty. Columns named like the results are replaced.
     """
-    return with_fields(docs, sliced_udf(rules.judge, _RESULT)(text))
+    return with_fields(docs, sliced_udf(rules.apply, _RESULT)(text))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.llm.frames import private_name, running_total
+from claimstar.llm.frames import private_name, running_total, with_fields
 from claimstar.operators.joins import skew_safe_join
 from claimstar.runtime.scratch import materialize
 
@@ -88,21 +88,16 @@ def mix_sources(
         "sources",
     )
     targets = sources.select("key", "source_size", _target(sources, budget, max_epochs))
-    key, name = private_name("source"), private_name("plan")
-    plans = materialize(
-        _with_cuts(targets, tied).select("key", F.struct("*")).toDF(key, name), "mix"
+    plans = materialize(_with_cuts(targets, tied), "cuts")
+
+    place = F.struct(lot.alias("lot"), tokens.alias("size")).alias("place")
+    packed = docs.select(F.struct("*").alias("doc"), _source_key(source).alias("key"), place)
+    last_pass = "CASE WHEN place < cut THEN place.size WHEN place = cut THEN part ELSE 0 END"
+    share = private_name("share")
+    shared = skew_safe_join(packed, plans, ["key"], "inner", "place", census=tied).selectExpr(
+        "doc.*", f"(source_size, target, epochs * place.size + {last_pass} AS taken) AS {share}"
     )
-
-    keyed, census = docs.withColumn(key, _source_key(source)), tied.select(F.col("key").alias(key))
-    plan, place = F.col(name), F.struct(lot.alias("lot"), tokens.alias("size"))
-    last_pass = F.when(place < plan.cut, tokens).when(place == plan.cut, plan.part).otherwise(0)
-    results = {
-        "source_size": plan.source_size,
-        "target": plan.target,
-        "taken": plan.epochs * tokens + last_pass,
-    }
-    planned = skew_safe_join(keyed, plans, [key], "inner", lot, census)
-    return planned.withColumns(results).drop(key, name)
+    return with_fields(shared, F.col(share)).drop(share)
 
 
 def _target(sources: DataFrame, budget: int | None, max_epochs: int) -> Column:

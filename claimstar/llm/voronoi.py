@@ -1,9 +1,9 @@
 """The part of the metric-space join that runs inside a task (after Jacox and Samet, 2008).
 
 Jaccard distance is a metric. If ``x`` is nearest to pivot ``i``, ``y`` is nearest to pivot ``j``
-and they are within ``radius`` of each other, then by the triangle inequality ``x`` is at most ``2 *
-radius`` further from ``j`` than from ``i``. So it is enough to join each Voronoi cell with itself,
-and the window of cell ``i`` toward ``j`` with the window of ``j`` toward ``i``.
+and they are within ``radius`` of each other, then by the triangle inequality ``x`` is at most twice
+that further from ``j`` than from ``i``. So it is enough to join each Voronoi cell with itself, and
+the window of cell ``i`` toward ``j`` with the window of ``j`` toward ``i``.
 """
 
 from __future__ import annotations

@@ -69,7 +69,7 @@ def test_a_bounded_sample_does_not_depend_on_partitioning(spark):
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     task = "import pickle, pyarrow, sys; pickle.load(sys.stdin.buffer)(pyarrow.array(['a b']))"
-    shipped = cloudpickle.dumps(QualityRules().judge)
+    shipped = cloudpickle.dumps(QualityRules().apply)
     subprocess.run([sys.executable, "-I", "-c", task], input=shipped, cwd=tmp_path, check=True)
 
 

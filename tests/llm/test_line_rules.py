@@ -33,7 +33,7 @@ LINES = {
 
 
 def judged(text, **rules):
-    return QualityRules(**rules).judge(pa.array([text], pa.string()))[0].as_py()
+    return QualityRules(**rules).apply(pa.array([text], pa.string()))[0].as_py()
 
 
 @pytest.mark.parametrize("line", LINES)

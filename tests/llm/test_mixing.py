@@ -68,9 +68,9 @@ def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
     assert sorted(taken for _, taken in first) == [0] * 29 + [5] + [10] * 30
 
 
-def test_repeated_rows_share_a_cut_and_unweighted_sources_get_nothing(spark):
+def test_repeated_rows_share_a_cut_and_unweighted_sources_get_nothing(spark, as_if_huge):
     rows = [(None, "a", 10)] * 3 + [(1, "a", None), (2, "unlisted", 5), (3, "small", 1)]
-    docs = with_clashes(table_of(spark, rows, SIZED), "taken", "key", "lot", "weight")
+    docs = with_clashes(table_of(spark, rows, SIZED), "taken", "key", "lot", "place", "_salt")
     weights = table_of(spark, [("a", 1.0), ("small", 1.0), ("absent", 9.0)], WEIGHTS)
     mixed = mix_sources(docs, weights, budget=45)
     assert rows_of(mixed, "doc_id", "target", "taken", "key") == [
