@@ -58,9 +58,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A repeated document keeps its id. Null is a source of its own, and texts without a word go.
     """
     sized = docs.withColumn("size", word_count("text"))
-    return _remeasured(
-        repeat_documents(mix_sources(sized, repeating_weights(docs, SOURCE_WEIGHTS)))
-    )
+    mixed = mix_sources(sized, repeating_weights(docs, SOURCE_WEIGHTS))
+    return _remeasured(repeat_documents(mixed))
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
