@@ -98,14 +98,14 @@ def _entries_by_range(versions: DataFrame) -> DataFrame:
         {"leads": F.row_number().over(in_order) == 1, "open": F.lag("terms").over(in_order)}
     )
     by_range = Window.partitionBy("claim_id").orderBy("range")
+    after_the_first = F.when(F.col("leads"), 0).otherwise(_entry_count("open", "terms"))
     posted = F.sum(F.col("inside") + _entry_count("carried", "first"))
     summaries = (
         ranged.groupBy(*own)
         .agg(
             F.min_by("terms", F.struct(*_ORDER)).alias("first"),
             F.max_by("terms", F.struct(*_ORDER)).alias("last"),
-            F.sum(F.when(F.col("leads"), 0).otherwise(_entry_count("open", "terms")))
-            .alias("inside"),
+            F.sum(after_the_first).alias("inside"),
         )
         .withColumn("carried", F.lag("last").over(by_range))
         .withColumn("earlier", posted.over(by_range.rowsBetween(Window.unboundedPreceding, -1)))

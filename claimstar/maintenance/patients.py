@@ -96,9 +96,8 @@ def repair_late_patients(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
     added = load.added(DIM_PATIENTS)
     linked = F.expr("count_if(hospital_key IS NOT NULL AND diagnosis_key IS NOT NULL) AS linked")
-    repaired = load.added(FACT_CLAIMS).groupBy("patient_key").agg(
-        F.expr("count(*) AS rows"), linked
-    )
+    rewritten = load.added(FACT_CLAIMS)
+    repaired = rewritten.groupBy("patient_key").agg(F.count("*").alias("rows"), linked)
     return added.join(repaired, "patient_key").selectExpr(
         "patient_id",
         "patient_key",

@@ -171,9 +171,8 @@ def _calibrate(index: _Index, vectors: DataFrame, count: int, recall: float) ->
     homes = index.housed.selectExpr("id AS peer", "cell")
     wanted = materialize(exact.join(homes, "peer").selectExpr("id", "cell AS peer"), "true-cells")
     while True:
-        found = wanted.join(
-            _search(index.centres, sample, width, width, width), ["id", "peer"], "left"
-        )
+        nearest = _search(index.centres, sample, width, width, width)
+        found = wanted.join(nearest, ["id", "peer"], "left")
         ranks = [rank or width + 1 for (rank,) in found.select("rank").collect()]
         if (cells := int(np.quantile(ranks, recall, method="higher"))) <= width:
             return cells, width

@@ -24,9 +24,8 @@ def shared_visits(feeds: Feeds) -> DataFrame:
         .distinct(),
         "visits",
     )
-    shared = visits.groupBy("patient_id").agg(F.count("*").alias("hospitals")).where(
-        "hospitals > 1"
-    )
+    seen = visits.groupBy("patient_id").agg(F.count("*").alias("hospitals"))
+    shared = seen.where("hospitals > 1")
     return skew_safe_join(visits, shared, ["patient_id"], "inner", "provider_id")
 
 

@@ -108,10 +108,9 @@ class Warehouse:
         snapshot = self.snapshot()
 
         def opened(table: Table) -> DataFrame:
-            is_plain = table.name not in snapshot.history.tables() and self.namespace.has(
-                table.name
-            )
-            return self.namespace.table(table) if is_plain else snapshot.read(table)
+            if table.name in snapshot.history.tables() or not self.namespace.has(table.name):
+                return snapshot.read(table)
+            return self.namespace.table(table)
 
         return Star(opened if snapshot.history.loads else self.namespace.table)
 
