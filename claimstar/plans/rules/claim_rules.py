@@ -15,6 +15,7 @@ from claimstar.functions import rules
 from claimstar.functions.money import cents, dollars
 from claimstar.operators.joins import key_lookup, skew_safe_join
 from claimstar.operators.numbering import surrogate_key
+from claimstar.operators.skew import Census
 from claimstar.runtime.scratch import materialize
 from claimstar.sources.feeds import Feeds, read_feeds, read_source
 
@@ -74,14 +75,15 @@ def issue_identifiers(feeds: Feeds) -> DataFrame:
     hospitals = feeds.current("hospitals", "hospital_type", "city").select(
         "provider_id", name.alias("hospital_label")
     )
+    census = Census(feeds.claims, ["patient_id", "provider_id"])
     claims = key_lookup(
         surrogate_key(feeds.claims, "claim_key"),
         materialize(patients, "patient-keys"),
         "patient_id",
         "patient_key",
-        census=feeds.claims,
+        census=census,
     )
-    return skew_safe_join(claims, hospitals, ["provider_id"], census=feeds.claims).select(
+    return skew_safe_join(claims, hospitals, ["provider_id"], census=census).select(
         "feed_pos",
         rules.identifier(F.col("claim_key"), *rules.CLAIM_ID_FORMAT).alias("claim_label"),
         rules.identifier(F.col("patient_key"), *rules.PATIENT_ID_FORMAT).alias("patient_label"),
