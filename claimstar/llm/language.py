@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -24,8 +25,10 @@ from claimstar.llm.frames import sliced_udf, with_fields
 
 UNDETERMINED = "und"
 
-# A text is parsed in lanes of this many bytes, all lanes in step. A phrase ends with its lane.
+# Texts are parsed in lanes of this many bytes, all lanes in step. Parses that start at different
+# places soon agree, so the last bytes of a lane nearly always tell how the next is entered.
 LANE_BYTES = 256
+_LEAD_IN_BYTES = 64
 
 # Digits, marks and white space say little of a language, so each kind is folded to one byte.
 # That frees byte 0 to fill the end of a lane.
@@ -41,6 +44,16 @@ def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8), offsets
 
 
+def _parse(move: Callable, state: int | np.ndarray, steps: Iterable) -> tuple:
+    """The state after ``steps`` and the phrases begun on the way, for one lane or many in step."""
+    count = 0
+    for column in steps:
+        entry = move(state + column)
+        count += entry & 1
+        state = entry >> 1
+    return state, count
+
+
 @dataclass(frozen=True)
 class SuffixAutomaton:
     """The transitions of the smallest automaton that accepts every substring of a sample."""
@@ -84,15 +97,21 @@ class SuffixAutomaton:
             np.fromiter((target for own in moves for target in own.values()), np.int32),
         )
 
-    def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """How many longest matches each column of ``lanes`` takes. An unseen byte takes one."""
+    def phrases(self, lanes: np.ndarray, continued: np.ndarray) -> np.ndarray:
+        """How many longest matches begin in each column of ``lanes``. An unseen byte is one.
+
+        A ``continued`` lane goes on from the one before it, in a state that is guessed. Where the
+        guess proves wrong the lane is parsed again, so the counts are those of one unbroken pass.
+        """
         columns, table, start = self._parsing_table()
-        state = np.full(lanes.shape[1], start, np.int32)
-        count = np.zeros(lanes.shape[1], np.int32)
-        for symbols in lanes:
-            entry = table.take(state + columns.take(symbols))
-            count += entry & 1
-            state = entry >> 1
+        fresh = np.full(lanes.shape[1], start, np.int32)
+        guessed, _ = _parse(table.take, fresh, map(columns.take, lanes[-_LEAD_IN_BYTES:]))
+        entered = np.where(continued, np.roll(guessed, 1), fresh)
+        ended, count = _parse(table.take, entered, map(columns.take, lanes))
+        for lane in np.flatnonzero(continued).tolist():
+            if entered[lane] != ended[lane - 1]:
+                steps = columns[lanes[:, lane]].tolist()
+                ended[lane], count[lane] = _parse(table.item, ended.item(lane - 1), steps)
         return count
 
     def _parsing_table(self) -> tuple[np.ndarray, np.ndarray, int]:
@@ -130,9 +149,10 @@ class LanguageModel:
         for lane, start, length in zip(first_lanes * LANE_BYTES, offsets, lengths):
             padded[lane : lane + length] = data[start : start + length]
         lanes = np.ascontiguousarray(padded.reshape(-1, LANE_BYTES).T)
+        continued = ~np.isin(np.arange(first_lanes[-1]), first_lanes)
         bits = np.empty((len(texts), len(self.automata)))
         for place, automaton in enumerate(self.automata.values()):
-            phrases = columnar.row_sums(automaton.phrases(lanes), first_lanes)
+            phrases = columnar.row_sums(automaton.phrases(lanes, continued), first_lanes)
             # A phrase is a place in the sample or one literal byte.
             bits[:, place] = phrases * math.log2(automaton.length + 256)
         return bits / np.maximum(lengths, 1)[:, None]

@@ -1,9 +1,11 @@
 """Cross-parsing against a plain substring search, and its accuracy on held-out documents."""
 
+import math
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -32,10 +34,21 @@ def greedy_phrases(text, sample):
 def test_the_automaton_cuts_a_text_into_its_longest_matches(sample, text):
     lane = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
     automaton = SuffixAutomaton.of(sample.encode())
-    assert automaton.phrases(lane)[0] == greedy_phrases(text, sample)
+    assert automaton.phrases(lane, np.array([False]))[0] == greedy_phrases(text, sample)
     assert automaton.targets.max() < 2 * len(sample)
 
 
+@pytest.mark.parametrize(
+    "sample", [prose(150, 0).lower().replace("\n", " "), "a" * 7], ids=["prose", "one letter"]
+)
+def test_a_match_runs_on_from_lane_to_lane_but_not_into_the_next_text(sample):
+    texts = [sample, prose(200, 1).lower().replace("\n", " "), "a" * 1024, "", "a" * 700]
+    model = LanguageModel({"xa": SuffixAutomaton.of(sample.encode())})
+    bits = model.entropies(pa.array(texts))[:, 0] * [len(text) for text in texts]
+    phrases = bits / math.log2(len(sample) + 256)
+    assert phrases == pytest.approx([greedy_phrases(text, sample) for text in texts])
+
+
 def test_a_tie_goes_to_the_first_name_with_no_confidence():
     same = SuffixAutomaton.of(b"one sample")
     (tied,) = LanguageModel({"aa": same, "bb": same}).predict(pa.array(["sample"])).to_pylist()
