@@ -1,8 +1,8 @@
 """Ready-made jobs: each corpus operator on a data folder's tables, with production parameters.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
-``embeddings`` (vec_id, embedding) as ``<name>.parquet``. A file ``<job>.sql`` beside this module
-states the same result in plain DuckDB SQL.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text) as
+``<name>.parquet``. A file ``<job>.sql`` beside this module states the same result in DuckDB SQL.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstar.llm.chat import format_conversations, text_parts
 from claimstar.llm.curve_search import nearest_neighbours
 from claimstar.llm.frames import read_table
 from claimstar.llm.jaccard_join import jaccard_join
@@ -113,6 +114,17 @@ def run_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with its loss spans and its count of tokens."""
+    return formatted_text_turns(read_table(spark, data_dir, "conversations"))
+
+
+def formatted_text_turns(turns: DataFrame) -> DataFrame:
+    """Format conversations whose turns each hold one plain ``text``."""
+    tokenizer = UnigramModel.load(tokenizer_path(PIECE_VOCABULARY))
+    return format_conversations(turns.withColumn("parts", text_parts("text")), tokenizer)
+
+
 def run_language_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(4, 2)
