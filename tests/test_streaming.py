@@ -4,7 +4,7 @@ import random
 import threading
 from collections import defaultdict
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import cycle, product
 from unittest.mock import Mock
@@ -158,6 +158,25 @@ def test_another_patients_claim_never_raises_an_old_alert_again(spark, warehouse
         assert load.loaded_rows["readmission_alerts"] == 0
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (1, 0, 2)])
+def test_frequent_patients_raise_each_alert_once_beside_a_far_wider_batch(spark, warehouse, order):
+    def stay(patient, day):
+        when = date(2022, 1, 1) + timedelta(day)
+        dates = {"admit_date": when, "discharge_date": when}
+        return {"claim_id": f"{patient}-{day}", "patient_id": patient} | dates
+
+    batches = [
+        [stay(f"F{n}", 3 * n + 2 * visit) for n in range(300) for visit in range(30)],
+        [stay(f"W{n}", n % 1000) for n in range(13_000)],
+        [stay("P1", 0)],
+    ]
+    for number in order:
+        with warehouse.load() as load:
+            alerts._stage_readmission_alerts(load, frame(spark, "claims", batches[number]))
+    raised = warehouse.read(alerts.READMISSION_ALERTS)
+    assert raised.count() == raised.distinct().count() == 99_000
+
+
 def assert_same_fact_but_for_key_order(streamed, loaded):
     shared = [name for name in loaded.columns[1:] if name in streamed.columns]
     assert rows_of(streamed, *shared) == rows_of(loaded, *shared)
