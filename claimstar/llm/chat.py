@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -25,7 +26,7 @@ _SEGMENT = (
     "n_turns long, n_tokens long"
 )
 _DIGESTS = (
-    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, "
     "formatted_chars long, n_attachments long, n_tokens long"
 )
 _HOT_TURNS = 500
@@ -45,7 +46,8 @@ def format_conversations(
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``parts``; other columns are not read. A part
     is a struct with a ``type`` and any of ``text``, ``uri``, ``width``, ``height``, ``seconds`` and
     ``pages``. A conversation's segments count from 0 and, end to end, are its whole text, so even a
-    huge conversation is formatted by many tasks.
+    huge conversation is formatted by many tasks. A first segment that is not full is all there is
+    of its conversation, and is marked ``whole``.
 
     ``formatted`` is the text of ``n_turns`` turns. ``loss_spans`` cover the trained roles' texts in
     it, and ``attachments`` lists the placeholders with their references and expanded tokens.
@@ -80,7 +82,8 @@ def format_conversations(
         spread = running_total(heavy, F.col("conv_id"), order, F.lit(1), "place")
         gathered = gathered.unionByName(segments(spread))
     flat = sliced_udf(flatten, _SEGMENT, lambda batch: batch.field("size"))("own")
-    return gathered.withColumn("flat", flat).select("conv_id", "segment", "flat.*")
+    whole = f"segment = 0 AND flat.n_turns < {max_turns} AS whole"
+    return gathered.withColumn("flat", flat).selectExpr("conv_id", "segment", whole, "flat.*")
 
 
 def _flattened(turns: list[dict], template: Template) -> Flattener:
@@ -99,22 +102,41 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     """Read formatted segments back, and give per ``conv_id`` what proves that nothing was lost.
 
     ``turns_sha256`` covers each turn's role, a line break, its content and a line break, and
-    ``loss_sha256`` the ``loss_chars`` restored characters under the loss mask. A hash is
-    sequential, so one task reads a conversation's segments in turn; it holds only a batch of them
-    at a time.
+    ``loss_sha256`` the ``loss_chars`` restored characters under the loss mask.
+
+    A ``whole`` segment is read where it lies, and only its digest is shuffled. A hash is
+    sequential, so one task reads a longer conversation's segments in turn, a batch at a time.
     """
-    schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
+    digest_type = StructType.fromDDL(_DIGESTS)
+    schema = StructType([segments.schema["conv_id"], *digest_type])
+    arrow_type, arrow_schema = to_arrow_type(digest_type), to_arrow_schema(schema)
+
+    def digest_each(part: pa.Array) -> pa.Array:
+        return pa.array([own and _digest([own]) for own in part.to_pylist()], arrow_type)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         conversations = groupby(rows, lambda row: row["conv_id"])
-        results = ({"conv_id": conv_id} | _digest(own) for conv_id, own in conversations)
+        results = ({"conv_id": conv_id} | _finished(own) for conv_id, own in conversations)
         while some := list(islice(results, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return in_order.mapInArrow(digest, schema)
+    whole, content = F.col("whole"), F.struct("formatted", "loss_spans", "attachments", "n_tokens")
+    in_place = sliced_udf(digest_each, _DIGESTS, lambda own: pc.binary_length(own.field(0)))
+    return (
+        segments.withColumn("digest", in_place(F.when(whole, content)))
+        .select("conv_id", "segment", "digest", F.when(~whole, content).alias("unread"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "segment")
+        .mapInArrow(digest_rest, schema)
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+    )
+
+
+def _finished(rows: Iterator[dict]) -> dict:
+    """A conversation's digest: the one that it came with, or that of its unread segments."""
+    first = next(rows)
+    return first["digest"] or _digest(row["unread"] for row in chain([first], rows))
 
 
 def _digest(segments: Iterable[dict]) -> dict:
@@ -134,4 +156,4 @@ def _digest(segments: Iterable[dict]) -> dict:
         counts["formatted_chars"] += len(formatted)
         counts["n_attachments"] += len(segment["attachments"])
         counts["n_tokens"] += segment["n_tokens"]
-    return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return counts | {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}

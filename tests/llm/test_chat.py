@@ -98,6 +98,13 @@ def test_odd_turns_and_a_hot_conversation_read_back_whole(spark, as_if_huge, tok
     assert [row[:5] for row in rows_of(conversation_digests(segments))] == digests_of(rows)
 
 
+def test_conversations_about_as_long_as_a_segment_read_back_whole(spark, tokenizer):
+    rows = [(size, n, "assistant", f"turn {n}") for size in (3, 4, 5) for n in range(size)]
+    segments = format_conversations(text_turns(spark, rows), tokenizer, max_turns=4)
+    assert rows_of(segments.where("whole"), "conv_id") == [(3,)]
+    assert [row[:5] for row in rows_of(conversation_digests(segments))] == digests_of(rows)
+
+
 def test_sample_conversations_are_formatted_with_one_shuffle(spark, tokenizer, small_dir):
     rows = [tuple(row.values()) for row in sample_rows(small_dir, "conversations")]
     segments = format_conversations(text_turns(spark, rows), tokenizer)
