@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.llm import columnar
-from claimstar.llm.frames import bounded_sample, running_total, sliced_udf
+from claimstar.llm.frames import bounded_sample, only_result_kept, running_total, sliced_udf
 from claimstar.llm.hilbert import Curves
 from claimstar.runtime.scratch import materialize, materialize_measured
 
@@ -63,19 +63,26 @@ def nearest_neighbours(
     part. Shorter vectors count as padded with zeros. An id that repeats is returned once, with its
     best score. If either table is empty, so is the result.
     """
+    usable = _usable(rows, key, vector), _usable(queries, key, vector)
+    return only_result_kept(rows.sparkSession, lambda: _searched(*usable, k, search))
+
+
+def _searched(rows: DataFrame, queries: DataFrame, k: int, search: Search) -> DataFrame:
     # Of equal vectors, only the k + 1 with the smallest ids can be in any answer.
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    items = _usable(rows, key, vector).withColumn("copy", among_equals).where(f"copy <= {k + 1}")
+    items = rows.withColumn("copy", among_equals).where(f"copy <= {k + 1}")
     points, (dimensions, longest, n_items, n_points) = materialize_measured(
         items.selectExpr("id", "vector", "norm", "true AS is_item").unionByName(
-            _usable(queries, key, vector).withColumn("is_item", F.lit(False))
+            queries.withColumn("is_item", F.lit(False))
         ),
         F.expr("struct(max(size(vector)), max(if(is_item, norm, 0)), count_if(is_item), count(1))"),
         "vectors",
     )
     found = points.selectExpr("id AS query_id", "id AS vec_id", "norm AS score").limit(0)
     if 0 < n_items < n_points:
-        index = _placed(points, dimensions, longest, search)
+        index = only_result_kept(
+            rows.sparkSession, lambda: _placed(points, dimensions, longest, search)
+        )
         window = max(_calibrated_window(index, dimensions, k, search), search.min_window, k + 1)
         for first in range(0, search.curves, search.curves_per_pass):
             part = index.withColumn("places", F.slice("places", first + 1, search.curves_per_pass))
@@ -114,7 +121,7 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _placed(points: DataFrame, dimensions: int, longest: float, search: Search) -> DataFrame:
-    """Store the points with their ``places``: on each curve, how many items come before them."""
+    """The points with their ``places``: on each curve, how many items come before them."""
     curves = Curves.random(dimensions + 1, search.curves, search.axes, search.seed)
 
     def keys(part: pa.Array) -> pa.Array:
@@ -143,7 +150,7 @@ def _placed(points: DataFrame, dimensions: int, longest: float, search: Search)
         .groupBy("point")
         .agg(F.expr("array_sort(collect_list(struct(curve, place))).place AS places"))
     )
-    return materialize(numbered.join(places, "point").drop("point", "norm"), "curve-index")
+    return numbered.join(places, "point").drop("point", "norm")
 
 
 def _best(

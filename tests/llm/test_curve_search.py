@@ -1,6 +1,7 @@
 """The curve search against brute force."""
 
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -76,6 +77,15 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 
 
+def test_a_search_leaves_only_its_result_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("claimstar-*"))
+    rows = table_of(spark, [(0, [1.0, 0.0]), (1, [2.0, 1.0])], EMBEDDINGS)
+    found = nearest_neighbours(rows, rows, 1, FEW_CURVES)
+    assert len(set(shared.glob("claimstar-*")) - before) == 1
+    assert rows_of(found) == [(0, 1, 1, 2.0), (1, 1, 0, 2.0)]
+
+
 def test_nothing_is_found_without_rows_queries_or_other_rows(spark):
     nothing, one = table_of(spark, [], EMBEDDINGS), table_of(spark, [(0, [1.0])], EMBEDDINGS)
     for rows, queries in [(nothing, nothing), (nothing, one), (one, nothing), (one, one)]:
