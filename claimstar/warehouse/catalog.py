@@ -62,6 +62,10 @@ class Namespace:
         finally:
             self.spark.sql(f"USE {earlier}")
 
+    def declare_log(self, folder: str) -> None:
+        """Create the table of the load log, which every view reads, unless it exists."""
+        self._create_external(LOAD_LOG.name, LOAD_LOG, folder)
+
     def declare(self, table: Table, folder: str, log_folder: str, revised: bool = False) -> None:
         """Create the table, recording its required columns as column comments.
 
@@ -69,7 +73,7 @@ class Namespace:
         """
         name = f"{self.name}.{table.name}"
         log = f"{self.name}.{LOAD_LOG.name}"
-        self._create_external(LOAD_LOG.name, LOAD_LOG, log_folder)
+        self.declare_log(log_folder)
         self._create_external(f"{table.name}_segments", table, folder, "segment STRING")
         commented = ", ".join(
             f"{column} COMMENT '{REQUIRED_COMMENT}'" if column in table.required else column

@@ -127,8 +127,8 @@ class Warehouse:
         if load.entries and self._log.is_full:
             self._summarise_log()
         self._follow_log()
-        for table in load.tables:
-            self._register(table, load.history)
+        if load.tables:
+            self._register_all(load.tables, load.history)
         if load.entries:
             self._log.append(load.entries)
             self._own_folders |= {self.folder_of(e) for e in load.entries if e.action == ADD}
@@ -181,6 +181,14 @@ class Warehouse:
             self.namespace.follow_log(self._log.folder)
             self._followed_log = self._log.folder
 
+    def _register_all(self, tables: Sequence[Table], history: History) -> None:
+        """Register the tables side by side, after those that their views read."""
+        self.namespace.declare_log(self._log.folder)
+        read_by_views = {table.superseded.name for table in tables}
+        first = [table for table in tables if table.name in read_by_views]
+        for wave in (first, [table for table in tables if table not in first]):
+            concurrently(self.spark, lambda table: self._register(table, history), wave)
+
     def _register(self, table: Table, history: History) -> None:
         segments, revisions = history.live(table), history.live(table.superseded)
         declared = self.namespace.is_declared(table)
