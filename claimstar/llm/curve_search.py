@@ -6,6 +6,8 @@ against the rows in a window around its own place on each curve, and the best of
 
 How wide a window must be depends on the data, so it is measured: a bounded sample of the queries is
 answered by brute force, and the window is the narrowest that holds the wanted share of the answers.
+More curves allow a narrower window, but each shuffles the vectors once, so only as many are
+searched as pay for themselves.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from claimstar.runtime.scratch import materialize, materialize_measured
 # A task holds one block of a curve's rows, and scores so many queries against it at a time.
 _BLOCK_ROWS = (128, 8192)
 _QUERIES_AT_ONCE = 256
+# Shuffling a vector is taken to cost as much as scoring it against this many queries.
+_SCORES_PER_COPY = 250
 _SCORED = "query_id long, vec_id long, score double"
 
 
@@ -33,7 +37,8 @@ _SCORED = "query_id long, vec_id long, score double"
 class Search:
     """The curves, and the recall that ``calibration_queries`` sampled queries must reach.
 
-    ``curves_per_pass`` bounds how many copies of the vectors are shuffled at once.
+    ``curves_per_pass`` bounds how many copies of the vectors are shuffled at once. At least one
+    pass is searched, and the recall to reach is the same however many are.
     """
 
     curves: int = 32
@@ -72,9 +77,9 @@ def _searched(rows: DataFrame, queries: DataFrame, k: int, search: Search) -> Da
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     items = rows.withColumn("copy", among_equals).where(f"copy <= {k + 1}")
     points, (dimensions, longest, n_items, n_points) = materialize_measured(
-        items.selectExpr("id", "vector", "norm", "true AS is_item").unionByName(
-            queries.withColumn("is_item", F.lit(False))
-        ),
+        items.selectExpr("id", "vector", "norm", "true AS is_item")
+        .unionByName(queries.withColumn("is_item", F.lit(False)))
+        .withColumn("point", F.monotonically_increasing_id()),
         F.expr("struct(max(size(vector)), max(if(is_item, norm, 0)), count_if(is_item), count(1))"),
         "vectors",
     )
@@ -83,8 +88,9 @@ def _searched(rows: DataFrame, queries: DataFrame, k: int, search: Search) -> Da
         index = only_result_kept(
             rows.sparkSession, lambda: _placed(points, dimensions, longest, search)
         )
-        window = max(_calibrated_window(index, dimensions, k, search), search.min_window, k + 1)
-        for first in range(0, search.curves, search.curves_per_pass):
+        gaps = _gaps_to_answers(index, dimensions, k, search)
+        curves, window = _cheapest_reach(gaps, n_points / n_items - 1, k, search)
+        for first in range(0, curves, search.curves_per_pass):
             part = index.withColumn("places", F.slice("places", first + 1, search.curves_per_pass))
             merged = found.unionByName(_search_windows(part, dimensions, window, k))
             found = materialize(_ranked(merged, k).drop("rank"), "neighbours")
@@ -136,21 +142,16 @@ def _placed(points: DataFrame, dimensions: int, longest: float, search: Search)
         return pa.repeat(dimensions + search.curves * search.axes, len(part))
 
     scale = F.when(F.col("is_item"), longest).otherwise(F.col("norm")).alias("scale")
-    numbered = points.withColumn(
-        "point", F.struct("is_item", "id", F.xxhash64("vector").alias("tag"))
-    )
-    on_curves = materialize(
-        numbered.select(
-            "point", sliced_udf(keys, "array<long>", size)(F.struct("vector", scale)).alias("keys")
-        ),
-        "curve-keys",
-    ).select("point", F.posexplode("keys").alias("curve", "key"))
+    own_keys = sliced_udf(keys, "array<long>", size)(F.struct("vector", scale)).alias("keys")
+    ties = ["is_item", "id", "point"]
+    keyed = materialize(points.select(*ties, own_keys), "curve-keys")
+    on_curves = keyed.select(*ties, F.posexplode("keys").alias("curve", "key"))
     places = (
-        running_total(on_curves, F.col("curve"), ["key", "point"], F.col("point.is_item"), "place")
+        running_total(on_curves, F.col("curve"), ["key", *ties], F.col("is_item"), "place")
         .groupBy("point")
         .agg(F.expr("array_sort(collect_list(struct(curve, place))).place AS places"))
     )
-    return numbered.join(places, "point").drop("point", "norm")
+    return points.join(places, "point").drop("point", "norm")
 
 
 def _best(
@@ -184,8 +185,8 @@ def _unpacked(points: pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.n
     return points["id"].to_numpy(), _matrix(points["vector"], dimensions)
 
 
-def _calibrated_window(index: DataFrame, dimensions: int, k: int, search: Search) -> int:
-    """How many items on either side hold ``search.recall`` of the sampled queries' true answers."""
+def _gaps_to_answers(index: DataFrame, dimensions: int, k: int, search: Search) -> np.ndarray:
+    """How far each true answer (rows) lies from its sampled query on each curve (columns)."""
     sample = bounded_sample(index.where("NOT is_item"), "id", search.calibration_queries)
     (probes,) = sample.toArrow().combine_chunks().to_batches()
 
@@ -196,19 +197,33 @@ def _calibrated_window(index: DataFrame, dimensions: int, k: int, search: Search
             query, item, scores = _best(query_ids, queries, ids, items, True, k)
             here = _matrix(probes["places"].take(query), search.curves)
             there = _matrix(batch["places"].take(item), search.curves)
-            gaps = np.abs(here - there).min(axis=1).astype(np.int64)
-            names = ["query_id", "vec_id", "score", "gap"]
+            offsets = np.arange(len(query) + 1) * search.curves
+            gaps = columnar.list_array(np.abs(here - there).astype(np.int64).ravel(), offsets)
+            names = ["query_id", "vec_id", "score", "gaps"]
             yield pa.record_batch([query_ids[query], ids[item], scores, gaps], names)
 
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", "gap")
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", "gaps")
     answers = (
         index.where("is_item")
-        .mapInArrow(brute_force, f"{_SCORED}, gap long")
+        .mapInArrow(brute_force, f"{_SCORED}, gaps array<long>")
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= k)
     )
-    gaps = [row.gap for row in answers.select("gap").collect()]
-    return int(np.quantile(gaps or [0], search.recall, method="higher"))
+    return np.array([row.gaps for row in answers.select("gaps").collect()] or [[0]])
+
+
+def _cheapest_reach(
+    gaps: np.ndarray, queries_per_item: float, k: int, search: Search
+) -> tuple[int, int]:
+    """How many curves, and items on either side, hold ``search.recall`` of the answers cheapest."""
+    choices = []
+    for first in range(0, search.curves, search.curves_per_pass):
+        curves = min(first + search.curves_per_pass, search.curves)
+        needed = np.quantile(gaps[:, :curves].min(axis=1), search.recall, method="higher")
+        window = max(int(needed), search.min_window, k + 1)
+        cost_per_item = curves * (_SCORES_PER_COPY + 2 * window * queries_per_item)
+        choices.append((cost_per_item, curves, window))
+    return min(choices)[1:]
 
 
 def _search_windows(index: DataFrame, dimensions: int, window: int, k: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -55,17 +56,35 @@ def test_clustered_vectors_of_many_lengths_and_copies_need_only_narrow_windows(s
     points[1::3] = points[1]
     vectors = dict(enumerate(points.astype(np.float32).astype(float)))
     rows = table_of(spark, [(n, vector.tolist()) for n, vector in vectors.items()], EMBEDDINGS)
-    windows, calibrated = [], curve_search._calibrated_window
-
-    def noted(*arguments):
-        windows.append(calibrated(*arguments))
-        return windows[-1]
-
-    monkeypatch.setattr(curve_search, "_calibrated_window", noted)
-    search = Search(curves=8, calibration_queries=50)
+    passes = Mock(side_effect=curve_search._search_windows)
+    monkeypatch.setattr(curve_search, "_search_windows", passes)
+    search = Search(calibration_queries=50)
     result = rows_of(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 5, search))
     assert recall_of(result, vectors, range(0, 3000, 20), 5) >= 0.9
-    assert windows[0] < 50
+    _, _, window, _ = passes.call_args.args
+    assert passes.call_count == 1
+    assert window < 50
+
+
+def test_more_curves_are_searched_only_where_they_save_more_scores_than_they_cost():
+    gaps = np.random.default_rng(0).exponential(size=(4000, 32)) ** 2
+    for spread, expected in [(100, 8), (10_000_000, 32)]:
+        spread_gaps = (gaps * spread).astype(int)
+        curves, window = curve_search._cheapest_reach(spread_gaps, 0.05, 20, Search())
+        assert curves == expected
+        assert np.mean(spread_gaps[:, :curves].min(axis=1) <= window) >= Search().recall
+
+
+def test_the_answers_of_several_passes_merge(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(2000, 8)).astype(np.float32).astype(float)
+    rows = table_of(spark, list(enumerate(points.tolist())), EMBEDDINGS)
+    passes = Mock(side_effect=curve_search._search_windows)
+    monkeypatch.setattr(curve_search, "_search_windows", passes)
+    monkeypatch.setattr(curve_search, "_SCORES_PER_COPY", 0)
+    search = Search(curves=7, curves_per_pass=2, min_window=1)
+    result = rows_of(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 5, search))
+    assert passes.call_count > 1
+    assert recall_of(result, dict(enumerate(points)), range(0, 2000, 20), 5) >= 0.9
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
