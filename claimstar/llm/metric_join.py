@@ -5,8 +5,10 @@ explains, and its parts are split again, first by Spark and then inside their ta
 sets that may link meets in exactly one final region, so links can be counted without listing them.
 
 Pivots cannot separate sets that all lie within a window's width of each other, such as a large
-group of near copies. Those get their cells by hash with every window open, which is as exact, and
-gives regions of equal size.
+group of near copies. But the sets within half the radius of the group's centre, its core, all link
+to each other by the triangle inequality. Their links are summed up without any comparison, and only
+pairs with a set outside the core go on. A region with no core to speak of gets its cells by hash
+with every window open, which is as exact, and gives tiles of equal size.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.llm import columnar, voronoi
@@ -35,6 +38,8 @@ _PAIRS = (
 )
 _MEMBER = ("region", "side", "node", "copies", "size", "shingles")
 _REGIONS_PER_BATCH = 256
+# A core is worth another pass only if it settles this share of a region's pairs.
+_MIN_CORE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -53,73 +58,141 @@ def join_regions(sets: DataFrame, similarity: Similarity, fits: RegionSize) -> D
     up to the copies of the other sets that it links to. A set without links has no row.
     """
     members = sets.withColumns({"side": F.lit(_BOTH), "size": F.size("shingles")})
-    load = F.greatest(F.count("*") / fits.sets, F.sum("size") / fits.shingles)
-    final = []
+    final, settled = [], []
     while True:
         members = materialize(members.select(*_MEMBER), "regions")
-        large, count = materialize_measured(
-            members.groupBy("region")
-            .agg(F.least(load, F.count("*")).alias("load"), F.expr(_PAIRS).alias("pairs"))
-            .where("load > 1"),
-            F.count("*"),
-            "large-regions",
-        )
+        large, count = materialize_measured(_too_large(members, fits), F.count("*"), "large")
         if not count:
-            return _join_in_tasks(union_all([*final, members]), similarity)
+            final.append(members)
+            break
         final.append(skew_safe_join(members, large, ["region"], "left_anti", "node"))
         crowded = skew_safe_join(members, large.where("pairs > 0"), ["region"], "left_semi", "node")
-        located = materialize(_located(crowded, similarity.radius), "cells")
-        verdicts, separable = materialize_measured(
-            _verdicts(located, large), F.count_if("separable"), "splits"
+        located = materialize(_located(crowded, similarity), "cells")
+        verdicts, going_on = materialize_measured(
+            _verdicts(located, large), F.expr("count_if(way != 'tiles' AND unsettled)"), "splits"
         )
         judged = skew_safe_join(located, verdicts, ["region"], "inner", "node")
-        final.append(_subregions(_dealt_by_hash(judged.where("NOT separable"))).select(*_MEMBER))
-        if not separable:
-            return _join_in_tasks(union_all(final), similarity)
-        members = _subregions(judged.where("separable"))
+        by_pivots, by_core, by_tiles = (
+            judged.where(F.col("way") == way) for way in ("pivots", "core", "tiles")
+        )
+        settled.append(_core_links(by_core))
+        final.append(_subregions(_dealt_by_hash(by_tiles)).select(*_MEMBER))
+        if not going_on:
+            break
+        members = _subregions(by_pivots.unionByName(_core_apart(by_core.where("unsettled"))))
+    return union_all([_join_in_tasks(union_all(final), similarity), *settled])
+
+
+def _too_large(members: DataFrame, fits: RegionSize) -> DataFrame:
+    """The regions that overfill a task: their ``pairs``, and how many tasks each side fills."""
+
+    def load(among: str) -> Column:
+        count, shingles = F.expr(f"count_if({among})"), F.expr(f"sum(if({among}, size, 0))")
+        return F.least(F.greatest(count / fits.sets, shingles / fits.shingles), count)
+
+    return (
+        members.groupBy("region")
+        .agg(
+            load("true").alias("load"),
+            load(f"side != {_RIGHT}").alias("left_load"),
+            load(f"side != {_LEFT}").alias("right_load"),
+            F.expr(_PAIRS).alias("pairs"),
+        )
+        .where("load > 1")
+    )
 
 
-def _located(members: DataFrame, radius: float) -> DataFrame:
-    """Choose each region's pivots by hash; add each set's ``home`` cell and its ``windows``."""
+def _located(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Choose each region's pivots by hash; add each set's ``home``, ``windows`` and ``in_core``."""
+
+    def centres(part: pa.Array) -> pa.Array:
+        return as_lists([voronoi.centre(as_arrays(own.values)) for own in part])
+
     lot = F.xxhash64("region", "node")
     pivots = materialize(
         members.groupBy("region", F.pmod(lot, voronoi.PIVOTS).alias("slot"))
         .agg(F.min_by("shingles", lot).alias("pivot"))
         .groupBy("region")
-        .agg(F.expr("array_sort(collect_list(struct(slot, pivot))).pivot AS pivots")),
+        .agg(F.expr("array_sort(collect_list(struct(slot, pivot))).pivot AS pivots"))
+        .withColumn("centre", sliced_udf(centres, "array<long>", pc.list_value_length)("pivots")),
         "pivots",
     )
 
     def place(part: pa.Array) -> pa.Array:
+        sets = as_arrays(part.field("shingles"))
         found = [
-            voronoi.locate(shingles, as_arrays(own.values), radius)
-            for shingles, own in zip(as_arrays(part.field("shingles")), part.field("pivots"))
+            voronoi.locate(shingles, as_arrays(own.values), similarity.radius)
+            for shingles, own in zip(sets, part.field("pivots"))
         ]
-        windows = as_lists([np.flatnonzero(near) for _, near in found])
-        return columnar.struct_of(home=[home for home, _ in found], windows=windows)
+        return columnar.struct_of(
+            home=[home for home, _ in found],
+            windows=as_lists([np.flatnonzero(near) for _, near in found]),
+            in_core=[
+                voronoi.in_core(shingles, centre, similarity)
+                for shingles, centre in zip(sets, as_arrays(part.field("centre")))
+            ],
+        )
 
-    cells = sliced_udf(place, "home int, windows array<int>", lambda batch: batch.field("size"))
+    fields = "home int, windows array<int>, in_core boolean"
+    cells = sliced_udf(place, fields, lambda batch: batch.field("size"))
     paired = skew_safe_join(members, pivots, ["region"], "inner", "node")
-    return with_fields(paired, cells(F.struct("size", "shingles", "pivots"))).drop("pivots")
+    placed = with_fields(paired, cells(F.struct("size", "shingles", "pivots", "centre")))
+    return placed.drop("pivots", "centre")
 
 
 def _verdicts(located: DataFrame, large: DataFrame) -> DataFrame:
-    """Per large region, its ``load`` and whether its pivots make it ``separable``."""
+    """Per large region: the ``way`` to split it, its core, and whether pairs stay ``unsettled``."""
+    cores = (
+        located.where("in_core")
+        .groupBy("region")
+        .agg(
+            F.expr(_PAIRS).alias("core_pairs"),
+            F.min("node").alias("root"),
+            F.expr(f"sum(if(side != {_RIGHT}, copies, 0)) AS left_copies"),
+            F.expr(f"sum(if(side != {_LEFT}, copies, 0)) AS right_copies"),
+        )
+    )
+    way = (
+        F.when(F.col("left") <= voronoi.MAX_SHARE_LEFT * F.col("pairs"), "pivots")
+        .when(F.col("core_pairs") >= _MIN_CORE_SHARE * F.col("pairs"), "core")
+        .otherwise("tiles")
+    )
     return (
         _subregions(located)
         .groupBy("parent", "region")
-        .agg(F.expr(_PAIRS).alias("left"))
+        .agg(F.expr(_PAIRS).alias("left"), F.bool_or(~F.col("in_core")).alias("unsettled"))
         .groupBy(F.col("parent").alias("region"))
-        .agg(F.sum("left").alias("left"))
+        .agg(F.sum("left").alias("left"), F.bool_or("unsettled").alias("unsettled"))
         .join(large, "region")
-        .selectExpr("region", "load", f"left <= {voronoi.MAX_SHARE_LEFT} * pairs AS separable")
+        .join(cores, "region", "left")
+        .withColumn("way", way)
     )
 
 
-def _dealt_by_hash(members: DataFrame) -> DataFrame:
-    cells = F.ceil(2 * F.col("load")).cast("int")
-    home = F.pmod(F.xxhash64("node", "region"), cells).cast("int")
-    return members.withColumns({"home": home, "windows": F.sequence(F.lit(0), cells - 1)})
+def _core_links(judged: DataFrame) -> DataFrame:
+    """Each set of a core links to all the others, or to all those on the other side."""
+    links = (
+        f"CASE side WHEN {_LEFT} THEN right_copies WHEN {_RIGHT} THEN left_copies"
+        " ELSE left_copies - copies END AS links"
+    )
+    return judged.where("in_core").selectExpr("node", "root", links).where("links > 0")
+
+
+def _core_apart(judged: DataFrame) -> DataFrame:
+    """Make the core cell 1 and the other sets cell 0. Only the core is not joined with itself."""
+    windows = F.expr("if(in_core, array(0), array(0, 1))")
+    return judged.withColumns({"home": F.col("in_core").cast("int"), "windows": windows})
+
+
+def _dealt_by_hash(judged: DataFrame) -> DataFrame:
+    """Each side has as many cells as it needs, so a few sets meet many without copying them."""
+
+    def cells(of_right: str) -> Column:
+        return F.expr(f"int(ceil(2 * if({of_right}, right_load, left_load)))")
+
+    home = F.pmod(F.xxhash64("node", "region"), cells(f"side = {_RIGHT}")).cast("int")
+    windows = F.sequence(F.lit(0), cells(f"side != {_RIGHT}") - 1)
+    return judged.withColumns({"home": home, "windows": windows})
 
 
 def _subregions(located: DataFrame) -> DataFrame:

@@ -34,11 +34,29 @@ def locate(shingles: np.ndarray, pivots: Sets, radius: float) -> tuple[int, np.n
     """The set's nearest pivot, and for each pivot whether the set lies in the window toward it."""
     distances = np.empty(len(pivots))
     for number, pivot in enumerate(pivots):
-        shared = np.count_nonzero(pivot.take(pivot.searchsorted(shingles), mode="clip") == shingles)
+        shared = _in_common(pivot, shingles)
         distances[number] = 1 - shared / (len(shingles) + len(pivot) - shared)
     return int(distances.argmin()), distances - distances.min() <= 2 * radius + _ROUNDING
 
 
+def centre(pivots: Sets) -> np.ndarray:
+    """The shingles that most of an odd number of pivots have: of near copies, their original."""
+    voters = pivots if len(pivots) % 2 else pivots[:-1]
+    shingles, votes = np.unique(np.concatenate(voters), return_counts=True)
+    return shingles[2 * votes > len(voters)]
+
+
+def in_core(shingles: np.ndarray, centre: np.ndarray, similarity: Similarity) -> bool:
+    """Whether the set is within half the radius of ``centre``. Any two such sets link."""
+    shared = _in_common(shingles, centre)
+    return 200 * shared >= (100 + similarity.percent) * (len(shingles) + len(centre) - shared)
+
+
+def _in_common(some: np.ndarray, others: np.ndarray) -> int:
+    """How many of the ``others`` are among ``some``, which are sorted and at least one."""
+    return int(np.count_nonzero(some.take(some.searchsorted(others), mode="clip") == others))
+
+
 def link_matrix(
     sets: Sets, left: np.ndarray, right: np.ndarray, similarity: Similarity
 ) -> np.ndarray:

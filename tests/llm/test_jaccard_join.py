@@ -6,7 +6,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from claimstar.llm import metric_join, voronoi
 from claimstar.llm.jaccard_join import jaccard_join, keep_one_per_group
@@ -104,27 +103,61 @@ def test_intersections_add_up_common_and_rare_shingles():
     assert voronoi.intersections(sets[:30], sets[30:]).tolist() == expected
 
 
-def test_large_regions_are_split_until_they_fit_and_each_link_counts_once(spark, monkeypatch):
-    similarity, texts = Similarity(3, 90), drifting(200, 150, seed=2) + family(150, 120, 3, seed=3)
-    sets = similarity.sets(pa.array(texts))
-    rows = [(int(n >= 200), n, 1 + n % 2, own.tolist()) for n, own in enumerate(sets)]
-    table = table_of(spark, rows, "region long, node long, copies long, shingles array<long>")
-    largest, join_in_tasks = [], metric_join._join_in_tasks
+@pytest.fixture
+def final_regions(spark, monkeypatch):
+    """Join lists of texts, each a region, against brute force; give the final regions' sizes."""
+    similarity, sizes, join_in_tasks = Similarity(3, 90), [], metric_join._join_in_tasks
 
     def measured(members, similarity):
-        largest.extend(members.groupBy("region").count().agg(F.max("count")).first())
+        sizes.extend(size for _, size in members.groupBy("region").count().collect())
         return join_in_tasks(members, similarity)
 
+    def joined(*regions):
+        texts = [text for region in regions for text in region]
+        homes = [number for number, region in enumerate(regions) for _ in region]
+        sets = similarity.sets(pa.array(texts))
+        rows = [(homes[n], n, 1 + n % 2, own.tolist()) for n, own in enumerate(sets)]
+        table = table_of(spark, rows, "region long, node long, copies long, shingles array<long>")
+        links, tied = Counter(), np.zeros((len(texts), len(texts)), bool)
+        for node, root, count in join_regions(table, similarity, RegionSize(sets=40)).collect():
+            links[node] += count
+            tied[node, root] = tied[root, node] = True
+
+        linked = all_links([shingles_of(text, 3) for text in texts], 90)
+        assert [links[n] for n in range(len(texts))] == (linked @ [row[2] for row in rows]).tolist()
+        assert (first_reached(tied) == first_reached(linked)).all()
+        return sizes
+
     monkeypatch.setattr(metric_join, "_join_in_tasks", measured)
-    links, tied = Counter(), np.zeros((len(texts), len(texts)), bool)
-    for node, root, count in join_regions(table, similarity, RegionSize(sets=40)).collect():
-        links[node] += count
-        tied[node, root] = tied[root, node] = True
-
-    linked = all_links([shingles_of(text, 3) for text in texts], 90)
-    assert [links[n] for n in range(len(texts))] == (linked @ [row[2] for row in rows]).tolist()
-    assert (first_reached(tied) == first_reached(linked)).all()
-    assert largest[0] <= 60
+    return joined
+
+
+def with_endings(words, count, length):
+    """Copies of a text that each end in ``length`` words of their own."""
+    return [" ".join(words + [f"e{length}-{n}-{i}" for i in range(length)]) for n in range(count)]
+
+
+def test_large_regions_are_split_until_they_fit_and_each_link_counts_once(final_regions):
+    assert max(final_regions(drifting(200, 150, seed=2), family(150, 120, 3, seed=3))) <= 60
+
+
+def test_close_copies_are_linked_without_any_comparison(final_regions):
+    # 95 shingles of 100 are exactly half the radius from the original.
+    assert final_regions(with_endings([f"w{n}" for n in range(97)], 400, 5)) == []
+
+
+def test_a_core_is_copied_once_to_meet_the_few_sets_around_it(final_regions):
+    words = [f"w{n}" for n in range(97)]
+    core = with_endings(words, 300, 1) + with_endings(words, 200, 5)
+    sizes = final_regions(core + with_endings(words, 4, 6) + with_endings(words, 4, 12))
+    assert max(sizes) <= 60
+    assert sum(sizes) < 2 * len(core)
+
+
+def test_groups_too_close_for_pivots_lose_their_cores_in_turn(final_regions, as_if_huge):
+    words = [f"w{n}" for n in range(110)]
+    groups = [(words[:100], 150, 2), (words[4:104], 100, 1), (words[7:107], 80, 3)]
+    assert max(final_regions([text for group in groups for text in with_endings(*group)])) <= 60
 
 
 def test_odd_rows_copies_chains_and_shared_passages_match_brute_force(spark, as_if_huge):
