@@ -217,5 +217,7 @@ def _outcomes(sets: DataFrame, found: DataFrame) -> DataFrame:
         .selectExpr("set_key", "component", "leader", "nvl(links, 0) + copies - 1 AS n_links"),
         "components",
     )
-    leaders = members.groupBy("component").agg(F.min("leader").alias("leader"))
+    leaders = materialize(
+        members.groupBy("component").agg(F.min("leader").alias("leader")), "component-leaders"
+    )
     return skew_safe_join(members.drop("leader"), leaders, ["component"], "inner", "set_key")
