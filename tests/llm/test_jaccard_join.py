@@ -112,14 +112,14 @@ def final_regions(spark, monkeypatch):
         sizes.extend(size for _, size in members.groupBy("region").count().collect())
         return join_in_tasks(members, similarity)
 
-    def joined(*regions):
+    def joined(*regions, fits=RegionSize(sets=40)):
         texts = [text for region in regions for text in region]
         homes = [number for number, region in enumerate(regions) for _ in region]
         sets = similarity.sets(pa.array(texts))
         rows = [(homes[n], n, 1 + n % 2, own.tolist()) for n, own in enumerate(sets)]
         table = table_of(spark, rows, "region long, node long, copies long, shingles array<long>")
         links, tied = Counter(), np.zeros((len(texts), len(texts)), bool)
-        for node, root, count in join_regions(table, similarity, RegionSize(sets=40)).collect():
+        for node, root, count in join_regions(table, similarity, fits).collect():
             links[node] += count
             tied[node, root] = tied[root, node] = True
 
@@ -160,6 +160,25 @@ def test_groups_too_close_for_pivots_lose_their_cores_in_turn(final_regions, as_
     assert max(final_regions([text for group in groups for text in with_endings(*group)])) <= 60
 
 
+def test_a_group_that_pivots_cut_in_two_links_across_the_cut(final_regions, monkeypatch):
+    sides, core_links = set(), metric_join._core_links
+
+    def noted(judged):
+        sides.update(side for (side,) in judged.where("in_core").select("side").collect())
+        return core_links(judged)
+
+    monkeypatch.setattr(metric_join, "_core_links", noted)
+    groups = [with_endings([f"{name}{n}" for n in range(80)], 70, 1) for name in "abcde"]
+    final_regions([text for group in groups for text in group])
+    assert sides == {-1, 0, 1}
+
+
+def test_sets_that_each_overfill_a_task_are_still_joined(final_regions):
+    words = [f"w{n}" for n in range(97)]
+    texts = [text for length in (1, 7, 30) for text in with_endings(words, 1, length)]
+    assert max(final_regions(texts, fits=RegionSize(shingles=50))) <= len(texts)
+
+
 def test_odd_rows_copies_chains_and_shared_passages_match_brute_force(spark, as_if_huge):
     passage, long_text = " ".join(made_up_words(60, 4)), made_up_words(30_000, 5)
     twelve = [f"w{n}" for n in range(12)]
