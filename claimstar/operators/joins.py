@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import non_null
-from claimstar.operators.membership import possibly_among
+from claimstar.operators.membership import possibly_among, surely_not_among
 from claimstar.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast
 from claimstar.operators.skew import SALT, Census, HotKeys
+from claimstar.runtime.scratch import materialize
 
 _FAN_OUT_ROWS_PER_SALT = 100
 
@@ -116,3 +117,37 @@ def key_lookup(
         listed = narrowed_to(listed, rows if census is None else census.rows, [natural_id])
     keys = listed.groupBy(natural_id).agg(F.max(key).alias(key))
     return skew_safe_join(rows, keys, [natural_id], "left", spread_by, census)
+
+
+def mark_listed(
+    rows: DataFrame,
+    dimension: DataFrame,
+    natural_id: str,
+    name: str,
+    spread_by: Column | str = "feed_pos",
+    census: Census | None = None,
+) -> DataFrame:
+    """Add a boolean ``name``: whether the dimension lists the row's id. Null is never listed.
+
+    A large dimension is compared with the distinct ids alone, and the rows then meet only the ids
+    that it lacks. Where those are too many to broadcast, a Bloom filter picks the rows that must be
+    shuffled to them. ``census`` is of a cheaper table with at least the ids of ``rows``.
+    """
+    on = [natural_id]
+
+    def marked(own: DataFrame, ids: DataFrame, is_listed: str) -> DataFrame:
+        met = skew_safe_join(own, ids.withColumn(name, F.lit(True)), on, "left", spread_by, census)
+        return met.select(*rows.columns, F.expr(is_listed).alias(name))
+
+    listed = non_null(dimension, natural_id).select(natural_id).distinct()
+    if fits_broadcast(listed):
+        return marked(rows, listed, f"{name} IS NOT NULL")
+
+    used = non_null(rows if census is None else census.rows, natural_id).select(natural_id)
+    lacking = materialize(used.distinct().join(listed, on, "left_anti"), "lacking-ids")
+    has_id = f"{natural_id} IS NOT NULL"
+    not_lacking = f"{has_id} AND {name} IS NULL"
+    if _narrowing(rows, lacking) is not possibly_among:
+        return marked(rows, lacking, not_lacking)
+    cleared = surely_not_among(rows, lacking).withColumn(name, F.expr(has_id))
+    return cleared.unionByName(marked(possibly_among(rows, lacking), lacking, not_lacking))

@@ -20,13 +20,22 @@ def possibly_among(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS)
 
     With the default size, about 1% of the others pass for 10 million keys and 15% for 30 million.
     """
+    return _probed(rows, keys, words, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """Exactly the ``rows`` that :func:`possibly_among` drops."""
+    return _probed(rows, keys, words, "left_anti")
+
+
+def _probed(rows: DataFrame, keys: DataFrame, words: int, how: str) -> DataFrame:
     types = dict(rows.dtypes)
     # Equal values hash alike only if they have the same type.
     key = [F.col(name).try_cast(types[name]) for name in keys.columns]
     word, bits = _word_and_bits(F.xxhash64(*key), words)
     summary = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
-    return rows.join(F.broadcast(summary), all_set, "left_semi")
+    return rows.join(F.broadcast(summary), all_set, how)
 
 
 def _word_and_bits(key_hash: Column, words: int) -> tuple[Column, Column]:

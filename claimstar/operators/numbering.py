@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimstar.operators import skew
@@ -17,28 +17,55 @@ _BLOCK_BITS = (14, 16, 17, 17)
 _SIGN_BIT = -(2**63)
 
 
-def total_before(rows: DataFrame, position: Column, weight: Column, name: str) -> DataFrame:
+def total_before(
+    rows: DataFrame, position: Column, weight: Column, name: str, annex: DataFrame | None = None
+) -> DataFrame:
     """Add the sum of ``weight`` over all rows with a lower ``position``.
 
     ``position`` is a unique, non-null bigint. Rows are summed within blocks of neighbouring
     positions, and the blocks' totals within larger blocks in the same way. The table is shuffled
     once, nothing is sampled or collected, and the plan stays lazy.
+
+    ``annex`` has a row for each of ``rows``: some of its columns, the position's among them, and
+    further ones that follow from those. These are added in that same shuffle, which saves a join.
     """
     # Flipping the sign bit makes the unsigned shifts below respect the order of negative numbers.
-    placed = rows.withColumns(
-        {"_place": position.cast("long").bitwiseXOR(_SIGN_BIT), "_weight": weight.cast("long")}
-    )
-    return _sum_within_blocks(placed, _BLOCK_BITS).select(
-        *rows.columns, F.col("_before").alias(name)
+    place = position.cast("long").bitwiseXOR(_SIGN_BIT)
+    placed, further = rows.withColumns({"_place": place, "_weight": weight.cast("long")}), []
+    if annex is not None:
+        further = annex.drop(*rows.columns).columns
+        annex = annex.withColumn("_place", place)
+    return _sum_within_blocks(placed, _BLOCK_BITS, annex).select(
+        *rows.columns, *further, F.col("_before").alias(name)
     )
 
 
-def _sum_within_blocks(rows: DataFrame, block_bits: Sequence[int]) -> DataFrame:
-    blocked = rows.withColumn("_block", F.shiftrightunsigned("_place", block_bits[0]))
-    so_far = (
-        Window.partitionBy("_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+def _block_so_far(*ties: Column | str) -> WindowSpec:
+    in_order = Window.partitionBy("_block").orderBy("_place", *ties)
+    return in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _annexed(rows: DataFrame, annex: DataFrame) -> DataFrame:
+    """Sort each row of the annex just before its partner, which takes over the further columns."""
+    further = annex.drop(*rows.columns).columns
+    shared = annex.drop("_block", "_place", *further).columns
+    packed = annex.withColumn("_annex", F.struct(*further)).drop(*further)
+    so_far = _block_so_far(*shared, F.isnull("_annex"))
+    return (
+        rows.unionByName(packed, allowMissingColumns=True)
+        .withColumn("_partner", F.last("_annex", ignorenulls=True).over(so_far))
+        .where("_annex IS NULL")
+        .select(*rows.columns, "_partner.*")
     )
-    summed = blocked.withColumn("_before", F.sum("_weight").over(so_far) - F.col("_weight"))
+
+
+def _sum_within_blocks(
+    rows: DataFrame, block_bits: Sequence[int], annex: DataFrame | None = None
+) -> DataFrame:
+    block = F.shiftrightunsigned("_place", block_bits[0])
+    blocked = rows.withColumn("_block", block)
+    whole = blocked if annex is None else _annexed(blocked, annex.withColumn("_block", block))
+    summed = whole.withColumn("_before", F.sum("_weight").over(_block_so_far()) - F.col("_weight"))
     if len(block_bits) == 1:
         return summed
 
@@ -54,11 +81,18 @@ def _sum_within_blocks(rows: DataFrame, block_bits: Sequence[int]) -> DataFrame:
 
 
 def surrogate_key(
-    rows: DataFrame, key: str, position: str = "feed_pos", after: int = 0
+    rows: DataFrame,
+    key: str,
+    position: str = "feed_pos",
+    after: int = 0,
+    annex: DataFrame | None = None,
 ) -> DataFrame:
-    """Prepend ``key``, counting from ``after + 1`` without gaps by a unique bigint column."""
-    counted = total_before(rows, F.col(position), F.lit(1), "_earlier")
-    return counted.select((F.col("_earlier") + after + 1).alias(key), *rows.columns)
+    """Prepend ``key``, counting from ``after + 1`` without gaps by a unique bigint column.
+
+    The further columns of an ``annex`` are added as in :func:`total_before`.
+    """
+    counted = total_before(rows, F.col(position), F.lit(1), "_earlier", annex)
+    return counted.select((F.col("_earlier") + after + 1).alias(key), *counted.columns[:-1])
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

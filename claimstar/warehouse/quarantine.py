@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.operators.numbering import surrogate_key
 from claimstar.runtime.scratch import materialize, scratch_scope
 from claimstar.schemas import (
     DIM_DATE,
@@ -21,7 +20,13 @@ from claimstar.schemas import (
     columns,
 )
 from claimstar.sources.feeds import Feeds, read_feeds
-from claimstar.warehouse.star import Star, build_calendar, build_dimension, resolve_keys
+from claimstar.warehouse.star import (
+    Star,
+    build_calendar,
+    build_dimension,
+    build_fact,
+    provisional_keys,
+)
 from claimstar.warehouse.store import Load, Warehouse
 
 QUARANTINE_TABLES = {
@@ -66,14 +71,14 @@ def _stage_dimensions(load: Load, feeds: Feeds) -> None:
 def _stage_claims(load: Load, claims: DataFrame) -> None:
     if "submitted_at" not in claims.columns:
         claims = claims.withColumn("submitted_at", F.lit(None).cast("timestamp_ntz"))
-    resolved = resolve_keys(claims, Star(load.read))
-    checked = materialize(resolved.withColumn("reason", _first_reason(_CLAIM_REASONS)), "claims")
-    sound, faulty = _sound_and_faulty(checked)
+    dimensions, reason = Star(load.read), _first_reason(_CLAIM_REASONS).alias("reason")
+    checked = provisional_keys(claims, dimensions).select(*SOURCE_SCHEMAS["claims"].names, reason)
+    sound, faulty = _sound_and_faulty(materialize(checked, "claims"))
     load.replace_all(
         {
             QUARANTINE_TABLES["claims"]: faulty,
             DIM_DATE: build_calendar(sound),
-            FACT_CLAIMS: surrogate_key(sound, FACT_CLAIMS.key),
+            FACT_CLAIMS: build_fact(sound, dimensions),
         }
     )
 

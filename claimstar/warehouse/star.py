@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.dates import calendar_attributes, date_key
 from claimstar.functions.rules import age_band
-from claimstar.operators.joins import key_lookup, skew_safe_join
+from claimstar.operators.joins import key_lookup, mark_listed, skew_safe_join
 from claimstar.operators.numbering import surrogate_key
+from claimstar.operators.sizing import fits_broadcast
 from claimstar.operators.skew import Census
 from claimstar.runtime.scratch import materialize
 from claimstar.schemas import (
@@ -30,6 +31,8 @@ from claimstar.schemas import (
 )
 from claimstar.sources.feeds import Feeds, current_rows
 
+_ID_OF = {table: NATURAL_ID[FEED_OF[table]] for table in FEED_DIMENSIONS}
+
 
 class Star:
     """The five star tables, stored or not. A table is opened when first used."""
@@ -121,31 +124,70 @@ def build_calendar(claims: DataFrame) -> DataFrame:
     )
 
 
+def _census(claims: DataFrame) -> Census:
+    return Census(claims, list(_ID_OF.values()))
+
+
+def _with_keys_of(
+    rows: DataFrame, tables: Sequence[Table], dimensions: Star, census: Census
+) -> DataFrame:
+    for table in tables:
+        rows = key_lookup(rows, dimensions.table(table), _ID_OF[table], table.key, census=census)
+    return rows
+
+
+def _with_dates_and_lineage(keyed: DataFrame) -> DataFrame:
+    unmatched = F.expr("CASE WHEN patient_key IS NULL THEN patient_id END")
+    return keyed.withColumns(_date_keys() | {"unmatched_patient_id": unmatched})
+
+
 def resolve_keys(claims: DataFrame, dimensions: Star, census: DataFrame | None = None) -> DataFrame:
     """Add the fact's five foreign keys to claim rows.
 
     A patient id that finds no key is kept in ``unmatched_patient_id``, for a later repair.
     """
-    ids = [NATURAL_ID[FEED_OF[table]] for table in FEED_DIMENSIONS]
-    resolved, counted = claims, Census(claims if census is None else census, ids)
-    for table, natural_id in zip(FEED_DIMENSIONS, ids):
-        dimension = dimensions.table(table)
-        resolved = key_lookup(resolved, dimension, natural_id, table.key, census=counted)
-    unmatched = F.expr("CASE WHEN patient_key IS NULL THEN patient_id END")
-    return resolved.withColumns(_date_keys() | {"unmatched_patient_id": unmatched})
+    counted = _census(claims if census is None else census)
+    return _with_dates_and_lineage(_with_keys_of(claims, FEED_DIMENSIONS, dimensions, counted))
 
 
-def build_fact(claims: DataFrame, dimensions: Star, after: int = 0) -> DataFrame:
-    """The fact with its lineage: every claim row, keyed from ``after + 1`` in feed order."""
-    keyed = surrogate_key(claims, FACT_CLAIMS.key, after=after)
-    return FACT_CLAIMS.conform(resolve_keys(keyed, dimensions, census=claims))
+def provisional_keys(claims: DataFrame, dimensions: Star) -> DataFrame:
+    """Like :func:`resolve_keys`, but an id that the dimension lists stands in for its key.
+
+    The same keys are null, and sound claims need not be shuffled to find that out.
+    """
+    counted = _census(claims)
+    for table, natural_id in _ID_OF.items():
+        marked = mark_listed(claims, dimensions.table(table), natural_id, "_listed", census=counted)
+        claims = marked.withColumn(table.key, F.expr(f"IF(_listed, {natural_id}, NULL)"))
+        claims = claims.drop("_listed")
+    return _with_dates_and_lineage(claims)
 
 
-def draft_star(feeds: Feeds) -> Star:
+def build_fact(claims: DataFrame, dimensions: Star, after: int = 0) -> DataFrame:
+    """The fact with its lineage: every claim row, keyed from ``after + 1`` in feed order.
+
+    Whole claims are shuffled once, to be numbered. Only their positions and ids travel to the
+    dimensions that are too large to broadcast, and the keys found rejoin them in that shuffle.
+    """
+    small, large, counted = [], [], _census(claims)
+    for table, natural_id in _ID_OF.items():
+        keys = dimensions.table(table).select(natural_id, table.key)
+        (small if fits_broadcast(keys) else large).append(table)
+    ids = claims.select("feed_pos", *map(_ID_OF.get, large))
+    found = _with_keys_of(ids, large, dimensions, counted) if large else None
+    numbered = surrogate_key(claims, FACT_CLAIMS.key, after=after, annex=found)
+    keyed = _with_keys_of(numbered, small, dimensions, counted)
+    return FACT_CLAIMS.conform(_with_dates_and_lineage(keyed))
+
+
+def draft_star(
+    feeds: Feeds, resolve: Callable[[DataFrame, Star], DataFrame] = resolve_keys
+) -> Star:
     """The star that a refresh would store, but with feed positions for keys.
 
     Positions are as unique and as ordered as the final keys and only have gaps, so the draft has
     the same rows, nulls, duplicates and orphans. It can be checked before anything is numbered.
+    For counting rows and nulls, ``resolve`` may be the cheaper :func:`provisional_keys`.
     """
 
     def draft(table: Table) -> DataFrame:
@@ -153,7 +195,7 @@ def draft_star(feeds: Feeds) -> Star:
             return build_calendar(feeds.claims)
         rows = feeds[FEED_OF[table]].withColumn(table.key, F.col("feed_pos"))
         if table is FACT_CLAIMS:
-            rows = resolve_keys(rows, star)
+            rows = resolve(rows, star)
         return _with_derived_columns(table, rows).selectExpr(*table.schema.names)
 
     star = Star(draft)

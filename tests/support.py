@@ -147,6 +147,21 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result):
+    """For each shuffle in the result's plan, the names of the columns that it moves."""
+
+    def items(sequence):
+        return [sequence.apply(n) for n in range(sequence.size())]
+
+    def shuffles(node):
+        if node.nodeName() == "Exchange":
+            yield {column.name() for column in items(node.output())}
+        for child in items(node.children()):
+            yield from shuffles(child)
+
+    return list(shuffles(result._jdf.queryExecution().executedPlan().initialPlan()))
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {key: spark.conf.get(key) for key in settings}

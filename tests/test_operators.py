@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimstar.operators.frames import inline_table
-from claimstar.operators.joins import fan_out_join, key_lookup, narrowed_to, skew_safe_join
+from claimstar.operators.joins import (
+    fan_out_join,
+    key_lookup,
+    mark_listed,
+    narrowed_to,
+    skew_safe_join,
+)
 from claimstar.operators.latest import earliest, latest
 from claimstar.operators.membership import possibly_among
 from claimstar.operators.numbering import in_ranges, surrogate_key, total_before, with_position
@@ -51,6 +57,14 @@ def test_total_before_is_an_exclusive_running_sum(spark):
     assert rows_of(totals) == [(*row, total) for row, total in zip(rows, sums)]
 
 
+def test_an_annex_reaches_its_own_rows_even_where_positions_repeat(spark, as_if_huge):
+    values = [(p, p % 5 or None) for p in scattered_positions()] + [(1, 1), (1, 3), (1, None)]
+    rows = inline_table(spark, values, KEYED)
+    keyed = surrogate_key(rows, "id", annex=rows.selectExpr("*", "key * 10 AS found"))
+    assert rows_of(keyed.drop("id")) == rows_of(rows.selectExpr("*", "key * 10"))
+    assert rows_of(keyed, "id", "feed_pos") == list(enumerate(sorted(p for p, _ in values), 1))
+
+
 def test_keys_can_follow_any_order(spark):
     rows = inline_table(spark, [("Z1",), ("A1",), ("M1",)], columns(code=STRING)).repartition(3)
     keyed = surrogate_key(with_position(rows, [F.desc("code")], "place"), "id", "place")
@@ -140,6 +154,18 @@ def test_a_small_batch_picks_its_rows_out_of_a_large_dimension(spark):
     assert rows_of(found, "feed_pos", "id") == [(1, 15), (2, None)]
 
 
+@pytest.mark.parametrize(("limit", "filtered"), [("10m", False), ("1k", True), ("-1", False)])
+def test_listed_ids_are_marked_alike_whatever_can_be_broadcast(spark, limit, filtered):
+    rows = spark.range(6000).selectExpr("id AS feed_pos", "nullif(id DIV 2, 7) AS key")
+    dimension = spark.range(4000).selectExpr("nullif(id DIV 2, 9) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        marked = mark_listed(rows, dimension, "key", "listed")
+        assert ("_word" in plan_of(marked)) == filtered
+        assert rows_of(marked, "feed_pos", "listed") == [
+            (n, n < 4000 and n // 2 not in (7, 9)) for n in range(6000)
+        ]
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_equals_brute_force(spark, as_if_huge, forward):
     rows = [(n, key, None if n % 17 == 0 else n % 23) for n, key in skewed_rows(200)]

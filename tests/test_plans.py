@@ -4,16 +4,20 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimstar.jobs import all_jobs
 from claimstar.maintenance import claim_book
 from claimstar.operators.skew import HotKeys
 from claimstar.plans.reports import measures, standard
 from claimstar.sources.feeds import read_feeds
+from claimstar.warehouse import refresh
+from claimstar.warehouse.checks import audit_star, required_column_check
 from claimstar.warehouse.ingest import stage_delivery
-from claimstar.warehouse.star import FeedStar
+from claimstar.warehouse.loads import stage_dimensions
+from claimstar.warehouse.star import FeedStar, Star, build_fact
 from claimstar.warehouse.store import Load
-from tests.support import frame, plan_of, session_settings
+from tests.support import feeds_of, frame, plan_of, session_settings, shuffled_columns
 
 # Jobs that run as one plan, and the claim columns that each needs.
 CLAIM_COLUMNS = {
@@ -86,6 +90,33 @@ def test_a_fact_load_looks_for_hot_keys_once(plan, monkeypatch):
     assert passes.call_count == 1
 
 
+def test_a_fact_load_shuffles_whole_claims_once(spark, as_if_huge, warehouse, awkward_dir):
+    feeds, load = read_feeds(spark, awkward_dir), warehouse.begin()
+    stage_dimensions(load, feeds)
+    shuffles = shuffled_columns(build_fact(feeds.claims, Star(load.read)))
+    assert sum("claim_id" in moved for moved in shuffles) == 1
+
+
+def test_a_sound_delivery_is_checked_without_shuffling_claims(spark, warehouse, monkeypatch):
+    def copies(feed, **ids):
+        sound = frame(spark, feed, [{}])
+        values = {name: F.lit(sound.first()[name]).cast(kind) for name, kind in sound.dtypes}
+        return spark.range(20_000).withColumns(values | ids | {"feed_pos": F.col("id")}).drop("id")
+
+    def audited(star):
+        shuffles.extend(shuffled_columns(required_column_check(star)))
+        return audit_star(star)
+
+    shuffles, patient = [], {"patient_id": F.expr("nullif('P' || id, '')")}
+    claims = copies("claims", claim_id=F.expr("nullif('C' || id, '')"), **patient)
+    feeds = feeds_of(spark).replacing(claims=claims, patients=copies("patients", **patient))
+    monkeypatch.setattr(refresh, "audit_star", audited)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        audits = refresh.refresh_or_refuse(warehouse, feeds)
+    assert audits["fact_claims"][:2] == (20_000, 0)
+    assert shuffles and not any("claim_id" in moved for moved in shuffles)
+
+
 def test_no_table_or_result_checks_a_csv_line_again(plan, warehouse, small_dir, monkeypatch):
     stored = Mock()
     monkeypatch.setattr(Load, "replace_all", stored)

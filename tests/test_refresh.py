@@ -6,8 +6,9 @@ import pytest
 
 from claimstar.plans.quality.validation import validate_load
 from claimstar.schemas import DIM_HOSPITALS, DIM_PATIENTS, FACT_CLAIMS, STAR_TABLES, Table
+from claimstar.sources.feeds import read_feeds
 from claimstar.warehouse import refresh as refreshing
-from claimstar.warehouse.checks import key_integrity_check, required_column_check
+from claimstar.warehouse.checks import audit_star, key_integrity_check, required_column_check
 from claimstar.warehouse.loads import truncate_load
 from claimstar.warehouse.provision import describe_star, provision_star
 from claimstar.warehouse.quarantine import QUARANTINE_TABLES, refresh_with_quarantine
@@ -61,6 +62,14 @@ def test_a_faulty_delivery_is_refused_before_anything_is_written(spark, warehous
     assert (star_rows(warehouse), stored_files(warehouse, DIM_HOSPITALS)) == (earlier, files)
 
 
+def test_a_refusal_counts_the_nulls_that_a_load_stores(spark, as_if_huge, warehouse, awkward_dir):
+    feeds = read_feeds(spark, awkward_dir)
+    with pytest.raises(DeliveryRefused) as refusal:
+        refresh_or_refuse(warehouse, feeds)
+    refresh(warehouse, feeds)
+    assert refusal.value.audits == audit_star(warehouse.star())
+
+
 def test_quarantine_keeps_faulty_rows_whole_and_a_rerun_doubles_nothing(spark, warehouse):
     feeds = feeds_of(
         spark, hospitals=[{"provider_id": 2, "city": None}, {}], claims=[{"provider_id": 2}, {}]
