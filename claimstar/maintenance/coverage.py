@@ -75,7 +75,7 @@ def _numbered(changes: DataFrame, in_order: WindowSpec, earlier: Column, end: Co
 
 def _versions(statements: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("patient_id").orderBy("updated_at")
-    candidates = _candidates(_instants(statements.repartition("patient_id")), in_order)
+    candidates = _candidates(_instants(statements), in_order)
     return _numbered(candidates.where("changed IS NOT FALSE"), in_order, F.lit(0), F.lit(None))
 
 

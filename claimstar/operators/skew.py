@@ -20,6 +20,7 @@ from claimstar.schemas import LONG, columns
 
 SALT = "_salt"
 ROWS_PER_SALT = 4000
+ROWS_PER_TASK = 250_000
 
 # Bounds on what is collected and broadcast, and on the copies made of a hot key's partner rows.
 # A key beyond the heaviest 10,000 holds less than 0.01% of all rows.
@@ -30,10 +31,14 @@ _SAMPLED_PER_SALT = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy values of the columns ``on``: their hashes, and how many ways to split each."""
+    """The heavy values of the columns ``on``: their hashes, and how many ways to split each.
+
+    ``table_rows`` estimates the size of the table that they were found in, and is 0 for a tiny one.
+    """
 
     on: dict[str, str]
     salts: dict[int, int]
+    table_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str], rows_per_salt: float = math.inf) -> HotKeys:
@@ -50,26 +55,31 @@ class HotKeys:
         """:meth:`find` for several keys of one table, in one pass over it."""
         rows_per_salt = min(rows_per_salt, ROWS_PER_SALT)
         fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+        # Every row has the same hash in a last, made-up key, which thus counts the whole table.
+        hashes = F.array(*(F.xxhash64(*on) for on in keys), F.lit(0))
         heaviest = (
             rows.select(*dict.fromkeys(name for on in keys for name in on))
             .sample(fraction, seed=0)
-            .select(F.posexplode(F.array(*(F.xxhash64(*on) for on in keys))).alias("key", "hash"))
+            .select(F.posexplode(hashes).alias("key", "hash"))
             .groupBy("key", "hash")
             .agg(F.floor(F.count("*") / (fraction * rows_per_salt)).alias("salts"))
             .where("salts > 1")
             .orderBy(F.desc("salts"))
-            .limit(MAX_HOT_KEYS)
+            .limit(MAX_HOT_KEYS + 1)
         )
-        found = [cls(dict(rows.select(*on).dtypes), {}) for on in keys]
+        salts, table_rows = [{} for _ in keys], 0
         for key, key_hash, count in heaviest.collect():
-            found[key].salts[key_hash] = min(count, MAX_SALTS)
-        return found
+            if key == len(keys):
+                table_rows = round(count * rows_per_salt)
+            else:
+                salts[key][key_hash] = min(count, MAX_SALTS)
+        return [cls(dict(rows.select(*on).dtypes), own, table_rows) for on, own in zip(keys, salts)]
 
     def __bool__(self) -> bool:
         return bool(self.salts)
 
     def heaviest(self, count: int) -> HotKeys:
-        return HotKeys(self.on, dict(Counter(self.salts).most_common(count)))
+        return HotKeys(self.on, dict(Counter(self.salts).most_common(count)), self.table_rows)
 
     def scatter(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each row of a hot key one of the key's salts, and every other row salt 0.
@@ -119,10 +129,21 @@ def per_key(
 
     ``ordinary`` gets the keys that fit in a task, and may simply open a window over each.
     ``heavy`` gets the hot keys, and must reach the same result in steps that keep them apart; it is
-    planned only if there are any. ``census`` is a cheaper table with the same hot keys as ``rows``.
+    planned only if there are any. ``census`` is a cheaper table with the same hot keys as ``rows``,
+    and about as many rows.
+
+    The ordinary rows arrive partitioned by key, about ``ROWS_PER_TASK`` to a task at most. Adaptive
+    execution would go by their compressed bytes, a small part of what sorting and grouping take.
     """
     hot = HotKeys.find(rows if census is None else census, [key])
     if not hot:
-        return ordinary(rows)
+        return ordinary(_in_tasks(rows, key, hot.table_rows))
     ordinary_rows, hot_rows = hot.split(rows)
-    return ordinary(ordinary_rows).unionByName(heavy(hot_rows))
+    return ordinary(_in_tasks(ordinary_rows, key, hot.table_rows)).unionByName(heavy(hot_rows))
+
+
+def _in_tasks(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)

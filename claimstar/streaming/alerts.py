@@ -142,12 +142,7 @@ def _stage_readmission_alerts(load: Load, arrived: DataFrame) -> None:
         recent = reaching_back(stored, "discharge_date", new.select("admit_date"), READMISSION_DAYS)
         return narrowed_to(recent, new, ["patient_id"])
 
-    alerts = per_key(
-        new.unionByName(relevant(earlier)),
-        "patient_id",
-        lambda stays: _readmissions(stays.repartition("patient_id")),
-        _readmissions,
-    )
+    alerts = per_key(new.unionByName(relevant(earlier)), "patient_id", _readmissions, _readmissions)
     # Narrowing may let other patients' stays through, but not the alerts already raised for them.
     own = alerts.join(new.select("patient_id").distinct(), "patient_id", "left_semi")
     raised = relevant(load.read(READMISSION_ALERTS))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from claimstar.jobs import all_jobs
 from claimstar.maintenance import claim_book
+from claimstar.operators import skew
 from claimstar.operators.skew import HotKeys
 from claimstar.plans.reports import measures, standard
+from claimstar.plans.utilization import timelines
 from claimstar.sources.feeds import read_feeds
 from claimstar.warehouse import refresh
 from claimstar.warehouse.checks import audit_star, required_column_check
@@ -145,3 +147,19 @@ def test_a_sample_is_pruned_before_its_shuffle(plan):
 @pytest.mark.parametrize("name", ["episodes_of_care", "prior_year_utilization"])
 def test_a_timeline_shuffles_once_by_claim_and_once_by_patient(plan, name):
     assert plan(name).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("timeline", [timelines.episodes_of_care, timelines.prior_utilization])
+@pytest.mark.parametrize("count", [20_000, 60_000])
+def test_more_claims_give_a_timeline_more_tasks_not_larger_ones(
+    spark, monkeypatch, timeline, count
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
+    ids = spark.range(count).selectExpr(
+        "id AS feed_pos", "'C' || id AS claim_id", "'P' || id AS patient_id"
+    )
+    claims = ids.crossJoin(frame(spark, "claims", [{}]).drop(*ids.columns))
+    placed = timeline(claims).withColumn("task", F.spark_partition_id()).toArrow()
+    sizes = placed["task"].value_counts().field("counts").to_pylist()
+    assert sum(sizes) == count
+    assert max(sizes) < 4000
